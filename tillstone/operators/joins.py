@@ -11,8 +11,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 BROADCAST_SETTING = "spark.tillstone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-MAX_HOT_KEYS = 256
-MAX_SALTS = 1024
+MAX_HOT_KEYS = 1000
+MAX_SALTS = 4096
 _BYTES_PER_ROW = 48
 _SEQUENCE_PAGE = 4096
 
@@ -45,16 +45,23 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     broadcast and ``rows`` do not move. Otherwise both sides are shuffled, with hot keys salted.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, on, how)
+        joined = rows.join(F.broadcast(table), list(on), how)
+    else:
+        joined = _salted_join(rows, table, on, how)
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Spread the rows of the most frequent keys over many tasks, and copy their table rows to each."""
-    key = F.xxhash64(*on)
-    most_frequent = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS))
-    is_hot = key.isin([entry.item for entry in rows.agg(most_frequent).first()[0] or ()])
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, MAX_SALTS)
+    """Spread each key that would fill half a partition by itself over many tasks, and copy its table rows to each."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Equal keys hash alike on both sides only if they have the same type.
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    frequent, total = rows.agg(F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS)), F.count("*")).first()
+    hot_keys = [key_hash for key_hash, count in frequent or () if 2 * count * partitions > total]
+    if not hot_keys:
+        return rows.join(table.hint("merge"), list(on), how)
+
+    is_hot, salts = key.isin(hot_keys), min(4 * partitions, MAX_SALTS)
     # The salt is a hash of the row, not a random number, so a retried task sends it to the same place.
     salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -1,4 +1,4 @@
-"""The Parquet input tables, read with their declared schemas."""
+"""The Parquet input tables, read with their declared schemas. A table may be one file or a folder of files."""
 
 from __future__ import annotations
 
@@ -9,14 +9,29 @@ from tillstone.sources.files import escape_glob
 
 BYTES_PER_BATCH = 8 * 2**30
 
+# By default a file stream ignores a new file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read ``path`` with the schema of the input table ``name``."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(escape_glob(path))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """Read the same table as a stream of its files, in micro-batches of about ``bytes_per_batch``."""
+def stream_path(spark: SparkSession, path: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Read ``path`` as a stream of its files, in micro-batches of about ``bytes_per_batch``."""
+    parent, slash, leaf = escape_glob(path.rstrip("/")).rpartition("/")
     # The braces make the path a pattern; without one the file source accepts only folders.
-    pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    pattern = f"{parent}{slash}{{{leaf}}}"
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(INPUT_TABLES[name]).parquet(pattern)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``."""
+    return read_path(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` as a stream."""
+    return stream_path(spark, f"{data_dir}/{name}.parquet", name)

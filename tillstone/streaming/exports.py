@@ -14,6 +14,7 @@ from tillstone.schema import DOUBLE, LONG, PURCHASE_SCHEMA, STRING, columns
 from tillstone.sources.batch_tables import AppendTable
 from tillstone.sources.exports import read_exports
 from tillstone.sources.files import escape_glob
+from tillstone.sources.tables import ANY_FILE_AGE
 from tillstone.streaming.job import StreamingJob
 from tillstone.workspace import materialize
 
@@ -25,10 +26,7 @@ _LOG_SCHEMA = columns(file_name=STRING, records=LONG, malformed=LONG, dropped=LO
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the files that appear under ``folder``. Move each file in only when it is complete."""
     reader = spark.readStream.format("binaryFile").options(
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        # By default a file is ignored if it is dated a week before the newest one.
-        maxFileAge="36500d",
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
     )
     return reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
 
