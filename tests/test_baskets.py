@@ -38,9 +38,9 @@ def test_pair_counts_are_exact_when_baskets_are_cut_set_aside_and_salted(cluster
 
 @pytest.mark.parametrize("chunk_size", [256, 4])
 def test_bundles_of_every_size_are_found(spark, chunk_size):
-    contents = random_baskets() + [["P0", "P1", "P2", "P11", "P12", "P13"]] * 12
+    contents = random_baskets() + [["P0", "P1", "P2", "P11", "P12", "P13"]] * 14
     bundles = baskets.product_bundles(basket_lines(spark, contents), baskets.Support(5, one_in=10), chunk_size)
-    expected = frequent_sets(contents, range(3, 15), 12)
+    expected = frequent_sets(contents, range(3, 15), len(contents) / 10)
     assert max(map(len, expected)) >= 5
     assert sorted((tuple(codes), count) for codes, count in tuples(bundles, "stock_codes", "baskets")) == sorted(expected.items())
 

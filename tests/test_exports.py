@@ -6,7 +6,7 @@ from tests.builders import HEADER, at, column, tuples, write_export
 from tillstone.functions.csv_fields import MISSING_TOKENS
 from tillstone.plans.ingest import MALFORMED_RECORDS, IngestReport, MalformedRecordError, ingest_exports, read_purchases
 from tillstone.schema import INPUT_TABLES, LINE_COLUMNS
-from tillstone.sources.exports import read_exports, restore_exports
+from tillstone.sources.exports import ExportFormat, read_exports, restore_exports
 from tillstone.workspace import literal_table
 
 
@@ -82,10 +82,21 @@ def test_a_large_file_is_split_among_tasks(cluster_like, tmp_path):
 
 def test_another_time_pattern_keeps_times_that_the_session_zone_skips(cluster_like, tmp_path):
     path = write_export(tmp_path / "a.csv", HEADER, record(time="3/10/2024 2:30"), record(invoice="2"))
-    records = read_exports(cluster_like, path, time_pattern="M/d/yyyy H:mm")
+    records = read_exports(cluster_like, path, ExportFormat(time_pattern="M/d/yyyy H:mm"))
     assert tuples(records, "invoice_ts", "defect") == [(None, "unreadable InvoiceDate"), (at("2024-03-10 02:30"), None)]
 
 
+def test_line_breaks_inside_quotes_can_be_allowed(spark, tmp_path):
+    write_export(tmp_path / "a.csv", HEADER, record(description='" two\nlines, 7"" É"'), "", record("2") + ",x,y")
+    write_export(tmp_path / "b.csv", "Till," + HEADER, "T1," + record("3"))
+    records = read_exports(spark, str(tmp_path), ExportFormat(multi_line=True))
+    assert tuples(records, "invoice", "description", "defect") == [
+        (None, None, "too many fields"),
+        ("1", ' two\nlines, 7" É', None),
+        ("3", "TRAY", None),
+    ]
+
+
 def test_restored_exports_are_latin_1_parts_that_read_back_whole(spark, tmp_path):
     texts = [HEADER, *[record(str(n), "CRÈME") for n in range(7)]]
     archive = [("a=1/b%.csv", number, text) for number, text in enumerate(texts, start=1)] * 2

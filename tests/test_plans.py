@@ -67,7 +67,7 @@ def test_replayed_runs_replace_their_date_across_passes(spark, store):
 def test_a_backfill_resumes_and_keeps_other_dates(spark, store):
     lines = purchases(spark, [line(invoice_ts="2024-01-15"), line(invoice="2", invoice_ts="2024-03-15")])
     for snapshot in (MARCH, APRIL):
-        build_views(lines, store, snapshot, [FEATURES_VIEW])
+        build_views(lines, store, snapshot, merged_only=True)
     with stopped_at(SnapshotStore, "write_dates", repr(MARCH)):
         backfill(lines, store, "2024-01", "2024-03", months_per_pass=2)
 

@@ -30,7 +30,7 @@ def largest_partition(rows) -> int:
 def test_a_salted_join_equals_a_plain_one_even_with_nulls_and_another_key_type(skewed, how):
     rows = skewed.withColumn("key", F.when(F.col("id") % 4 > 0, F.col("key")))
     table = skewed.sparkSession.range(400).select(F.col("id").cast("int").alias("key"), (F.col("id") * 2).alias("twice"))
-    assert_same(attach(rows, table, ["key"], how), rows.join(table, "key", how))
+    assert_same(attach(rows, table, ["key"], how), rows.join(table, rows.key == table.key, how).drop(table.key))
 
 
 def test_a_salted_join_spreads_the_hot_key(skewed):

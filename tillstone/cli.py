@@ -21,6 +21,7 @@ from tillstone.plans.serving import served_features
 from tillstone.plans.validate import validate_store
 from tillstone.queries.catalog import JOBS
 from tillstone.session import build_session
+from tillstone.sources.exports import ExportFormat
 from tillstone.sources.store import SnapshotNotFoundError, SnapshotStore
 from tillstone.sources.tables import read_path, stream_path
 from tillstone.streaming.customers import LiveSegments, OnlineFeatures
@@ -54,6 +55,10 @@ def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
     return clean_transactions(read_path(spark, args.lines, "invoice_lines"))
 
 
+def _export_format(args: Arguments) -> ExportFormat:
+    return ExportFormat(args.time_pattern, args.multi_line)
+
+
 def _served(spark: SparkSession, args: Arguments) -> DataFrame:
     return served_features(SnapshotStore(spark, args.store))
 
@@ -61,14 +66,14 @@ def _served(spark: SparkSession, args: Arguments) -> DataFrame:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load CSV exports into the store's purchase table."""
     store = SnapshotStore(spark, args.store)
-    _print(asdict(ingest_exports(args.csv, store, strict=args.strict, time_pattern=args.time_pattern)))
+    _print(asdict(ingest_exports(args.csv, store, strict=args.strict, form=_export_format(args))))
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Build the three customer views from CSV exports or Parquet lines."""
     store = SnapshotStore(spark, args.store)
     if args.csv:
-        report = build_store(args.csv, store, args.snapshot, strict=args.strict, time_pattern=args.time_pattern)
+        report = build_store(args.csv, store, args.snapshot, strict=args.strict, form=_export_format(args))
     else:
         report = report_build(store, build_views(_lines(spark, args), store, args.snapshot))
     _print(asdict(report))
@@ -137,6 +142,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 def _add_csv_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on a malformed record instead of quarantining it")
     command.add_argument("--time-pattern", help="Spark datetime pattern of InvoiceDate (default yyyy-MM-dd HH:mm:ss)")
+    command.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstone.models.numeric import standardize, sum_over_rows, with_computed
 from tillstone.sources.store import SnapshotStore
-from tillstone.workspace import literal_table, materialize
+from tillstone.workspace import materialize
 
 CLUSTER_CENTRES = "cluster_centres"
 MAX_ITERATIONS = 20
@@ -63,7 +63,7 @@ def rfm_clusters(scored: DataFrame, store: SnapshotStore, max_iterations: int =
         for axis, value in zip(_AXES, centre, strict=True)
     ]
     schema = "cluster_name string, axis string, centre double, mean double, deviation double"
-    store.write(CLUSTER_CENTRES, literal_table(store.spark, model, schema).coalesce(1))
+    store.write_rows(CLUSTER_CENTRES, model, schema)
 
     assigned = with_computed(points, _AXES, ["cluster", "distance"], partial(_nearest, centres))
     cluster_name = F.get(F.lit(names).cast("array<string>"), F.col("cluster").cast("int"))

@@ -20,7 +20,7 @@ from tillstone.functions.dates import day_number
 from tillstone.models.likelihood import maximize
 from tillstone.models.numeric import with_computed
 from tillstone.sources.store import SnapshotStore
-from tillstone.workspace import literal_table, materialize
+from tillstone.workspace import materialize
 
 LIFETIME_PARAMETERS = "lifetime_parameters"
 HORIZON_DAYS = 365
@@ -129,6 +129,5 @@ def customer_lifetime_value(lines: DataFrame, store: SnapshotStore, horizon_days
     """Fit and store the model, and forecast for every customer who has a dated line."""
     histories = purchase_histories(lines)
     model = fit(histories)
-    table = literal_table(store.spark, model._asdict().items(), "parameter string, value double")
-    store.write(LIFETIME_PARAMETERS, table.coalesce(1))
+    store.write_rows(LIFETIME_PARAMETERS, model._asdict().items(), "parameter string, value double")
     return forecast(histories, model, horizon_days)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstone.models.numeric import sum_over_rows, with_computed
 from tillstone.sources.store import SnapshotStore
-from tillstone.workspace import literal_table, materialize
+from tillstone.workspace import materialize
 
 ORDINARY_PROFILE = "ordinary_profile"
 
@@ -86,8 +86,7 @@ def unusual_customers(features: DataFrame, store: SnapshotStore, level: float =
     rows = materialize(features.select("customer_id", *PROFILED_FEATURES).fillna(0))
     profile = fit_profile(rows)
     model = zip(PROFILED_FEATURES, profile.mean.tolist(), profile.precision.tolist(), strict=True)
-    table = literal_table(store.spark, model, "feature string, mean double, precision array<double>")
-    store.write(ORDINARY_PROFILE, table.coalesce(1))
+    store.write_rows(ORDINARY_PROFILE, model, "feature string, mean double, precision array<double>")
 
     return with_computed(rows, PROFILED_FEATURES, ["distance", "main", "offset"], partial(_assess, profile)).select(
         "customer_id",

@@ -7,12 +7,10 @@ stage, so they are saved with the model and scoring cannot drift from training.
 
 from __future__ import annotations
 
-import logging
 import uuid
-from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import moment_literal
+from tillstone.models.quality import report_quality
 from tillstone.operators.point_in_time import POINT_IN_TIME_FEATURES, point_in_time_join
 from tillstone.schema import FEATURES_VIEW
 from tillstone.sources.store import SnapshotStore
@@ -46,30 +45,27 @@ MODEL_INPUTS = {
     "log_orders_missed": "log1p(recency_days * frequency / (purchase_span_days + 30))",
 }
 
-log = logging.getLogger(__name__)
 
-
-def _pipeline(family: str) -> Estimator:
-    inputs = [f"input_{name}" for name in MODEL_INPUTS]
+def _input_stages() -> list[Transformer]:
     definitions = ", ".join(f"coalesce({sql}, 0) AS input_{name}" for name, sql in MODEL_INPUTS.items())
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {definitions} FROM __THIS__"),
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            GeneralizedLinearRegression(family=family, weightCol="weight", regParam=REGULARIZATION, tol=1e-3),
-        ]
-    )
+    return [
+        SQLTransformer(statement=f"SELECT *, {definitions} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"input_{name}" for name in MODEL_INPUTS], outputCol="features"),
+    ]
 
 
 def train(examples: DataFrame, family: str, store: SnapshotStore, name: str) -> str:
     """Fit a linear or logistic model to the ``label`` column, save it in a new folder and return that folder."""
     # Half an example of each outcome is the Jeffreys prior. It keeps the fit defined when the
     # examples are few, absent or all alike.
-    prior = literal_table(store.spark, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double").coalesce(1)
+    prior = literal_table(store.spark, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     weighted = examples.select(*POINT_IN_TIME_FEATURES, "label", F.lit(1.0).alias("weight"))
-    model = _pipeline(family).fit(materialize(weighted.unionByName(prior, allowMissingColumns=True)))
+    stages = _input_stages()
+    vectors = PipelineModel(stages).transform(weighted.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=REGULARIZATION, tol=1e-3)
+    fitted = regression.fit(materialize(vectors.select("features", "label", "weight")))
     folder = f"{store.root}/models/{name}/{uuid.uuid4().hex}"
-    model.save(folder)
+    PipelineModel([*stages, fitted]).save(folder)
     return folder
 
 
@@ -92,16 +88,6 @@ def _quality(scored: DataFrame, training: DataFrame, family: str) -> dict[str, f
     return quality
 
 
-def report_quality(
-    store: SnapshotStore, name: str, scored_on: date, model_folder: str, quality: Mapping[str, float | None]
-) -> None:
-    """Log a model's quality and store it as the view ``<name>_quality``, with the folder of the model."""
-    log.info("%s on %s: %s", name, scored_on, quality)
-    rows = [(metric, value, model_folder) for metric, value in quality.items()]
-    table = literal_table(store.spark, rows, "metric string, value double, model_folder string")
-    store.write(f"{name}_quality", table.coalesce(1), scored_on)
-
-
 def _train_and_score(
     training: DataFrame, later: DataFrame, family: str, store: SnapshotStore, name: str, scored_on: date
 ) -> DataFrame:
@@ -145,7 +131,7 @@ def predict_spend(lines: DataFrame, store: SnapshotStore, learn_at: datetime, sc
 def predict_offer_response(lines: DataFrame, offers: DataFrame, store: SnapshotStore, split: datetime) -> DataFrame:
     """Learn from the labelled offers before ``split`` and give every offer from then on its chance of a response."""
     examples = point_in_time_join(lines, offers, "offered_at")
-    examples = materialize(examples.withColumn("label", F.col("responded").cast("double")))
+    examples = materialize(examples.withColumn("label", F.col("responded").cast("double")).hint("rebalance"))
     is_earlier = F.col("offered_at") < moment_literal(split)
     training = examples.where(is_earlier).dropna(subset="label")
     scored = _train_and_score(training, examples.where(~is_earlier), "binomial", store, OFFER_RESPONSE_MODEL, split.date())

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.components import connected_components
-from tillstone.operators.joins import attach
+from tillstone.operators.joins import attach, fits_broadcast
 from tillstone.operators.ranking import row_numbers
 from tillstone.workspace import materialize, materialize_table
 
@@ -69,6 +69,7 @@ class Baskets:
     count: int
     threshold: int
     any_cut: bool
+    products_fit: bool
 
 
 def _basket_lines(lines: DataFrame) -> DataFrame:
@@ -98,13 +99,13 @@ def collect_baskets(lines: DataFrame, support: Support, chunk_size: int = CHUNK_
         .withColumn("spread", F.hash(*_BASKET, "chunk"))
         .drop(*_BASKET)
     )
-    products = (
+    products = materialize(
         chunks.select(F.explode("items").alias("item"), "aside_bit")
         .groupBy("item")
         .agg(F.count("*").alias("baskets"), F.coalesce(F.bit_or("aside_bit"), F.lit(0)).alias("aside_bits"))
         .join(codes, "item")
     )
-    return Baskets(materialize(products), chunks, count, threshold, any_cut=cut_count > 0)
+    return Baskets(products, chunks, count, threshold, any_cut=cut_count > 0, products_fit=fits_broadcast(products))
 
 
 def _plan_cuts(wide: DataFrame, catalogue_size: int, threshold: int, chunk_size: int) -> DataFrame:
@@ -117,19 +118,20 @@ def _plan_cuts(wide: DataFrame, catalogue_size: int, threshold: int, chunk_size:
     return cuts.withColumn("aside_bit", F.when(place > 0, bit)).drop("lines")
 
 
-def _stripes(baskets: Baskets, chunks: DataFrame, anchors: DataFrame) -> DataFrame:
+def _stripes(baskets: Baskets, chunks: DataFrame, anchors: DataFrame, anchors_fit: bool) -> DataFrame:
     """For each of ``anchors`` and each chunk of a basket that holds it, the later items as ``partners``."""
     whole = (
         chunks.where(F.isnull("basket"))
         .select("basket", "spread", "items", F.posexplode("items").alias("place", "item"))
         .select("item", "basket", "spread", F.slice("items", F.col("place") + 2, F.size("items")).alias("partners"))
     )
-    stripes = attach(whole, anchors, ["item"], "inner")
+    stripes = attach(whole, anchors, ["item"], "inner", fits=anchors_fit)
     if baskets.any_cut:
         cut = chunks.where(F.isnotnull("basket"))
-        held = attach(cut.select("basket", "chunks", F.explode("items").alias("item")), anchors, ["item"], "inner")
+        held = cut.select("basket", "chunks", F.explode("items").alias("item"))
         across_chunks = (
-            held.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+            attach(held, anchors, ["item"], "inner", fits=anchors_fit)
+            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
             .join(cut.select("basket", "chunk", "spread", "items").hint("shuffle_hash"), ["basket", "chunk"])
             .withColumn("partners", F.filter("items", lambda partner: partner > F.col("item")))
         )
@@ -162,7 +164,7 @@ def shared_baskets(
     )
     chunks = baskets.chunks.where(F.isnull("aside_bit"))
     pairs = (
-        _stripes(baskets, chunks, anchors)
+        _stripes(baskets, chunks, anchors, baskets.products_fit)
         .select("item", "floor", "partners", F.pmod("spread", "salts").alias("salt"))
         .groupBy(F.floor(F.col("item") / ANCHORS_PER_GROUP), "salt")
         .applyInArrow(tally_partners, "item_a int, item_b int, baskets long")
@@ -171,7 +173,7 @@ def shared_baskets(
     )
     for side in "ab":
         products = baskets.products.toDF(*[f"{name}_{side}" for name in baskets.products.columns])
-        pairs = attach(pairs, products, [f"item_{side}"], "inner")
+        pairs = attach(pairs, products, [f"item_{side}"], "inner", fits=baskets.products_fit)
     shared = F.col("baskets")
     holding_either = F.col("baskets_a") + F.col("baskets_b") - shared
     return pairs.withColumn("baskets", shared + F.bit_count(F.col("aside_bits_a").bitwiseAND(F.col("aside_bits_b")))).where(
@@ -219,7 +221,8 @@ def _first_projections(baskets: Baskets) -> DataFrame:
     """Each basket as seen from each of its products: the later products that form a frequent pair with it."""
     pairs = shared_baskets(baskets)
     anchors = pairs.groupBy(F.col("item_a").alias("item")).agg(F.collect_list("item_b").alias("frequent"))
-    stripes = _stripes(baskets, baskets.chunks, materialize(anchors.where(F.size("frequent") > 1)))
+    anchors = materialize(anchors.where(F.size("frequent") > 1))
+    stripes = _stripes(baskets, baskets.chunks, anchors, fits_broadcast(anchors))
     seen = stripes.select("item", "basket", F.array_intersect("partners", "frequent").alias("rest"))
     if baskets.any_cut:
         cut = seen.where(F.isnotnull("basket") & (F.size("rest") > 0)).groupBy("item", "basket")
@@ -266,7 +269,7 @@ def product_bundles(lines: DataFrame, support: Support = BUNDLE_SUPPORT, chunk_s
     bundles = found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
     members = bundles.withColumn("item", F.explode("items"))
     return (
-        attach(members, baskets.products.select("item", "stock_code"), ["item"], "inner")
+        attach(members, baskets.products.select("item", "stock_code"), ["item"], "inner", fits=baskets.products_fit)
         .groupBy("items", "baskets")
         .agg(F.sort_array(F.collect_list("stock_code")).alias("stock_codes"))
         .select(

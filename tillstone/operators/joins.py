@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from tillstone.operators.frequent import frequent_values
+
 BROADCAST_SETTING = "spark.tillstone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
@@ -38,13 +40,18 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
 
 
-def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, fits: bool | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with a few rows per key at most.
 
     The table is measured first, so it should be stored or materialized. If it is small it is
     broadcast and ``rows`` do not move. Otherwise both sides are shuffled, with hot keys salted.
+    A caller that joins one table repeatedly can pass the result of :func:`fits_broadcast` as ``fits``.
     """
-    if fits_broadcast(table):
+    if fits is None:
+        fits = fits_broadcast(table)
+    if fits:
         joined = rows.join(F.broadcast(table), list(on), how)
     else:
         joined = _salted_join(rows, table, on, how)
@@ -56,8 +63,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal keys hash alike on both sides only if they have the same type.
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    frequent, total = rows.agg(F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS)), F.count("*")).first()
-    hot_keys = [key_hash for key_hash, count in frequent or () if 2 * count * partitions > total]
+    frequent = frequent_values(rows, key, MAX_HOT_KEYS).collect()
+    hot_keys = [row.value for row in frequent if 2 * partitions * row.occurrences > row.total]
     if not hot_keys:
         return rows.join(table.hint("merge"), list(on), how)
 

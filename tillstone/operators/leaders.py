@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,31 +18,40 @@ METRICS = ("monetary", "frequency", "recency_days", "rfm_score")
 DEFAULT_METRIC = "monetary"
 DEFAULT_TOP_N = 10
 
-# The longest list that is merged in one task; longer ones are ranked across the cluster.
-MAX_MERGED_ROWS = 100_000
+# Up to this length, each task keeps its own best rows and one task merges them. Longer lists are ranked in slices.
+MAX_MERGED_ROWS = 1000
 
+_ENTRY_COLUMNS = ("ranked_by", "customer_id", "metric_value", "segment", "monetary")
 
-def _best_first(metric: str) -> list[Column]:
+
+def _entries(features: DataFrame, metric: str) -> DataFrame:
     if metric not in METRICS:
         raise ValueError(f"Cannot rank by {metric!r}; choose one of {', '.join(METRICS)}")
-    direction = F.asc_nulls_last if metric == "recency_days" else F.desc_nulls_last
-    return [direction(metric), F.asc("customer_id")]
-
-
-def _leaderboard(features: DataFrame, metric: str, length: int, max_merged_rows: int) -> DataFrame:
-    """The first ``length`` customers by a metric, with their ``position``."""
-    order = _best_first(metric)
-    entries = features.select(*dict.fromkeys(["customer_id", metric, "segment", "monetary"]))
-    if length <= max_merged_rows:
-        position = F.row_number().over(Window.orderBy(*order)).cast("long")
-        return entries.orderBy(*order).limit(max(length, 0)).withColumn("position", position)
-    ranked = row_numbers(entries, [], order, few_groups=True).where(F.col("row_number") <= length)
-    return ranked.select(*entries.columns, F.col("row_number").alias("position"))
+    value = F.col(metric).cast("double")
+    merit = -value if metric == "recency_days" else value
+    columns = {"ranked_by": F.lit(metric), "metric_value": value, "merit": merit}
+    return features.withColumns(columns).select(*_ENTRY_COLUMNS, "merit")
+
+
+def _leaderboards(features: DataFrame, lengths: Mapping[str, int], max_merged_rows: int) -> DataFrame:
+    """For each metric, as many of the best customers as ``lengths`` says, with their ``position``."""
+    best_first = [F.desc_nulls_last("merit"), F.asc("customer_id")]
+    longest = max(lengths.values())
+    if longest <= max_merged_rows:
+        lists = [_entries(features, metric).orderBy(*best_first).limit(max(n, 0)) for metric, n in lengths.items()]
+        position = F.row_number().over(Window.partitionBy("ranked_by").orderBy(*best_first))
+        ranked = materialize(reduce(DataFrame.unionByName, lists)).withColumn("row_number", position)
+    else:
+        entries = reduce(DataFrame.unionByName, [_entries(features, metric) for metric in lengths])
+        ranked = row_numbers(entries, ["ranked_by"], best_first, few_groups=True).where(F.col("row_number") <= longest)
+    return ranked.select(F.col("row_number").cast("int").alias("position"), *_ENTRY_COLUMNS)
 
 
 def top_customers(features: DataFrame, n: int = DEFAULT_TOP_N, by: str = DEFAULT_METRIC) -> DataFrame:
     """The id, metric, segment and spend of the best ``n`` customers, best first."""
-    return _leaderboard(features, by, n, MAX_MERGED_ROWS).orderBy("position").drop("position")
+    board = _leaderboards(features, {by: n}, MAX_MERGED_ROWS).orderBy("position")
+    named = board.withColumn(by, F.col("metric_value").cast(features.schema[by].dataType))
+    return named.select(*dict.fromkeys(["customer_id", by, "segment", "monetary"]))
 
 
 def _with_defaults(log: DataFrame) -> DataFrame:
@@ -62,18 +72,7 @@ def answer_top_requests(log: DataFrame, features: DataFrame, max_merged_rows: in
     """
     requests = _with_defaults(log).where(F.col("ranked_by").isin(*METRICS))
     depths = dict(requests.groupBy("ranked_by").max("top_n").collect())
-    boards = [
-        _leaderboard(features, metric, depths.get(metric, 0), max_merged_rows).select(
-            "position",
-            F.lit(metric).alias("ranked_by"),
-            "customer_id",
-            F.col(metric).cast("double").alias("metric_value"),
-            "segment",
-            "monetary",
-        )
-        for metric in METRICS
-    ]
-    board = materialize(reduce(DataFrame.unionByName, boards))
+    board = materialize(_leaderboards(features, depths or {DEFAULT_METRIC: 0}, max_merged_rows))
     wanted = count_up_to(requests.withColumn("top_n", F.least("top_n", F.lit(board.count()))), "top_n", "position")
     answers = attach(wanted, board, ["ranked_by", "position"], "inner").select("request_id", *board.columns)
     return answers.withColumn("position", F.col("position").cast("int"))

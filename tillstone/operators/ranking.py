@@ -6,7 +6,7 @@ instead, and only one summary row per slice and group passes through a window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +22,24 @@ Order = Sequence[Column | str]
 def _sorted_slices(rows: DataFrame, ordering: Order) -> DataFrame:
     """Sort across partitions. Range bounds are sampled, so the result is pinned before anyone counts it."""
     ordered = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(places))
 
 
-def _with_slice_offsets(rows: DataFrame, offsets: DataFrame, keys: Sequence[str], few_groups: bool) -> DataFrame:
-    """There is at most one offset per slice plus one per group. Slices are even, so a shuffle is too."""
-    return rows.join(F.broadcast(offsets) if few_groups else offsets, [*keys, "_slice"])
+def _with_offsets(sliced: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], few_groups: bool) -> DataFrame:
+    """Add, for each aggregate, its value over the group's earlier slices and over the whole group.
+
+    There is at most one summary row per slice plus one per group. With few groups that bounds them,
+    and they are broadcast. Otherwise they are joined by slice, and slices are even.
+    """
+    # Keyless summaries form one group. Giving it a name stops Spark from warning about all data in one task.
+    group = Window.partitionBy(*keys or [F.col("_slice") >= 0])
+    offsets = sliced.groupBy(*keys, "_slice").agg(
+        F.min("_place").alias("_first_place"),
+        *[(F.sum(own).over(group.orderBy("_slice")) - own).alias(f"{name}_before") for name, own in amounts.items()],
+        *[F.sum(own).over(group).alias(f"{name}_total") for name, own in amounts.items()],
+    )
+    return sliced.join(F.broadcast(offsets) if few_groups else offsets, [*keys, "_slice"])
 
 
 def row_numbers(rows: DataFrame, keys: Sequence[str], order: Order, *, few_groups: bool) -> DataFrame:
@@ -35,15 +47,9 @@ def row_numbers(rows: DataFrame, keys: Sequence[str], order: Order, *, few_group
 
     Pass ``few_groups=True`` only if the number of groups does not depend on the data.
     """
-    sliced = _sorted_slices(rows, [*keys, *order])
-    group = Window.partitionBy(*keys)
-    size = F.count("*")
-    offsets = sliced.groupBy(*keys, "_slice").agg(
-        (F.sum(size).over(group.orderBy("_slice")) - F.max("_place")).alias("_shift"),
-        F.sum(size).over(group).alias("group_size"),
-    )
-    numbered = _with_slice_offsets(sliced, offsets, keys, few_groups)
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("row_number"), "group_size")
+    placed = _with_offsets(_sorted_slices(rows, [*keys, *order]), keys, {"_rows": F.count("*")}, few_groups)
+    row_number = F.col("_rows_before") + (F.col("_place") - F.col("_first_place")) + 1
+    return placed.select(*rows.columns, row_number.alias("row_number"), F.col("_rows_total").alias("group_size"))
 
 
 def cumulative_sums(
@@ -51,15 +57,10 @@ def cumulative_sums(
 ) -> DataFrame:
     """Add ``<amount>_so_far``, up to and including each row, and ``<amount>_total`` for its group."""
     sliced = _sorted_slices(rows, [*keys, *order])
-    group = Window.partitionBy(*keys)
-    offsets = sliced.groupBy(*keys, "_slice").agg(
-        *[(F.sum(F.sum(name)).over(group.orderBy("_slice")) - F.sum(name)).alias(f"_{name}_before") for name in amounts],
-        *[F.sum(F.sum(name)).over(group).alias(f"{name}_total") for name in amounts],
-    )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    return _with_slice_offsets(sliced, offsets, keys, few_groups).select(
+    return _with_offsets(sliced, keys, {name: F.sum(name) for name in amounts}, few_groups).select(
         *rows.columns,
-        *[(F.col(f"_{name}_before") + F.sum(name).over(in_slice)).alias(f"{name}_so_far") for name in amounts],
+        *[(F.col(f"{name}_before") + F.sum(name).over(in_slice)).alias(f"{name}_so_far") for name in amounts],
         *[f"{name}_total" for name in amounts],
     )
 

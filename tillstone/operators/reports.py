@@ -11,11 +11,9 @@ from tillstone.operators.lookups import feature_names
 from tillstone.operators.ranking import cumulative_sums, row_numbers, value_ranks
 from tillstone.operators.scoring import RFM_MEASURES, rfm_segments, rfm_segments_within
 from tillstone.operators.views import customer_rfm
-from tillstone.schema import SCORE_COLUMNS
+from tillstone.schema import SCORE_COLUMNS, UNKNOWN
 from tillstone.workspace import materialize
 
-UNKNOWN = "unknown"
-
 
 def store_summary(features: DataFrame) -> DataFrame:
     """The number of customers and features in a snapshot, and its date as text."""

@@ -31,7 +31,7 @@ SEGMENT_FLOORS = {"Champions": 12, "Loyal": 9, "At Risk": 6, "Lost": 3}
 SEGMENTS = tuple(SEGMENT_FLOORS)
 
 # A sketched edge is off by at most one rank in this many customers.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 1000
 
 
 class Edge(NamedTuple):

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +14,12 @@ from tillstone.operators.reports import segment_distribution
 from tillstone.operators.totals import customer_totals
 from tillstone.operators.views import features_from_totals, latest_purchase
 from tillstone.plans.ingest import ingest_exports, read_purchases
-from tillstone.schema import FEATURE_COLUMNS, FEATURES_VIEW, RFM_VIEW, SCORED_RFM_COLUMNS, STATS_COLUMNS, STATS_VIEW
+from tillstone.schema import FEATURES_VIEW, RFM_VIEW, SCORED_RFM_COLUMNS, STATS_COLUMNS, STATS_VIEW
+from tillstone.sources.exports import USUAL_FORMAT, ExportFormat
 from tillstone.sources.store import SnapshotStore
-from tillstone.workspace import materialize
+from tillstone.workspace import concurrently, materialize
 
-# The merged view goes last: lookups read only that one, so they never see a build that is half done.
-VIEW_COLUMNS = {RFM_VIEW: SCORED_RFM_COLUMNS, STATS_VIEW: STATS_COLUMNS, FEATURES_VIEW: FEATURE_COLUMNS}
-ALL_VIEWS = tuple(VIEW_COLUMNS)
+_PARTIAL_VIEWS = {RFM_VIEW: SCORED_RFM_COLUMNS, STATS_VIEW: STATS_COLUMNS}
 
 log = logging.getLogger(__name__)
 
@@ -36,29 +35,32 @@ class BuildReport:
 
 
 def publish_totals(
-    totals: DataFrame, store: SnapshotStore, snapshot: Snapshot = None, views: Sequence[str] = ALL_VIEWS
+    totals: DataFrame, store: SnapshotStore, snapshot: Snapshot = None, *, merged_only: bool = False
 ) -> date | None:
-    """Score stored totals, write ``views`` under the snapshot's date, and return that date.
+    """Score stored totals, write the views under the snapshot's date, and return that date.
 
     The snapshot defaults to the latest purchase. If no line has a time, the undated copies are written.
     """
     moment = parse_snapshot(snapshot) or latest_purchase(totals)
     snapshot_date = moment.date() if moment else None
     features = features_from_totals(totals, moment)
-    for view in views:
-        store.write(view, features.select(*VIEW_COLUMNS[view]), snapshot_date)
+    if not merged_only:
+        parts = {view: features.select(*names) for view, names in _PARTIAL_VIEWS.items()}
+        concurrently(store.spark, *[partial(store.write, view, rows, snapshot_date) for view, rows in parts.items()])
+    # The merged view goes last: lookups read only that one, so they never see a build that is half done.
+    store.write(FEATURES_VIEW, features, snapshot_date)
     return snapshot_date
 
 
 def build_views(
-    lines: DataFrame, store: SnapshotStore, snapshot: Snapshot = None, views: Sequence[str] = ALL_VIEWS
+    lines: DataFrame, store: SnapshotStore, snapshot: Snapshot = None, *, merged_only: bool = False
 ) -> date | None:
-    """Build ``views`` from clean lines. Each write replaces its date, so a stopped build is just run again.
+    """Build the views from clean lines. Each write replaces its date, so a stopped build is just run again.
 
     A ``snapshot`` dates the views and sets recency but filters no lines. A bad one is rejected first.
     """
     moment = parse_snapshot(snapshot)
-    return publish_totals(materialize(customer_totals(lines)), store, moment, views)
+    return publish_totals(materialize(customer_totals(lines)), store, moment, merged_only=merged_only)
 
 
 def report_build(store: SnapshotStore, snapshot_date: date | None) -> BuildReport:
@@ -77,9 +79,9 @@ def build_store(
     snapshot: Snapshot = None,
     *,
     strict: bool = False,
-    time_pattern: str | None = None,
+    form: ExportFormat = USUAL_FORMAT,
 ) -> BuildReport:
     """Load CSV exports and build all three views from them."""
     moment = parse_snapshot(snapshot)
-    ingest_exports(csv_path, store, strict=strict, time_pattern=time_pattern)
+    ingest_exports(csv_path, store, strict=strict, form=form)
     return report_build(store, build_views(read_purchases(store), store, moment))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillstone.operators import behaviour, lookups, movements, scoring, sketches
 from tillstone.sources.store import SNAPSHOT_DATE, SnapshotStore
-from tillstone.workspace import literal_table
 
 PRODUCT_FEATURES = "product_features"
 SEGMENT_SPELLS = "segment_spells"
@@ -41,8 +40,7 @@ def freeze_edges(rfm: DataFrame, store: SnapshotStore, snapshot_date: date) -> N
         for measure, values in scoring.edge_values(rfm).items()
         for number, value in enumerate(values, start=1)
     ]
-    table = literal_table(store.spark, edges, "measure string, edge int, value double")
-    store.write(SCORE_EDGES, table.coalesce(1), snapshot_date)
+    store.write_rows(SCORE_EDGES, edges, "measure string, edge int, value double", snapshot_date)
 
 
 def score_with_frozen_edges(rfm: DataFrame, store: SnapshotStore, snapshot_date: date) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.cleaning import KEPT, clean_transactions, cleaning_outcome, customer_key, is_purchase
-from tillstone.sources.exports import read_exports
+from tillstone.sources.exports import USUAL_FORMAT, ExportFormat, read_exports
 from tillstone.sources.store import SNAPSHOT_DATE, SnapshotStore
-from tillstone.workspace import materialize
+from tillstone.workspace import concurrently, materialize
 
 PURCHASES = "purchases"
 MALFORMED_RECORDS = "malformed_records"
@@ -36,8 +36,8 @@ class IngestReport:
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
-    """The file, text and defect of each export record that could not be read."""
-    return records.where(F.isnotnull("defect")).select("file_name", "raw_line", "defect")
+    """The file, text and defect of each export record that could not be read, gathered to avoid tiny files."""
+    return records.where(F.isnotnull("defect")).select("file_name", "raw_line", "defect").hint("rebalance")
 
 
 def _report(records: DataFrame) -> IngestReport:
@@ -53,19 +53,22 @@ def _report(records: DataFrame) -> IngestReport:
 
 
 def ingest_exports(
-    csv_path: str, store: SnapshotStore, *, strict: bool = False, time_pattern: str | None = None
+    csv_path: str, store: SnapshotStore, *, strict: bool = False, form: ExportFormat = USUAL_FORMAT
 ) -> IngestReport:
     """Replace the store's purchase table by the clean lines of the exports, and quarantine malformed records.
 
     In ``strict`` mode a malformed record fails the load before anything is written.
     """
-    records = materialize(read_exports(store.spark, csv_path, time_pattern))
-    report = _report(records)
-    if strict and report.malformed:
-        file_name, text, defect = malformed_records(records).first()
-        raise MalformedRecordError(f"{report.malformed} malformed records, such as {text!r} in {file_name}: {defect}")
-    store.write(MALFORMED_RECORDS, malformed_records(records))
-    store.write(PURCHASES, clean_transactions(records, keep=["file_name"]))
+    records = materialize(read_exports(store.spark, csv_path, form))
+    malformed = malformed_records(records)
+    if strict and (example := malformed.first()):
+        raise MalformedRecordError(f"Cannot read {example.raw_line!r} in {example.file_name}: {example.defect}")
+    report, _, _ = concurrently(
+        store.spark,
+        lambda: _report(records),
+        lambda: store.write(MALFORMED_RECORDS, malformed),
+        lambda: store.write(PURCHASES, clean_transactions(records, keep=["file_name"])),
+    )
     log.info("Loaded %s: %s", csv_path, report)
     return report
 

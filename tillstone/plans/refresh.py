@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from tillstone.operators.joins import among
 from tillstone.operators.totals import members, merge_totals, tally, totals_schema
 from tillstone.plans.build import publish_totals
-from tillstone.schema import FEATURES_VIEW, INT, STRING, columns
+from tillstone.schema import INT, STRING, columns
 from tillstone.sources.batch_tables import BATCH, AppendTable, KeyedTable
 from tillstone.sources.store import SnapshotStore
 from tillstone.workspace import materialize
@@ -24,7 +23,6 @@ class IncrementalRefresh:
     """The state is each customer's totals, and a row for each invoice, product and country seen so far."""
 
     store: SnapshotStore
-    views: Sequence[str] = (FEATURES_VIEW,)
 
     @property
     def totals(self) -> KeyedTable:
@@ -46,7 +44,7 @@ class IncrementalRefresh:
             if applied and instalment < applied[-1]:
                 raise ValueError(f"Instalment {instalment} is new, but {applied[-1]} has been applied already")
             self._merge(lines, instalment, applied)
-        return publish_totals(materialize(self.totals.read()), self.store, views=self.views)
+        return publish_totals(materialize(self.totals.read()), self.store, merged_only=True)
 
     def _merge(self, lines: DataFrame, instalment: int, applied: list[int]) -> None:
         new_members = members(lines).distinct()

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.functions.dates import first_cut_covering, moment_at
+from tillstone.functions.dates import first_cut_covering, moment_at, moment_literal
 from tillstone.operators.joins import attach
 from tillstone.operators.totals import RFM_COUNTERS, STEP, totals_by_step
 from tillstone.operators.views import as_of, monetary_of
@@ -25,8 +25,10 @@ def _first_covered_in(snapshots: Sequence[datetime]) -> Column:
     return first_cut_covering(F.col("invoice_ts"), snapshots)
 
 
-def _first_published_in(snapshots: Sequence[datetime]) -> Column:
-    return first_cut_covering(F.greatest("invoice_ts", F.col("loaded_at") - F.lit(PUBLICATION_DELAY)), snapshots)
+def _first_loaded_for(snapshots: Sequence[datetime]) -> Column:
+    """The first snapshot that was published after a line's load, or one past the last."""
+    publications = [snapshot + PUBLICATION_DELAY for snapshot in snapshots]
+    return first_cut_covering(F.col("loaded_at"), publications).otherwise(len(snapshots))
 
 
 def _spend(lines: DataFrame, step: Column, snapshots: Sequence[datetime]) -> DataFrame:
@@ -41,7 +43,8 @@ def _spend(lines: DataFrame, step: Column, snapshots: Sequence[datetime]) -> Dat
 
 def publish_as_loaded(lines: DataFrame, store: SnapshotStore, snapshots: Sequence[datetime]) -> None:
     """Store each snapshot from the clean lines that it covers and that had been loaded a day after it."""
-    published = _spend(as_of(lines, snapshots[-1]), _first_published_in(snapshots), snapshots)
+    known = as_of(lines, snapshots[-1]).where(F.col("loaded_at") <= moment_literal(snapshots[-1] + PUBLICATION_DELAY))
+    published = _spend(known, F.greatest(_first_covered_in(snapshots), _first_loaded_for(snapshots)), snapshots)
     store.write_dates(MONTHLY_SPEND, published, [snapshot.date() for snapshot in snapshots])
 
 
@@ -52,7 +55,7 @@ def restate(lines: DataFrame, store: SnapshotStore, snapshots: Sequence[datetime
     again. Rows are compared with the store, so a second run finds nothing to do.
     """
     covered = as_of(lines, snapshots[-1])
-    is_late = ~_first_covered_in(snapshots).eqNullSafe(_first_published_in(snapshots))
+    is_late = _first_loaded_for(snapshots) > _first_covered_in(snapshots)
     affected = materialize(covered.where(is_late).select("customer_id").distinct())
     correct = _spend(attach(covered, affected, ["customer_id"], "left_semi"), _first_covered_in(snapshots), snapshots)
 

@@ -88,7 +88,7 @@ class ServingTable:
 
     def read(self) -> DataFrame:
         """The current rows. ``action`` says what the last merge did to each."""
-        last_merge = date.fromordinal(max(self._table.changes.batches(), default=1))
+        last_merge = date.fromordinal(self._table.changes.last_batch() or 1)
         action = F.when(F.col("updated_on") == last_merge, F.col("action")).otherwise("unchanged")
         return self._table.read().withColumn("action", action)
 

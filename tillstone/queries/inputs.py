@@ -11,7 +11,6 @@ from tillstone.functions.dates import moment_literal, month_starts
 from tillstone.operators.cleaning import clean_transactions
 from tillstone.plans.build import build_views
 from tillstone.plans.replay import replay_builds
-from tillstone.schema import FEATURES_VIEW
 from tillstone.sources.exports import restore_exports
 from tillstone.sources.store import SnapshotStore
 from tillstone.sources.tables import read_table
@@ -59,7 +58,7 @@ def empty_store(spark: SparkSession) -> SnapshotStore:
 def serving_store(spark: SparkSession, data_dir: str) -> SnapshotStore:
     """A new store with the feature view of all invoice lines."""
     store = empty_store(spark)
-    build_views(clean_lines(spark, data_dir), store, views=[FEATURES_VIEW])
+    build_views(clean_lines(spark, data_dir), store, merged_only=True)
     return store
 
 

@@ -89,6 +89,9 @@ STATS_COLUMNS = ("customer_id", *_STATS_TYPES)
 # The short form of a lookup answer.
 HEADLINE_FEATURES = ("recency_days", "frequency", "monetary", "rfm_score", "segment")
 
+# Stands for a missing country, caller or date where a result cannot hold a null.
+UNKNOWN = "unknown"
+
 RFM_VIEW = "customer_rfm"
 STATS_VIEW = "customer_stats"
 FEATURES_VIEW = "customer_features"

@@ -29,37 +29,53 @@ class AppendTable:
     folder: str
     schema: StructType
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        numbers = sorted(map(int, files.partition_values(self.spark, self.folder, BATCH, _COMPLETE)))
-        return [number for number in numbers if before is None or number < before]
-
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write one batch and mark it complete."""
-        path = f"{self.folder}/{BATCH}={batch}"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(path)
-        files.touch(self.spark, f"{path}/{_COMPLETE}")
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch))
+        files.touch(self.spark, f"{self._path(batch)}/{_COMPLETE}")
+
+    def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
+        """The numbers of the complete batches, ascending."""
+        return list(self._newest_first(after, before))[::-1]
+
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The number of the newest complete batch, if there is one."""
+        return next(self._newest_first(None, before), None)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.read_batches(self.batches()).drop(BATCH)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch`` number."""
         schema = StructType([*self.schema, StructField(BATCH, LONG)])
         if not batches:
             return literal_table(self.spark, [], schema)
-        paths = [files.escape_glob(f"{self.folder}/{BATCH}={batch}") for batch in batches]
+        paths = [files.escape_glob(self._path(batch)) for batch in batches]
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches numbered below ``before``."""
-        return self.read_batches(self.batches(before)).drop(BATCH)
+    def size_of(self, batches: Sequence[int]) -> int:
+        """The bytes that some batches take."""
+        return sum(files.size_of(self.spark, self._path(batch)) for batch in batches)
+
+    def _path(self, batch: int) -> str:
+        return f"{self.folder}/{BATCH}={batch}"
+
+    def _newest_first(self, after: int | None, before: int | None) -> Iterator[int]:
+        for batch in sorted(map(int, files.partition_values(self.spark, self.folder, BATCH)), reverse=True):
+            in_range = (after is None or batch > after) and (before is None or batch < before)
+            if in_range and files.holds(self.spark, self._path(batch), _COMPLETE):
+                yield batch
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, to which each batch writes only the rows that changed.
 
-    The batches double as the table's change feed. Every ``compact_every`` batches the current rows
-    are saved in full, so a read merges at most that many versions of a key. No batch alters an
-    earlier one, which keeps the table readable whenever a writer stops.
+    The batches double as the table's change feed. A read merges the last full copy with the batches
+    after it. Every ``compact_every`` batches a new full copy is saved if they have grown to half
+    the size of the last, which keeps all the copying proportional to the changes. No batch alters
+    an earlier one, so the table stays readable whenever a writer stops.
     """
 
     spark: SparkSession
@@ -79,10 +95,11 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once. Only the last batch may be repeated."""
-        if any(batch < written for written in self.changes.batches()):
+        if self.changes.batches(after=batch):
             raise ValueError(f"{self.folder} already holds a batch later than {batch}")
         base, pending = self._parts(before=batch)
-        if len(pending) >= self.compact_every:
+        is_due = pending and len(pending) % self.compact_every == 0
+        if is_due and 2 * self.changes.size_of(pending) >= self._compacted.size_of(base):
             self._compacted.append(self.read(before=batch), pending[-1])
         self.changes.append(rows, batch)
 
@@ -96,13 +113,13 @@ class KeyedTable:
         return rows.select(*self.schema.names)
 
     def versions(self, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` and some that they replaced. It needs no shuffle."""
+        """The rows of :meth:`read` and some that they replaced, each with its ``batch``. It needs no shuffle."""
         return self._read_parts(*self._parts(before))
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest full copy, if there is one, and the batches after it."""
-        base = self._compacted.batches(before)[-1:]
-        return base, [batch for batch in self.changes.batches(before) if not base or batch > base[0]]
+        base = self._compacted.last_batch(before)
+        return [] if base is None else [base], self.changes.batches(base, before)
 
     def _read_parts(self, base: list[int], pending: list[int]) -> DataFrame:
         changed = self.changes.read_batches(pending)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions import csv_fields
 from tillstone.operators.joins import attach
-from tillstone.schema import LINE_COLUMNS
+from tillstone.schema import LINE_COLUMNS, STRING, columns
 from tillstone.workspace import materialize
 
 ENCODING = "ISO-8859-1"
@@ -28,22 +29,58 @@ HEADER_NAMES = {
 
 LINES_PER_PART = 1_000_000
 
+_NOT_BLANK = r"[^\x00-\x20]"
+
 # Latin-1 cannot encode these characters, so with them the CSV source hands over whole lines.
 _WHOLE_LINES = {"sep": "\ue000", "quote": "\ue001", "escape": "\ue001"}
 
 
-def read_exports(spark: SparkSession, paths: str | Sequence[str], time_pattern: str | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class ExportFormat:
+    """The ways in which exports may depart from the usual format.
+
+    ``time_pattern`` is the Spark datetime pattern of times that are not ``yyyy-MM-dd HH:mm:ss``.
+    ``multi_line`` allows line breaks inside quotes. It costs the splitting of large files among
+    tasks, and an unclosed quote then swallows the lines after it instead of being reported.
+    """
+
+    time_pattern: str | None = None
+    multi_line: bool = False
+
+
+USUAL_FORMAT = ExportFormat()
+
+
+def read_exports(spark: SparkSession, paths: str | Sequence[str], form: ExportFormat = USUAL_FORMAT) -> DataFrame:
     """Read export files, or folders of them, into one row per record that is not blank.
 
     The columns are ``file_name``, the eight typed line columns, ``defect`` and ``raw_line``. For a
     record that cannot be read the line columns are null, ``defect`` says why and ``raw_line`` is
-    its text; for all others those two are null. Large files are split among tasks.
+    its text; for all others those two are null.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.options(recursiveFileLookup=True, header=True, encoding=ENCODING, **_WHOLE_LINES)
-    lines = reader.schema("raw_line string").csv(paths).select("raw_line", "_metadata.file_path")
-    records = attach(lines, materialize(_layouts(spark, paths)), ["file_path"])
-    return _typed(_named_fields(records), time_pattern)
+    layouts = materialize(_layouts(spark, paths))
+    reader = spark.read.options(recursiveFileLookup=True, header=True, encoding=ENCODING)
+    texts = _multi_line_records(reader, paths, layouts) if form.multi_line else _single_line_records(reader, paths)
+    return _typed(_named_fields(attach(texts, layouts, ["file_path"])), form.time_pattern)
+
+
+def _single_line_records(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """The text of every line after the header."""
+    # Spark logs a notice for each file whose header differs from the name of the one column.
+    usual_header = ",".join(HEADER_NAMES.values())
+    lines = reader.options(**_WHOLE_LINES).schema(f"`{usual_header}` string").csv(paths)
+    return lines.select(F.col(usual_header).alias("raw_line"), "_metadata.file_path")
+
+
+def _multi_line_records(reader: DataFrameReader, paths: list[str], layouts: DataFrame) -> DataFrame:
+    """The text of every record, put together again from the fields that Spark's parser finds."""
+    # One spare field shows whether a record has too many.
+    fields = [f"field_{index}" for index in range((layouts.agg(F.max("width")).first()[0] or 0) + 1)]
+    records = reader.options(multiLine=True, escape='"').schema(columns(**dict.fromkeys(fields, STRING))).csv(paths)
+    verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    text = F.rtrim(F.to_csv(F.struct(*fields), verbatim), F.lit(","))
+    return records.select(text.alias("raw_line"), "_metadata.file_path").where(F.col("raw_line").rlike(_NOT_BLANK))
 
 
 def _layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -53,7 +90,7 @@ def _layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
     # Only lines that could be a header keep their text, so each task passes on about two rows a file.
     candidate = F.when(line.contains(HEADER_NAMES["invoice_ts"]), F.decode(line.cast("binary"), ENCODING))
     headers = (
-        text.where((F.col("_metadata.file_block_start") == 0) & line.rlike(r"[^\x00-\x20]"))
+        text.where((F.col("_metadata.file_block_start") == 0) & line.rlike(_NOT_BLANK))
         .select("_metadata.file_path", candidate.alias("header"), F.monotonically_increasing_id().alias("place"))
         .groupBy("file_path", "header")
         .agg(F.min("place").alias("place"))
@@ -125,7 +162,7 @@ def restore_exports(export_lines: DataFrame, folder: str, lines_per_part: int =
     """
     line_no = F.col("line_no")
     records = export_lines.where(line_no > 1).withColumn("part", F.floor((line_no - 2) / lines_per_part))
-    headers = export_lines.where((line_no == 1) & F.col("raw_line").rlike(r"[^\x00-\x20]")).distinct()
+    headers = export_lines.where((line_no == 1) & F.col("raw_line").rlike(_NOT_BLANK)).distinct()
     # An export without a header gets one that names nothing; else its first record would be taken for it.
     part_headers = (
         records.select("file_name", "part")

@@ -17,16 +17,22 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str, holding: str) -> set[str]:
-    """The values of the ``column=value`` folders in ``folder`` that hold a file matching ``holding``."""
+def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
+    """The values of the ``column=value`` folders in ``folder``, from a single listing."""
     file_system, pattern = _resolve(spark, f"{escape_glob(folder)}/{column}=*")
-    make_path = spark._jvm.org.apache.hadoop.fs.Path
-    names = [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
-    return {
-        name.removeprefix(f"{column}=")
-        for name in names
-        if file_system.globStatus(make_path(f"{escape_glob(folder)}/{name}/{holding}"))
-    }
+    return {status.getPath().getName().removeprefix(f"{column}=") for status in file_system.globStatus(pattern) or ()}
+
+
+def holds(spark: SparkSession, folder: str, name_pattern: str) -> bool:
+    """Whether a folder has a file that matches a pattern."""
+    file_system, pattern = _resolve(spark, f"{escape_glob(folder)}/{name_pattern}")
+    return bool(file_system.globStatus(pattern))
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,17 +10,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.sources import files
+from tillstone.workspace import literal_table
 
 SNAPSHOT_DATE = "snapshot_date"
 
 # Spark's folder name for a null partition value, which here is the undated copy of a view.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_DATA_FILES = "*.parquet"
 
 
 class SnapshotNotFoundError(FileNotFoundError):
     """The store does not hold the view or the snapshot that was asked for."""
 
 
+def _dated(rows: DataFrame, snapshot_date: date | None) -> DataFrame:
+    return rows.withColumn(SNAPSHOT_DATE, F.lit(snapshot_date).cast("date"))
+
+
 @dataclass(frozen=True)
 class SnapshotStore:
     """Views under ``<root>/<view>/snapshot_date=<date>``. A date of None names the undated copy.
@@ -38,9 +44,13 @@ class SnapshotStore:
 
     def write(self, view: str, rows: DataFrame, snapshot_date: date | None = None) -> str:
         """Replace one snapshot of a view, keep its others, and return the snapshot's folder."""
-        self.write_dates(view, rows.withColumn(SNAPSHOT_DATE, F.lit(snapshot_date).cast("date")), [snapshot_date])
+        self.write_dates(view, _dated(rows, snapshot_date), [snapshot_date])
         return self.path(view, snapshot_date)
 
+    def write_rows(self, view: str, rows: Iterable[Sequence], schema: str, snapshot_date: date | None = None) -> None:
+        """Store a handful of rows, such as the parameters of a model, as a snapshot of one file."""
+        self.write(view, literal_table(self.spark, rows, schema).coalesce(1), snapshot_date)
+
     def write_dates(self, view: str, rows: DataFrame, snapshot_dates: Collection[date | None]) -> None:
         """Replace several snapshots in one job. Every row's ``snapshot_date`` must be among the dates."""
         written = Observation()
@@ -59,37 +69,32 @@ class SnapshotStore:
 
     def dates(self, view: str, marker: str | None = None) -> list[date | None]:
         """The stored snapshots, or those with a label, oldest first. The undated copy counts as oldest."""
-        holding = f"_{marker}" if marker else "*.parquet"
-        names = files.partition_values(self.spark, f"{self.root}/{view}", SNAPSHOT_DATE, holding)
-        dated = sorted(map(date.fromisoformat, names - {_UNDATED}))
-        return [None, *dated] if _UNDATED in names else dated
+        return list(self._newest_first(view, f"_{marker}" if marker else _DATA_FILES))[::-1]
 
     def latest_date(self, view: str) -> date | None:
         """The greatest stored date, whenever it was written; None if the undated copy is alone."""
-        return self._existing_dates(view)[-1]
+        for snapshot_date in self._newest_first(view, _DATA_FILES):
+            return snapshot_date
+        raise SnapshotNotFoundError(f"The store at {self.root} has no snapshot of {view}; build it first")
 
     def read(self, view: str, snapshot_date: date | None = None) -> DataFrame:
         """One snapshot, with its own columns and ``snapshot_date``. No other snapshot is opened."""
-        if snapshot_date not in self._existing_dates(view):
-            raise SnapshotNotFoundError(f"There is no snapshot at {self.path(view, snapshot_date)}")
-        return self._read_folder(view, snapshot_date)
+        folder = self.path(view, snapshot_date)
+        if not files.holds(self.spark, folder, _DATA_FILES):
+            raise SnapshotNotFoundError(f"There is no snapshot at {folder}")
+        return _dated(self.spark.read.parquet(files.escape_glob(folder)), snapshot_date)
 
     def read_latest(self, view: str) -> DataFrame:
         """The snapshot of :meth:`latest_date`."""
-        return self._read_folder(view, self.latest_date(view))
+        return self.read(view, self.latest_date(view))
 
     def read_history(self, view: str) -> DataFrame:
         """All snapshots. Columns are matched by name and are null where a snapshot lacks them."""
-        self._existing_dates(view)
-        history = self.spark.read.option("mergeSchema", True).parquet(files.escape_glob(f"{self.root}/{view}"))
+        folder, _, _ = self.path(view, self.latest_date(view)).rpartition("/")
+        history = self.spark.read.option("mergeSchema", True).parquet(files.escape_glob(folder))
         return history.withColumn(SNAPSHOT_DATE, F.col(SNAPSHOT_DATE).cast("date"))
 
-    def _existing_dates(self, view: str) -> list[date | None]:
-        dates = self.dates(view)
-        if not dates:
-            raise SnapshotNotFoundError(f"The store at {self.root} has no snapshot of {view}; build it first")
-        return dates
-
-    def _read_folder(self, view: str, snapshot_date: date | None) -> DataFrame:
-        rows = self.spark.read.parquet(files.escape_glob(self.path(view, snapshot_date)))
-        return rows.withColumn(SNAPSHOT_DATE, F.lit(snapshot_date).cast("date"))
+    def _newest_first(self, view: str, holding: str) -> Iterator[date | None]:
+        names = files.partition_values(self.spark, f"{self.root}/{view}", SNAPSHOT_DATE)
+        candidates = [*sorted(map(date.fromisoformat, names - {_UNDATED}), reverse=True), None]
+        return (day for day in candidates if files.holds(self.spark, self.path(view, day), holding))

@@ -15,7 +15,7 @@ from tillstone.operators.views import latest_purchase, spend_features, with_rfm
 from tillstone.schema import DOUBLE, FEATURE_SCHEMA, LONG, SCORE_COLUMNS, STRING, TIME, columns
 from tillstone.sources.batch_tables import KeyedTable
 from tillstone.sources.store import SnapshotStore
-from tillstone.streaming.job import StreamingJob
+from tillstone.streaming.job import StreamingJob, first_copies
 from tillstone.workspace import literal_table, materialize
 
 SEGMENTS_VIEW = "customer_segments"
@@ -41,7 +41,7 @@ def running_totals(raw: DataFrame, counters: Sequence[str]) -> DataFrame:
     The state has one small entry per customer and one per member, so no entry grows with an account.
     """
     lines = clean_transactions(raw)
-    return tally(lines, members(lines, counters).dropDuplicates(), counters)
+    return tally(lines, first_copies(members(lines, counters)), counters)
 
 
 class OnlineFeatures(StreamingJob):

@@ -12,11 +12,11 @@ from tillstone.operators.cleaning import clean_transactions, is_purchase
 from tillstone.plans.ingest import MALFORMED_RECORDS, PURCHASES, malformed_records
 from tillstone.schema import DOUBLE, LONG, PURCHASE_SCHEMA, STRING, columns
 from tillstone.sources.batch_tables import AppendTable
-from tillstone.sources.exports import read_exports
+from tillstone.sources.exports import USUAL_FORMAT, ExportFormat, read_exports
 from tillstone.sources.files import escape_glob
 from tillstone.sources.tables import ANY_FILE_AGE
 from tillstone.streaming.job import StreamingJob
-from tillstone.workspace import materialize
+from tillstone.workspace import concurrently, materialize
 
 FILES_PER_BATCH = 10_000
 
@@ -31,6 +31,17 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_
     return reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
 
 
+def _outcomes_per_file(records: DataFrame) -> DataFrame:
+    kept = is_purchase()
+    return records.groupBy("file_name").agg(
+        F.count("*").alias("records"),
+        F.count("defect").alias("malformed"),
+        (F.count("*") - F.count("defect") - F.count_if(kept)).alias("dropped"),
+        F.count_if(kept).alias("clean_lines"),
+        F.sum(F.when(kept, F.col("quantity") * F.col("price")).otherwise(0.0)).alias("revenue"),
+    )
+
+
 @dataclass(frozen=True)
 class ExportLoader(StreamingJob):
     """Appends each new file's clean lines to the purchase table once, and quarantines its malformed records.
@@ -39,7 +50,7 @@ class ExportLoader(StreamingJob):
     through the batch reader, which splits large files among tasks.
     """
 
-    time_pattern: str | None = None
+    form: ExportFormat = USUAL_FORMAT
 
     @property
     def purchases(self) -> AppendTable:
@@ -62,18 +73,13 @@ class ExportLoader(StreamingJob):
         paths = [escape_glob(row.path) for row in rows.collect()]
         if not paths:
             return
-        records = materialize(read_exports(self.spark, paths, self.time_pattern))
-        self.purchases.append(clean_transactions(records, keep=["file_name"]), batch)
-        self.quarantine.append(malformed_records(records), batch)
-        kept = is_purchase()
-        counts = records.groupBy("file_name").agg(
-            F.count("*").alias("records"),
-            F.count("defect").alias("malformed"),
-            (F.count("*") - F.count("defect") - F.count_if(kept)).alias("dropped"),
-            F.count_if(kept).alias("clean_lines"),
-            F.sum(F.when(kept, F.col("quantity") * F.col("price")).otherwise(0.0)).alias("revenue"),
+        records = materialize(read_exports(self.spark, paths, self.form))
+        concurrently(
+            self.spark,
+            lambda: self.purchases.append(clean_transactions(records, keep=["file_name"]), batch),
+            lambda: self.quarantine.append(malformed_records(records), batch),
+            lambda: self._log.append(_outcomes_per_file(records), batch),
         )
-        self._log.append(counts, batch)
 
     def read(self) -> DataFrame:
         """The ingest log: what became of the records of each export, whose parts may span batches."""

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.lookups import lookup
-from tillstone.operators.reports import UNKNOWN
-from tillstone.schema import BOOLEAN, FEATURE_SCHEMA, HEADLINE_FEATURES, LONG, STRING, TIME, columns
+from tillstone.schema import BOOLEAN, FEATURE_SCHEMA, HEADLINE_FEATURES, LONG, STRING, TIME, UNKNOWN, columns
 from tillstone.sources.batch_tables import AppendTable, KeyedTable
-from tillstone.streaming.job import StreamingJob
+from tillstone.streaming.job import StreamingJob, first_copies
 from tillstone.workspace import materialize
 
 WINDOW_LENGTH = "24 hours"
@@ -50,7 +49,7 @@ class RequestEnrichment(StreamingJob):
         return self._append_table("answers", _ANSWER_SCHEMA)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.select("request_id", "requested_at", "customer_id").dropDuplicates(["request_id"])
+        return first_copies(source.select("request_id", "requested_at", "customer_id"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.table.append(lookup(materialize(rows), self.features), batch)
@@ -71,7 +70,7 @@ class HitRateMonitor(StreamingJob):
         return self._keyed_table("windows", _WINDOW_SCHEMA, *_WINDOW_KEY)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.fillna({"caller": UNKNOWN}).dropDuplicates(["request_id"])
+        return first_copies(source).fillna({"caller": UNKNOWN})
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         added = (

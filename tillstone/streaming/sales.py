@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.cleaning import clean_transactions
-from tillstone.operators.reports import UNKNOWN
-from tillstone.schema import DATE, DOUBLE, LINE_COLUMNS, LONG, PURCHASE_SCHEMA, STRING, columns
+from tillstone.schema import DATE, DOUBLE, LINE_COLUMNS, LONG, PURCHASE_SCHEMA, STRING, UNKNOWN, columns
 from tillstone.sources.batch_tables import AppendTable, KeyedTable
-from tillstone.streaming.job import StreamingJob
+from tillstone.streaming.job import StreamingJob, first_copies
 
 LATE_AFTER = timedelta(hours=48)
 
@@ -58,7 +57,7 @@ class UniqueLines(StreamingJob):
         return self._append_table("unique_lines", PURCHASE_SCHEMA[: len(LINE_COLUMNS)])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return clean_transactions(source).select(*LINE_COLUMNS).dropDuplicates()
+        return first_copies(clean_transactions(source).select(*LINE_COLUMNS))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.table.append(rows, batch)
