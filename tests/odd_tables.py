@@ -32,6 +32,7 @@ _ODD_VALUES = {
     "customer_id": [None, math.nan, math.inf, 9.9, -3.5, 0.0, 9876543210.0],
     "country": [None, "", "unknown", "aldermark", "Brevonia "],
 }
+_CALLERS = [None, "web", "unknown"]
 _ODD_IDS = [None, "", " 9", "9.0", "009", "\t010.0 ", "0", "999999", "x" * 500, "900", "901"]
 
 
@@ -73,7 +74,7 @@ def odd_lines() -> list[dict]:
 
 
 def _export_lines(dice: random.Random) -> list[dict]:
-    broken = ["", "   ", "5,P1", '5,P1,"open, 1', HEADER, "5,P1,x,two,,,,", "5,P1,x,1,2024-02-30 10:00:00,1,1,A", ",,,,,,,,,"]
+    broken = ["", "   ", "5,P1", '5,P1,"open, 1', HEADER, "5,P1,x,two", "5,P1,x,1,2024-02-30 10:00:00,1,1,A", "," * 9]
     layouts = {
         "plain.csv": HEADER.split(","),
         "till 100%+[2].csv": ["Till", *reversed(HEADER.split(","))],
@@ -101,7 +102,7 @@ def _export_lines(dice: random.Random) -> list[dict]:
 
 def _requests(dice: random.Random, count: int, details) -> list[dict]:
     rows = [
-        {"request_id": number, "requested_at": _moment(dice), "caller": dice.choice([None, "web", "unknown"]), **details()}
+        {"request_id": number, "requested_at": _moment(dice), "caller": dice.choice(_CALLERS), **details()}
         for number in range(count)
     ]
     return rows + dice.sample(rows, count // 10)

@@ -19,11 +19,13 @@ def random_baskets() -> list[list[str]]:
 
 
 def basket_lines(spark, contents):
-    return purchases(spark, [line(invoice=str(n), stock_code=code) for n, codes in enumerate(contents) for code in codes])
+    lines = [line(invoice=str(n), stock_code=code) for n, codes in enumerate(contents) for code in codes]
+    return purchases(spark, lines)
 
 
 def frequent_sets(contents, sizes, threshold) -> dict[tuple, int]:
-    counts = Counter(subset for codes in contents for size in sizes for subset in combinations(sorted(set(codes)), size))
+    distinct = [sorted(set(codes)) for codes in contents]
+    counts = Counter(subset for codes in distinct for size in sizes for subset in combinations(codes, size))
     return {subset: count for subset, count in counts.items() if count >= threshold}
 
 
@@ -42,7 +44,7 @@ def test_bundles_of_every_size_are_found(spark, chunk_size):
     bundles = baskets.product_bundles(basket_lines(spark, contents), baskets.Support(5, one_in=10), chunk_size)
     expected = frequent_sets(contents, range(3, 15), len(contents) / 10)
     assert max(map(len, expected)) >= 5
-    assert sorted((tuple(codes), count) for codes, count in tuples(bundles, "stock_codes", "baskets")) == sorted(expected.items())
+    assert tuples(bundles, "stock_codes", "baskets") == sorted((list(codes), n) for codes, n in expected.items())
 
 
 def test_baskets_of_the_whole_catalogue_count_without_being_paired_up(spark):
@@ -55,7 +57,7 @@ def test_baskets_of_the_whole_catalogue_count_without_being_paired_up(spark):
 def test_a_link_needs_a_twentieth_of_the_baskets_of_either_product(spark):
     contents = [["A", "B"], ["B", "C"], ["X", "Y"]] * 3 + [["A"]] * 54 + [["X"]] * 58 + [["alone"]]
     groups = baskets.product_groups(basket_lines(spark, contents))
-    assert tuples(groups) == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("X", "X", 1), ("Y", "Y", 1), ("alone", "alone", 1)]
+    assert tuples(groups) == [(code, "A", 3) for code in "ABC"] + [(code, code, 1) for code in ("X", "Y", "alone")]
 
 
 def test_components_follow_long_chains_across_partitions(spark):

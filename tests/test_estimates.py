@@ -67,7 +67,8 @@ def test_a_daily_summary_stays_small_and_accurate_for_many_customers(spark):
 
 def test_hot_lookups(spark, data_dir):
     singles, batches = (
-        pd.read_parquet(f"{data_dir}/{name}_requests.parquet").drop_duplicates("request_id") for name in ("lookup", "batch")
+        pd.read_parquet(f"{data_dir}/{name}_requests.parquet").drop_duplicates("request_id")
+        for name in ("lookup", "batch")
     )
     exact = Counter(singles.customer_id.dropna()) + Counter(batches.customer_ids.explode().dropna())
     total = exact.total()
@@ -112,5 +113,6 @@ def test_lookalikes_are_mostly_the_true_nearest(spark, data_dir):
 
 @pytest.mark.parametrize(("customers", "each"), [(1, 0), (3, 2), (2000, 5)])
 def test_identical_customers_get_as_many_lookalikes_as_there_are(cluster_like, customers, each):
-    alike = cluster_like.range(customers).selectExpr("string(id) AS customer_id", *[f"1 AS {name}" for name in COORDINATES])
+    ones = [f"1 AS {name}" for name in COORDINATES]
+    alike = cluster_like.range(customers).selectExpr("string(id) AS customer_id", *ones)
     assert tuples(lookalikes(alike), "distance") == [(0.0,)] * (customers * each)

@@ -109,7 +109,8 @@ def test_restored_exports_are_latin_1_parts_that_read_back_whole(spark, tmp_path
 
 def test_a_load_reports_quarantines_and_replaces_the_earlier_one(store, tmp_path):
     first = write_export(tmp_path / "a.csv", HEADER, record(), record(), record("C2"), record(price="free"))
-    assert ingest_exports(first, store) == IngestReport(raw_lines=4, malformed=1, clean_lines=2, customers=1, revenue=6.0)
+    report = ingest_exports(first, store)
+    assert report == IngestReport(raw_lines=4, malformed=1, clean_lines=2, customers=1, revenue=6.0)
     assert tuples(store.read(MALFORMED_RECORDS), "file_name", "raw_line") == [("a.csv", record(price="free"))]
 
     ingest_exports(write_export(tmp_path / "b.csv", HEADER, record("9")), store)

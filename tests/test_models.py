@@ -81,7 +81,11 @@ def test_offer_predictions_beat_the_base_rate_and_are_reported(spark, data_dir,
 
 @pytest.mark.parametrize(
     ("job", "outcome"),
-    [(predictions.churn_model, ["churned"]), (predictions.spend_model, ["actual_spend"]), (predictions.product_recommendations, [])],
+    [
+        (predictions.churn_model, ["churned"]),
+        (predictions.spend_model, ["actual_spend"]),
+        (predictions.product_recommendations, []),
+    ],
 )
 def test_later_lines_do_not_affect_predictions(spark, tmp_path, job, outcome):
     everything = odd_tables()["invoice_lines"]
@@ -95,7 +99,8 @@ def test_later_lines_do_not_affect_predictions(spark, tmp_path, job, outcome):
 
 def test_labels_of_scored_offers_do_not_affect_them(spark, tmp_path):
     tables = odd_tables()
-    flipped = [{**row, "responded": not row["responded"]} if row["offered_at"] >= JULY else row for row in tables["offer_outcomes"]]
+    offers = tables["offer_outcomes"]
+    flipped = [{**row, "responded": not row["responded"]} if row["offered_at"] >= JULY else row for row in offers]
     folders = write_tables(tmp_path / "a", tables), write_tables(tmp_path / "b", {**tables, "offer_outcomes": flipped})
     assert_same(*[predictions.offer_response_model(spark, str(folder)) for folder in folders])
 
@@ -137,7 +142,7 @@ def test_clusters_equal_plain_k_means(spark, data_dir, store):
     names = customers.segment
     for _ in range(1 + clusters.MAX_ITERATIONS):
         centres = points.groupby(names).mean()
-        distances = pd.DataFrame({name: ((points - centre) ** 2).sum(axis=1) ** 0.5 for name, centre in centres.iterrows()})
+        distances = pd.DataFrame({name: ((points - row) ** 2).sum(axis=1) ** 0.5 for name, row in centres.iterrows()})
         names = distances.idxmin(axis=1)
 
     assert found.cluster_name.equals(names)

@@ -74,7 +74,8 @@ def test_a_backfill_resumes_and_keeps_other_dates(spark, store):
     assert backfill(lines, store, "2024-01", "2024-03") == [MARCH]
     assert backfill(lines, store, "2024-01", "2024-03") == []
     assert store.dates(FEATURES_VIEW) == [JANUARY, FEBRUARY, MARCH, APRIL]
-    assert tuples(store.read_history(FEATURES_VIEW), "snapshot_date", "frequency") == [(FEBRUARY, 1), (MARCH, 1), (APRIL, 2)]
+    stored = tuples(store.read_history(FEATURES_VIEW), "snapshot_date", "frequency")
+    assert stored == [(FEBRUARY, 1), (MARCH, 1), (APRIL, 2)]
     assert backfill(lines, store, "2024-02", "2024-02", replace=True) == [FEBRUARY]
 
 

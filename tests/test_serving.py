@@ -21,7 +21,9 @@ def features(spark):
 
 
 def log(spark, name, *details):
-    return literal_table(spark, [(n, at("2024-01-01"), "web", *rest) for n, rest in enumerate(details)] * 2, INPUT_TABLES[name])
+    """A request log in which every request was logged twice."""
+    rows = [(number, at("2024-01-01"), "web", *rest) for number, rest in enumerate(details)]
+    return literal_table(spark, rows * 2, INPUT_TABLES[name])
 
 
 def test_a_list_keeps_its_order_repeats_and_misses(features):
@@ -66,7 +68,8 @@ def test_refused_requests_are_reported(spark, features, store):
     store.write(FEATURES_VIEW, features, date(2024, 1, 1))
     answers = serving.answer_batches(log(spark, "batch_requests", [None], [["9", None]], [[]], [["9"]]), store)
     assert tuples(answers, "request_id", "found") == [(3, True)]
-    assert tuples(store.read(serving.INVALID_BATCH_REQUESTS), "request_id", "reason") == [(0, "no list"), (1, "null id")]
+    invalid = store.read(serving.INVALID_BATCH_REQUESTS)
+    assert tuples(invalid, "request_id", "reason") == [(0, "no list"), (1, "null id")]
 
     assert serving.answer_top_requests(log(spark, "top_requests", (3, "Monetary")), store).isEmpty()
     assert column(store.read(serving.REJECTED_TOP_REQUESTS), "reason") == ["unknown metric 'Monetary'"]

@@ -29,7 +29,7 @@ def largest_partition(rows) -> int:
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one_even_with_nulls_and_another_key_type(skewed, how):
     rows = skewed.withColumn("key", F.when(F.col("id") % 4 > 0, F.col("key")))
-    table = skewed.sparkSession.range(400).select(F.col("id").cast("int").alias("key"), (F.col("id") * 2).alias("twice"))
+    table = skewed.sparkSession.range(400).selectExpr("int(id) AS key", "id * 2 AS twice")
     assert_same(attach(rows, table, ["key"], how), rows.join(table, rows.key == table.key, how).drop(table.key))
 
 
@@ -61,7 +61,8 @@ def test_row_numbers_equal_a_window(skewed):
 def test_cumulative_sums_equal_a_window(skewed):
     group = Window.partitionBy("key")
     sums = {"id_so_far": F.sum("id").over(group.orderBy("value", "id")), "id_total": F.sum("id").over(group)}
-    assert_same(ranking.cumulative_sums(skewed, ["key"], ["value", "id"], ["id"], few_groups=False), skewed.withColumns(sums))
+    summed = ranking.cumulative_sums(skewed, ["key"], ["value", "id"], ["id"], few_groups=False)
+    assert_same(summed, skewed.withColumns(sums))
 
 
 def test_value_ranks_span_their_ties(cluster_like):

@@ -63,7 +63,7 @@ def test_line_streams_resume_exactly(spark, tmp_path, shuffled_tables, job_type,
         pytest.param(HitRateMonitor, streams_sql.STREAM_LOOKUP_HIT_RATE, id="hit-rate"),
     ],
 )
-def test_request_streams_survive_a_stop_after_a_batch_was_written(spark, tmp_path, shuffled_tables, job_type, statement):
+def test_request_streams_survive_a_stop_after_a_write(spark, tmp_path, shuffled_tables, job_type, statement):
     class Stopping(job_type):
         def write_batch(self, rows, batch):
             super().write_batch(rows, batch)
@@ -81,7 +81,8 @@ def test_alerts_are_opened_closed_and_withdrawn(spark, tmp_path):
     job = LapseAlerts(spark, str(tmp_path / "job"))
     bought, lapsed = at("2024-01-01"), at("2024-03-31")
     assert deliver(job, tmp_path, line(invoice_ts=bought), line(customer_id=2.0, invoice_ts=lapsed)).isEmpty()
-    assert tuples(deliver(job, tmp_path, line(customer_id=2.0, invoice_ts="2024-04-01"))) == [("1", bought, lapsed, None)]
+    clock_moves_on = line(customer_id=2.0, invoice_ts="2024-04-01")
+    assert tuples(deliver(job, tmp_path, clock_moves_on)) == [("1", bought, lapsed, None)]
     assert tuples(deliver(job, tmp_path, line(invoice_ts="2024-05-01"))) == [("1", bought, lapsed, at("2024-05-01"))]
     assert deliver(job, tmp_path, line(invoice_ts="2024-03-01")).isEmpty()
     assert column(job.alerts.changes.read_batches(range(4)), "withdrawn", "batch") == [False, False, True]

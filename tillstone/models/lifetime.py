@@ -55,7 +55,8 @@ def _log_beta(first: np.ndarray | float, second: np.ndarray | float) -> np.ndarr
 
 def _log_odds_gone(model: Parameters, history: np.ndarray) -> np.ndarray:
     repeats, active, age, _ = history.T
-    return np.log(model.a / (model.b + repeats)) + (model.r + repeats) * np.log((model.alpha + age) / (model.alpha + active))
+    silence = np.log((model.alpha + age) / (model.alpha + active))
+    return np.log(model.a / (model.b + repeats)) + (model.r + repeats) * silence
 
 
 def _log_likelihood(values: np.ndarray, history: np.ndarray) -> float:
@@ -82,8 +83,8 @@ def _forecast(model: Parameters, horizon_days: int, history: np.ndarray) -> tupl
     density = np.exp(model.a * np.log(dropout) + survived * np.log1p(-dropout) - _log_beta(model.a, survived))
     orders_if_active = (shape * exposure)[:, 0] - _GRID_STEP * (density[row_of] * lost_orders).sum(axis=1)
 
-    orders = repeats + 1
-    order_value = model.p * (model.v + orders * mean_value) / np.maximum(model.p * orders + model.q - 1, model.p * orders)
+    evidence = model.p * (repeats + 1)
+    order_value = (model.p * model.v + evidence * mean_value) / (evidence + max(model.q - 1, 0))
     return p_active, p_active * orders_if_active.clip(min=0), order_value
 
 

@@ -85,8 +85,9 @@ def lookalikes(
     ranked = row_numbers(placed, ["curve"], ["coarse", "fine", "customer_id"], few_groups=True)
     # The last block of a curve takes the remainder, so no block is too small to hold enough neighbours.
     last_block = F.greatest(F.floor(F.col("group_size") / block_size) - 1, F.lit(0))
+    block_number = F.least(F.floor((F.col("row_number") - 1) / block_size), last_block)
     candidates = (
-        ranked.select("curve", F.least(F.floor((F.col("row_number") - 1) / block_size), last_block).alias("block"), *points.columns)
+        ranked.select("curve", block_number.alias("block"), *points.columns)
         .groupBy("curve", "block")
         .applyInArrow(nearest, "customer_id string, lookalike_id string, distance double")
     )

@@ -78,11 +78,12 @@ def _quality(scored: DataFrame, training: DataFrame, family: str) -> dict[str, f
     """Errors on the labelled rows, beside those of always predicting the training mean."""
     labelled = scored.dropna(subset="label")
     label, training_mean = F.col("label"), training.agg(F.avg("label")).first()[0]
-    quality = labelled.agg(
+    errors = labelled.agg(
         F.count("*").cast("double").alias("examples"),
         F.avg((F.col("prediction") - label) ** 2).alias("mean_squared_error"),
         F.avg((F.lit(training_mean) - label) ** 2).alias("baseline_mean_squared_error"),
-    ).first().asDict()
+    )
+    quality = errors.first().asDict()
     if family == "binomial" and quality["examples"]:
         quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(labelled)
     return quality
@@ -133,6 +134,6 @@ def predict_offer_response(lines: DataFrame, offers: DataFrame, store: SnapshotS
     examples = point_in_time_join(lines, offers, "offered_at")
     examples = materialize(examples.withColumn("label", F.col("responded").cast("double")).hint("rebalance"))
     is_earlier = F.col("offered_at") < moment_literal(split)
-    training = examples.where(is_earlier).dropna(subset="label")
-    scored = _train_and_score(training, examples.where(~is_earlier), "binomial", store, OFFER_RESPONSE_MODEL, split.date())
-    return scored.select("offer_id", F.col("found").alias("has_history"), F.col("prediction").alias("response_probability"))
+    training, later = examples.where(is_earlier).dropna(subset="label"), examples.where(~is_earlier)
+    scored = _train_and_score(training, later, "binomial", store, OFFER_RESPONSE_MODEL, split.date())
+    return scored.select("offer_id", "found", "prediction").toDF("offer_id", "has_history", "response_probability")

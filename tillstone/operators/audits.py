@@ -81,7 +81,8 @@ def repeated_line_impact(lines: DataFrame) -> DataFrame:
             F.max("invoice_ts").alias("last_purchase"),
         )
     )
-    rfm = totals.withColumn("recency_days", elapsed_days(F.col("last_purchase"), moment_literal(latest_purchase(totals))))
+    snapshot = moment_literal(latest_purchase(totals))
+    rfm = totals.withColumn("recency_days", elapsed_days(F.col("last_purchase"), snapshot))
     # Copies change neither recency nor frequency, so only spend is ranked twice.
     edges = quintile_edges(rfm, [*RFM_MEASURES, "monetary_once"])
     once = score_by_rank(rfm, edges, ["recency_days", "frequency", "monetary_once"])

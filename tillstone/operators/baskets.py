@@ -153,8 +153,8 @@ def shared_baskets(
         owners = np.repeat(group["item"].to_numpy().astype(np.int64), partners.value_lengths().to_numpy())
         cells, counts = np.unique(owners << 32 | partners.flatten().to_numpy(), return_counts=True)
         kept = counts >= group["floor"].to_numpy()[first_rows][np.searchsorted(anchors, cells >> 32)]
-        cells = cells[kept]
-        return pa.table({"item_a": (cells >> 32).astype(np.int32), "item_b": cells.astype(np.int32), "baskets": counts[kept]})
+        item_a, item_b = (cells[kept] >> 32).astype(np.int32), cells[kept].astype(np.int32)
+        return pa.table({"item_a": item_a, "item_b": item_b, "baskets": counts[kept]})
 
     salts = F.ceil(F.col("baskets") / stripes_per_salt)
     needed = F.greatest(F.lit(baskets.threshold), F.ceil(F.col("baskets") / one_in)) - F.bit_count("aside_bits")
@@ -176,9 +176,9 @@ def shared_baskets(
         pairs = attach(pairs, products, [f"item_{side}"], "inner", fits=baskets.products_fit)
     shared = F.col("baskets")
     holding_either = F.col("baskets_a") + F.col("baskets_b") - shared
-    return pairs.withColumn("baskets", shared + F.bit_count(F.col("aside_bits_a").bitwiseAND(F.col("aside_bits_b")))).where(
-        (shared >= baskets.threshold) & (shared * one_in >= holding_either)
-    )
+    set_aside = F.bit_count(F.col("aside_bits_a").bitwiseAND(F.col("aside_bits_b")))
+    qualifies = (shared >= baskets.threshold) & (shared * one_in >= holding_either)
+    return pairs.withColumn("baskets", shared + set_aside).where(qualifies)
 
 
 def product_pairs(lines: DataFrame, support: Support = PAIR_SUPPORT) -> DataFrame:

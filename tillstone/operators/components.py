@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from tillstone.operators.joins import attach
 from tillstone.workspace import materialize, materialize_table
 
-# How many Arrow batches of edges a task contracts at a time.
-BATCHES_PER_CONTRACTION = 256
+# How many Arrow batches of edges a task turns into stars at a time.
+BATCHES_HELD = 256
 
 
-def _contract_locally(edges: DataFrame) -> DataFrame:
+def _local_stars(edges: DataFrame) -> DataFrame:
     """Replace the edges that each task happens to hold by stars, which shortens paths before any shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(itertools.islice(batches, BATCHES_PER_CONTRACTION)):
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(itertools.islice(batches, BATCHES_HELD)):
             ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(held).columns])
             nodes, ends = np.unique(ends, return_inverse=True)
             left, right = ends.reshape(2, -1)
@@ -38,7 +38,7 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
             yield pa.record_batch({"node": nodes[leaves], "parent": nodes[roots][leaves]})
 
     ends = [F.col(name).cast("long") for name in edges.columns]
-    return edges.select(*ends).mapInArrow(contract, "node long, parent long")
+    return edges.select(*ends).mapInArrow(to_stars, "node long, parent long")
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The smallest node of a component gets no row.
     """
-    stars = materialize_table(_contract_locally(edges))
+    stars = materialize_table(_local_stars(edges))
     while not _only_stars(stars):
         stars = _small_star(_large_star(stars))
     return stars.withColumnRenamed("parent", "component")

@@ -55,7 +55,8 @@ def _valid_batches(requests: DataFrame) -> DataFrame:
 
 def batch_lookup(requests: DataFrame, features: DataFrame) -> DataFrame:
     """One answer per entry of every valid batch request; ``request_pos`` counts the entries from 0."""
-    entries = _valid_batches(requests).select("request_id", F.posexplode("customer_ids").alias("request_pos", "customer_id"))
+    entry = F.posexplode("customer_ids").alias("request_pos", "customer_id")
+    entries = _valid_batches(requests).select("request_id", entry)
     return lookup(entries.withColumn("request_pos", F.col("request_pos").cast("long")), features)
 
 

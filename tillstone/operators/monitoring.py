@@ -124,9 +124,9 @@ def feature_correlations(features: DataFrame, names: Sequence[str] = CORRELATED_
     values = _feature_values(materialize(features.select("customer_id", *names)).dropna(), names, ["customer_id"])
     # Twice the distance of the ties' mean rank from the middle rank: a whole number with mean zero.
     centred_rank = (F.col("first_rank") + F.col("last_rank") - F.col("group_size") - 1).cast("double")
-    ranks = value_ranks(values, ["index"], "value", few_groups=True).select("index", "value", centred_rank.alias("rank"))
+    ranks = value_ranks(values, ["index"], "value", few_groups=True).withColumn("rank", centred_rank)
     customers = (
-        attach(values, materialize(ranks), ["index", "value"], "inner")
+        attach(values, materialize(ranks.select("index", "value", "rank")), ["index", "value"], "inner")
         .groupBy("customer_id")
         .agg(*[F.max(F.when(F.col("index") == index, F.col("rank"))).alias(name) for index, name in enumerate(names)])
     )
@@ -144,7 +144,8 @@ def feature_correlations(features: DataFrame, names: Sequence[str] = CORRELATED_
     ]
     correlation = F.col("correlation")
     within_bounds = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
-    return customers.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs")).withColumn("correlation", within_bounds)
+    correlations = customers.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    return correlations.withColumn("correlation", within_bounds)
 
 
 def feature_drift(history: DataFrame, baseline: date, names: Sequence[str] = DRIFT_FEATURES) -> DataFrame:

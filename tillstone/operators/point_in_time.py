@@ -104,7 +104,8 @@ def serving_skew(lines: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("calls"))
         .withColumn("snapshot_date", month)
     )
-    gaps = totals_at(since_snapshot, asked, ["customer_id", "snapshot_date"], "moment", {"invoices": F.sum, "revenue": F.sum})
+    sums = {"invoices": F.sum, "revenue": F.sum}
+    gaps = totals_at(since_snapshot, asked, ["customer_id", "snapshot_date"], "moment", sums)
 
     calls = F.col("calls")
     customer_months = gaps.groupBy("customer_id", "snapshot_date", F.isnotnull("revenue").alias("lags")).agg(
@@ -144,8 +145,10 @@ def match_cancellations(raw: DataFrame) -> DataFrame:
     purchases = clean_transactions(raw).select(*moment, "invoice").dropna()
     # Few purchases are ever cancelled, so most lines end here, before the timeline.
     candidates = attach(purchases, materialize(cancellations.select(*product).distinct()), product, "left_semi")
-    events = candidates.groupBy(*moment).agg(F.struct("invoice_ts", F.max("invoice").alias("invoice")).alias("purchase"))
-    latest = totals_at(events, cancellations.select(*moment).dropna().distinct(), product, "invoice_ts", {"purchase": F.max})
+    purchase = F.struct("invoice_ts", F.max("invoice").alias("invoice"))
+    events = candidates.groupBy(*moment).agg(purchase.alias("purchase"))
+    asked = cancellations.select(*moment).dropna().distinct()
+    latest = totals_at(events, asked, product, "invoice_ts", {"purchase": F.max})
     matches = latest.select(
         *moment, F.col("purchase.invoice").alias("purchase_invoice"), F.col("purchase.invoice_ts").alias("purchase_ts")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.numbers import exact_sum, from_units, percent, to_units
-from tillstone.operators.joins import attach
 from tillstone.operators.lookups import feature_names
 from tillstone.operators.ranking import cumulative_sums, row_numbers, value_ranks
 from tillstone.operators.scoring import RFM_MEASURES, rfm_segments, rfm_segments_within

@@ -62,7 +62,8 @@ def restate(lines: DataFrame, store: SnapshotStore, snapshots: Sequence[datetime
     stored = store.read_history(MONTHLY_SPEND)
     published = stored.withColumnsRenamed({name: f"published_{name}" for name in stored.columns if name not in _KEY})
     late_lines = F.col("line_count") - F.coalesce("published_line_count", F.lit(0))
-    restated = materialize(correct.join(published, _KEY, "left").withColumn("late_lines", late_lines).where("late_lines > 0"))
+    compared = correct.join(published, _KEY, "left").withColumn("late_lines", late_lines)
+    restated = materialize(compared.where("late_lines > 0"))
 
     changed_dates = restated.agg(F.collect_set("snapshot_date")).first()[0]
     if changed_dates:

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators import leaders, lookups
-from tillstone.schema import DATE, DOUBLE, FEATURE_COLUMNS, FEATURES_VIEW, HEADLINE_FEATURES, INT, LONG, STRING, TIME, columns
+from tillstone.schema import DATE, FEATURE_SCHEMA, FEATURES_VIEW, HEADLINE_FEATURES, STRING, TIME, columns, types_of
 from tillstone.sources.batch_tables import KeyedTable
 from tillstone.sources.store import SnapshotStore
 
 INVALID_BATCH_REQUESTS = "invalid_batch_requests"
 REJECTED_TOP_REQUESTS = "rejected_top_requests"
 
-SERVED_VALUES = {"last_purchase": TIME, "frequency": LONG, "monetary": DOUBLE, "rfm_score": INT, "segment": STRING}
+SERVED_VALUES = {"last_purchase": TIME, **types_of("frequency", "monetary", "rfm_score", "segment")}
 _SERVING_SCHEMA = columns(customer_id=STRING, **SERVED_VALUES, action=STRING, updated_on=DATE)
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 def in_declared_order(view: DataFrame) -> DataFrame:
     """Put stored columns in the order of the feature schema, followed by any others, with the id as text."""
-    declared = [name for name in FEATURE_COLUMNS if name in view.columns]
+    declared = [name for name in FEATURE_SCHEMA.names if name in view.columns]
     ordered = view.select(*declared, *[name for name in view.columns if name not in declared])
     return ordered.withColumn("customer_id", F.col("customer_id").cast("string"))
 

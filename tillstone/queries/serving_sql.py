@@ -34,7 +34,8 @@ WITH metrics AS (
     FROM {FEATURES}
 ), ranked AS (
     SELECT *, CAST(row_number() OVER (PARTITION BY ranked_by
-        ORDER BY if(ranked_by = 'recency_days', metric_value, -metric_value) NULLS LAST, customer_id) AS INT) AS position
+        ORDER BY if(ranked_by = 'recency_days', metric_value, -metric_value) NULLS LAST, customer_id) AS INT)
+        AS position
     FROM metrics
 )
 SELECT request_id, position, ranked_by, customer_id, metric_value, segment, monetary

@@ -70,7 +70,8 @@ def snapshot_undated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a working copy of the stats view beside a dated one; ``is_latest`` marks the one that readers get."""
     store = empty_store(spark)
     for loaded_before, snapshot_date in ((JANUARY, None), (JULY, JULY.date()), (None, None)):
-        store.write(STATS_VIEW, views.customer_stats(lines_loaded(spark, data_dir, before=loaded_before)), snapshot_date)
+        lines = lines_loaded(spark, data_dir, before=loaded_before)
+        store.write(STATS_VIEW, views.customer_stats(lines), snapshot_date)
     stored_date = F.col("snapshot_date")
     return store.read_history(STATS_VIEW).select(
         F.coalesce(stored_date.cast("string"), F.lit("undated")).alias("slot"),

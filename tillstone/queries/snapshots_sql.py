@@ -43,7 +43,9 @@ WITH lines AS {LINES}, runs AS (
 SELECT customer_id, {FEATURE_VALUES}, run_id FROM {scored(measured("seen"))} JOIN last_runs USING (snapshot)
 """
 
-SNAPSHOT_LATEST = f"SELECT * EXCLUDE (run_id) FROM ({SNAPSHOT_HISTORY}) QUALIFY snapshot_date = max(snapshot_date) OVER ()"
+SNAPSHOT_LATEST = f"""
+SELECT * EXCLUDE (run_id) FROM ({SNAPSHOT_HISTORY}) QUALIFY snapshot_date = max(snapshot_date) OVER ()
+"""
 
 SNAPSHOT_OVERWRITE = f"""
 WITH covered AS (

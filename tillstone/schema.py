@@ -80,6 +80,12 @@ _STATS_TYPES = {
 
 FEATURE_SCHEMA = columns(customer_id=STRING, **_RFM_TYPES, **_SCORE_TYPES, **_STATS_TYPES)
 
+
+def types_of(*names: str) -> dict[str, DataType]:
+    """The declared types of some feature columns, for the schemas of other tables that hold them."""
+    return {name: FEATURE_SCHEMA[name].dataType for name in names}
+
+
 FEATURE_COLUMNS = tuple(FEATURE_SCHEMA.names)
 RFM_COLUMNS = ("customer_id", *_RFM_TYPES)
 SCORE_COLUMNS = tuple(_SCORE_TYPES)

@@ -12,7 +12,7 @@ from tillstone.operators.cleaning import clean_transactions
 from tillstone.operators.scoring import rfm_segments
 from tillstone.operators.totals import RFM_COUNTERS, members, tally, totals_schema
 from tillstone.operators.views import latest_purchase, spend_features, with_rfm
-from tillstone.schema import DOUBLE, FEATURE_SCHEMA, LONG, SCORE_COLUMNS, STRING, TIME, columns
+from tillstone.schema import SCORE_COLUMNS, STRING, TIME, columns, types_of
 from tillstone.sources.batch_tables import KeyedTable
 from tillstone.sources.store import SnapshotStore
 from tillstone.streaming.job import StreamingJob, first_copies
@@ -24,14 +24,9 @@ _ONLINE_SCHEMA = columns(
     customer_id=STRING,
     first_purchase=TIME,
     last_purchase=TIME,
-    frequency=LONG,
-    monetary=DOUBLE,
-    avg_order_value=DOUBLE,
-    max_order_value=DOUBLE,
-    total_items=LONG,
-    unique_products=LONG,
+    **types_of("frequency", "monetary", "avg_order_value", "max_order_value", "total_items", "unique_products"),
 )
-_SCORED_SCHEMA = columns(**{name: FEATURE_SCHEMA[name].dataType for name in ("customer_id", "snapshot_date", *SCORE_COLUMNS)})
+_SCORED_SCHEMA = columns(**types_of("customer_id", "snapshot_date", *SCORE_COLUMNS))
 _MOVE_SCHEMA = columns(customer_id=STRING, previous_segment=STRING, segment=STRING)
 
 

@@ -34,7 +34,7 @@ def _lapses(periods: DataFrame, clock: datetime | None) -> DataFrame:
 
 
 class LapseAlerts(StreamingJob):
-    """Opens an alert after 90 days without a purchase, closes it on the next, and withdraws it if a late line refutes it.
+    """Opens an alert after 90 days without a purchase and closes it on the next. A late line can withdraw it.
 
     The clock is the latest purchase seen. No lapse fits inside a period of 90 calendar days, so the
     state keeps only each customer's first and last purchase in each such period.

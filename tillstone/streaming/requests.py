@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.lookups import lookup
-from tillstone.schema import BOOLEAN, FEATURE_SCHEMA, HEADLINE_FEATURES, LONG, STRING, TIME, UNKNOWN, columns
+from tillstone.schema import BOOLEAN, HEADLINE_FEATURES, LONG, STRING, TIME, UNKNOWN, columns, types_of
 from tillstone.sources.batch_tables import AppendTable, KeyedTable
 from tillstone.streaming.job import StreamingJob, first_copies
 from tillstone.workspace import materialize
@@ -26,7 +26,7 @@ _ANSWER_SCHEMA = columns(
     requested_at=TIME,
     customer_id=STRING,
     found=BOOLEAN,
-    **{name: FEATURE_SCHEMA[name].dataType for name in ANSWERED_FEATURES},
+    **types_of(*ANSWERED_FEATURES),
 )
 _WINDOW_KEY = ["window_start", "caller"]
 _WINDOW_SCHEMA = columns(window_start=TIME, caller=STRING, total=LONG, found=LONG)
@@ -79,7 +79,8 @@ class HitRateMonitor(StreamingJob):
             .agg(F.count("*").alias("new_total"), F.count_if("found").alias("new_found"))
         )
         merged = added.join(self.table.read(before=batch), _WINDOW_KEY, "left").fillna(0, ["total", "found"])
-        self.table.upsert(merged.withColumns({name: F.col(name) + F.col(f"new_{name}") for name in ("total", "found")}), batch)
+        sums = {name: F.col(name) + F.col(f"new_{name}") for name in ("total", "found")}
+        self.table.upsert(merged.withColumns(sums), batch)
 
     def read(self) -> DataFrame:
         total, found = F.col("total"), F.col("found")
