@@ -1,5 +1,8 @@
 """Reading and loading CSV exports. The broken records here are made up for the tests."""
 
+import csv
+import random
+
 import pytest
 
 from tests.builders import HEADER, at, column, tuples, write_export
@@ -41,6 +44,17 @@ def test_quoting_and_latin_1(spark, tmp_path):
     assert column(read_exports(spark, path), "description", "invoice") == list(fields.values())
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_random_text_survives_a_round_trip_through_a_csv_writer(spark, tmp_path, quoting):
+    dice = random.Random(quoting)
+    rows = [tuple("".join(dice.choices('"",, \t\r\\aÿ', k=dice.randint(1, 6))) for _ in range(4)) for _ in range(2000)]
+    with open(tmp_path / "a.csv", "w", encoding="latin-1", newline="") as file:
+        records = [[*texts[:3], "", "", "", "", texts[3]] for texts in rows]
+        csv.writer(file, quoting=quoting).writerows([HEADER.split(","), *records])
+    read_back = read_exports(spark, str(tmp_path))
+    assert tuples(read_back, "invoice", "stock_code", "description", "country") == sorted(rows)
+
+
 def test_missing_tokens_and_short_records_give_nulls(spark, tmp_path):
     texts = [",".join([token, f'"{token}"'] * 4) for token in MISSING_TOKENS]
     records = read_exports(spark, write_export(tmp_path / "a.csv", HEADER, *texts, "NA,NA", "", " \t"))

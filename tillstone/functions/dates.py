@@ -66,11 +66,6 @@ def day_number(moment: Column) -> Column:
     return F.unix_date(moment.cast("date"))
 
 
-def hour_number(moment: Column) -> Column:
-    """Whole hours since the start of 1970."""
-    return day_number(moment).cast("long") * 24 + F.hour(moment)
-
-
 def month_start(moment: Column) -> Column:
     """The first day of a time's month."""
     return F.trunc(moment.cast("date"), "month")

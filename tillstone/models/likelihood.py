@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillstone.models.numeric import sum_over_rows
 
-MAX_PASSES = 60
+MAX_PASSES = 30
 TOLERANCE = 1e-3
 _DELTA = 1e-3
 

@@ -35,9 +35,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return rows * (_BYTES_PER_ROW + 8 * len(table.columns)) + sum(size or 0 for size in sizes) <= limit
 
 
-def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The evenly keyed ``rows`` whose key is in a stored table of keys, which is broadcast if it is small."""
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table and mark it for broadcast if it fits. For joins whose keys are even."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def attach(

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.functions.dates import elapsed_days, hour_number, month_start
+from tillstone.functions.dates import elapsed_days, month_start
 from tillstone.operators.cleaning import clean_transactions, customer_key, is_cancellation
 from tillstone.operators.joins import attach
+from tillstone.operators.ranking import running_totals
 from tillstone.operators.totals import STEP, combiner, increments
 from tillstone.operators.views import spend_features, timing_features
 from tillstone.workspace import materialize
@@ -38,29 +39,13 @@ def totals_at(
     """Add to each row of ``moments`` the totals of its key's ``events`` at or before its time.
 
     ``combine`` maps event columns to ``F.sum``, ``F.min`` or ``F.max``; a total is null without
-    events. Both inputs should be aggregated to one row per key and time. They are merged into a
-    timeline that is cut into hours: one window carries totals from hour to hour and a second runs
-    within each hour, so even the busiest key is spread over the cluster.
+    events. Both inputs should be aggregated to one row per key and time. They are merged into one
+    timeline that is cut into even slices, so even the busiest key is spread over the cluster.
     """
-    merged = events.unionByName(moments.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
-    timeline = materialize(merged.withColumn("_hour", hour_number(F.col(time))))
-
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy(*keys, "_hour")
-        .agg(F.max("_asked").alias("_asked"), *[merge(name).alias(name) for name, merge in combine.items()])
-        .withColumns({name: merge(name).over(earlier_hours) for name, merge in combine.items()})
-        .where("_asked")
-        .drop("_asked")
-    )
-    # Nulls sort first: the carried row has no time, and at equal times events precede the moment.
-    so_far = Window.partitionBy(*keys, "_hour").orderBy(time, "_asked").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns({name: merge(name).over(so_far) for name, merge in combine.items()})
-        .where("_asked")
-        .select(*moments.columns, *combine)
-    )
+    timeline = events.unionByName(moments.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    # Nulls sort first, so at equal times the events precede the moment.
+    totals = running_totals(materialize(timeline), keys, [time, "_asked"], combine)
+    return totals.where("_asked").select(*moments.columns, *combine)
 
 
 def point_in_time_join(lines: DataFrame, entities: DataFrame, time: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact ranks and cumulative sums over groups of any size.
+"""Exact ranks and running totals over groups of any size.
 
 A plain window sends each group to one task. Here the rows are range-partitioned into even slices
 instead, and only one summary row per slice and group passes through a window.
@@ -6,7 +6,7 @@ instead, and only one summary row per slice and group passes through a window.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstone.operators.joins import attach
 from tillstone.workspace import materialize
 
-MAX_WINDOW_ROWS = 1_000_000
+MAX_WINDOW_ROWS = 100_000
 
 Order = Sequence[Column | str]
 
@@ -65,6 +65,34 @@ def cumulative_sums(
     )
 
 
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Order, combine: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """Replace some columns by their running ``F.sum``, ``F.min`` or ``F.max`` within any number of groups.
+
+    A group that spans several slices gets an extra first row in each, which carries in the totals
+    of the slices before it.
+    """
+    sliced = _sorted_slices(rows, [*keys, *order])
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    carried_in = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*[merge(name).alias(name) for name, merge in combine.items()])
+        .withColumn("_continues", F.row_number().over(by_slice) > 1)
+        .withColumns({name: merge(name).over(earlier) for name, merge in combine.items()})
+        .where("_continues")
+    )
+    # The carried row has no place, and nulls sort first.
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.unionByName(carried_in, allowMissingColumns=True)
+        .withColumns({name: merge(name).over(in_slice) for name, merge in combine.items()})
+        .where(F.isnotnull("_place"))
+        .select(*rows.columns)
+    )
+
+
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, *, few_groups: bool) -> DataFrame:
     """One row per group and non-null value, with the ``first_rank`` and ``last_rank`` that its ties span."""
     histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("ties"))

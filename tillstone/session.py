@@ -6,24 +6,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be set when the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Invoice lines compress to about ten bytes each, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Jobs repeat the same stages for each snapshot or instalment; the default cache forgets them too soon.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
+    # Streams take checkpoints in every batch; without this they would pile up until the application ends.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same stages for each snapshot or instalment; the default cache forgets them too soon.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster or the caller sets them.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Invoice lines compress to about ten bytes each, so even small files and partitions are worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their names."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    return left_open
+
 
 def build_session(app_name: str = "tillstone", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, memory and partition counts are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    apply_defaults(spark, DEFAULT_SETTINGS)
+    return spark

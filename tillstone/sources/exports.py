@@ -27,12 +27,13 @@ HEADER_NAMES = {
     "country": "Country",
 }
 
-LINES_PER_PART = 1_000_000
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 2_000_000
 
 _NOT_BLANK = r"[^\x00-\x20]"
 
 # Latin-1 cannot encode these characters, so with them the CSV source hands over whole lines.
-_WHOLE_LINES = {"sep": "\ue000", "quote": "\ue001", "escape": "\ue001"}
+_WHOLE_LINES = {"sep": "\ue000", "quote": "\ue001", "escape": "\ue001", "lineSep": "\n"}
 
 
 @dataclass(frozen=True)
@@ -65,12 +66,17 @@ def read_exports(spark: SparkSession, paths: str | Sequence[str], form: ExportFo
     return _typed(_named_fields(attach(texts, layouts, ["file_path"])), form.time_pattern)
 
 
+def _without_ending(line: Column) -> Column:
+    """Lines are split at line feeds only, so that a stray carriage return inside a field stays there."""
+    return F.rtrim(line, F.lit("\r"))
+
+
 def _single_line_records(reader: DataFrameReader, paths: list[str]) -> DataFrame:
     """The text of every line after the header."""
     # Spark logs a notice for each file whose header differs from the name of the one column.
     usual_header = ",".join(HEADER_NAMES.values())
     lines = reader.options(**_WHOLE_LINES).schema(f"`{usual_header}` string").csv(paths)
-    return lines.select(F.col(usual_header).alias("raw_line"), "_metadata.file_path")
+    return lines.select(_without_ending(F.col(usual_header)).alias("raw_line"), "_metadata.file_path")
 
 
 def _multi_line_records(reader: DataFrameReader, paths: list[str], layouts: DataFrame) -> DataFrame:
@@ -85,10 +91,11 @@ def _multi_line_records(reader: DataFrameReader, paths: list[str], layouts: Data
 
 def _layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
     """For each file, its name, its number of columns and where its header puts the line columns."""
-    text = spark.read.option("recursiveFileLookup", True).text(paths)
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
+    decoded = _without_ending(F.decode(line.cast("binary"), ENCODING))
     # Only lines that could be a header keep their text, so each task passes on about two rows a file.
-    candidate = F.when(line.contains(HEADER_NAMES["invoice_ts"]), F.decode(line.cast("binary"), ENCODING))
+    candidate = F.when(line.contains(HEADER_NAMES["invoice_ts"]), decoded)
     headers = (
         text.where((F.col("_metadata.file_block_start") == 0) & line.rlike(_NOT_BLANK))
         .select("_metadata.file_path", candidate.alias("header"), F.monotonically_increasing_id().alias("place"))
@@ -154,12 +161,15 @@ def _typed(records: DataFrame, time_pattern: str | None) -> DataFrame:
     )
 
 
-def restore_exports(export_lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_exports(export_lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write an archive of ``(file_name, line_no, raw_line)`` rows to a new folder as Latin-1 files.
 
     A line that was uploaded twice is written once. An export is cut into parts that each repeat its
     header, under ``export=<file_name>/part=<n>``, so that no task has to write a huge file alone.
     """
+    if lines_per_part is None:
+        even_share = export_lines.count() // (2 * export_lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(even_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     line_no = F.col("line_no")
     records = export_lines.where(line_no > 1).withColumn("part", F.floor((line_no - 2) / lines_per_part))
     headers = export_lines.where((line_no == 1) & F.col("raw_line").rlike(_NOT_BLANK)).distinct()

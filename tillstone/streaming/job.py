@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillstone.session import apply_defaults
 from tillstone.sources.batch_tables import AppendTable, KeyedTable
 
 # No line is ever too late, so state is never evicted. It must live on disk, not on the heap.
@@ -40,15 +41,13 @@ def first_copies(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set the session up for a stream that is about to start and copy its settings, then put it back."""
+    applied = apply_defaults(spark, STATE_SETTINGS)
     try:
         yield
     finally:
-        for name in missing:
+        for name in applied:
             spark.conf.unset(name)
 
 
@@ -82,7 +81,7 @@ class StreamingJob(ABC):
         """Start a batch every ``interval`` or, by default, work through what has arrived and stop."""
         writer = self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with _state_settings(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:

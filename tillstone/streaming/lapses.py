@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.dates import day_number, moment_literal
 from tillstone.operators.cleaning import clean_transactions
-from tillstone.operators.joins import among
+from tillstone.operators.joins import broadcast_if_small
 from tillstone.operators.views import latest_purchase
 from tillstone.schema import BOOLEAN, LONG, STRING, TIME, columns
 from tillstone.sources.batch_tables import KeyedTable
@@ -66,7 +66,7 @@ class LapseAlerts(StreamingJob):
         standing = self.alerts.read(before=batch).where("NOT withdrawn")
         if earlier_clock := latest_purchase(self._periods.versions(before=batch)):
             affected = self._affected_customers(batch, earlier_clock, clock)
-            periods, standing = among(periods, affected), among(standing, affected)
+            periods, standing = (table.join(affected, "customer_id", "left_semi") for table in (periods, standing))
 
         compared = (
             _lapses(periods, clock)
@@ -81,7 +81,7 @@ class LapseAlerts(StreamingJob):
         """Those who bought in this batch, and those with a purchase that the clock has just left 90 days behind."""
         just_aged = F.col("last_purchase").between(moment_literal(earlier_clock - LAPSE), moment_literal(clock - LAPSE))
         touched = self._periods.versions().where((F.col("batch") == batch) | just_aged)
-        return materialize(touched.select("customer_id").distinct())
+        return broadcast_if_small(materialize(touched.select("customer_id").distinct()))
 
     def read(self) -> DataFrame:
         return self.alerts.read().where("NOT withdrawn").drop("withdrawn")
