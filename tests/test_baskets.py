@@ -9,6 +9,7 @@ import pytest
 from tests.builders import line, purchases, tuples
 from tillstone.operators import baskets
 from tillstone.operators.components import connected_components
+from tillstone.operators.cooccurrence import Support, collect_baskets, shared_baskets
 from tillstone.workspace import literal_table
 
 
@@ -18,7 +19,7 @@ def random_baskets() -> list[list[str]]:
     return [dice.choices(codes, range(1, 15), k=dice.choice([1, 2, 3, 5, 8, 20])) for _ in range(120)]
 
 
-def basket_lines(spark, contents):
+def lines_of(spark, contents):
     lines = [line(invoice=str(n), stock_code=code) for n, codes in enumerate(contents) for code in codes]
     return purchases(spark, lines)
 
@@ -32,8 +33,8 @@ def frequent_sets(contents, sizes, threshold) -> dict[tuple, int]:
 @pytest.mark.parametrize(("chunk_size", "stripes_per_salt"), [(256, 20_000), (3, 25)])
 def test_pair_counts_are_exact_when_baskets_are_cut_set_aside_and_salted(cluster_like, chunk_size, stripes_per_salt):
     contents = random_baskets()
-    collected = baskets.collect_baskets(basket_lines(cluster_like, contents), baskets.Support(6), chunk_size)
-    shared = baskets.shared_baskets(collected, stripes_per_salt=stripes_per_salt)
+    collected = collect_baskets(lines_of(cluster_like, contents), Support(6), chunk_size)
+    shared = shared_baskets(collected, stripes_per_salt=stripes_per_salt)
     found = {(a, b): count for a, b, count in tuples(shared, "stock_code_a", "stock_code_b", "baskets")}
     assert found == frequent_sets(contents, [2], 6)
 
@@ -41,7 +42,7 @@ def test_pair_counts_are_exact_when_baskets_are_cut_set_aside_and_salted(cluster
 @pytest.mark.parametrize("chunk_size", [256, 4])
 def test_bundles_of_every_size_are_found(spark, chunk_size):
     contents = random_baskets() + [["P0", "P1", "P2", "P11", "P12", "P13"]] * 14
-    bundles = baskets.product_bundles(basket_lines(spark, contents), baskets.Support(5, one_in=10), chunk_size)
+    bundles = baskets.frequent_bundles(collect_baskets(lines_of(spark, contents), Support(5, one_in=10), chunk_size))
     expected = frequent_sets(contents, range(3, 15), len(contents) / 10)
     assert max(map(len, expected)) >= 5
     assert tuples(bundles, "stock_codes", "baskets") == sorted((list(codes), n) for codes, n in expected.items())
@@ -50,13 +51,13 @@ def test_bundles_of_every_size_are_found(spark, chunk_size):
 def test_baskets_of_the_whole_catalogue_count_without_being_paired_up(spark):
     catalogue = [f"P{number}" for number in range(20_000)]
     contents = [catalogue, catalogue, *[[code] for code in catalogue], ["P1", "P2"]]
-    pairs = baskets.product_pairs(basket_lines(spark, contents), baskets.Support(3))
+    pairs = baskets.product_pairs(lines_of(spark, contents), Support(3))
     assert tuples(pairs, "stock_code_a", "stock_code_b", "baskets") == [("P1", "P2", 3)]
 
 
 def test_a_link_needs_a_twentieth_of_the_baskets_of_either_product(spark):
     contents = [["A", "B"], ["B", "C"], ["X", "Y"]] * 3 + [["A"]] * 54 + [["X"]] * 58 + [["alone"]]
-    groups = baskets.product_groups(basket_lines(spark, contents))
+    groups = baskets.product_groups(lines_of(spark, contents))
     assert tuples(groups) == [(code, "A", 3) for code in "ABC"] + [(code, code, 1) for code in ("X", "Y", "alone")]
 
 

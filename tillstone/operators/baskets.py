@@ -1,184 +1,24 @@
-"""Products that are bought together.
-
-A basket is the set of products of one customer and invoice. Counting shared baskets is the sparse
-matrix product of the basket-product matrix with itself, done row by row: each product, the
-*anchor*, receives a *stripe* of the later products from each of its baskets and tallies them in
-its task. Only tallies that can reach the threshold become rows.
-
-Three things keep uneven data from overloading a task, and all leave the counts exact. A basket with
-many lines is cut into chunks. A popular anchor's stripes are salted. The very widest baskets, whose
-stripes would be quadratic in the catalogue, are set aside as one bit per product; as there are
-fewer of them than the threshold, every pair that qualifies is still found in some other basket.
-"""
+"""Products that are bought together: pairs, groups and bundles."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.components import connected_components
+from tillstone.operators.cooccurrence import Baskets, Support, basket_lines, collect_baskets, shared_baskets, stripes_of
 from tillstone.operators.joins import attach, fits_broadcast
-from tillstone.operators.ranking import row_numbers
 from tillstone.workspace import materialize, materialize_table
 
-CHUNK_SIZE = 256
-STRIPES_PER_SALT = 20_000
-ANCHORS_PER_GROUP = 32
-MAX_SET_ASIDE = 63
-
-# Linked products share at least one in this many of the baskets that hold either.
-LINK_ONE_IN = 20
-
-_BASKET = ["customer_id", "invoice"]
-
-
-@dataclass(frozen=True)
-class Support:
-    """How many baskets a set of products must share: ``at_least``, and one in ``one_in`` of all."""
-
-    at_least: int
-    one_in: float = math.inf
-
-    def threshold(self, baskets: int) -> int:
-        """The required number, given how many baskets there are."""
-        return max(self.at_least, math.ceil(baskets / self.one_in))
-
-
 PAIR_SUPPORT = Support(5, one_in=10_000)
 BUNDLE_SUPPORT = Support(10, one_in=1_000)
 LINK_SUPPORT = Support(3)
 
-
-@dataclass(frozen=True)
-class Baskets:
-    """Materialized baskets, without the products that have too few lines to reach the threshold.
-
-    ``products`` has the columns ``item``, ``stock_code``, ``baskets`` and ``aside_bits``; items number
-    the products in code order. ``chunks`` has the sorted ``items`` of each basket and a hash to
-    ``spread`` it by. Only for a basket that was cut does it also give a ``basket`` number, the
-    ``chunk``, the number of ``chunks`` and, if the basket is set aside, its ``aside_bit``.
-    """
-
-    products: DataFrame
-    chunks: DataFrame
-    count: int
-    threshold: int
-    any_cut: bool
-    products_fit: bool
-
-
-def _basket_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(*_BASKET, "stock_code").dropna()
-
-
-def collect_baskets(lines: DataFrame, support: Support, chunk_size: int = CHUNK_SIZE) -> Baskets:
-    """Gather clean lines into baskets. Lines without an invoice or a stock code are left out."""
-    entries = _basket_lines(lines)
-    sizes = materialize(entries.groupBy(*_BASKET).agg(F.count("*").alias("lines")))
-    count, cut_count = sizes.agg(F.count("*"), F.count_if(F.col("lines") > chunk_size)).first()
-    threshold = support.threshold(count)
-
-    common = entries.groupBy("stock_code").count().where(F.col("count") >= threshold).select("stock_code")
-    numbered = row_numbers(common, [], ["stock_code"], few_groups=True)
-    codes = materialize(numbered.select("stock_code", F.col("row_number").cast("int").alias("item")))
-
-    entries = attach(entries, codes, ["stock_code"], "inner")
-    if cut_count:
-        wide = sizes.where(F.col("lines") > chunk_size)
-        entries = attach(entries, _plan_cuts(wide, codes.count(), threshold, chunk_size), _BASKET)
-    else:
-        entries = entries.withColumns(dict.fromkeys(["basket", "chunks", "aside_bit"], F.lit(None).cast("long")))
-    chunks = materialize(
-        entries.groupBy(*_BASKET, "basket", "chunks", "aside_bit", F.pmod(F.hash("item"), "chunks").alias("chunk"))
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
-        .withColumn("spread", F.hash(*_BASKET, "chunk"))
-        .drop(*_BASKET)
-    )
-    products = materialize(
-        chunks.select(F.explode("items").alias("item"), "aside_bit")
-        .groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.coalesce(F.bit_or("aside_bit"), F.lit(0)).alias("aside_bits"))
-        .join(codes, "item")
-    )
-    return Baskets(products, chunks, count, threshold, any_cut=cut_count > 0, products_fit=fits_broadcast(products))
-
-
-def _plan_cuts(wide: DataFrame, catalogue_size: int, threshold: int, chunk_size: int) -> DataFrame:
-    """Number the baskets that have many lines, choose their numbers of chunks, and set the widest aside."""
-    chunks = F.ceil(F.least("lines", F.lit(max(catalogue_size, 1))) / chunk_size)
-    cuts = materialize(wide.withColumns({"basket": F.monotonically_increasing_id(), "chunks": chunks}))
-    widest = [row.basket for row in cuts.orderBy(F.desc("lines")).take(min(threshold - 1, MAX_SET_ASIDE))]
-    place = F.array_position(F.lit(widest).cast("array<long>"), F.col("basket")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)
-    return cuts.withColumn("aside_bit", F.when(place > 0, bit)).drop("lines")
-
-
-def _stripes(baskets: Baskets, chunks: DataFrame, anchors: DataFrame, anchors_fit: bool) -> DataFrame:
-    """For each of ``anchors`` and each chunk of a basket that holds it, the later items as ``partners``."""
-    whole = (
-        chunks.where(F.isnull("basket"))
-        .select("basket", "spread", "items", F.posexplode("items").alias("place", "item"))
-        .select("item", "basket", "spread", F.slice("items", F.col("place") + 2, F.size("items")).alias("partners"))
-    )
-    stripes = attach(whole, anchors, ["item"], "inner", fits=anchors_fit)
-    if baskets.any_cut:
-        cut = chunks.where(F.isnotnull("basket"))
-        held = cut.select("basket", "chunks", F.explode("items").alias("item"))
-        across_chunks = (
-            attach(held, anchors, ["item"], "inner", fits=anchors_fit)
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-            .join(cut.select("basket", "chunk", "spread", "items").hint("shuffle_hash"), ["basket", "chunk"])
-            .withColumn("partners", F.filter("items", lambda partner: partner > F.col("item")))
-        )
-        stripes = stripes.unionByName(across_chunks.select(*stripes.columns))
-    return stripes.where(F.size("partners") > 0)
-
-
-def shared_baskets(
-    baskets: Baskets, one_in: float = math.inf, stripes_per_salt: int = STRIPES_PER_SALT
-) -> DataFrame:
-    """The pairs of products that reach the threshold and share one in ``one_in`` of the baskets holding either.
-
-    Returns ``baskets`` and, with the suffixes ``_a`` and ``_b``, the columns of both products.
-    """
-
-    def tally_partners(group: pa.Table) -> pa.Table:
-        partners = group["partners"].combine_chunks()
-        anchors, first_rows = np.unique(group["item"].to_numpy(), return_index=True)
-        owners = np.repeat(group["item"].to_numpy().astype(np.int64), partners.value_lengths().to_numpy())
-        cells, counts = np.unique(owners << 32 | partners.flatten().to_numpy(), return_counts=True)
-        kept = counts >= group["floor"].to_numpy()[first_rows][np.searchsorted(anchors, cells >> 32)]
-        item_a, item_b = (cells[kept] >> 32).astype(np.int32), cells[kept].astype(np.int32)
-        return pa.table({"item_a": item_a, "item_b": item_b, "baskets": counts[kept]})
-
-    salts = F.ceil(F.col("baskets") / stripes_per_salt)
-    needed = F.greatest(F.lit(baskets.threshold), F.ceil(F.col("baskets") / one_in)) - F.bit_count("aside_bits")
-    # A salted anchor's tallies are partial, so none of them may be dropped yet.
-    anchors = baskets.products.where(F.col("baskets") >= baskets.threshold).select(
-        "item", salts.alias("salts"), F.when(salts == 1, needed).otherwise(1).alias("floor")
-    )
-    chunks = baskets.chunks.where(F.isnull("aside_bit"))
-    pairs = (
-        _stripes(baskets, chunks, anchors, baskets.products_fit)
-        .select("item", "floor", "partners", F.pmod("spread", "salts").alias("salt"))
-        .groupBy(F.floor(F.col("item") / ANCHORS_PER_GROUP), "salt")
-        .applyInArrow(tally_partners, "item_a int, item_b int, baskets long")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("baskets").alias("baskets"))
-    )
-    for side in "ab":
-        products = baskets.products.toDF(*[f"{name}_{side}" for name in baskets.products.columns])
-        pairs = attach(pairs, products, [f"item_{side}"], "inner", fits=baskets.products_fit)
-    shared = F.col("baskets")
-    holding_either = F.col("baskets_a") + F.col("baskets_b") - shared
-    set_aside = F.bit_count(F.col("aside_bits_a").bitwiseAND(F.col("aside_bits_b")))
-    qualifies = (shared >= baskets.threshold) & (shared * one_in >= holding_either)
-    return pairs.withColumn("baskets", shared + set_aside).where(qualifies)
+# Linked products share at least one in this many of the baskets that hold either.
+LINK_ONE_IN = 20
 
 
 def product_pairs(lines: DataFrame, support: Support = PAIR_SUPPORT) -> DataFrame:
@@ -202,7 +42,7 @@ def product_groups(lines: DataFrame) -> DataFrame:
     codes = baskets.products.select("item", "stock_code")
     linked = attach(connected_components(links), codes.toDF("component", "group_code"), ["component"], "inner")
     memberships = materialize(
-        _basket_lines(lines)
+        basket_lines(lines)
         .select("stock_code")
         .distinct()
         .join(linked.join(codes.toDF("node", "stock_code"), "node"), "stock_code", "left")
@@ -222,7 +62,7 @@ def _first_projections(baskets: Baskets) -> DataFrame:
     pairs = shared_baskets(baskets)
     anchors = pairs.groupBy(F.col("item_a").alias("item")).agg(F.collect_list("item_b").alias("frequent"))
     anchors = materialize(anchors.where(F.size("frequent") > 1))
-    stripes = _stripes(baskets, baskets.chunks, anchors, fits_broadcast(anchors))
+    stripes = stripes_of(baskets, baskets.chunks, anchors, fits_broadcast(anchors))
     seen = stripes.select("item", "basket", F.array_intersect("partners", "frequent").alias("rest"))
     if baskets.any_cut:
         cut = seen.where(F.isnotnull("basket") & (F.size("rest") > 0)).groupBy("item", "basket")
@@ -241,31 +81,33 @@ def _extend_prefixes(projections: DataFrame) -> DataFrame:
     return _merge_equal(extended.where(F.size("rest") > 0), F.col("baskets"))
 
 
-def product_bundles(lines: DataFrame, support: Support = BUNDLE_SUPPORT, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Every frequent set of three or more products, found by growing frequent prefixes one product at a time.
+def _frequent_levels(baskets: Baskets) -> Iterator[DataFrame]:
+    """The frequent sets of three products, then of four and so on, each as a ``prefix`` and a last ``item``.
 
     The list of a prefix's frequent extensions is bounded by the support, not by the data: at one
     basket in 1000 there are at most 1000 times as many frequent products as the mean basket holds.
     """
-    baskets = collect_baskets(lines, support, chunk_size)
-    projections = _extend_prefixes(_first_projections(baskets))
-    found = None
+    projections = _first_projections(baskets)
     while True:
-        frequent = (
+        projections = _extend_prefixes(projections)
+        frequent = materialize(
             projections.select("prefix", F.explode("rest").alias("item"), "baskets")
             .groupBy("prefix", "item")
             .agg(F.sum("baskets").alias("baskets"))
             .where(F.col("baskets") >= baskets.threshold)
         )
-        frequent = materialize(frequent)
-        found = frequent if found is None else found.unionByName(frequent)
+        yield frequent
         extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
         extensions = materialize(extensions.where(F.size("frequent") > 1))
         if extensions.isEmpty():
-            break
+            return
         pruned = attach(projections, extensions, ["prefix"], "inner")
-        projections = _extend_prefixes(pruned.withColumn("rest", F.array_intersect("rest", "frequent")))
+        projections = pruned.withColumn("rest", F.array_intersect("rest", "frequent"))
+
 
+def frequent_bundles(baskets: Baskets) -> DataFrame:
+    """Every set of three or more products that reaches the threshold, found by growing frequent prefixes."""
+    found = reduce(DataFrame.unionByName, _frequent_levels(baskets))
     bundles = found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
     members = bundles.withColumn("item", F.explode("items"))
     return (
@@ -279,3 +121,8 @@ def product_bundles(lines: DataFrame, support: Support = BUNDLE_SUPPORT, chunk_s
             F.try_divide("baskets", F.lit(baskets.count)).alias("support"),
         )
     )
+
+
+def product_bundles(lines: DataFrame, support: Support = BUNDLE_SUPPORT) -> DataFrame:
+    """The sets of three or more products, of any size, that are often bought in one order."""
+    return frequent_bundles(collect_baskets(lines, support))
