@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import HEADER, at, line, write_export, write_table
 from tillstone.cli import main
+from tillstone.queries.inputs import KEEP_SETTING
 from tillstone.streaming.exports import ExportLoader
 from tillstone.streaming.sales import DailyRevenue
 
@@ -51,6 +52,9 @@ def test_maintain_a_store_and_stream_against_it(run, spark, tmp_path, lines_file
     assert run("refresh", "--lines", lines_file, "--instalment", 1, *store) == [{"snapshot_date": "2024-03-05"}]
     months = ["--first-month", "2024-04", "--last-month", "2024-05"]
     assert run("backfill", "--lines", lines_file, *months, *store) == [{"written": ["2024-04-01", "2024-05-01"]}]
+    run("build", "--lines", lines_file, "--snapshot", "2024-05-04", "--store", tmp_path / "rebuilt")
+    differences = run("compare", "--candidate", tmp_path / "rebuilt", *store)
+    assert [(row["feature"], row["largest_change"]) for row in differences if row["changed"]] == [("recency_days", 3)]
 
     run("stream", "daily-revenue", "--source", lines_file.parent, "--folder", tmp_path / "days")
     assert DailyRevenue(spark, str(tmp_path / "days")).read().first().revenue == 11.0
@@ -60,9 +64,11 @@ def test_maintain_a_store_and_stream_against_it(run, spark, tmp_path, lines_file
     assert spark.read.parquet(str(tmp_path / "job" / "answers")).first().monetary == 9.0
 
 
-def test_run_a_ready_made_job(run, spark, tmp_path, lines_file):
-    run("run", "customer_stats", "--data-dir", lines_file.parent, "--output", tmp_path / "out")
+def test_run_a_ready_made_job_and_keep_its_store(run, spark, tmp_path, lines_file, request):
+    request.addfinalizer(lambda: spark.conf.unset(KEEP_SETTING))
+    run("run", "product_features", "--data-dir", lines_file.parent, "--output", tmp_path / "out", "--keep", tmp_path)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+    assert list(tmp_path.glob("store-*/product_features/snapshot_date=2024-03-05/*.parquet"))
 
 
 def test_mistakes_are_reported_in_one_line(spark, capsys, tmp_path):

@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.builders import at, column, line, purchases, tuples
+from tests.builders import at, column, line, purchases, raw_lines, tuples
 from tests.comparison import assert_same
 from tests.odd_tables import odd_lines
 from tillstone.operators import views
-from tillstone.operators.behaviour import order_features, trailing_window_features
+from tillstone.operators.behaviour import net_spend, order_features, trailing_window_features
 from tillstone.schema import FEATURE_SCHEMA
 from tillstone.workspace import literal_table, materialize
 
@@ -90,3 +90,9 @@ def test_a_trailing_window_counts_an_invoice_on_its_first_day(spark):
     lines = [line(invoice_ts=day) for day in ("2024-01-01 23:59", "2024-01-30 08:00", "2024-01-31 00:00")]
     windows = trailing_window_features(purchases(spark, lines), spans=[30])
     assert [row[2:] for row in tuples(windows)] == [(1, 2.0), (1, 4.0), (0, 4.0)]
+
+
+def test_a_refund_never_exceeds_the_spend_on_its_product(spark):
+    bought = [line(stock_code="A", quantity=5), line(stock_code="B")]
+    returned = [line(invoice="C1", stock_code=code, quantity=-2) for code in "ABC"]
+    assert tuples(net_spend(raw_lines(spark, bought + returned))) == [("1", 12.0, 6.0, 6.0)]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.operators import leaders, lookups, reports
 from tillstone.operators.cleaning import clean_transactions
+from tillstone.operators.monitoring import compare_snapshots
 from tillstone.plans.backfill import backfill
 from tillstone.plans.build import build_store, build_views, report_build
 from tillstone.plans.ingest import ingest_exports
@@ -20,6 +21,7 @@ from tillstone.plans.refresh import IncrementalRefresh
 from tillstone.plans.serving import served_features
 from tillstone.plans.validate import validate_store
 from tillstone.queries.catalog import JOBS
+from tillstone.queries.inputs import KEEP_SETTING
 from tillstone.session import build_session
 from tillstone.sources.exports import ExportFormat
 from tillstone.sources.store import SnapshotNotFoundError, SnapshotStore
@@ -116,6 +118,11 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     _print_rows(validate_store(SnapshotStore(spark, args.store)).orderBy("snapshot_date", "rule_name"))
 
 
+def _compare(spark: SparkSession, args: Arguments) -> None:
+    """Print, feature by feature, how the newest snapshot of another store differs from this store's."""
+    _print_rows(compare_snapshots(_served(spark, args), served_features(SnapshotStore(spark, args.candidate))))
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the files that arrive in a folder."""
     if args.job in LINE_STREAMS:
@@ -132,6 +139,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job over a folder of the input tables."""
+    if args.keep:
+        spark.conf.set(KEEP_SETTING, args.keep)
     result = JOBS[args.job](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
@@ -189,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     add("segments", _segments)
     add("summary", _summary)
     add("validate", _validate)
+    add("compare", _compare).add_argument("--candidate", required=True, help="folder of the other store")
 
     command = add("stream", _stream, needs_store=False)
     command.add_argument("job", choices=["exports", *LINE_STREAMS, *REQUEST_STREAMS])
@@ -202,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=JOBS, metavar="JOB")
     command.add_argument("--data-dir", required=True, help="folder of the input tables")
     command.add_argument("--output", help="new folder for the result in Parquet (default: show the first rows)")
+    command.add_argument("--keep", help="folder in which to keep the store, models or tables that the job writes")
     return parser
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import day_number, is_weekend
-from tillstone.functions.numbers import exact_sum
-from tillstone.operators.cleaning import customer_key, has_customer, is_cancellation
+from tillstone.functions.numbers import exact_sum, is_finite, to_units
+from tillstone.operators.cleaning import customer_key, has_customer, is_cancellation, is_purchase
 from tillstone.operators.ranking import row_numbers_in_many_groups
+from tillstone.operators.views import monetary_of
 from tillstone.workspace import materialize
 
 TRAILING_DAYS = (30, 90, 365)
@@ -43,6 +44,29 @@ def return_rate(raw: DataFrame) -> DataFrame:
     return counts.withColumn("return_rate", F.try_divide("cancelled_invoices", "invoices"))
 
 
+def net_spend(raw: DataFrame) -> DataFrame:
+    """Each buyer's spend less their refunds, which ``monetary`` ignores. It needs the uncleaned lines.
+
+    A product's cancellation lines refund at most what the customer spent on it, so a return of
+    something bought before the data begins takes nothing off.
+    """
+    price = F.col("price")
+    refunds = is_cancellation() & (price > 0) & is_finite(price)
+    units = to_units(F.abs(F.col("quantity") * price))
+    products = (
+        raw.where(has_customer())
+        .groupBy(customer_key().alias("customer_id"), "stock_code")
+        .agg(F.sum(F.when(is_purchase(), units)).alias("spent"), F.sum(F.when(refunds, units)).alias("claimed"))
+        .where(F.isnotnull("spent"))
+    )
+    spent, refunded = F.sum("spent"), F.sum(F.least("spent", F.coalesce("claimed", F.lit(0))))
+    return products.groupBy("customer_id").agg(
+        monetary_of(spent).alias("monetary"),
+        monetary_of(refunded).alias("refunded"),
+        monetary_of(spent - refunded).alias("net_monetary"),
+    )
+
+
 def product_features(lines: DataFrame) -> DataFrame:
     """Units, revenue and invoices per customer and product, ranked by revenue within the customer."""
     bought = (

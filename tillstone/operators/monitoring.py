@@ -1,4 +1,4 @@
-"""Checks on the features themselves: ranges, distributions, redundancy and drift."""
+"""Checks on the features themselves: ranges, changes, distributions, redundancy and drift."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tillstone.operators.joins import attach
+from tillstone.operators.lookups import feature_names
 from tillstone.operators.ranking import value_ranks
 from tillstone.operators.scoring import EDGE_NUMBERS, QUINTILES, SEGMENTS, edge_values, quintile_of
 from tillstone.schema import FEATURE_SCHEMA
@@ -73,6 +74,35 @@ def validate_features(history: DataFrame) -> DataFrame:
     return snapshots.select("snapshot_date", F.inline("results"))
 
 
+def compare_snapshots(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """For each feature that two tables share, how many customers' values differ and by how much at most.
+
+    Use it before promoting a rebuild, or to check an online table against its batch view. Every
+    row also counts the customers who are in both tables, only in the newer and only in the older.
+    """
+    names = [name for name in feature_names(newer) if name in older.columns]
+    was, now = (table.select("customer_id", F.struct(*names)) for table in (older, newer))
+    paired = was.toDF("customer_id", "was").join(now.toDF("customer_id", "now"), "customer_id", "full")
+    in_both = F.isnotnull("was") & F.isnotnull("now")
+    membership = [
+        F.count_if(in_both).alias("compared"),
+        F.count_if(F.isnull("was")).alias("joined"),
+        F.count_if(F.isnull("now")).alias("departed"),
+    ]
+
+    def differences(name: str) -> Column:
+        before, after = F.col(f"was.{name}"), F.col(f"now.{name}")
+        change = F.abs(after - before) if isinstance(newer.schema[name].dataType, NumericType) else F.lit(None)
+        return F.struct(
+            F.lit(name).alias("feature"),
+            *membership,
+            F.count_if(in_both & ~before.eqNullSafe(after)).alias("changed"),
+            F.max(change.cast("double")).alias("largest_change"),
+        )
+
+    return paired.agg(F.array(*map(differences, names)).alias("features")).select(F.inline("features"))
+
+
 def _feature_values(features: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per customer and feature; ``index`` is the feature's place in ``names``."""
     values = F.array(*[F.col(name).cast("double") for name in names])

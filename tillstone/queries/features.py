@@ -75,6 +75,11 @@ def return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.return_rate(raw_lines(spark, data_dir))
 
 
+def net_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend less their refunds, to find those who only look like big spenders."""
+    return behaviour.net_spend(raw_lines(spark, data_dir))
+
+
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return what each customer bought of each product, ranked by spend."""
     store = empty_store(spark)

@@ -14,6 +14,7 @@ from tillstone.queries.inputs_sql import (
     STATS_VALUES,
     labelled,
     measured,
+    rounded,
     scored,
 )
 
@@ -94,6 +95,21 @@ FROM (SELECT {CUSTOMER_KEY} AS customer_id, invoice FROM invoice_lines)
 WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
+NET_CUSTOMER_SPEND = f"""
+WITH bought AS (
+    SELECT customer_id, stock_code, sum(CAST(revenue AS DECIMAL(18, 4))) AS spent FROM {LINES} GROUP BY ALL
+), cancelled AS (
+    SELECT {CUSTOMER_KEY} AS buyer, stock_code AS code, sum(CAST(abs(quantity) * price AS DECIMAL(18, 4))) AS claimed
+    FROM invoice_lines WHERE {IS_CANCELLED} AND price > 0 AND isfinite(price) GROUP BY ALL
+), settled AS (
+    SELECT customer_id, spent, least(spent, coalesce(claimed, 0)) AS returned
+    FROM bought LEFT JOIN cancelled ON buyer = customer_id AND code IS NOT DISTINCT FROM stock_code
+)
+SELECT customer_id, {rounded("sum(spent)")} AS monetary, {rounded("sum(returned)")} AS refunded,
+    {rounded("sum(spent - returned)")} AS net_monetary
+FROM settled GROUP BY customer_id
+"""
+
 PRODUCT_FEATURES = f"""
 SELECT *, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY revenue DESC, stock_code) AS INT) AS preference_rank
 FROM (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,10 @@ FIRST_MONTH, LAST_MONTH = "2024-01", "2024-12"
 MONTHS = month_starts(FIRST_MONTH, LAST_MONTH)
 JANUARY, JULY, AUGUST, OCTOBER, DECEMBER = (MONTHS[month - 1] for month in (1, 7, 8, 10, 12))
 
+KEEP_SETTING = "spark.tillstone.keepDir"
+
+log = logging.getLogger(__name__)
+
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines as loaded."""
@@ -50,9 +56,19 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for what a job writes: under ``spark.tillstone.keepDir`` if that is set, else a scratch folder."""
+    keep_dir = spark.conf.get(KEEP_SETTING, None)
+    if not keep_dir:
+        return scratch_folder(spark, purpose)
+    folder = f"{keep_dir}/{purpose}-{uuid.uuid4().hex}"
+    log.info("Keeping the %s in %s", purpose, folder)
+    return folder
+
+
 def empty_store(spark: SparkSession) -> SnapshotStore:
-    """A new store that lasts until the application ends."""
-    return SnapshotStore(spark, scratch_folder(spark, "store"))
+    """A store in a new :func:`output_folder`."""
+    return SnapshotStore(spark, output_folder(spark, "store"))
 
 
 def serving_store(spark: SparkSession, data_dir: str) -> SnapshotStore:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.operators import audits, monitoring, views
+from tillstone.plans.restate import PUBLICATION_DELAY
 from tillstone.plans.validate import validate_store
-from tillstone.queries.inputs import JANUARY, JULY, MONTHS, clean_lines, replayed_store
+from tillstone.queries.inputs import JANUARY, JULY, MONTHS, clean_lines, lines_loaded, replayed_store
+from tillstone.workspace import concurrently
 
 
 def feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +34,13 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a build that is merely dated 1 July 2024 takes from later purchases, and which segments that changes."""
     return audits.leakage_audit(clean_lines(spark, data_dir), JULY)
+
+
+def rebuild_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rebuilding the snapshot of 1 July 2024 would change, feature by feature, now that late lines are in."""
+    published, rebuilt = concurrently(
+        spark,
+        lambda: views.features_as_of(lines_loaded(spark, data_dir, before=JULY + PUBLICATION_DELAY), JULY),
+        lambda: views.features_as_of(clean_lines(spark, data_dir), JULY),
+    )
+    return monitoring.compare_snapshots(published, rebuilt)

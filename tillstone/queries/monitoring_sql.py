@@ -8,6 +8,8 @@ from tillstone.queries.inputs_sql import (
     JULY,
     LINES,
     MONTHLY_FEATURES,
+    measured,
+    scored,
 )
 from tillstone.queries.snapshots_sql import SNAPSHOT_HISTORY
 
@@ -93,3 +95,25 @@ FROM (
 JOIN {FEATURES_DATED_JULY} AS unfiltered USING (customer_id)
 LEFT JOIN {FEATURES_AS_OF_JULY} AS filtered USING (customer_id)
 """
+
+_KNOWN_IN_JULY = f"""(
+    SELECT *, {JULY} AS snapshot FROM {LINES} WHERE invoice_ts <= snapshot AND loaded_at < snapshot + INTERVAL 1 DAY)"""
+
+REBUILD_COMPARISON = f"""
+WITH builds AS (
+    SELECT rebuilt, customer_id, CAST(COLUMNS(* EXCLUDE (rebuilt, customer_id, snapshot_date)) AS VARCHAR) FROM (
+        SELECT false AS rebuilt, customer_id, {FEATURE_VALUES} FROM {scored(measured(_KNOWN_IN_JULY))}
+        UNION ALL
+        SELECT true, customer_id, {FEATURE_VALUES} FROM {FEATURES_AS_OF_JULY})
+), paired AS (
+    SELECT feature, count(*) = 2 AS in_both, bool_and(rebuilt) AS only_new, bool_and(NOT rebuilt) AS only_old,
+        max(value) FILTER (NOT rebuilt) AS was, max(value) FILTER (rebuilt) AS now
+    FROM builds UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (rebuilt, customer_id))))
+    GROUP BY feature, customer_id
+)
+SELECT feature, count(*) FILTER (in_both) AS compared, count(*) FILTER (only_new) AS joined,
+    count(*) FILTER (only_old) AS departed, count(*) FILTER (in_both AND was IS DISTINCT FROM now) AS changed,
+    max(abs(try_cast(now AS DOUBLE) - try_cast(was AS DOUBLE))) AS largest_change
+FROM (SELECT column_name AS feature FROM (DESCRIBE builds) WHERE feature NOT IN ('rebuilt', 'customer_id'))
+LEFT JOIN paired USING (feature) GROUP BY feature
+"""

@@ -25,11 +25,11 @@ from tillstone.queries.inputs import (
     empty_store,
     export_folder,
     lines_loaded,
+    output_folder,
     raw_lines,
     replayed_store,
 )
 from tillstone.schema import FEATURES_VIEW, RFM_VIEW, STATS_COLUMNS, STATS_VIEW
-from tillstone.workspace import scratch_folder
 
 
 def build_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def late_line_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the serving table from July's snapshot, merge August's, and show what that did to each customer."""
     history = views.segment_history(clean_lines(spark, data_dir), [JULY, AUGUST])
-    table = ServingTable(spark, scratch_folder(spark, "serving"))
+    table = ServingTable(spark, output_folder(spark, "serving"))
     for snapshot_date in (JULY.date(), AUGUST.date()):
         table.merge(history.where(F.col("snapshot_date") == snapshot_date), snapshot_date)
     return table.read()

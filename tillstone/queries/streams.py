@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.operators.lookups import served_ids
 from tillstone.plans.serving import served_features
-from tillstone.queries.inputs import clean_lines, export_folder, serving_store
+from tillstone.queries.inputs import clean_lines, export_folder, output_folder, serving_store
 from tillstone.sources.tables import stream_table
 from tillstone.streaming.customers import LiveSegments, OnlineFeatures
 from tillstone.streaming.exports import ExportLoader, watch_folder
@@ -14,16 +14,15 @@ from tillstone.streaming.job import StreamingJob
 from tillstone.streaming.lapses import LapseAlerts
 from tillstone.streaming.requests import HitRateMonitor, RequestEnrichment, pin_features
 from tillstone.streaming.sales import DailyRevenue, UniqueLines
-from tillstone.workspace import scratch_folder
 
 
 def _over_lines(job: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(spark, scratch_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "invoice_lines"))
+    return job(spark, output_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "invoice_lines"))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV export of a watched folder once, and return what became of each file's records."""
-    loader = ExportLoader(spark, scratch_folder(spark, "stream"))
+    loader = ExportLoader(spark, output_folder(spark, "stream"))
     return loader.catch_up(watch_folder(spark, export_folder(spark, data_dir)))
 
 
@@ -55,11 +54,11 @@ def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of requests, each once, from the newest stored snapshot."""
     features = pin_features(served_features(serving_store(spark, data_dir)))
-    job = RequestEnrichment(spark, scratch_folder(spark, "stream"), features)
+    job = RequestEnrichment(spark, output_folder(spark, "stream"), features)
     return job.catch_up(stream_table(spark, data_dir, "lookup_requests"))
 
 
 def stream_lookup_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of lookups that find their customer, per calling service and sliding day."""
-    job = HitRateMonitor(spark, scratch_folder(spark, "stream"), served_ids(clean_lines(spark, data_dir)))
+    job = HitRateMonitor(spark, output_folder(spark, "stream"), served_ids(clean_lines(spark, data_dir)))
     return job.catch_up(stream_table(spark, data_dir, "lookup_requests"))
