@@ -13,8 +13,10 @@ from tests.comparison import assert_same
 from tests.odd_tables import odd_tables, write_tables
 from tillstone.models import clusters, lifetime, outliers, propensity, recommender
 from tillstone.operators import views
+from tillstone.plans.build import build_views
 from tillstone.queries import features, predictions
 from tillstone.queries.inputs import JULY, OCTOBER, clean_lines
+from tillstone.sources.store import SnapshotNotFoundError
 from tillstone.sources.tables import read_table
 
 
@@ -97,6 +99,15 @@ def test_later_lines_do_not_affect_predictions(spark, tmp_path, job, outcome):
     assert_same(with_future, without)
 
 
+def test_training_refuses_snapshots_and_horizons_that_would_leak(spark, store):
+    sales = purchases(spark, [line()])
+    build_views(sales, store, JULY, merged_only=True)
+    with pytest.raises(SnapshotNotFoundError, match="no point-in-time snapshot of 2024-07-01"):
+        propensity.predict_churn(sales, store, JULY, OCTOBER)
+    with pytest.raises(ValueError, match="not all known"):
+        propensity.predict_spend(sales, store, JULY, at("2024-09-01"))
+
+
 def test_labels_of_scored_offers_do_not_affect_them(spark, tmp_path):
     tables = odd_tables()
     offers = tables["offer_outcomes"]

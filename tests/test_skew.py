@@ -81,10 +81,14 @@ def test_totals_at_equal_a_join_to_the_whole_history(skewed):
         .groupBy("key", "time")
         .agg(F.sum("total").alias("total"), F.max("largest").alias("largest"))
     )
-    totals = totals_at(events, moments, ["key"], "time", {"total": F.sum, "largest": F.max})
-    assert_same(totals, expected)
-    hot = totals.where("key = 0")
-    assert largest_partition(hot) < hot.count() / 3
+    assert_same(totals_at(events, moments, ["key"], "time", {"total": F.sum, "largest": F.max}), expected)
+
+
+def test_totals_at_spread_a_key_whose_third_of_the_timeline_falls_in_one_second(skewed):
+    timed = skewed.withColumn("time", F.expr("TIMESTAMP_NTZ '2024-03-09' + id * INTERVAL 1 MICROSECOND"))
+    totals = totals_at(timed, timed.select("key", "time"), ["key"], "time", {"value": F.sum})
+    assert largest_partition(totals) < ROWS / 6
+    assert largest_partition(totals.where("key = 0")) < ROWS / 3 / 3
 
 
 def test_counting_up_crosses_pages(spark):

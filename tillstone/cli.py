@@ -133,7 +133,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         job = REQUEST_STREAMS[args.job](spark, args.folder, pin_features(_served(spark, args)))
         source = stream_path(spark, args.source, "lookup_requests")
     else:
-        job, source = ExportLoader(spark, args.folder), watch_folder(spark, args.source)
+        job, source = ExportLoader(spark, args.folder, _export_format(args)), watch_folder(spark, args.source)
     job.start(source, args.interval).awaitTermination()
 
 
@@ -148,8 +148,12 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=False)
 
 
-def _add_csv_options(command: argparse.ArgumentParser) -> None:
+def _add_load_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on a malformed record instead of quarantining it")
+    _add_format_options(command)
+
+
+def _add_format_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--time-pattern", help="Spark datetime pattern of InvoiceDate (default yyyy-MM-dd HH:mm:ss)")
     command.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
 
@@ -170,14 +174,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("ingest", _ingest)
     command.add_argument("--csv", required=True, help=csv_help)
-    _add_csv_options(command)
+    _add_load_options(command)
 
     command = add("build", _build)
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help=csv_help)
     source.add_argument("--lines", help=lines_help)
     command.add_argument("--snapshot", help="yyyy-MM-dd or 'yyyy-MM-dd HH:mm:ss' (default: the latest purchase)")
-    _add_csv_options(command)
+    _add_load_options(command)
 
     command = add("backfill", _backfill)
     command.add_argument("--lines", required=True, help=lines_help)
@@ -206,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--folder", required=True, help="folder for the job's checkpoint and tables")
     command.add_argument("--store", help="store whose newest snapshot answers requests")
     command.add_argument("--interval", help="time between batches, such as '1 minute' (default: catch up and stop)")
+    _add_format_options(command)
 
     command = add("run", _run, needs_store=False)
     command.epilog = "jobs:\n" + "\n".join(f"  {name}: {job.__doc__}" for name, job in JOBS.items())

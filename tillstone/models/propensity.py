@@ -14,13 +14,13 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import moment_literal
 from tillstone.models.quality import report_quality
 from tillstone.operators.point_in_time import POINT_IN_TIME_FEATURES, point_in_time_join
-from tillstone.schema import FEATURES_VIEW
+from tillstone.plans.backfill import read_as_of
 from tillstone.sources.store import SnapshotStore
 from tillstone.workspace import literal_table, materialize
 
@@ -103,28 +103,31 @@ def _with_next_spend(lines: DataFrame, store: SnapshotStore, snapshot: datetime)
     time = F.col("invoice_ts")
     following = lines.where((time > moment_literal(snapshot)) & (time <= moment_literal(snapshot + HORIZON)))
     spend = following.groupBy("customer_id").agg(F.sum("revenue").alias("actual_spend"))
-    features = store.read(FEATURES_VIEW, snapshot.date()).select("customer_id", *POINT_IN_TIME_FEATURES)
+    features = read_as_of(store, snapshot.date()).select("customer_id", *POINT_IN_TIME_FEATURES)
     return features.join(spend, "customer_id", "left").fillna({"actual_spend": 0.0})
 
 
+def _labelled_snapshots(
+    lines: DataFrame, store: SnapshotStore, learn_at: datetime, score_at: datetime, label: Column
+) -> tuple[DataFrame, DataFrame]:
+    if learn_at + HORIZON > score_at:
+        raise ValueError(f"The outcomes of {learn_at} are not all known at {score_at}")
+    training, later = (_with_next_spend(lines, store, at).withColumn("label", label) for at in (learn_at, score_at))
+    return materialize(training), later
+
+
 def predict_churn(lines: DataFrame, store: SnapshotStore, learn_at: datetime, score_at: datetime) -> DataFrame:
     """The chance that each customer buys nothing in the next 90 days. Both snapshots must be in the store."""
     churned = F.col("actual_spend") == 0
-    training, later = (
-        _with_next_spend(lines, store, snapshot).withColumn("label", churned.cast("double"))
-        for snapshot in (learn_at, score_at)
-    )
-    scored = _train_and_score(materialize(training), later, "binomial", store, CHURN_MODEL, score_at.date())
+    training, later = _labelled_snapshots(lines, store, learn_at, score_at, churned.cast("double"))
+    scored = _train_and_score(training, later, "binomial", store, CHURN_MODEL, score_at.date())
     return scored.select("customer_id", F.col("prediction").alias("churn_probability"), churned.alias("churned"))
 
 
 def predict_spend(lines: DataFrame, store: SnapshotStore, learn_at: datetime, score_at: datetime) -> DataFrame:
     """Each customer's spend in the next 90 days, learned as ``ln(1 + spend)``. Both snapshots must be in the store."""
-    training, later = (
-        _with_next_spend(lines, store, snapshot).withColumn("label", F.log1p("actual_spend"))
-        for snapshot in (learn_at, score_at)
-    )
-    scored = _train_and_score(materialize(training), later, "gaussian", store, SPEND_MODEL, score_at.date())
+    training, later = _labelled_snapshots(lines, store, learn_at, score_at, F.log1p("actual_spend"))
+    scored = _train_and_score(training, later, "gaussian", store, SPEND_MODEL, score_at.date())
     predicted = F.expm1(F.greatest("prediction", F.lit(0.0)))
     return scored.select("customer_id", predicted.alias("predicted_spend"), "actual_spend")
 

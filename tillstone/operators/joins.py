@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tillstone.operators.frequent import frequent_values
+from tillstone.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.tillstone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -46,7 +47,8 @@ def attach(
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with a few rows per key at most.
 
     The table is measured first, so it should be stored or materialized. If it is small it is
-    broadcast and ``rows`` do not move. Otherwise both sides are shuffled, with hot keys salted.
+    broadcast and ``rows`` do not move. Otherwise both sides are shuffled, with hot keys salted;
+    finding those reads the keys of ``rows`` once more, so materialize rows that are costly to compute.
     A caller that joins one table repeatedly can pass the result of :func:`fits_broadcast` as ``fits``.
     """
     if fits is None:
@@ -60,7 +62,7 @@ def attach(
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Spread each key that would fill half a partition by itself over many tasks, and copy its table rows to each."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     # Equal keys hash alike on both sides only if they have the same type.
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
     frequent = frequent_values(rows, key, MAX_HOT_KEYS).collect()

@@ -55,14 +55,13 @@ def top_customers(features: DataFrame, n: int = DEFAULT_TOP_N, by: str = DEFAULT
 
 
 def _with_defaults(log: DataFrame) -> DataFrame:
-    requests = distinct_requests(log, "top_n", "metric").fillna({"top_n": DEFAULT_TOP_N, "metric": DEFAULT_METRIC})
-    return requests.withColumnRenamed("metric", "ranked_by")
+    return log.fillna({"top_n": DEFAULT_TOP_N, "metric": DEFAULT_METRIC}).withColumnRenamed("metric", "ranked_by")
 
 
 def rejected_requests(log: DataFrame) -> DataFrame:
     """The requests for the best customers that name no known metric, each with the ``reason``."""
     rejected = _with_defaults(log).where(~F.col("ranked_by").isin(*METRICS))
-    return rejected.select("request_id", F.format_string("unknown metric '%s'", "ranked_by").alias("reason"))
+    return rejected.select("request_id", F.format_string("unknown metric '%s'", "ranked_by").alias("reason")).distinct()
 
 
 def answer_top_requests(log: DataFrame, features: DataFrame, max_merged_rows: int = MAX_MERGED_ROWS) -> DataFrame:
@@ -73,6 +72,7 @@ def answer_top_requests(log: DataFrame, features: DataFrame, max_merged_rows: in
     requests = _with_defaults(log).where(F.col("ranked_by").isin(*METRICS))
     depths = dict(requests.groupBy("ranked_by").max("top_n").collect())
     board = materialize(_leaderboards(features, depths or {DEFAULT_METRIC: 0}, max_merged_rows))
-    wanted = count_up_to(requests.withColumn("top_n", F.least("top_n", F.lit(board.count()))), "top_n", "position")
+    answerable = requests.withColumn("top_n", F.least("top_n", F.lit(board.count())))
+    wanted = count_up_to(distinct_requests(answerable, "ranked_by", "top_n"), "top_n", "position")
     answers = attach(wanted, board, ["ranked_by", "position"], "inner").select("request_id", *board.columns)
     return answers.withColumn("position", F.col("position").cast("int"))

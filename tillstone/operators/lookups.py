@@ -25,9 +25,11 @@ def distinct_requests(log: DataFrame, *columns: str) -> DataFrame:
     return log.select("request_id", *columns).distinct()
 
 
-def lookup(requests: DataFrame, features: DataFrame, on: Sequence[str] = ("customer_id",)) -> DataFrame:
+def lookup(
+    requests: DataFrame, features: DataFrame, on: Sequence[str] = ("customer_id",), *, fits: bool | None = None
+) -> DataFrame:
     """Add ``found`` and the stored values to every request. A miss has null values and is no error."""
-    answers = attach(requests, features.withColumn("found", F.lit(True)), on)
+    answers = attach(requests, features.withColumn("found", F.lit(True)), on, fits=fits)
     asked = [name for name in requests.columns if name not in features.columns]
     return answers.select(*asked, F.isnotnull("found").alias("found"), *features.columns)
 

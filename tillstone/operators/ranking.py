@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import attach
+from tillstone.session import shuffle_partitions
 from tillstone.workspace import materialize
 
 MAX_WINDOW_ROWS = 100_000
@@ -26,6 +27,11 @@ def _sorted_slices(rows: DataFrame, ordering: Order) -> DataFrame:
     return materialize(ordered.withColumns(places))
 
 
+def _one_slice_per_task(rows: DataFrame) -> DataFrame:
+    """Prepare for a window within slices. Left to hash them, Spark would give some tasks several."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+
+
 def _with_offsets(sliced: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], few_groups: bool) -> DataFrame:
     """Add, for each aggregate, its value over the group's earlier slices and over the whole group.
 
@@ -58,7 +64,8 @@ def cumulative_sums(
     """Add ``<amount>_so_far``, up to and including each row, and ``<amount>_total`` for its group."""
     sliced = _sorted_slices(rows, [*keys, *order])
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    return _with_offsets(sliced, keys, {name: F.sum(name) for name in amounts}, few_groups).select(
+    placed = _with_offsets(sliced, keys, {name: F.sum(name) for name in amounts}, few_groups)
+    return _one_slice_per_task(placed).select(
         *rows.columns,
         *[(F.col(f"{name}_before") + F.sum(name).over(in_slice)).alias(f"{name}_so_far") for name in amounts],
         *[f"{name}_total" for name in amounts],
@@ -86,7 +93,7 @@ def running_totals(
     # The carried row has no place, and nulls sort first.
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.unionByName(carried_in, allowMissingColumns=True)
+        _one_slice_per_task(sliced.unionByName(carried_in, allowMissingColumns=True))
         .withColumns({name: merge(name).over(in_slice) for name, merge in combine.items()})
         .where(F.isnotnull("_place"))
         .select(*rows.columns)

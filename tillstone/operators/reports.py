@@ -28,13 +28,15 @@ def segment_distribution(features: DataFrame) -> DataFrame:
     """Customers per segment, largest first. Customers without a segment count only in the total."""
     if "segment" not in features.columns:
         raise ValueError("The snapshot has no segment column; it was stored without scores")
-    customers, total = F.col("customers"), F.lit(features.count()).cast("long")
+    customers = F.col("customers")
+    sizes = features.groupBy("segment").agg(F.count("*").alias("customers"))
+    # The list has one entry for each of the four segments, and one for customers without any.
+    largest_first = F.sort_array(F.collect_list(F.struct(-customers, "segment", customers)))
     return (
-        features.dropna(subset="segment")
-        .groupBy("segment")
-        .agg(F.count("*").alias("customers"))
-        .select("segment", customers, percent(customers, total).alias("pct"), total.alias("total_customers"))
-        .orderBy(customers.desc(), "segment")
+        sizes.agg(largest_first.alias("sizes"), F.sum(customers).alias("total_customers"))
+        .select(F.inline("sizes"), "total_customers")
+        .dropna(subset="segment")
+        .select("segment", customers, percent(customers, F.col("total_customers")).alias("pct"), "total_customers")
     )
 
 

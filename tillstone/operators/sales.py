@@ -77,7 +77,7 @@ def segment_top_products(lines: DataFrame, scored: DataFrame, length: int = TOP_
     # The filter on the position lets every task keep only its own best rows before the shuffle.
     position = F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("units"), "stock_code"))
     best = materialize(
-        attach(bought, segments, ["customer_id"], "inner")
+        attach(materialize(bought), segments, ["customer_id"], "inner")
         .groupBy("segment", "stock_code")
         .agg(F.sum("units").alias("units"), F.count("*").alias("buyers"))
         .withColumn("position", position)

@@ -3,23 +3,41 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from tillstone.functions.dates import month_starts
 from tillstone.operators.views import feature_history
 from tillstone.schema import FEATURES_VIEW
-from tillstone.sources.store import SnapshotStore
+from tillstone.sources.store import SnapshotNotFoundError, SnapshotStore
 
 MONTHS_PER_PASS = 12
 
 # Tells a finished month from an ordinary build of the same date, which may hold later purchases.
-FINISHED = "POINT_IN_TIME"
+POINT_IN_TIME = "POINT_IN_TIME"
 
 log = logging.getLogger(__name__)
 
 
+def publish_as_of(lines: DataFrame, store: SnapshotStore, snapshots: Sequence[datetime]) -> None:
+    """Store the point-in-time features of some ascending snapshots, and label them as such."""
+    dates = [snapshot.date() for snapshot in snapshots]
+    store.write_dates(FEATURES_VIEW, feature_history(lines, snapshots), dates)
+    for snapshot_date in dates:
+        store.mark(FEATURES_VIEW, snapshot_date, POINT_IN_TIME)
+    log.info("Stored point-in-time features from %s to %s", dates[0], dates[-1])
+
+
+def read_as_of(store: SnapshotStore, snapshot_date: date) -> DataFrame:
+    """A stored snapshot that is safe to train on. One from an ordinary build is refused."""
+    if snapshot_date not in store.dates(FEATURES_VIEW, POINT_IN_TIME):
+        raise SnapshotNotFoundError(f"{store.root} has no point-in-time snapshot of {snapshot_date}; backfill it first")
+    return store.read(FEATURES_VIEW, snapshot_date)
+
+
 def backfill(
     lines: DataFrame,
     store: SnapshotStore,
@@ -34,13 +52,8 @@ def backfill(
     Months are given as ``yyyy-MM``, both inclusive. Those that an earlier call finished are skipped
     unless ``replace`` is set, so a stopped backfill resumes. Other dates are left alone.
     """
-    finished = [] if replace else store.dates(FEATURES_VIEW, FINISHED)
+    finished = [] if replace else store.dates(FEATURES_VIEW, POINT_IN_TIME)
     pending = [month for month in month_starts(first_month, last_month) if month.date() not in finished]
-    for start in range(0, len(pending), months_per_pass):
-        months = pending[start : start + months_per_pass]
-        dates = [month.date() for month in months]
-        store.write_dates(FEATURES_VIEW, feature_history(lines, months), dates)
-        for snapshot_date in dates:
-            store.mark(FEATURES_VIEW, snapshot_date, FINISHED)
-        log.info("Backfilled %s to %s", dates[0], dates[-1])
+    for months in batched(pending, months_per_pass):
+        publish_as_of(lines, store, months)
     return [month.date() for month in pending]

@@ -48,7 +48,8 @@ def publish_totals(
         parts = {view: features.select(*names) for view, names in _PARTIAL_VIEWS.items()}
         concurrently(store.spark, *[partial(store.write, view, rows, snapshot_date) for view, rows in parts.items()])
     # The merged view goes last: lookups read only that one, so they never see a build that is half done.
-    store.write(FEATURES_VIEW, features, snapshot_date)
+    # Sorted files let a lookup skip all but one page of each.
+    store.write(FEATURES_VIEW, features.sortWithinPartitions("customer_id"), snapshot_date)
     return snapshot_date
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date, datetime
-from itertools import zip_longest
+from itertools import batched, zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,16 +52,15 @@ def replay_builds(
     A run that sees no clean line, or has no snapshot time, writes nothing.
     """
     lines = clean_transactions(raw, keep=["loaded_at"])
-    runs = valid_runs(build_runs)
-    for start in range(0, len(runs), runs_per_pass):
-        _replay_together(lines, runs[start : start + runs_per_pass], store)
+    for runs in batched(valid_runs(build_runs), runs_per_pass):
+        _replay_together(lines, runs, store)
 
 
-def _replay_together(lines: DataFrame, runs: list[Run], store: SnapshotStore) -> None:
+def _replay_together(lines: DataFrame, runs: Sequence[Run], store: SnapshotStore) -> None:
     first_seen_by = first_cut_covering(F.col("loaded_at"), [run.started_at for run in runs])
     totals = totals_by_step(lines, first_seen_by, len(runs))
     latest_seen = dict(totals.groupBy(STEP).agg(F.max("last_purchase")).collect())
-    snapshots = [run.snapshot or latest_seen[step] if step in latest_seen else None for step, run in enumerate(runs)]
+    snapshots = [(run.snapshot or latest_seen[step]) if step in latest_seen else None for step, run in enumerate(runs)]
     run_id = F.get(F.lit([run.run_id for run in runs]), STEP).cast("long").alias("run_id")
     features = with_stats(score_steps(totals, snapshots))
 

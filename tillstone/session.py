@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""Session settings. The library works on any session; the command line uses :func:`build_session`."""
 
 from __future__ import annotations
 
@@ -27,6 +27,12 @@ DEFAULT_SETTINGS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session leaves open, and return their names."""
     left_open = [name for name in settings if spark.conf.get(name, None) is None]

@@ -64,7 +64,7 @@ class AppendTable:
     def _newest_first(self, after: int | None, before: int | None) -> Iterator[int]:
         for batch in sorted(map(int, files.partition_values(self.spark, self.folder, BATCH)), reverse=True):
             in_range = (after is None or batch > after) and (before is None or batch < before)
-            if in_range and files.holds(self.spark, self._path(batch), _COMPLETE):
+            if in_range and files.first_file(self.spark, self._path(batch), _COMPLETE):
                 yield batch
 
 

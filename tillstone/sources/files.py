@@ -23,10 +23,11 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
     return {status.getPath().getName().removeprefix(f"{column}=") for status in file_system.globStatus(pattern) or ()}
 
 
-def holds(spark: SparkSession, folder: str, name_pattern: str) -> bool:
-    """Whether a folder has a file that matches a pattern."""
+def first_file(spark: SparkSession, folder: str, name_pattern: str) -> str | None:
+    """The first name in a folder that matches a pattern, or None if there is none."""
     file_system, pattern = _resolve(spark, f"{escape_glob(folder)}/{name_pattern}")
-    return bool(file_system.globStatus(pattern))
+    matches = file_system.globStatus(pattern)
+    return matches[0].getPath().getName() if matches else None
 
 
 def size_of(spark: SparkSession, folder: str) -> int:

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.sources import files
@@ -53,15 +53,15 @@ class SnapshotStore:
 
     def write_dates(self, view: str, rows: DataFrame, snapshot_dates: Collection[date | None]) -> None:
         """Replace several snapshots in one job. Every row's ``snapshot_date`` must be among the dates."""
-        written = Observation()
-        counts = [F.count_if(F.col(SNAPSHOT_DATE).eqNullSafe(day)).alias(str(day)) for day in snapshot_dates]
-        writer = rows.observe(written, *counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        folders = [self.path(view, snapshot_date) for snapshot_date in snapshot_dates]
+        earlier = {folder: files.first_file(self.spark, folder, _DATA_FILES) for folder in folders}
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(SNAPSHOT_DATE).parquet(f"{self.root}/{view}")
-        # A date without rows has no partition to swap in, so its earlier snapshot would stay.
-        rows_written = written.get
-        for day in snapshot_dates:
-            if not rows_written[str(day)]:
-                rows.drop(SNAPSHOT_DATE).limit(0).write.mode("overwrite").parquet(self.path(view, day))
+        # File names are unique to a job. A date whose files are unchanged had no rows, and so no
+        # partition to swap in; it gets an empty snapshot.
+        for folder in folders:
+            if files.first_file(self.spark, folder, _DATA_FILES) == earlier[folder]:
+                rows.drop(SNAPSHOT_DATE).limit(0).write.mode("overwrite").parquet(folder)
 
     def mark(self, view: str, snapshot_date: date | None, marker: str) -> None:
         """Label a snapshot. The label goes when the snapshot is replaced."""
@@ -80,7 +80,7 @@ class SnapshotStore:
     def read(self, view: str, snapshot_date: date | None = None) -> DataFrame:
         """One snapshot, with its own columns and ``snapshot_date``. No other snapshot is opened."""
         folder = self.path(view, snapshot_date)
-        if not files.holds(self.spark, folder, _DATA_FILES):
+        if not files.first_file(self.spark, folder, _DATA_FILES):
             raise SnapshotNotFoundError(f"There is no snapshot at {folder}")
         return _dated(self.spark.read.parquet(files.escape_glob(folder)), snapshot_date)
 
@@ -97,4 +97,4 @@ class SnapshotStore:
     def _newest_first(self, view: str, holding: str) -> Iterator[date | None]:
         names = files.partition_values(self.spark, f"{self.root}/{view}", SNAPSHOT_DATE)
         candidates = [*sorted(map(date.fromisoformat, names - {_UNDATED}), reverse=True), None]
-        return (day for day in candidates if files.holds(self.spark, self.path(view, day), holding))
+        return (day for day in candidates if files.first_file(self.spark, self.path(view, day), holding))

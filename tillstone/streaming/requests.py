@@ -6,10 +6,12 @@ Both join inside the micro-batch rather than in the stream, where a hot id could
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.operators.joins import broadcast_if_small, fits_broadcast
 from tillstone.operators.lookups import lookup
 from tillstone.schema import BOOLEAN, HEADLINE_FEATURES, LONG, STRING, TIME, UNKNOWN, columns, types_of
 from tillstone.sources.batch_tables import AppendTable, KeyedTable
@@ -38,11 +40,27 @@ def pin_features(snapshot: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class RequestEnrichment(StreamingJob):
-    """Appends one answer per request, from the ``features`` that :func:`pin_features` took at the start."""
+class _LookupJob(StreamingJob):
+    """A stream that looks requests up in ``features``, a materialized table with one row per served id."""
 
     features: DataFrame
 
+    @cached_property
+    def _features_fit(self) -> bool:
+        return fits_broadcast(self.features)
+
+    def _answer(self, rows: DataFrame) -> DataFrame:
+        if self._features_fit:
+            return lookup(rows, self.features, fits=True)
+        # A large table is cut down to the batch's ids at the scan, so that it is not shuffled for every batch.
+        requests = materialize(rows)
+        asked = broadcast_if_small(materialize(requests.select("customer_id").distinct()))
+        return lookup(requests, materialize(self.features.join(asked, "customer_id", "left_semi")))
+
+
+class RequestEnrichment(_LookupJob):
+    """Appends one answer per request, from the ``features`` that :func:`pin_features` took at the start."""
+
     @property
     def table(self) -> AppendTable:
         """The answers."""
@@ -52,17 +70,14 @@ class RequestEnrichment(StreamingJob):
         return first_copies(source.select("request_id", "requested_at", "customer_id"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.table.append(lookup(materialize(rows), self.features), batch)
+        self.table.append(self._answer(rows), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-@dataclass(frozen=True)
-class HitRateMonitor(StreamingJob):
-    """Counts, per caller and sliding day, the requests whose id is among the ``served`` ones."""
-
-    served: DataFrame
+class HitRateMonitor(_LookupJob):
+    """Counts, per caller and sliding day, the requests that find their customer. It needs only the served ids."""
 
     @property
     def table(self) -> KeyedTable:
@@ -74,7 +89,7 @@ class HitRateMonitor(StreamingJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         added = (
-            lookup(materialize(rows), self.served.select("customer_id"))
+            self._answer(rows)
             .groupBy(F.window("requested_at", WINDOW_LENGTH, WINDOW_SLIDE)["start"].alias("window_start"), "caller")
             .agg(F.count("*").alias("new_total"), F.count_if("found").alias("new_found"))
         )
