@@ -15,9 +15,8 @@ from tillstone.models import clusters, lifetime, outliers, propensity, recommend
 from tillstone.operators import views
 from tillstone.plans.build import build_views
 from tillstone.queries import features, predictions
-from tillstone.queries.inputs import JULY, OCTOBER, clean_lines
+from tillstone.queries.inputs import JULY, OCTOBER, clean_lines, read_table
 from tillstone.sources.store import SnapshotNotFoundError
-from tillstone.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")

@@ -53,7 +53,8 @@ def combiner(total: str) -> Callable[[str], Column]:
     return _EXTREMES.get(total, F.sum)
 
 
-def _line_totals() -> list[Column]:
+def line_totals() -> list[Column]:
+    """The aggregates of clean lines. They ignore rows in which the line columns are null."""
     return [
         F.count("revenue").alias("line_count"),
         F.sum(to_units(F.col("revenue"))).alias("revenue_units"),
@@ -71,7 +72,7 @@ def _line_totals() -> list[Column]:
 def customer_totals(lines: DataFrame, counters: Sequence[str] = ALL_COUNTERS) -> DataFrame:
     """The totals of each customer over all of ``lines``, in one scan."""
     counts = [F.count_distinct(COUNTED_COLUMNS[counter]).alias(counter) for counter in counters]
-    return lines.groupBy("customer_id").agg(*_line_totals(), *counts)
+    return lines.groupBy("customer_id").agg(*line_totals(), *counts)
 
 
 def members(lines: DataFrame, counters: Sequence[str] = ALL_COUNTERS, keep: Sequence[str] = ()) -> DataFrame:
@@ -83,13 +84,19 @@ def members(lines: DataFrame, counters: Sequence[str] = ALL_COUNTERS, keep: Sequ
     return lines.select("customer_id", *keep, F.inline(F.array(*entries))).where(F.isnotnull("member"))
 
 
+def member_counts(counters: Sequence[str]) -> list[Column]:
+    """The aggregates of distinct :func:`members`."""
+    return [F.count_if(F.col("counter") == ALL_COUNTERS.index(counter)).alias(counter) for counter in counters]
+
+
 def tally(
     lines: DataFrame, new_members: DataFrame, counters: Sequence[str] = ALL_COUNTERS, by: Sequence[str] = ()
 ) -> DataFrame:
     """What ``lines`` add to each customer's totals, given the members that they are the first to show."""
-    counts = [F.count_if(F.col("counter") == ALL_COUNTERS.index(counter)).alias(counter) for counter in counters]
-    rows = lines.unionByName(new_members, allowMissingColumns=True)
-    return rows.groupBy("customer_id", *by).agg(*_line_totals(), *counts)
+    keys = ["customer_id", *by]
+    # Both aggregates end up partitioned by the keys, so merging them takes no further shuffle.
+    counts = new_members.groupBy(*keys).agg(*member_counts(counters)).hint("merge")
+    return lines.groupBy(*keys).agg(*line_totals()).join(counts, keys, "left").fillna(0, list(counters))
 
 
 def increments(lines: DataFrame, step: Column, counters: Sequence[str] = ALL_COUNTERS) -> DataFrame:

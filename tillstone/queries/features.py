@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.operators import behaviour, point_in_time, reports, scoring, views
 from tillstone.plans import derived
-from tillstone.queries.inputs import JULY, clean_lines, empty_store, raw_lines
+from tillstone.queries.inputs import JULY, clean_lines, empty_store, raw_lines, read_table
 from tillstone.schema import SCORE_COLUMNS
-from tillstone.sources.tables import read_table
+from tillstone.workspace import concurrently
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,12 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_frozen_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's customers, scored on the quintile edges of 1 July 2024 so that scores keep their meaning."""
     lines, store = clean_lines(spark, data_dir), empty_store(spark)
-    derived.freeze_edges(views.customer_rfm(views.as_of(lines, JULY), JULY), store, JULY.date())
-    scored = derived.score_with_frozen_edges(views.customer_rfm(lines), store, JULY.date())
+    _, today = concurrently(
+        spark,
+        lambda: derived.freeze_edges(views.customer_rfm(views.as_of(lines, JULY), JULY), store, JULY.date()),
+        lambda: views.customer_rfm(lines),
+    )
+    scored = derived.score_with_frozen_edges(today, store, JULY.date())
     return scored.select("customer_id", *SCORE_COLUMNS)
 
 

@@ -13,9 +13,10 @@ from tillstone.functions.dates import moment_literal, month_starts
 from tillstone.operators.cleaning import clean_transactions
 from tillstone.plans.build import build_views
 from tillstone.plans.replay import replay_builds
+from tillstone.session import DEFAULT_SETTINGS, apply_defaults
 from tillstone.sources.exports import restore_exports
 from tillstone.sources.store import SnapshotStore
-from tillstone.sources.tables import read_table
+from tillstone.sources.tables import read_path, stream_path
 from tillstone.workspace import scratch_folder
 
 FIRST_MONTH, LAST_MONTH = "2024-01", "2024-12"
@@ -27,6 +28,18 @@ KEEP_SETTING = "spark.tillstone.keepDir"
 log = logging.getLogger(__name__)
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, with the library's tuning wherever the session has none of its own."""
+    apply_defaults(spark, DEFAULT_SETTINGS)
+    return read_path(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but as a stream of the table's files."""
+    apply_defaults(spark, DEFAULT_SETTINGS)
+    return stream_path(spark, f"{data_dir}/{name}.parquet", name)
+
+
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines as loaded."""
     return read_table(spark, data_dir, "invoice_lines")

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstone.operators import leaders, lookups, point_in_time, reports
 from tillstone.plans import serving
 from tillstone.plans.backfill import backfill
-from tillstone.queries.inputs import FIRST_MONTH, LAST_MONTH, clean_lines, empty_store, raw_lines, serving_store
-from tillstone.sources.tables import read_table
+from tillstone.queries.inputs import (
+    FIRST_MONTH,
+    LAST_MONTH,
+    clean_lines,
+    empty_store,
+    raw_lines,
+    read_table,
+    serving_store,
+)
 
 
 def _served(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.operators.lookups import served_ids
 from tillstone.plans.serving import served_features
-from tillstone.queries.inputs import clean_lines, export_folder, output_folder, serving_store
-from tillstone.sources.tables import stream_table
+from tillstone.queries.inputs import clean_lines, export_folder, output_folder, serving_store, stream_table
 from tillstone.streaming.customers import LiveSegments, OnlineFeatures
 from tillstone.streaming.exports import ExportLoader, watch_folder
 from tillstone.streaming.job import StreamingJob

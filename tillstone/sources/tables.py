@@ -25,13 +25,3 @@ def stream_path(spark: SparkSession, path: str, name: str, bytes_per_batch: int
     pattern = f"{parent}{slash}{{{leaf}}}"
     reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.schema(INPUT_TABLES[name]).parquet(pattern)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return read_path(spark, f"{data_dir}/{name}.parquet", name)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` as a stream."""
-    return stream_path(spark, f"{data_dir}/{name}.parquet", name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.dates import moment_literal
 from tillstone.operators.cleaning import clean_transactions
 from tillstone.operators.scoring import rfm_segments
-from tillstone.operators.totals import RFM_COUNTERS, members, tally, totals_schema
+from tillstone.operators.totals import RFM_COUNTERS, line_totals, member_counts, members, totals_schema
 from tillstone.operators.views import latest_purchase, spend_features, with_rfm
 from tillstone.schema import SCORE_COLUMNS, STRING, TIME, columns, types_of
 from tillstone.sources.batch_tables import KeyedTable
@@ -30,13 +30,14 @@ _SCORED_SCHEMA = columns(**types_of("customer_id", "snapshot_date", *SCORE_COLUM
 _MOVE_SCHEMA = columns(customer_id=STRING, previous_segment=STRING, segment=STRING)
 
 
-def running_totals(raw: DataFrame, counters: Sequence[str]) -> DataFrame:
+def _streaming_totals(raw: DataFrame, counters: Sequence[str]) -> DataFrame:
     """The batch build's totals as a streaming aggregate.
 
     The state has one small entry per customer and one per member, so no entry grows with an account.
     """
     lines = clean_transactions(raw)
-    return tally(lines, first_copies(members(lines, counters)), counters)
+    rows = lines.unionByName(first_copies(members(lines, counters)), allowMissingColumns=True)
+    return rows.groupBy("customer_id").agg(*line_totals(), *member_counts(counters))
 
 
 class OnlineFeatures(StreamingJob):
@@ -50,7 +51,7 @@ class OnlineFeatures(StreamingJob):
         return self._keyed_table("online_features", _ONLINE_SCHEMA, "customer_id")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return running_totals(source, ["frequency", "unique_products"]).withColumns(spend_features())
+        return _streaming_totals(source, ["frequency", "unique_products"]).withColumns(spend_features())
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.table.upsert(rows, batch)
@@ -78,7 +79,7 @@ class LiveSegments(StreamingJob):
         return SnapshotStore(self.spark, self.folder)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return running_totals(source, RFM_COUNTERS)
+        return _streaming_totals(source, RFM_COUNTERS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self._totals.upsert(rows, batch)
