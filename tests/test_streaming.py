@@ -77,6 +77,11 @@ def test_request_streams_survive_a_stop_after_a_write(spark, tmp_path, shuffled_
     assert_matches_sql(job_type(spark, str(tmp_path), features).catch_up(requests), statement, shuffled_tables)
 
 
+def test_alerts_are_the_same_when_too_many_customers_are_affected_to_broadcast(cluster_like, tmp_path, shuffled_tables):
+    alerts = LapseAlerts(cluster_like, str(tmp_path)).catch_up(file_by_file(cluster_like, shuffled_tables))
+    assert_matches_sql(alerts, streams_sql.STREAM_LAPSE_ALERTS, shuffled_tables)
+
+
 def test_alerts_are_opened_closed_and_withdrawn(spark, tmp_path):
     job = LapseAlerts(spark, str(tmp_path / "job"))
     bought, lapsed = at("2024-01-01"), at("2024-03-31")

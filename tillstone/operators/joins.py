@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tillstone.operators.frequent import frequent_values
 from tillstone.session import shuffle_partitions
+from tillstone.workspace import materialize
 
 BROADCAST_SETTING = "spark.tillstone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -36,9 +37,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return rows * (_BYTES_PER_ROW + 8 * len(table.columns)) + sum(size or 0 for size in sizes) <= limit
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table and mark it for broadcast if it fits. For joins whose keys are even."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+def narrow_if_cheap(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Keep only the rows of each table that have one of the ``keys``, if those are few enough to broadcast.
+
+    This saves shuffling rows that cannot matter. With many keys it would cost a shuffle itself, so
+    the tables come back whole; callers must be right either way.
+    """
+    distinct = materialize(keys.distinct())
+    if not fits_broadcast(distinct):
+        return list(tables)
+    return [table.join(F.broadcast(distinct), keys.columns, "left_semi") for table in tables]
 
 
 def attach(

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillstone.operators.joins import broadcast_if_small
+from tillstone.operators.joins import narrow_if_cheap
 from tillstone.operators.totals import members, merge_totals, tally, totals_schema
 from tillstone.plans.build import publish_totals
 from tillstone.schema import INT, STRING, columns
@@ -50,12 +50,9 @@ class IncrementalRefresh:
         new_members = members(lines).distinct()
         earlier = self.totals.read()
         if applied:
-            # Only the state of this instalment's customers is shuffled; the rest is dropped at the scan.
-            buyers = broadcast_if_small(materialize(lines.select("customer_id").distinct()))
-            known = self._members.read_batches(applied).join(buyers, "customer_id", "left_semi")
+            known, earlier = narrow_if_cheap(lines.select("customer_id"), self._members.read_batches(applied), earlier)
             # Members compress so well that their file size would pass for small long after they are not.
             new_members = new_members.join(known.hint("merge"), _MEMBER_SCHEMA.names, "left_anti")
-            earlier = earlier.join(buyers, "customer_id", "left_semi")
         self._members.append(new_members, instalment)
         added = tally(lines, self._members.read_batches([instalment]).drop(BATCH))
         self.totals.upsert(merge_totals(earlier, added) if applied else added, instalment)

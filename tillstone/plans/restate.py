@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import first_cut_covering, moment_at, moment_literal
-from tillstone.operators.joins import attach
+from tillstone.operators.joins import narrow_if_cheap
 from tillstone.operators.totals import RFM_COUNTERS, STEP, totals_by_step
 from tillstone.operators.views import as_of, monetary_of
 from tillstone.sources.store import SnapshotStore
@@ -51,13 +51,13 @@ def publish_as_loaded(lines: DataFrame, store: SnapshotStore, snapshots: Sequenc
 def restate(lines: DataFrame, store: SnapshotStore, snapshots: Sequence[datetime]) -> DataFrame:
     """Merge late lines into the stored snapshots, and return each changed row with its earlier values.
 
-    Only customers with a late line are computed again and only snapshots with a change are written
-    again. Rows are compared with the store, so a second run finds nothing to do.
+    Only snapshots with a change are written again. Rows are compared with the store, so a second
+    run finds nothing to do.
     """
     covered = as_of(lines, snapshots[-1])
     is_late = _first_loaded_for(snapshots) > _first_covered_in(snapshots)
-    affected = materialize(covered.where(is_late).select("customer_id").distinct())
-    correct = _spend(attach(covered, affected, ["customer_id"], "left_semi"), _first_covered_in(snapshots), snapshots)
+    [covered] = narrow_if_cheap(covered.where(is_late).select("customer_id"), covered)
+    correct = _spend(covered, _first_covered_in(snapshots), snapshots)
 
     stored = store.read_history(MONTHLY_SPEND)
     published = stored.withColumnsRenamed({name: f"published_{name}" for name in stored.columns if name not in _KEY})

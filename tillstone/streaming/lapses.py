@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.dates import day_number, moment_literal
 from tillstone.operators.cleaning import clean_transactions
-from tillstone.operators.joins import broadcast_if_small
+from tillstone.operators.joins import narrow_if_cheap
 from tillstone.operators.views import latest_purchase
 from tillstone.schema import BOOLEAN, LONG, STRING, TIME, columns
-from tillstone.sources.batch_tables import KeyedTable
+from tillstone.sources.batch_tables import BATCH, KeyedTable
 from tillstone.streaming.job import StreamingJob
-from tillstone.workspace import materialize
 
 LAPSE = timedelta(days=90)
 
@@ -66,7 +65,7 @@ class LapseAlerts(StreamingJob):
         standing = self.alerts.read(before=batch).where("NOT withdrawn")
         if earlier_clock := latest_purchase(self._periods.versions(before=batch)):
             affected = self._affected_customers(batch, earlier_clock, clock)
-            periods, standing = (table.join(affected, "customer_id", "left_semi") for table in (periods, standing))
+            periods, standing = narrow_if_cheap(affected, periods, standing)
 
         compared = (
             _lapses(periods, clock)
@@ -80,8 +79,7 @@ class LapseAlerts(StreamingJob):
     def _affected_customers(self, batch: int, earlier_clock: datetime, clock: datetime) -> DataFrame:
         """Those who bought in this batch, and those with a purchase that the clock has just left 90 days behind."""
         just_aged = F.col("last_purchase").between(moment_literal(earlier_clock - LAPSE), moment_literal(clock - LAPSE))
-        touched = self._periods.versions().where((F.col("batch") == batch) | just_aged)
-        return broadcast_if_small(materialize(touched.select("customer_id").distinct()))
+        return self._periods.versions().where((F.col(BATCH) == batch) | just_aged).select("customer_id")
 
     def read(self) -> DataFrame:
         return self.alerts.read().where("NOT withdrawn").drop("withdrawn")

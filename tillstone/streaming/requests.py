@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.joins import broadcast_if_small, fits_broadcast
+from tillstone.operators.joins import fits_broadcast, narrow_if_cheap
 from tillstone.operators.lookups import lookup
 from tillstone.schema import BOOLEAN, HEADLINE_FEATURES, LONG, STRING, TIME, UNKNOWN, columns, types_of
 from tillstone.sources.batch_tables import AppendTable, KeyedTable
@@ -52,10 +52,9 @@ class _LookupJob(StreamingJob):
     def _answer(self, rows: DataFrame) -> DataFrame:
         if self._features_fit:
             return lookup(rows, self.features, fits=True)
-        # A large table is cut down to the batch's ids at the scan, so that it is not shuffled for every batch.
         requests = materialize(rows)
-        asked = broadcast_if_small(materialize(requests.select("customer_id").distinct()))
-        return lookup(requests, materialize(self.features.join(asked, "customer_id", "left_semi")))
+        [relevant] = narrow_if_cheap(requests.select("customer_id"), self.features)
+        return lookup(requests, relevant, fits=False)
 
 
 class RequestEnrichment(_LookupJob):
