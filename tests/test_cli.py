@@ -1,11 +1,13 @@
 """The command line, end to end."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.builders import HEADER, at, line, write_export, write_table
 from tillstone.cli import main
+from tillstone.queries.catalog import JOBS
 from tillstone.queries.inputs import KEEP_SETTING
 from tillstone.streaming.exports import ExportLoader
 from tillstone.streaming.sales import DailyRevenue
@@ -36,7 +38,9 @@ def test_build_from_exports_and_query(run, spark, tmp_path):
     assert run("build", "--csv", inbox, "--snapshot", "2024-03-08", *store) == [
         {"snapshot_date": "2024-03-08", "customers": 1, "columns": 20, "segment_shares": {"At Risk": 100.0}}
     ]
-    assert [answer["recency_days"] for answer in run("lookup", "8", "7", *store)] == [None, 2]
+    *answers, coverage = run("lookup", "8", "7", "7", *store)
+    assert [answer["recency_days"] for answer in answers] == [None, 2, 2]
+    assert coverage == {"total": 3, "found": 2, "not_found": 1}
     assert run("top", "--by", "frequency", *store) == [
         {"customer_id": "7", "frequency": 1, "segment": "At Risk", "monetary": 3.0}
     ]
@@ -76,3 +80,8 @@ def test_mistakes_are_reported_in_one_line(spark, capsys, tmp_path):
     assert main(["build", "--csv", "unused", "--store", str(tmp_path), "--snapshot", "soon"]) == 1
     missing, bad_snapshot = capsys.readouterr().err.splitlines()
     assert "build it first" in missing and "'soon' is not a real" in bad_snapshot
+
+
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []

@@ -94,8 +94,12 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 
 def _lookup(spark: SparkSession, args: Arguments) -> None:
-    """Print the newest features of some customers."""
-    _print_rows(lookups.lookup_ids(_served(spark, args), args.customer_ids))
+    """Print the newest features of some customers, and how many were found."""
+    answers = lookups.lookup_ids(_served(spark, args), args.customer_ids).collect()
+    for answer in answers:
+        _print(answer.asDict())
+    found = sum(answer.found for answer in answers)
+    _print({"total": len(answers), "found": found, "not_found": len(answers) - found})
 
 
 def _top(spark: SparkSession, args: Arguments) -> None:

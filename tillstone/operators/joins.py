@@ -29,9 +29,9 @@ def _variable_bytes(field: StructField) -> Column | None:
     return None
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table and say whether it is within ``spark.tillstone.broadcastLimitBytes``."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
+    """Measure a table and say whether it is within ``allowance`` times ``spark.tillstone.broadcastLimitBytes``."""
+    limit = allowance * int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     variable = [F.sum(size) for size in map(_variable_bytes, table.schema) if size is not None]
     rows, *sizes = table.agg(F.count("*"), *variable).first()
     return rows * (_BYTES_PER_ROW + 8 * len(table.columns)) + sum(size or 0 for size in sizes) <= limit

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions import csv_fields
-from tillstone.operators.joins import attach
+from tillstone.operators.joins import attach, fits_broadcast
 from tillstone.schema import LINE_COLUMNS, STRING, columns
 from tillstone.workspace import materialize
 
@@ -30,6 +30,10 @@ HEADER_NAMES = {
 MIN_LINES_PER_PART = 10_000
 MAX_LINES_PER_PART = 2_000_000
 
+# Not broadcasting the layouts means shuffling all the text, so they may be larger than other
+# broadcasts. By default this covers over a million files.
+_LAYOUT_ALLOWANCE = 8
+
 _NOT_BLANK = r"[^\x00-\x20]"
 
 # Latin-1 cannot encode these characters, so with them the CSV source hands over whole lines.
@@ -63,7 +67,8 @@ def read_exports(spark: SparkSession, paths: str | Sequence[str], form: ExportFo
     layouts = materialize(_layouts(spark, paths))
     reader = spark.read.options(recursiveFileLookup=True, header=True, encoding=ENCODING)
     texts = _multi_line_records(reader, paths, layouts) if form.multi_line else _single_line_records(reader, paths)
-    return _typed(_named_fields(attach(texts, layouts, ["file_path"])), form.time_pattern)
+    records = attach(texts, layouts, ["file_path"], fits=fits_broadcast(layouts, _LAYOUT_ALLOWANCE))
+    return _typed(_named_fields(records), form.time_pattern)
 
 
 def _without_ending(line: Column) -> Column:
