@@ -68,6 +68,16 @@ def test_maintain_a_store_and_stream_against_it(run, spark, tmp_path, lines_file
     assert spark.read.parquet(str(tmp_path / "job" / "answers")).first().monetary == 9.0
 
 
+def test_screen_and_predict_from_a_backfilled_store(run, spark, tmp_path, data_root):
+    store, lines = ["--store", tmp_path], ["--lines", data_root / "sf0.001" / "invoice_lines.parquet"]
+    run("backfill", "--first-month", "2024-07", "--last-month", "2024-10", *lines, *store)
+    [report] = run("predict", "churn", "--learn-at", "2024-07-01", "--score-at", "2024-10-01", *lines, *store)
+    customers = run("summary", *store)[0]["customers"]
+    assert spark.read.parquet(report["written"]).count() == customers
+    [report] = run("screen", *store)
+    assert 0 < spark.read.parquet(report["written"]).count() < customers / 10
+
+
 def test_run_a_ready_made_job_and_keep_its_store(run, spark, tmp_path, lines_file, request):
     request.addfinalizer(lambda: spark.conf.unset(KEEP_SETTING))
     run("run", "product_features", "--data-dir", lines_file.parent, "--output", tmp_path / "out", "--keep", tmp_path)

@@ -11,6 +11,9 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstone.functions.dates import parse_snapshot
+from tillstone.models.outliers import unusual_customers
+from tillstone.models.propensity import predict_churn, predict_spend
 from tillstone.operators import leaders, lookups, reports
 from tillstone.operators.cleaning import clean_transactions
 from tillstone.operators.monitoring import compare_snapshots
@@ -22,6 +25,7 @@ from tillstone.plans.serving import served_features
 from tillstone.plans.validate import validate_store
 from tillstone.queries.catalog import JOBS
 from tillstone.queries.inputs import KEEP_SETTING
+from tillstone.schema import FEATURES_VIEW
 from tillstone.session import build_session
 from tillstone.sources.exports import ExportFormat
 from tillstone.sources.store import SnapshotNotFoundError, SnapshotStore
@@ -40,6 +44,7 @@ LINE_STREAMS = {
     "lapse-alerts": LapseAlerts,
 }
 REQUEST_STREAMS = {"answers": RequestEnrichment, "hit-rate": HitRateMonitor}
+PREDICTORS = {"churn": predict_churn, "spend": predict_spend}
 
 Arguments = argparse.Namespace
 
@@ -127,6 +132,21 @@ def _compare(spark: SparkSession, args: Arguments) -> None:
     _print_rows(compare_snapshots(_served(spark, args), served_features(SnapshotStore(spark, args.candidate))))
 
 
+def _screen(spark: SparkSession, args: Arguments) -> None:
+    """Store a list of the unusual customers in the newest snapshot, to review before it is served."""
+    store = SnapshotStore(spark, args.store)
+    snapshot_date = store.latest_date(FEATURES_VIEW)
+    flagged = unusual_customers(store.read(FEATURES_VIEW, snapshot_date), store).where("is_unusual")
+    _print({"written": store.write("unusual_customers", flagged, snapshot_date)})
+
+
+def _predict(spark: SparkSession, args: Arguments) -> None:
+    """Learn churn or spend from one backfilled snapshot, and store the predictions for a later one."""
+    store = SnapshotStore(spark, args.store)
+    predictions = PREDICTORS[args.outcome](_lines(spark, args), store, args.learn_at, args.score_at)
+    _print({"written": store.write(f"{args.outcome}_predictions", predictions, args.score_at.date())})
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the files that arrive in a folder."""
     if args.job in LINE_STREAMS:
@@ -206,8 +226,15 @@ def _parser() -> argparse.ArgumentParser:
     add("segments", _segments)
     add("summary", _summary)
     add("validate", _validate)
+    add("screen", _screen)
     add("compare", _compare).add_argument("--candidate", required=True, help="folder of the other store")
 
+    command = add("predict", _predict)
+    command.add_argument("outcome", choices=PREDICTORS)
+    command.add_argument("--lines", required=True, help=lines_help)
+    command.add_argument("--learn-at", required=True, type=parse_snapshot, help="date of the training snapshot")
+    command.add_argument("--score-at", required=True, type=parse_snapshot, help="at least 90 days later")
+
     command = add("stream", _stream, needs_store=False)
     command.add_argument("job", choices=["exports", *LINE_STREAMS, *REQUEST_STREAMS])
     command.add_argument("--source", required=True, help="folder to watch: CSV exports, lines or lookup requests")

@@ -20,6 +20,7 @@ from tillstone.schema import FEATURE_COLUMNS, FEATURES_VIEW
 from tillstone.sources.store import SnapshotStore
 
 RUNS_PER_PASS = 32
+MAX_SCHEDULE_LENGTH = 100_000
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +35,11 @@ class Run(NamedTuple):
 
 def valid_runs(build_runs: DataFrame) -> list[Run]:
     """The schedule, a small control table, in order of start. Runs with a bad argument are logged and skipped."""
+    schedule = build_runs.take(MAX_SCHEDULE_LENGTH + 1)
+    if len(schedule) > MAX_SCHEDULE_LENGTH:
+        raise ValueError(f"The schedule has over {MAX_SCHEDULE_LENGTH} runs; replay it in parts, oldest first")
     runs = []
-    for row in sorted(build_runs.collect(), key=lambda row: (row.started_at, row.run_id)):
+    for row in sorted(schedule, key=lambda row: (row.started_at, row.run_id)):
         try:
             runs.append(Run(row.run_id, row.started_at, parse_snapshot(row.snapshot_arg)))
         except ValueError as error:
