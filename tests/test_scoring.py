@@ -52,9 +52,10 @@ def test_scores_equal_binning_at_interpolated_quantiles(cluster_like):
     assert scored.f_score.tolist() == (1 + pd.qcut(values.rank(method="first"), 5, labels=False)).tolist()
 
 
-def test_groups_are_scored_independently(cluster_like):
+@pytest.mark.parametrize("few_groups", [True, False])
+def test_groups_are_scored_independently(cluster_like, few_groups):
     rfm = customers(cluster_like, range(8)).withColumn("group", (F.col("frequency") == 3).cast("string"))
-    scored = scoring.rfm_segments_within(rfm, "group", few_groups=False)
+    scored = scoring.rfm_segments_within(rfm, "group", few_groups=few_groups)
     assert column(scored, "m_score", "customer_id") == [1, 1, 2, 1, 3, 4, 5, 5]
 
 

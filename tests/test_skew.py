@@ -58,6 +58,14 @@ def test_row_numbers_equal_a_window(skewed):
     assert_same(ranking.row_numbers_in_many_groups(skewed, ["key"], order, max_window_rows=100), expected)
 
 
+def test_order_statistics_are_found_across_slices(skewed):
+    rows = skewed.withColumn("hot", F.col("key") == 0)
+    found = ranking.rows_at(rows, ["hot"], ["value", "id"], lambda size: [*range(0, size, 7), size - 1, size - 1])
+    for hot in (True, False):
+        ordered = tuples(rows.where(F.col("hot") == hot), "value", "id")
+        assert [(row.value, row.id) for row in found[(hot,)]] == ordered[::7] + ordered[-1:] * 2
+
+
 def test_cumulative_sums_equal_a_window(skewed):
     group = Window.partitionBy("key")
     sums = {"id_so_far": F.sum("id").over(group.orderBy("value", "id")), "id_total": F.sum("id").over(group)}

@@ -6,9 +6,12 @@ instead, and only one summary row per slice and group passes through a window.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import attach
@@ -58,6 +61,33 @@ def row_numbers(rows: DataFrame, keys: Sequence[str], order: Order, *, few_group
     return placed.select(*rows.columns, row_number.alias("row_number"), F.col("_rows_total").alias("group_size"))
 
 
+def rows_at(
+    rows: DataFrame, keys: Sequence[str], order: Order, positions: Callable[[int], Sequence[int]]
+) -> dict[tuple, list[Row]]:
+    """Exact order statistics: for each group's key, its rows at the zero-based ``positions(group size)``.
+
+    Only a count per slice and the chosen rows are fetched. The number of groups must not depend on the data.
+    """
+    sliced = _sorted_slices(rows, [*keys, *order])
+    summaries = sliced.groupBy("_slice", *keys).agg(F.min("_place"), F.count("*")).collect()
+    groups: dict[tuple, list[range]] = defaultdict(list)
+    for _, *key, first_place, size in sorted(summaries):
+        groups[tuple(key)].append(range(first_place, first_place + size))
+    if not groups:
+        return {}
+
+    chosen = {key: _places_at(slices, positions) for key, slices in groups.items()}
+    listed = ", ".join(str(place) for places in chosen.values() for place in places)
+    found = {row["_place"]: row for row in sliced.where(f"_place IN ({listed})").collect()}
+    return {key: [found[place] for place in places] for key, places in chosen.items()}
+
+
+def _places_at(slices: list[range], positions: Callable[[int], Sequence[int]]) -> list[int]:
+    *starts, size = accumulate(map(len, slices), initial=0)
+    located = [(bisect_right(starts, position) - 1, position) for position in positions(size)]
+    return [slices[index][position - starts[index]] for index, position in located]
+
+
 def cumulative_sums(
     rows: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str], *, few_groups: bool
 ) -> DataFrame:

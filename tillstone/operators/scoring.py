@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import attach
-from tillstone.operators.ranking import row_numbers
-from tillstone.workspace import materialize
+from tillstone.operators.ranking import row_numbers, rows_at
+from tillstone.workspace import literal_table, materialize
 
 QUINTILES = 5
 EDGE_NUMBERS = range(1, QUINTILES)
@@ -41,6 +41,9 @@ class Edge(NamedTuple):
     customer_id: str
 
 
+_EDGE_TYPE = "struct<value: double, customer_id: string>"
+
+
 def segment_of(rfm_score: Column) -> Column:
     """The segment of a combined score; null for a null score."""
     return F.coalesce(*[F.when(rfm_score >= floor, segment) for segment, floor in SEGMENT_FLOORS.items()])
@@ -64,24 +67,25 @@ def _rank_quintile(measure: str, edges: Sequence[Edge]) -> Column:
     return quintile_of(_rank_key(F.col(measure), F.col("customer_id")), keys)
 
 
-def _edge_rows(rows: DataFrame, measures: Sequence[str], within: Sequence[str], few_groups: bool) -> DataFrame:
-    """Four rows per group and measure, found in one sort. ``measure`` is an index into ``measures``."""
+def _edge_positions(size: int) -> list[int]:
+    return [number * (size - 1) // QUINTILES for number in EDGE_NUMBERS]
+
+
+def _measure_values(rows: DataFrame, measures: Sequence[str], *keep: str) -> DataFrame:
+    """One row per non-null value, so that one sort serves all measures. ``measure`` indexes ``measures``."""
     numbers = F.array(*[F.col(measure).cast("double") for measure in measures])
-    values = rows.select(*within, "customer_id", F.posexplode(numbers).alias("measure", "value")).dropna(subset="value")
-    ranked = row_numbers(values, [*within, "measure"], ["value", "customer_id"], few_groups=few_groups)
-    last_position = F.col("group_size") - 1
-    positions = F.array(*[F.floor(last_position * edge / QUINTILES) for edge in EDGE_NUMBERS])
-    at_edges = ranked.withColumn("position", F.explode(positions)).where("position = row_number - 1")
-    return at_edges.select(*within, "measure", "value", "customer_id")
+    return rows.select(*keep, "customer_id", F.posexplode(numbers).alias("measure", "value")).dropna(subset="value")
+
+
+def _find_edges(values: DataFrame, keys: Sequence[str]) -> dict[tuple, list[Edge]]:
+    found = rows_at(values, keys, Edge._fields, _edge_positions)
+    return {key: [Edge(row.value, row.customer_id) for row in rows] for key, rows in found.items()}
 
 
 def quintile_edges(rows: DataFrame, measures: Sequence[str] = RFM_MEASURES) -> dict[str, list[Edge]]:
     """The four exact edges of each measure, or none for a measure that has no values."""
-    found = _edge_rows(rows, measures, (), few_groups=True).collect()
-    return {
-        measure: sorted(Edge(row.value, row.customer_id) for row in found if row.measure == index)
-        for index, measure in enumerate(measures)
-    }
+    edges = _find_edges(_measure_values(rows, measures), ["measure"])
+    return {measure: edges.get((index,), []) for index, measure in enumerate(measures)}
 
 
 def edge_values(rows: DataFrame, measures: Sequence[str] = RFM_MEASURES) -> dict[str, list[float]]:
@@ -96,7 +100,7 @@ def sketched_edge_values(rows: DataFrame, measures: Sequence[str] = RFM_MEASURES
     for measure, count in zip(measures, counts, strict=True):
         size = max(count, 1)
         # Aiming at the middle of the wanted rank keeps the edges exact for small tables.
-        targets = [(edge * (size - 1) // QUINTILES + 0.5) / size for edge in EDGE_NUMBERS]
+        targets = [(position + 0.5) / size for position in _edge_positions(size)]
         sketches.append(F.percentile_approx(measure, targets, SKETCH_ACCURACY))
     return {measure: edges or [] for measure, edges in zip(measures, rows.agg(*sketches).first(), strict=True)}
 
@@ -132,15 +136,34 @@ def rfm_segments(rfm: DataFrame) -> DataFrame:
     return score_by_rank(rfm, quintile_edges(rfm))
 
 
-def rfm_segments_within(rfm: DataFrame, group: str, *, few_groups: bool) -> DataFrame:
-    """Like :func:`rfm_segments`, but ranking each customer only against those with the same non-null ``group``."""
-    edge = F.struct("value", "customer_id")
+def _with_edges_of_few_groups(rfm: DataFrame, group: str) -> DataFrame:
+    edges = _find_edges(_measure_values(rfm, RFM_MEASURES, group), [group, "measure"])
+    per_group = [
+        (name, [edges.get((name, index), []) for index in range(len(RFM_MEASURES))])
+        for name in {name for name, _ in edges}
+    ]
+    schema = f"{group} {rfm.schema[group].dataType.simpleString()}, _edges array<array<{_EDGE_TYPE}>>"
+    return rfm.join(F.broadcast(literal_table(rfm.sparkSession, per_group, schema)), group)
+
+
+def _with_edges_of_many_groups(rfm: DataFrame, group: str) -> DataFrame:
+    ranked = row_numbers(_measure_values(rfm, RFM_MEASURES, group), [group, "measure"], Edge._fields, few_groups=False)
+    positions = F.array(*[F.floor(number * (F.col("group_size") - 1) / QUINTILES) for number in EDGE_NUMBERS])
+    at_edges = ranked.withColumn("position", F.explode(positions)).where("position = row_number - 1")
     edge_lists = [
-        F.sort_array(F.collect_list(F.when(F.col("measure") == index, edge))) for index in range(len(RFM_MEASURES))
+        F.sort_array(F.collect_list(F.when(F.col("measure") == index, F.struct(*Edge._fields))))
+        for index in range(len(RFM_MEASURES))
     ]
-    per_group = _edge_rows(rfm, RFM_MEASURES, [group], few_groups).groupBy(group)
-    edges = materialize(per_group.agg(F.array(*edge_lists).alias("_edges")))
-    rows = rfm.join(F.broadcast(edges), group) if few_groups else attach(rfm, edges, [group], "inner")
+    per_group = at_edges.groupBy(group).agg(F.array(*edge_lists).alias("_edges"))
+    return attach(rfm, materialize(per_group), [group], "inner")
+
+
+def rfm_segments_within(rfm: DataFrame, group: str, *, few_groups: bool) -> DataFrame:
+    """Like :func:`rfm_segments`, but ranking each customer only against those with the same non-null ``group``.
+
+    Pass ``few_groups=True`` only if the number of groups does not depend on the data.
+    """
+    rows = _with_edges_of_few_groups(rfm, group) if few_groups else _with_edges_of_many_groups(rfm, group)
 
     def edges_of(measure: str) -> list[Column]:
         edge_list = F.col("_edges")[RFM_MEASURES.index(measure)]
