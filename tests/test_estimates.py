@@ -27,6 +27,21 @@ def lines(spark, data_dir):
     return clean_lines(spark, data_dir).toArrow().to_pandas()
 
 
+def test_sketched_scores_are_those_of_a_nearby_rank(spark, data_root):
+    scored = estimates.approx_rfm_scores(spark, str(data_root / "sf0.1")).toPandas()
+    quintiles = {"recency_days": 6 - scored.r_score, "frequency": scored.f_score, "monetary": scored.m_score}
+    assert scored.segment.isna().equals(scored.recency_days.isna())
+    for measure, quintile in quintiles.items():
+        values = scored[measure].dropna()
+        size, slack = len(values), np.ceil(len(values) / 100)
+        lowest, highest = (
+            np.ceil(5 * (rank.clip(1, size) - 1) / (size - 1)).clip(lower=1)
+            for rank in (values.rank(method="min") - slack, values.rank(method="max") + slack)
+        )
+        assert quintile.dropna().between(lowest, highest).all()
+        assert quintile[values.sort_values().index].is_monotonic_increasing
+
+
 def test_customer_counts(spark, data_dir, lines):
     estimated = estimates.approx_customer_counts(spark, data_dir).toPandas().set_index("customer_id").sort_index()
     customers = lines.groupby("customer_id")
@@ -86,9 +101,9 @@ def test_hot_lookups_among_more_ids_than_the_sketch_holds(spark):
     assert row.customer_id == "hot" and 400 <= row.mentions <= 600
 
 
-def test_the_id_filter_is_small_keeps_every_id_and_turns_away_most_others(spark, store):
-    known = 30_000
-    ids = spark.range(3 * known).withColumn("customer_id", F.col("id").cast("string"))
+@pytest.mark.parametrize("known", [1, 150, 30_000])
+def test_the_id_filter_is_small_keeps_every_id_and_turns_away_most_others(spark, store, known):
+    ids = spark.range(known + 60_000).withColumn("customer_id", F.col("id").cast("string"))
     derived.publish_known_id_filter(ids.where(F.col("id") < known), store)
     assert sum(path.stat().st_size for path in Path(store.root).rglob("*") if path.is_file()) <= 4 * known + 4096
     probed = sketches.probe_id_filter(ids, derived.read_newest(store, derived.KNOWN_ID_FILTER))
