@@ -44,6 +44,13 @@ def test_a_stopped_build_serves_nothing_and_a_rerun_completes_all_views(store, e
         assert_same(stored, merged.select(stored.columns))
 
 
+def test_the_served_view_is_sorted_by_id_within_each_file(spark, store):
+    build_views(purchases(spark, odd_lines()), store, merged_only=True)
+    for path in served_features(store).inputFiles():
+        ids = [row.customer_id for row in spark.read.parquet(path).collect()]
+        assert ids == sorted(ids)
+
+
 def test_a_bad_snapshot_is_rejected_before_anything_is_written(store, export, tmp_path):
     with pytest.raises(ValueError, match="2024-06-31"):
         build_store(export, store, "2024-06-31")
