@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,17 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str
     return left_open
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`apply_defaults`, but the session is as before when the block ends."""
+    applied = apply_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def build_session(app_name: str = "tillstone", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, memory and partition counts are left to ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()

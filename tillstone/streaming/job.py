@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillstone.session import apply_defaults
+from tillstone.session import defaults_applied
 from tillstone.sources.batch_tables import AppendTable, KeyedTable
 
 # No line is ever too late, so state is never evicted. It must live on disk, not on the heap.
@@ -40,17 +39,6 @@ def first_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Set the session up for a stream that is about to start and copy its settings, then put it back."""
-    applied = apply_defaults(spark, STATE_SETTINGS)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
-
-
 @dataclass(frozen=True)
 class StreamingJob(ABC):
     """A stream whose checkpoint and tables all live under one ``folder`` on shared storage.
@@ -81,7 +69,8 @@ class StreamingJob(ABC):
         """Start a batch every ``interval`` or, by default, work through what has arrived and stop."""
         writer = self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_settings(self.spark):
+        # A stream copies the settings when it starts, so the session can be put back at once.
+        with defaults_applied(self.spark, STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
