@@ -37,14 +37,14 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def shingles(words: Column, width: int) -> Column:
-    """Each run of ``width`` consecutive words, joined by spaces, in order and with repeats."""
+def phrase_at(words: Column, start: Column, width: int) -> Column:
+    """Up to ``width`` words from ``start``, joined by spaces. Within a lambda, ``slice`` would copy the whole array."""
+    return F.concat_ws(" ", *[F.get(words, start + step) for step in range(width)])
 
-    def runs(bound: Column) -> Column:
-        starts = positions(F.size(bound) - (width - 1))
-        return F.transform(starts, lambda start: F.concat_ws(" ", *[bound[start + step] for step in range(width)]))
 
-    return bind(words, runs)
+def shingles(words: Column, width: int) -> Column:
+    """Each run of ``width`` consecutive words, joined by spaces, in order and with repeats."""
+    return bind(words, lambda own: F.transform(positions(F.size(own) - (width - 1)), lambda at: phrase_at(own, at, width)))
 
 
 def total_length(texts: Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.llm.expressions import bind, lower_ascii, matches, positions, text_or_empty
+from tillstone.llm.expressions import bind, lower_ascii, matches, phrase_at, positions, text_or_empty
 from tillstone.llm.frames import KEY, row_key, stage
 from tillstone.llm.license_texts import NAMED_LICENSES, TEMPLATES
 from tillstone.operators.joins import attach
@@ -29,13 +29,14 @@ BLOCK_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[\x20\t\r]*+\n)"
 def _named_places(words: Column) -> Column:
     """The ``start`` and ``label`` of each place where a license is named."""
 
-    def places(phrase: list[str], label: str) -> Column:
-        starts = F.filter(positions(F.size(words)), lambda start: words[start] == phrase[0])
-        whole = F.filter(starts, lambda start: F.slice(words, start + 1, len(phrase)) == F.lit(phrase))
+    def places(phrase: str, label: str) -> Column:
+        first, *rest = phrase.split()
+        starts = F.filter(positions(F.size(words)), lambda start: words[start] == first)
+        whole = F.filter(starts, lambda start: phrase_at(words, start, 1 + len(rest)) == phrase)
         found = F.transform(whole, lambda start: F.struct(start.alias("start"), F.lit(label).alias("label")))
-        return F.when(F.array_contains(words, phrase[0]), found)
+        return F.when(F.array_contains(words, first), found)
 
-    return F.flatten(F.array_compact(F.array(*[places(name.split(), label) for name, label in NAMED_LICENSES.items()])))
+    return F.flatten(F.array_compact(F.array(*[places(phrase, label) for phrase, label in NAMED_LICENSES.items()])))
 
 
 def _read_blocks(docs: DataFrame, vocabulary: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstone.llm.expressions import WORD, bind, matches, text_or_empty, total_length
+from tillstone.llm.expressions import WORD, bind, matches, phrase_at, text_or_empty, total_length
 from tillstone.llm.frames import KEY, row_key, stage
 from tillstone.operators.joins import attach
 
@@ -73,7 +73,7 @@ def _words_in_repeats(words: Column) -> Column:
     hashed = F.transform(windows, lambda window, start: F.shiftleft(F.xxhash64(window), 32).bitwiseOR(start))
     alike = F.array_distinct(_beside_an_equal(F.sort_array(hashed), lambda code: F.shiftright(code, 32)))
     starts = F.transform(alike, lambda code: code.bitwiseAND(2**31 - 1).cast("int"))
-    spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("text"), at.alias("at")))
+    spelled = F.transform(starts, lambda at: F.struct(phrase_at(words, at, 3).alias("text"), at.alias("at")))
     repeated = _beside_an_equal(F.sort_array(spelled), lambda window: window.text)
     return F.size(F.array_distinct(F.flatten(F.transform(repeated.at, lambda at: F.array(at, at + 1, at + 2)))))
 
