@@ -51,3 +51,11 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
     return path
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of :func:`make_temporary_folder` ahead of time. Any other path is refused."""
+    file_system, folder = _resolve(spark, path)
+    if not file_system.cancelDeleteOnExit(folder):
+        raise ValueError(f"{path} is not a temporary folder of this application")
+    file_system.delete(folder, True)
