@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType
 
 from tillstone.operators.frequent import frequent_values
 from tillstone.session import shuffle_partitions
-from tillstone.workspace import materialize
+from tillstone.workspace import literal_table, materialize
 
 BROADCAST_SETTING = "spark.tillstone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 4096
+SALTS_PER_PARTITION = 12
 _BYTES_PER_ROW = 48
 _SEQUENCE_PAGE = 4096
 
@@ -68,27 +69,42 @@ def attach(
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
+def _hashable(column: Column, kind: DataType) -> list[Column]:
+    """The parts of a column that Spark can hash, which leaves out maps and variants."""
+    if isinstance(kind, StructType):
+        return [part for field in kind for part in _hashable(column[field.name], field.dataType)]
+    return [] if re.search(r"map<|\bvariant\b", kind.simpleString()) else [column]
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Spread each key that would fill half a partition by itself over many tasks, and copy its table rows to each."""
-    partitions = shuffle_partitions(rows.sparkSession)
+    """Spread each key that would fill half a partition by itself over many tasks, and copy its table rows to each.
+
+    There are fewer such keys than twice the partitions, and each gets salts in proportion to its rows.
+    """
+    spark, partitions = rows.sparkSession, shuffle_partitions(rows.sparkSession)
     # Equal keys hash alike on both sides only if they have the same type.
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    frequent = frequent_values(rows, key, MAX_HOT_KEYS).collect()
-    hot_keys = [row.value for row in frequent if 2 * partitions * row.occurrences > row.total]
-    if not hot_keys:
+    loads = {row.value: partitions * row.occurrences / row.total for row in frequent_values(rows, key, 4 * partitions).collect()}
+    hot = [(value, math.ceil(SALTS_PER_PARTITION * load)) for value, load in loads.items() if load > 0.5]
+    if not hot:
         return rows.join(table.hint("merge"), list(on), how)
 
-    is_hot, salts = key.isin(hot_keys), min(4 * partitions, MAX_SALTS)
+    def with_salts(side: DataFrame, salt: Column) -> DataFrame:
+        listed = F.broadcast(literal_table(spark, hot, "_hot_key long, _salts int"))
+        return side.join(listed, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
     # The salt is a hash of the row, not a random number, so a retried task sends it to the same place.
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_table = table.withColumn("_salt", copies).hint("merge")
-    return rows.withColumn("_salt", salt).join(salted_table, [*on, "_salt"], how).drop("_salt")
+    whole_row = F.hash(*[part for field in rows.schema for part in _hashable(F.col(field.name), field.dataType)])
+    copies = with_salts(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return with_salts(rows, F.pmod(whole_row, salts)).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def count_up_to(rows: DataFrame, last: str, name: str) -> DataFrame:
-    """Repeat each row with ``name`` running from 1 to its column ``last``, without one huge array."""
+    """Repeat each row with ``name`` running from 1 to its column ``last``. A long run is shared among tasks by pages."""
     page_start = F.explode(F.sequence(F.lit(1).cast("long"), F.col(last), F.lit(_SEQUENCE_PAGE)))
     page = F.sequence("_page_start", F.least(F.col("_page_start") + (_SEQUENCE_PAGE - 1), F.col(last)))
     paged = rows.where(F.col(last) >= 1).withColumn("_page_start", page_start)
-    return paged.withColumn(name, F.explode(page)).drop("_page_start")
+    # The count is explicit because pages look tiny to the planner, which would merge them into one task.
+    spread = paged.repartition(shuffle_partitions(rows.sparkSession))
+    return spread.withColumn(name, F.explode(page)).drop("_page_start")
