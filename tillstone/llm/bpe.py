@@ -2,8 +2,8 @@
 
 A word starts as a doubly linked list of symbols. A heap holds the adjacent pairs by the rank of their
 merge; an entry whose symbols have changed since it was queued is skipped when it comes up. A word of n
-symbols therefore takes O(n log n), however long it is. The ``tokenizers`` package only normalises the text
-and cuts it into words, so that its Unicode tables are the ones that the vocabulary was made with.
+symbols therefore takes O(n log n), however long it is. The ``tokenizers`` package only normalises text beyond
+the Latin letters and cuts it into words, as that depends on the version of its Unicode tables.
 """
 
 from __future__ import annotations
@@ -13,22 +13,27 @@ import heapq
 import json
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillstone.llm.expressions import text_or_empty
 from tillstone.llm.frames import Batches, map_batches, offsets_of, slices
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 690_000
 LONGEST_CACHED_WORD = 48
-_SLICE_BYTES = 2**20
+
+_ENCODE_BYTES, _DECODE_BYTES = 6 * 2**20, 2**20
 _GONE = -1
+_BEYOND_LATIN = re.compile(r"[^\t-\r\x20-\u017F]")
 
 Merges = dict[tuple[int, int], tuple[int, int]]
 
@@ -68,52 +73,73 @@ def _check_supported(spec: dict) -> None:
     options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     used = [option for option in options if model.get(option)]
     used += [flag for flag in ("single_word", "lstrip", "rstrip") if any(token[flag] for token in added)]
-    if model["type"] != "BPE" or used or (spec["decoder"] or {}).get("type", "ByteLevel") != "ByteLevel":
-        raise ValueError(f"Only plain BPE with no decoder or a byte-level one is supported; options in use: {used}")
+    over_bytes = "ByteLevel" in str(spec.get("pre_tokenizer")) and (spec["decoder"] or {}).get("type") in (None, "ByteLevel")
+    if model["type"] != "BPE" or used or not over_bytes:
+        raise ValueError(f"Only plain BPE over bytes is supported; options in use: {used}")
+
+
+def _word_cutter(spec: dict) -> Callable[[str], list[bytes]]:
+    """The tokenizer's normaliser and pre-tokenizer, as one function from a text to the bytes of its words."""
+    front = Tokenizer.from_str(json.dumps(spec | {"model": spec["model"] | {"vocab": {}, "merges": []}, "added_tokens": []}))
+    normalize, byte_of = front.normalizer.normalize_str if front.normalizer else str, _byte_of_letter()
+
+    def cut(text: str) -> list[bytes]:
+        return [bytes(map(byte_of.__getitem__, word)) for word, _ in front.pre_tokenizer.pre_tokenize_str(normalize(text))]
+
+    # Latin text takes a shortcut, lower-casing and the file's own pattern, if a trial shows that it gives the same.
+    first_step = spec["pre_tokenizer"].get("pretokenizers", [{}])[0]
+    find_words = regex.compile(first_step.get("pattern", {}).get("Regex", "(?!)")).findall
+    latin = [chr(code) for code in range(0x180) if not _BEYOND_LATIN.match(chr(code))]
+    trial = "".join(f"{letter}a{letter}1{letter}'s{letter} {letter}" for letter in latin)
+
+    def cut_latin(text: str) -> list[bytes]:
+        return cut(text) if _BEYOND_LATIN.search(text) else [word.encode() for word in find_words(text.lower())]
+
+    return cut_latin if cut_latin(trial) == cut(trial) else cut
+
+
+class _WordIds(dict):
+    """The packed ids of each word. The first words to come are remembered, and the frequent ones come early."""
+
+    def __init__(self, model: dict) -> None:
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        letters = sorted(byte_of := _byte_of_letter(), key=byte_of.get)
+        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._inner, self._last = [ids[letter] for letter in letters], [ids[letter + word_end] for letter in letters]
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = merge_symbols([*map(self._inner.__getitem__, word[:-1]), self._last[word[-1]]], self._merges)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < CACHED_WORDS and len(word) <= LONGEST_CACHED_WORD:
+            self[word] = packed
+        return packed
 
 
 class Encoder:
     """Turns texts into token ids, packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, spec: dict) -> None:
-        model = spec["model"]
-        self._ids: dict[str, int] = model["vocab"]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(self._ids[a], self._ids[b]): (rank, self._ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._word_end = model.get("end_of_word_suffix") or ""
-        self._added = {token["content"].encode(): struct.pack("<I", token["id"]) for token in spec["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
-
-        front = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
-        self._normalize = front.normalizer.normalize_str if front.normalizer else str
-        self._cut = front.pre_tokenizer.pre_tokenize_str
-        self._drops_spaces = self._words("a \t\n\v\f\rb") == ["a", "b"]
-        self._cached_word = functools.lru_cache(CACHED_WORDS)(self._encode_word)
-        self._cached_stretch = functools.lru_cache(CACHED_WORDS)(self._encode_stretch)
-
-    def _words(self, text: str) -> list[str]:
-        return [word for word, _ in self._cut(self._normalize(text))]
-
-    def _encode_word(self, word: str) -> bytes:
-        letters = [*word[:-1], word[-1] + self._word_end]
-        ids = merge_symbols([self._ids[letter] for letter in letters if letter in self._ids], self._merges)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _encode_stretch(self, text: bytes) -> bytes:
-        cached, fresh, words = self._cached_word, self._encode_word, self._words(text.decode(errors="replace"))
-        return b"".join([cached(word) if len(word) <= LONGEST_CACHED_WORD else fresh(word) for word in words])
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a UTF-8 text. The strings of special tokens become those tokens; none is added."""
-        cached, fresh, packed = self._cached_stretch, self._encode_stretch, []
-        for part in self._added_pattern.split(text):
-            if part in self._added:
-                packed.append(self._added[part])
-            else:
-                stretches = part.split() if self._drops_spaces else [part]
-                packed += [cached(piece) if len(piece) <= LONGEST_CACHED_WORD else fresh(piece) for piece in stretches]
-        return b"".join(packed)
+        self._cut, self._ids_of = _word_cutter(spec), _WordIds(spec["model"]).__getitem__
+        self._added = {token["content"]: struct.pack("<I", token["id"]) for token in spec["added_tokens"]}
+        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._split_at_added = re.compile(f"({longest_first or '(?!)'})").split
+        self._drops_spaces = self._cut("a \t\n\v\f\rb") == [b"a", b"b"]
+
+    def _encode(self, text: str) -> bytes:
+        first, *rest = self._split_at_added(text)
+        packed = b"".join(map(self._ids_of, self._cut(first)))
+        return b"".join([packed, *(self._added.get(part) or self._encode(part) for part in rest)]) if rest else packed
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of non-null texts. The strings of special tokens become those tokens; none is added."""
+        if not self._drops_spaces:
+            return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
+        # White space leaves no trace, so each distinct stretch between it is encoded once.
+        stretches = pc.ascii_split_whitespace(texts)
+        distinct = stretches.values.dictionary_encode()
+        packed = pa.array(map(self._encode, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(stretches.offsets, packed.take(distinct.indices)), b"")
 
 
 class Decoder:
@@ -147,11 +173,6 @@ def _shipped(rows: DataFrame, tokenizer_file: str | Path) -> Broadcast[bytes]:
     return rows.sparkSession.sparkContext.broadcast(definition)
 
 
-def _values(batches: Batches, column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    for batch in slices(batches, column, _SLICE_BYTES):
-        yield batch, batch[column].cast(pa.binary()).fill_null(b"").to_pylist()
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     """For each row of ``docs``: ``doc_id`` and ``token_ids``, as little-endian unsigned 32-bit integers in one binary.
 
@@ -163,11 +184,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     def encode(batches: Batches) -> Batches:
         encoder = _encoder(definition.value)
-        for batch, texts in _values(batches, "text"):
-            packed = pa.array(map(encoder.encode, texts), pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": packed})
+        for batch in slices(batches, "text", _ENCODE_BYTES):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": encoder.encode(batch["text"])})
 
-    texts = docs.select(docs["doc_id"].cast("long"), docs["text"].cast("binary"))
+    texts = docs.select(docs["doc_id"].cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     return map_batches(texts, encode, "doc_id long, token_ids binary")
 
 
@@ -177,8 +197,9 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     def decode(batches: Batches) -> Batches:
         decoder = Decoder(json.loads(definition.value))
-        for batch, packed in _values(batches, "token_ids"):
-            yield batch.append_column("text", pa.array(decoder.decode(packed), pa.string()))
+        for batch in slices(batches, "token_ids", _DECODE_BYTES):
+            texts = decoder.decode(batch["token_ids"].fill_null(b"").to_pylist())
+            yield batch.append_column("text", pa.array(texts, pa.string()))
 
     tokens = encoded.select(encoded["doc_id"].cast("long"), "token_ids")
     return map_batches(tokens, decode, "doc_id long, token_ids binary, text string")
