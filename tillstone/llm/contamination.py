@@ -13,9 +13,9 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.llm import simhash
 from tillstone.llm.expressions import bind, matches, shingles, text_or_empty, total_length
 from tillstone.llm.frames import KEY, row_key, stage, with_findings
-from tillstone.llm.simhash import BLOCKS, block_flips, block_keys, chunk_words, fingerprint_windows, window_shape
 from tillstone.operators.joins import attach
 from tillstone.operators.ranking import row_numbers
 
@@ -23,26 +23,24 @@ SHINGLE_WORDS = 5
 RADIUS = 11
 MIN_SIMILARITY = 0.8
 
-# An index has at most 2 ** 18 keys and this many fingerprints under them, which is about 45 MB. A benchmark that
+# An index has at most 2 ** 17 keys and this many fingerprints under them, which is about 40 MB. A benchmark that
 # needs more is searched in several parts.
 INDEX_ENTRIES = 4_000_000
 
 
 def _words() -> Column:
-    return matches(F.upper(text_or_empty()), r"[\p{L}\p{N}]+").alias("words")
+    return matches(F.upper(text_or_empty()), r"[\p{L}\p{N}]+")
 
 
-def _item_windows(items: DataFrame, levels: range) -> DataFrame:
+def _item_windows(items: DataFrame, max_width: int) -> DataFrame:
     """Fingerprint each item at all alignments of its window; for a very long item, at those around its middle."""
-    length, stride = F.size("words"), chunk_words(F.col("shape.level"))
-    width = stride * F.col("shape.chunks")
-    alignments = F.least(length - width + 1, 2 * stride)
-    first = F.shiftright(length - width + 1 - alignments, 1)
-    shifted = items.select("item", "words", "shape", F.explode(F.sequence(first, first + alignments - 1)).alias("offset"))
-    window = F.slice("words", F.col("offset") + 1, width).alias("words")
-    cut = shifted.select("item", "shape", "offset", length.alias("length"), window)
-    windows = fingerprint_windows(cut, F.array("shape"), levels).withColumnRenamed("fingerprint", "item_fingerprint")
-    return windows.select("item", "offset", "length", "level", "chunks", "item_fingerprint").distinct()
+    possible = F.size("features") - F.col("width") + 1
+    alignments = F.least(possible, 2 * F.col("stride"))
+    first = F.shiftright(possible - alignments, 1)
+    shifted = items.withColumn("offset", F.explode(F.sequence(first, first + alignments - 1)))
+    cut = shifted.withColumn("window", F.slice("features", F.col("offset") + 1, F.col("width")))
+    code = simhash.fingerprint("window", max_width).alias("item_fingerprint")
+    return cut.select("item", "offset", F.size("words").alias("length"), "width", code).distinct()
 
 
 def within_radius(windows: DataFrame, fingerprints: DataFrame, radius: int) -> DataFrame:
@@ -50,29 +48,29 @@ def within_radius(windows: DataFrame, fingerprints: DataFrame, radius: int) -> D
 
     The caller bounds the number of ``fingerprints``, as their index is broadcast.
     """
-    keys = fingerprints.select("item_fingerprint", F.explode(block_keys(F.col("item_fingerprint"))).alias("own"))
-    nearby = keys.withColumn("flip", F.explode(F.lit(block_flips(radius))))
-    index = nearby.groupBy(F.expr("own ^ flip").alias("key")).agg(F.collect_set("item_fingerprint").alias("listed"))
-    probes = windows.withColumn("key", F.explode(block_keys(F.col("fingerprint"))))
-    paired = probes.join(F.broadcast(index), "key").select(*windows.columns, F.explode("listed").alias("item_fingerprint"))
+    keys = fingerprints.withColumn("own", F.explode(simhash.block_keys(F.col("item_fingerprint"))))
+    nearby = keys.withColumn("flip", F.explode(F.lit(simhash.block_flips(radius))))
+    listed = nearby.select(F.expr("own ^ flip AS key"), "item_fingerprint").repartition("key")
+    index = listed.groupBy("key").agg(F.collect_list("item_fingerprint").alias("listed"))
+    probes = windows.withColumn("key", F.explode(simhash.block_keys(F.col("fingerprint")))).join(F.broadcast(index), "key")
+    paired = probes.select(*windows.columns, F.explode("listed").alias("item_fingerprint"))
     return paired.where(F.bit_count(F.expr("fingerprint ^ item_fingerprint")) <= radius)
 
 
 def _passages(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """The stretches of words that stand where an item would, given a window close to one of the item's own."""
-    shapes = sorted(items.select("shape.*").distinct().collect()) or [(0, SHINGLE_WORDS)]
-    levels = range(shapes[0][0], shapes[-1][0] + 1)
-    listed = F.array(*[F.struct(F.lit(level).alias("level"), F.lit(chunks).alias("chunks")) for level, chunks in shapes])
-    windows = fingerprint_windows(docs.select(*row_key(), _words()), listed, levels)
+    shapes = items.select("width", "stride").distinct().collect() or [(1, 1)]
+    parsed = bind(_words(), lambda words: F.struct(words.alias("words"), simhash.features(words).alias("features")))
+    windows = simhash.fingerprint_windows(docs.select(*row_key(), F.inline(F.array(parsed))), shapes)
 
     def search(part: DataFrame) -> DataFrame:
-        found = within_radius(windows, part, radius).join(F.broadcast(part), ["item_fingerprint", "level", "chunks"])
+        found = within_radius(windows, part, radius).join(F.broadcast(part), ["item_fingerprint", "width"])
         start = F.col("start") - F.col("offset")
         passage = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length") + F.least(start, F.lit(0)))
         return stage(found.select(*KEY, "item", passage.alias("passage")).distinct())
 
-    known = stage(_item_windows(items, levels))
-    per_part = max(1, INDEX_ENTRIES // max(16, BLOCKS * len(block_flips(radius))))
+    known = stage(_item_windows(items, max(shapes)[0]))
+    per_part = max(1, INDEX_ENTRIES // max(16, simhash.BLOCKS * len(simhash.block_flips(radius))))
     parts = -(-known.count() // per_part)
     if parts <= 1:
         return search(known)
@@ -94,8 +92,9 @@ def weighted_similarity(left: Column, right: Column) -> Column:
 
 
 def _with_quotations(docs: DataFrame, benchmark: DataFrame, radius: int, min_similarity: float) -> DataFrame:
-    worded = benchmark.select("item_id", _words()).where(F.size("words") >= SHINGLE_WORDS).distinct()
-    items = stage(worded.withColumns({"item": F.xxhash64("words"), "shape": window_shape(F.size("words"))}))
+    worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= SHINGLE_WORDS).distinct()
+    hashed = worded.withColumns({"item": F.xxhash64("words"), "features": simhash.features(F.col("words"))})
+    items = stage(hashed.select("*", F.inline(F.array(simhash.window_shape(F.size("features"))))))
     compared = attach(_passages(docs, items, radius), items, ["item"], "inner")
     verified = compared.withColumn("similarity", weighted_similarity(F.col("passage"), F.col("words")))
     summary = [F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")]

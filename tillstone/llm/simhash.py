@@ -1,105 +1,84 @@
-"""SimHash fingerprints of sliding word windows, and the keys of a multi-index Hamming search, as expressions.
+"""SimHash fingerprints of sliding windows, and the keys of a multi-index Hamming search, as built-in expressions.
 
-Bit b of a fingerprint is set if it is set in the hashes of most words of the window (Charikar, 2002). The 64
-counters are packed eight to a long, one per byte, and are summed once per chunk of words; a window is a few
-consecutive chunks. For the search see Norouzi et al., "Fast Search in Hamming Space with Multi-Index
-Hashing" (2012).
+A window's features are its pairs of neighbouring words. Bit b of its 60-bit fingerprint is set if that bit is set in
+the hashes of most features (Charikar, 2002). The counters are packed into longs, so one addition serves many bits.
+For the search see Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
 """
 
 from __future__ import annotations
 
-import functools
-import operator
-from itertools import combinations
+from collections.abc import Sequence
+from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.llm.expressions import bind, positions
+from tillstone.llm.expressions import bind
 
-# Chunks have 2 ** level words. Six chunks of 16 words keep every counter, with its bias, below 128.
-MAX_LEVEL, MAX_CHUNKS = 4, 6
+BLOCKS, BLOCK_BITS = 4, 15
 
-BLOCKS, BLOCK_BITS = 4, 16
+# Texts are classed by their number of features, in steps of about a quarter.
+_SIZE_CLASSES = (1, 2, 3, 4, 6, 8, 10, 13, 16, 20, 25, 31, 39, 49, 63, 79)
 
-_LANES = range(8)
+_ONE_PER_NIBBLE = 0x0111111111111111
+_LOW_NIBBLES = 0x0F0F0F0F0F0F0F0F
 _ONE_PER_BYTE = 0x0101010101010101
 
 
-def window_shape(length: Column) -> Column:
-    """The ``level`` and number of ``chunks`` of the widest window that fits ``length`` words wherever they start."""
-    level = F.least(F.greatest(F.length(F.bin(length + 1)) - 3, F.lit(0)), F.lit(MAX_LEVEL))
-    chunks = F.least(F.call_function("shiftright", length + 1, level) - 1, F.lit(MAX_CHUNKS))
-    return F.struct(level.alias("level"), chunks.alias("chunks"))
+def features(words: Column) -> Column:
+    """The hash of each pair of neighbouring words."""
 
+    def pairs(own: Column) -> Column:
+        count = F.greatest(F.size(own) - 1, F.lit(0))
+        return F.zip_with(F.slice(own, 1, count), F.slice(own, 2, count), lambda left, right: F.xxhash64(left, right))
 
-def chunk_words(level: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), level)
+    return bind(words, pairs)
 
 
-def _counters(lanes: list[Column]) -> Column:
-    return F.struct(*[lane.alias(f"lane_{number}") for number, lane in zip(_LANES, lanes, strict=True)])
+def _shape(width: int, stride: int) -> Column:
+    return F.struct(F.lit(width).alias("width"), F.lit(stride).alias("stride"))
 
 
-def _chunk_counters(hashes: Column, levels: range) -> Column:
-    """For each of the consecutive ``levels``, the counters of every whole chunk."""
+def window_shape(size: Column) -> Column:
+    """A ``width`` and ``stride`` of windows such that any ``size`` consecutive features contain a whole window."""
+    strides = {least: -(-least // 4) for least in reversed(_SIZE_CLASSES)}
+    return F.coalesce(*[F.when(size >= least, _shape(least - stride + 1, stride)) for least, stride in strides.items()])
 
-    def bits(code: Column, lane: int) -> Column:
-        return F.shiftright(code, lane).bitwiseAND(F.lit(_ONE_PER_BYTE))
 
-    def of_words(chunk: Column) -> Column:
-        sums = ([bits(chunk[place], lane) for place in range(2**levels.start)] for lane in _LANES)
-        return _counters([functools.reduce(operator.add, terms) for terms in sums])
+def fingerprint(window: str, max_width: int) -> Column:
+    """The SimHash of the array of hashes in the column ``window``, which has at most ``max_width`` elements."""
+    hashes = [f"coalesce(get({window}, {place}), 0L)" for place in range(max_width)]
 
-    def of_halves(halves: Column) -> Column:
-        return _counters([halves[0][f"lane_{lane}"] + halves[1][f"lane_{lane}"] for lane in _LANES])
+    def count_by_nibble(group: Sequence[str], bit: int) -> str:
+        return " + ".join(f"(shiftright({code}, {bit}) & {_ONE_PER_NIBBLE}L)" for code in group)
 
-    def grouped(values: Column, level: int) -> Column:
-        chunks = positions(F.shiftright(F.size(values), level))
-        return F.transform(chunks, lambda chunk: F.slice(values, F.shiftleft(chunk, level) + 1, 2**level))
+    def majority(bit: int) -> str:
+        groups = (count_by_nibble(group, bit % 4) for group in batched(hashes, 15))
+        by_byte = " + ".join(f"(shiftright({counts}, {bit // 4 * 4}) & {_LOW_NIBBLES}L)" for counts in groups)
+        # With this bias, a byte reaches 64 exactly when more than half of the features have added to it.
+        biased = f"{by_byte} + (63 - shiftright(size({window}), 1)) * {_ONE_PER_BYTE}L"
+        return f"shiftleft(shiftright({biased}, 6) & {_ONE_PER_BYTE}L, {bit})"
 
-    def upward(counters: Column, more: int) -> Column:
-        if not more:
-            return F.array(counters)
-        return bind(counters, lambda own: F.concat(F.array(own), upward(F.transform(grouped(own, 1), of_halves), more - 1)))
+    # Declared non-null, or a later join would infer a null check that computes it all again.
+    return F.expr(f"coalesce({' | '.join(map(majority, range(8)))}, 0L)")
 
-    return upward(F.transform(bind(hashes, lambda own: grouped(own, levels.start)), of_words), len(levels) - 1)
 
+def fingerprint_windows(rows: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
+    """Repeat each row for every window of its ``features``, with the window's ``start``, ``width`` and ``fingerprint``.
 
-def fingerprint_windows(rows: DataFrame, shapes: Column, levels: range) -> DataFrame:
-    """Repeat each row for every window of its ``words`` in one of the ``shapes``, which all lie within ``levels``.
-
-    The new columns are ``level``, ``chunks``, the window's first word ``start``, and its ``fingerprint``. Whatever
-    reads them should use no higher-order function until it has dropped ``words``: within one stage of generated
-    code, the array is shared by all its windows and not copied.
+    Whatever reads the result should use no higher-order function until it has dropped the row's arrays: within one
+    stage of generated code they are shared by all windows and not copied.
     """
-    counters = _chunk_counters(F.transform("words", lambda word: F.xxhash64(word)), levels)
-    summed = rows.select("*", F.posexplode(counters).alias("step", "counters"))
-    shaped = summed.select("*", F.inline(shapes)).where(F.col("level") == F.col("step") + levels.start)
-    windows = shaped.select("*", F.explode(positions(F.size("counters") - F.col("chunks") + 1)).alias("first"))
-
-    nothing = _counters([F.lit(0).cast("long") for _ in _LANES])
-    parts = [
-        F.when(F.col("chunks") > part, F.get("counters", F.col("first") + part)).otherwise(nothing).alias(f"part_{part}")
-        for part in range(MAX_CHUNKS)
-    ]
-    # With this bias, bit 6 of a counter is set exactly when more than half of the words have added to it.
-    width = F.col("chunks") * chunk_words(F.col("level"))
-    bias = ((63 - F.shiftright(width, 1)) * F.lit(_ONE_PER_BYTE)).alias("bias")
-
-    def majority(lane: int) -> Column:
-        total = sum((F.col(f"part_{part}.lane_{lane}") for part in range(MAX_CHUNKS)), F.col("bias"))
-        return F.shiftleft(F.shiftright(total, 6).bitwiseAND(F.lit(_ONE_PER_BYTE)), lane)
-
-    fingerprint = functools.reduce(lambda a, b: a.bitwiseOR(b), map(majority, _LANES))
-    start = F.col("first") * chunk_words(F.col("level"))
-    described = ["level", "chunks", start.alias("start"), fingerprint.alias("fingerprint")]
-    return windows.select("*", bias, *parts).select(*rows.columns, *described)
-
-
-def block_keys(fingerprint: Column) -> Column:
+    last_start = F.size("features") - F.col("width")
+    shaped = rows.select("*", F.inline(F.array(*[_shape(*shape) for shape in shapes]))).where(last_start >= 0)
+    placed = shaped.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, "stride")))
+    cut = placed.withColumn("window", F.slice("features", F.col("start") + 1, F.col("width")))
+    return cut.select(*rows.columns, "start", "width", fingerprint("window", max(shapes)[0]).alias("fingerprint"))
+
+
+def block_keys(code: Column) -> Column:
     """One key per block of a fingerprint: the block's bits under its number."""
-    blocks = [F.shiftright(fingerprint, block * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1) for block in range(BLOCKS)]
+    blocks = [F.shiftright(code, block * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1) for block in range(BLOCKS)]
     return F.array(*[bits.bitwiseOR(block << BLOCK_BITS) for block, bits in enumerate(blocks)])
 
 
