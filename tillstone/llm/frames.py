@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.joins import attach
 from tillstone.session import defaults_applied
+from tillstone.sources.files import remove_temporary_folder
 from tillstone.workspace import scratch_folder
 
 KEY = ("key_id", "key_hash")
@@ -21,6 +23,11 @@ Batches = Iterator[pa.RecordBatch]
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Small row groups, even of very large rows, keep the staged tables splittable and their readers lean.
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def row_key() -> list[Column]:
     """Two non-null columns that rows share only if they have the same id and text.
@@ -47,8 +54,15 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "corpus")
     with defaults_applied(spark, _FREE_SHUFFLES):
-        rows.write.mode("append").options(compression="zstd", **{"parquet.block.size": 16 * 2**20}).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        rows.write.mode("append").options(**_WRITE_OPTIONS).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[staged] = folder
+    return staged
+
+
+def discard(staged: DataFrame) -> None:
+    """Free the disk space of a result of :func:`stage` that nothing will read again."""
+    remove_temporary_folder(staged.sparkSession, _FOLDERS.pop(staged))
 
 
 def make_importable(spark: SparkSession) -> None:
@@ -94,3 +108,15 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     """0, 1, ..., length - 1 for each length, one after the other."""
     offsets = offsets_of(lengths)
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+
+
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Move the ends of batches that are sorted by ``key`` so that no group is split. The caller bounds the groups."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        joined = pa.concat_batches([*held, batch])
+        last_start = int(np.flatnonzero(starts_run(joined[key].to_numpy()))[-1])
+        held = [joined.slice(last_start)]
+        if last_start:
+            yield joined.slice(0, last_start)
+    yield from held
