@@ -11,9 +11,12 @@ from tillstone.llm.bpe import decode_tokens, encode_texts
 from tillstone.llm.contamination import find_contamination
 from tillstone.llm.language import fit_language_model, identify_languages
 from tillstone.llm.licenses import scan_licenses
+from tillstone.llm.near_duplicates import find_near_duplicates
+from tillstone.llm.ngram_model import train_and_score
 from tillstone.llm.personal_data import find_personal_data
 from tillstone.llm.personal_kinds import BASE_KINDS
 from tillstone.llm.quality import quality_verdicts
+from tillstone.llm.repeats import find_repeats
 from tillstone.sources.files import escape_glob, size_of
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -67,6 +70,25 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.size("item_ids").cast("long").alias("n_items"), "similarity", listed)
 
 
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, with a digest of what remains."""
+    return find_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("remainder")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remainder", 256).alias("kept_sha256"),
+    )
+
+
+def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model and under word counts alone. A fifth is held out."""
+    held_out = _in_fold(1, 5)
+    model, scores = train_and_score(read_corpus(spark, data_dir), learn=~held_out)
+    learned = F.lit(model.layout.value.tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", learned, "base_score", "score")
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents is held out from learning."""
     docs, held_out = read_corpus(spark, data_dir), _in_fold(2, 4)
@@ -97,3 +119,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda span: span.is_base)
     digests = [F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")]
     return find_personal_data(read_corpus(spark, data_dir)).select("doc_id", *map(count, BASE_KINDS), *digests)
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles and its group of near duplicates, at a Jaccard similarity of 0.8."""
+    return find_near_duplicates(read_corpus(spark, data_dir))
