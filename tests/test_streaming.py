@@ -123,3 +123,10 @@ def test_each_export_is_loaded_once_however_old_it_is(spark, tmp_path, store):
     assert column(job.quarantine.read(), "raw_line") == ['1,"open']
     ingest_exports(str(inbox), store)
     assert_same(job.purchases.read(), read_purchases(store))
+
+
+def test_huge_amounts_add_up_across_batches(spark, tmp_path):
+    job = OnlineFeatures(spark, str(tmp_path / "job"))
+    # A barcode keyed in as a quantity, made up for the test.
+    deliver(job, tmp_path, line(quantity=10**12, price=5000.0))
+    assert column(deliver(job, tmp_path, line(price=4096.0)), "monetary") == [5e15 + 4096]

@@ -6,8 +6,10 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 UNITS_PER_CURRENCY = 10_000.0
+UNITS = DecimalType(38, 0)
 
 
 def is_finite(value: Column) -> Column:
@@ -29,14 +31,16 @@ def to_units(amount: Column) -> Column:
     """A positive amount of money as a whole number of ten-thousandths.
 
     A sum of doubles changes with the order of addition, and one cent can change a rank. Whole units
-    add up exactly, and faster than decimals, for totals of up to 9e14 in currency.
+    are decimals, which add up exactly. An amount or total of 1e34 or more overflows; none is clamped.
     """
-    return F.floor(amount * UNITS_PER_CURRENCY + 0.5)
+    scaled = amount * UNITS_PER_CURRENCY + 0.5
+    # Going through a long is far quicker than casting a double, but would saturate.
+    return F.when(scaled < 1e18, F.floor(scaled).cast(UNITS)).otherwise(scaled.cast(UNITS))
 
 
 def from_units(units: Column) -> Column:
     """The double nearest to an amount given in ten-thousandths."""
-    return units / UNITS_PER_CURRENCY
+    return units.cast("double") / UNITS_PER_CURRENCY
 
 
 def exact_sum(name: str) -> Column:

@@ -90,7 +90,7 @@ def revenue_concentration(rfm: DataFrame) -> DataFrame:
         "monetary",
         F.col("heads_so_far").alias("spend_rank"),
         from_units(F.col("units_so_far")).alias("cumulative_monetary"),
-        F.try_divide("units_so_far", "units_total").alias("revenue_share"),
+        F.try_divide("units_so_far", F.col("units_total").cast("double")).alias("revenue_share"),
         F.try_divide("heads_so_far", "heads_total").alias("customer_share"),
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.functions.dates import is_weekend
-from tillstone.functions.numbers import to_units
+from tillstone.functions.numbers import UNITS, to_units
 from tillstone.schema import DOUBLE, LONG, STRING, TIME, columns
 from tillstone.workspace import materialize
 
@@ -35,8 +35,8 @@ def totals_schema(counters: Sequence[str] = ALL_COUNTERS) -> StructType:
     return columns(
         customer_id=STRING,
         line_count=LONG,
-        revenue_units=LONG,
-        price_units=LONG,
+        revenue_units=UNITS,
+        price_units=UNITS,
         total_items=LONG,
         weekend_lines=LONG,
         first_purchase=TIME,
