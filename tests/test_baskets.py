@@ -2,14 +2,18 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import line, purchases, tuples
+from tests.builders import column, line, purchases, tuples
 from tillstone.operators import baskets
 from tillstone.operators.components import connected_components
-from tillstone.operators.cooccurrence import Support, collect_baskets, shared_baskets
+from tillstone.operators.cooccurrence import CELLS_PER_GROUP, Support, collect_baskets, grouped_stripes, shared_baskets
 from tillstone.workspace import literal_table
 
 
@@ -30,11 +34,11 @@ def frequent_sets(contents, sizes, threshold) -> dict[tuple, int]:
     return {subset: count for subset, count in counts.items() if count >= threshold}
 
 
-@pytest.mark.parametrize(("chunk_size", "stripes_per_salt"), [(256, 20_000), (3, 25)])
-def test_pair_counts_are_exact_when_baskets_are_cut_set_aside_and_salted(cluster_like, chunk_size, stripes_per_salt):
+@pytest.mark.parametrize(("chunk_size", "stripes", "cells"), [(256, 20_000, 1_000_000), (3, 25, 60)])
+def test_pair_counts_are_exact_when_baskets_are_cut_set_aside_and_salted(cluster_like, chunk_size, stripes, cells):
     contents = random_baskets()
     collected = collect_baskets(lines_of(cluster_like, contents), Support(6), chunk_size)
-    shared = shared_baskets(collected, stripes_per_salt=stripes_per_salt)
+    shared = shared_baskets(collected, stripes_per_salt=stripes, cells_per_group=cells)
     found = {(a, b): count for a, b, count in tuples(shared, "stock_code_a", "stock_code_b", "baskets")}
     assert found == frequent_sets(contents, [2], 6)
 
@@ -55,6 +59,26 @@ def test_baskets_of_the_whole_catalogue_count_without_being_paired_up(spark):
     assert tuples(pairs, "stock_code_a", "stock_code_b", "baskets") == [("P1", "P2", 3)]
 
 
+def test_many_wide_baskets_are_tallied_exactly_in_groups_of_bounded_size(spark):
+    dice, holds = np.random.default_rng(1), np.zeros((200, 4000), np.float32)
+    for basket in holds:
+        basket[dice.choice(4000, 2000, replace=False)] = 1
+    invoices, codes = holds.nonzero()
+    lines = spark.createDataFrame(pa.table({"invoice": invoices, "stock_code": codes})).withColumn("customer_id", F.lit("1"))
+    collected = collect_baskets(lines, Support(78))
+
+    counts = np.triu(holds.T @ holds, 1)
+    expected = [(a, b, counts[a, b]) for a, b in np.argwhere(counts >= 78)]
+    assert len(expected) > 20
+    assert tuples(shared_baskets(collected), "stock_code_a", "stock_code_b", "baskets") == expected
+
+    # The first products have the most partners.
+    first = replace(collected, products=collected.products.where("item <= 32"))
+    for limit in (50_000, CELLS_PER_GROUP):
+        cells = grouped_stripes(first, cells_per_group=limit).groupBy("group").agg(F.sum(F.size("partners")).alias("cells"))
+        assert max(column(cells, "cells")) <= 1.2 * limit
+
+
 def test_a_link_needs_a_twentieth_of_the_baskets_of_either_product(spark):
     contents = [["A", "B"], ["B", "C"], ["X", "Y"]] * 3 + [["A"]] * 54 + [["X"]] * 58 + [["alone"]]
     groups = baskets.product_groups(lines_of(spark, contents))

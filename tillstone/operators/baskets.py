@@ -57,12 +57,15 @@ def _merge_equal(projections: DataFrame, weight: Column) -> DataFrame:
     return materialize_table(projections.groupBy("prefix", "rest").agg(F.sum(weight).alias("baskets")))
 
 
-def _first_projections(baskets: Baskets) -> DataFrame:
-    """Each basket as seen from each of its products: the later products that form a frequent pair with it."""
+def _frequent_partners(baskets: Baskets) -> DataFrame:
+    """For each ``item``, the later products with which it forms a ``frequent`` pair."""
     pairs = shared_baskets(baskets)
-    anchors = pairs.groupBy(F.col("item_a").alias("item")).agg(F.collect_list("item_b").alias("frequent"))
-    anchors = materialize(anchors.where(F.size("frequent") > 1))
-    stripes = stripes_of(baskets, baskets.chunks, anchors, fits_broadcast(anchors))
+    return materialize(pairs.groupBy(F.col("item_a").alias("item")).agg(F.collect_list("item_b").alias("frequent")))
+
+
+def _first_projections(baskets: Baskets, partners: DataFrame, partners_fit: bool) -> DataFrame:
+    """Each basket as seen from each of its products: the later products that form a frequent pair with it."""
+    stripes = stripes_of(baskets, baskets.chunks, partners.where(F.size("frequent") > 1), partners_fit)
     seen = stripes.select("item", "basket", F.array_intersect("partners", "frequent").alias("rest"))
     if baskets.any_cut:
         cut = seen.where(F.isnotnull("basket") & (F.size("rest") > 0)).groupBy("item", "basket")
@@ -71,11 +74,12 @@ def _first_projections(baskets: Baskets) -> DataFrame:
     return _merge_equal(seen.where(F.size("rest") > 1).withColumn("prefix", F.array("item")), F.lit(1))
 
 
-def _extend_prefixes(projections: DataFrame) -> DataFrame:
-    """Move each remaining product in turn to the prefix, keeping the products after it."""
-    extended = projections.select("*", F.posexplode("rest").alias("place", "item")).select(
+def _extend_prefixes(projections: DataFrame, partners: DataFrame, partners_fit: bool) -> DataFrame:
+    """Move each remaining product in turn to the prefix, keeping those that form a frequent pair with it."""
+    moved = attach(projections.withColumn("item", F.explode("rest")), partners, ["item"], "inner", fits=partners_fit)
+    extended = moved.select(
         F.array_append("prefix", F.col("item")).alias("prefix"),
-        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        F.array_intersect("rest", "frequent").alias("rest"),
         "baskets",
     )
     return _merge_equal(extended.where(F.size("rest") > 0), F.col("baskets"))
@@ -87,9 +91,11 @@ def _frequent_levels(baskets: Baskets) -> Iterator[DataFrame]:
     The list of a prefix's frequent extensions is bounded by the support, not by the data: at one
     basket in 1000 there are at most 1000 times as many frequent products as the mean basket holds.
     """
-    projections = _first_projections(baskets)
+    partners = _frequent_partners(baskets)
+    partners_fit = fits_broadcast(partners)
+    projections = _first_projections(baskets, partners, partners_fit)
     while True:
-        projections = _extend_prefixes(projections)
+        projections = _extend_prefixes(projections, partners, partners_fit)
         frequent = materialize(
             projections.select("prefix", F.explode("rest").alias("item"), "baskets")
             .groupBy("prefix", "item")
@@ -102,7 +108,7 @@ def _frequent_levels(baskets: Baskets) -> Iterator[DataFrame]:
         if extensions.isEmpty():
             return
         pruned = attach(projections, extensions, ["prefix"], "inner")
-        projections = pruned.withColumn("rest", F.array_intersect("rest", "frequent"))
+        projections = pruned.withColumn("rest", F.array_intersect("rest", "frequent")).drop("frequent")
 
 
 def frequent_bundles(baskets: Baskets) -> DataFrame:
