@@ -5,13 +5,14 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, column, line, purchases, tuples
 from tests.comparison import assert_same
 from tests.odd_tables import odd_tables, write_tables
-from tillstone.models import clusters, lifetime, outliers, propensity, recommender
+from tillstone.models import clusters, lifetime, likelihood, outliers, propensity, recommender
 from tillstone.operators import views
 from tillstone.plans.build import build_views
 from tillstone.queries import features, predictions
@@ -142,6 +143,19 @@ def test_a_list_is_short_only_if_the_catalogue_runs_out(spark, store):
     assert tuples(lists) == [("2", 1, "A"), ("3", 1, "B"), ("3", 2, "A")]
 
 
+def test_rare_products_and_an_eleventh_neighbour_are_recommended_among_many_unrelated_baskets(spark, store):
+    neighbours = [f"N{number:02}" for number in range(11)]
+    baskets = [["RARE", "TWIN"]] * 3 + [["HUB", code] for code in neighbours[:10]] * 4 + [["HUB", neighbours[10]]] * 3
+    sales = [line(customer_id=100.0 + buyer, stock_code=code) for buyer, codes in enumerate(baskets) for code in codes]
+    sales += [line(stock_code="RARE"), *[line(customer_id=2.0, invoice=code, stock_code=code) for code in ("HUB", *neighbours[:10])]]
+    number = F.explode(F.sequence(F.lit(1), F.lit(60_000)))
+    unrelated = purchases(spark, [line(customer_id=3.0)]).withColumn("n", number)
+    unrelated = unrelated.withColumns({"invoice": F.expr("string(n)"), "stock_code": F.expr("string(n % 19)")})
+    everyone = purchases(spark, sales).union(unrelated.withColumn("customer_id", F.expr("string(1000 + n % 100)")).drop("n"))
+    lists = recommender.recommend_products(everyone, store, OCTOBER)
+    assert tuples(lists.where("customer_id IN ('1', '2') AND position = 1")) == [("1", 1, "TWIN"), ("2", 1, "N10")]
+
+
 def test_clusters_equal_plain_k_means(spark, data_dir, store):
     scored = features.rfm_segments(spark, data_dir)
     found = by_customer(clusters.rfm_clusters(scored.repartition(3), store))
@@ -196,6 +210,23 @@ def test_lifetime_value_ranks_held_out_spend_better_than_past_spend(spark, data_
     assert column(store.read(lifetime.LIFETIME_PARAMETERS), "parameter") == sorted(lifetime.Parameters._fields)
 
 
+def test_the_stored_backtest_shows_a_small_bias_over_a_year_and_a_good_ranking(spark, data_dir, store):
+    lifetime.customer_lifetime_value(clean_lines(spark, data_dir), store)
+    quality = dict(tuples(store.read_latest("lifetime_model_quality"), "metric", "value"))
+    assert quality["held_out_days"] == 365
+    assert abs(quality["bias"]) < 0.15
+    assert quality["top_fifth_share"] >= quality["past_top_fifth_share"] > 0.4
+
+
+def test_a_fit_takes_the_passes_that_it_needs_and_raises_if_it_stalls(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "sum_over_rows", lambda rows, names, contribution: contribution(np.ones((1, 1))))
+    rows, start = spark.range(1), np.ones(1)
+    far_away = likelihood.maximize(rows, lambda values, _: -1000 * (math.log(values[0]) - 50) ** 2, start)
+    assert math.log(far_away[0]) == pytest.approx(50, abs=0.01)
+    with pytest.raises(likelihood.StalledFitError):
+        likelihood.maximize(rows, lambda values, _: values[0] if values[0] < 1.5 else math.nan, start)
+
+
 def test_planted_oddities_are_flagged_and_explained(spark, data_dir, store):
     # A keying error and a shared account, both made up for the test.
     mistyped = [line(customer_id=1.0, price=39_900.0)]
@@ -206,4 +237,15 @@ def test_planted_oddities_are_flagged_and_explained(spark, data_dir, store):
     busiest = table.orderBy(F.desc("frequency")).first().customer_id
     assert flagged.is_unusual[["1", "2", busiest]].all()
     assert tuple(flagged.loc["2", ["main_feature", "direction"]]) == ("unique_countries", "high")
-    assert flagged.is_unusual.mean() < 0.03
+    assert flagged.is_unusual.mean() < 0.01
+
+
+def test_ordinary_customers_are_hardly_ever_flagged_even_with_missing_features(spark, store):
+    dice, size, width = np.random.default_rng(2), 50_000, len(outliers.PROFILED_FEATURES)
+    logged = 6 + 0.7 * dice.normal(size=(size, 1)) + 0.5 * dice.normal(size=(size, width))
+    table = pd.DataFrame(np.expm1(logged), columns=outliers.PROFILED_FEATURES).mask(dice.random((size, width)) < 0.1)
+    table.iloc[0], table.loc[1, "frequency"] = math.nan, 0
+    table = table.assign(customer_id=range(size), unique_countries=dice.geometric(0.93, size))
+    scored = outliers.unusual_customers(spark.createDataFrame(pa.Table.from_pandas(table)), store)
+    flagged = column(scored.where("is_unusual"), "customer_id")
+    assert len(flagged) <= 4 * size * (1 - outliers.FLAG_LEVEL) and not {0, 1} & set(flagged)

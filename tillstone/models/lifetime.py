@@ -9,6 +9,7 @@ calendar day is one order.
 from __future__ import annotations
 
 import math
+from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from tillstone.functions.dates import day_number
 from tillstone.models.likelihood import maximize
 from tillstone.models.numeric import with_computed
+from tillstone.models.quality import report_quality
 from tillstone.sources.store import SnapshotStore
-from tillstone.workspace import materialize
+from tillstone.workspace import concurrently, materialize
 
+LIFETIME_MODEL = "lifetime_model"
 LIFETIME_PARAMETERS = "lifetime_parameters"
 HORIZON_DAYS = 365
 
@@ -126,9 +129,41 @@ def forecast(histories: DataFrame, model: Parameters, horizon_days: int = HORIZO
     return expected.withColumn("lifetime_value", F.col("expected_orders") * F.col("expected_order_value"))
 
 
+def backtest(lines: DataFrame, cut: date, days: int) -> dict[str, float | None]:
+    """Fit on the lines up to the day ``cut``, and compare the forecast with what those customers spent in the next days.
+
+    ``bias`` is the relative error of the total. ``top_fifth_share`` is the part of the real spend that came from the
+    fifth of customers with the highest forecast, and ``past_top_fifth_share`` the same for those who had spent most.
+    The model has no seasons, so a period of less than a year is as biased as it is unusual.
+    """
+    day = F.col("invoice_ts").cast("date")
+    histories = purchase_histories(lines.where(day <= cut))
+    later = lines.where((day > cut) & (day <= cut + timedelta(days))).groupBy("customer_id").agg(F.sum("revenue").alias("spent"))
+    expected = forecast(histories, fit(histories), days).withColumn("past", F.expr("mean_order_value * (repeat_orders + 1)"))
+    compared = materialize(expected.join(later, "customer_id", "left"))
+    rankings = {"top_fifth_share": "lifetime_value", "past_top_fifth_share": "past"}
+    edges = compared.agg(*[F.percentile_approx(by, 0.8).alias(by) for by in rankings.values()]).first()
+    shares = [
+        F.try_divide(F.sum(F.when(F.col(by) > edges[by], F.col("spent"))), F.sum("spent")).alias(name)
+        for name, by in rankings.items()
+    ]
+    bias = F.try_divide(F.sum("lifetime_value"), F.sum("spent")) - 1
+    return compared.agg(bias.alias("bias"), *shares).first().asDict() | {"held_out_days": float(days)}
+
+
 def customer_lifetime_value(lines: DataFrame, store: SnapshotStore, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Fit and store the model, and forecast for every customer who has a dated line."""
+    """Fit and store the model, and forecast for every customer who has a dated line.
+
+    The stored quality is a :func:`backtest` on the last ``horizon_days``, or on the later half of a shorter history.
+    """
     histories = purchase_histories(lines)
-    model = fit(histories)
+
+    def report_backtest() -> None:
+        first, last = lines.agg(F.min("invoice_ts").cast("date"), F.max("invoice_ts").cast("date")).first()
+        if last and (days := min(horizon_days, (last - first).days // 2)):
+            quality = backtest(lines, last - timedelta(days), days)
+            report_quality(store, LIFETIME_MODEL, last, store.path(LIFETIME_PARAMETERS, None), quality)
+
+    model, _ = concurrently(store.spark, lambda: fit(histories), report_backtest)
     store.write_rows(LIFETIME_PARAMETERS, model._asdict().items(), "parameter string, value double")
     return forecast(histories, model, horizon_days)

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from tillstone.models.numeric import sum_over_rows
 
-MAX_PASSES = 30
 TOLERANCE = 1e-3
+
+# If no part of a Newton step longer than this gains anything, the fit is stuck short of a maximum.
+_STALLED_STEP = 0.1
 _DELTA = 1e-3
 
 # A weak normal prior around the start keeps the estimate finite when there are few rows.
@@ -20,6 +22,10 @@ _PRIOR_PRECISION = 0.1
 LogLikelihood = Callable[[np.ndarray, np.ndarray], float]
 
 
+class StalledFitError(ArithmeticError):
+    """The likelihood is not finite, or cannot be raised although the estimate has not converged."""
+
+
 def _derivatives(log_likelihood: LogLikelihood, point: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The value, gradient and flattened Hessian at ``point``, the logged parameters, by finite differences."""
 
@@ -37,22 +43,27 @@ def _derivatives(log_likelihood: LogLikelihood, point: np.ndarray, rows: np.ndar
 
 
 def maximize(rows: DataFrame, log_likelihood: LogLikelihood, start: np.ndarray) -> np.ndarray:
-    """The positive parameters that maximize ``log_likelihood(parameters, matrix)`` summed over materialized rows."""
+    """The positive parameters that maximize ``log_likelihood(parameters, matrix)`` summed over materialized rows.
+
+    It takes as many passes as it needs to converge, or raises :class:`StalledFitError`.
+    """
     size = len(start)
     origin = point = np.log(start)
-    step, best = np.zeros(size), -np.inf
-    for _ in range(MAX_PASSES):
+    step, best, proposed = np.zeros(size), -np.inf, np.inf
+    while True:
         trial = point + step
         sums = sum_over_rows(rows, rows.columns, partial(_derivatives, log_likelihood, trial))
         value = sums[0] - _PRIOR_PRECISION / 2 * ((trial - origin) ** 2).sum()
-        if value >= best:
+        if value > best and np.isfinite(sums).all():
             point, best = trial, value
             gradient = sums[1 : size + 1] - _PRIOR_PRECISION * (trial - origin)
             # With absolute curvatures the step leads uphill even where the surface is not concave.
             curvatures, directions = np.linalg.eigh(sums[size + 1 :].reshape(size, size))
             step = directions @ np.clip(directions.T @ gradient / (np.abs(curvatures) + _PRIOR_PRECISION), -1, 1)
+            proposed = np.abs(step).max()
         else:
             step = step / 2
         if np.abs(step).max() < TOLERANCE:
-            break
-    return np.exp(point)
+            if proposed > _STALLED_STEP:
+                raise StalledFitError(f"The fit stalled at the parameters {np.exp(point)}")
+            return np.exp(point)

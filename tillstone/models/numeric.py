@@ -38,7 +38,7 @@ def standardize(rows: DataFrame, coordinates: Mapping[str, Column]) -> tuple[Dat
 
 
 def as_matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
-    """Some columns without nulls, as a matrix of doubles with one row per record."""
+    """Some columns as a matrix of doubles with one row per record. A null becomes NaN."""
     return np.column_stack([np.asarray(batch[name], dtype=np.float64) for name in names])
 
 

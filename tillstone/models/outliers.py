@@ -2,16 +2,19 @@
 
 Ordinary customers are described by the mean and covariance of their logged features. The estimate
 is repeated without the customers who lie far from it, so that a few giants cannot hide each other.
+A customer is judged on the features that they have. The number of countries, which is 1 for nearly
+everyone and so is far from normal, has a rule of its own.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.models.numeric import sum_over_rows, with_computed
@@ -27,71 +30,89 @@ PROFILED_FEATURES = (
     "total_items",
     "unique_products",
     "avg_unit_price",
-    "unique_countries",
     "avg_basket_size",
 )
 
+COUNTRIES = "unique_countries"
+
 REFITS = 3
 TRIM_LEVEL = 0.99
 FLAG_LEVEL = 0.9999
 
-# Ordinary variation in a logged feature, even one such as the number of countries that hardly varies.
+# The least variation of a logged feature. It keeps features that move together from making the covariance singular.
 NOISE = 0.1
 
 
 class Profile(NamedTuple):
-    """The mean of the logged features, and the inverse of their covariance."""
+    """The mean and covariance of the logged features."""
 
     mean: np.ndarray
-    precision: np.ndarray
+    covariance: np.ndarray
 
 
-def distance_limit(level: float) -> float:
+def distance_limit(level: float, freedom: int | Column = len(PROFILED_FEATURES)) -> float | Column:
     """The distance within which that share of normal data lies, by the Wilson-Hilferty approximation."""
-    freedom = len(PROFILED_FEATURES)
     spread = 2 / (9 * freedom)
     return (freedom * (1 - spread + NormalDist().inv_cdf(level) * spread**0.5) ** 3) ** 0.5
 
 
-def _assess(profile: Profile, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The Mahalanobis distance, the feature that adds most to it, and that feature's offset from the mean."""
-    offsets = np.log1p(features) - profile.mean
-    contributions = offsets * (offsets @ profile.precision)
-    main = contributions.argmax(axis=1)
-    return np.sqrt(contributions.sum(axis=1).clip(min=0)), main, offsets[np.arange(len(main)), main]
+def _assess(profile: Profile, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The Mahalanobis distance over the known features, their number, the one that adds most, and its offset."""
+    offsets, known = np.log1p(features) - profile.mean, ~np.isnan(features)
+    contributions, patterns = np.zeros_like(offsets), known @ 2 ** np.arange(known.shape[1])
+    for pattern, example in zip(*np.unique(patterns, return_index=True), strict=True):
+        cells, kept = np.ix_(patterns == pattern, known[example]), np.ix_(known[example], known[example])
+        contributions[cells] = offsets[cells] * (offsets[cells] @ np.linalg.inv(profile.covariance[kept]))
+    main = np.where(known, contributions, -np.inf).argmax(axis=1)
+    distance = np.sqrt(contributions.sum(axis=1).clip(min=0))
+    return distance, known.sum(axis=1).clip(min=1), main, offsets[np.arange(len(main)), main]
 
 
-def _moments(profile: Profile, features: np.ndarray) -> np.ndarray:
-    """The count, sums and sums of products of the rows that lie near the profile."""
-    near = features[_assess(profile, features)[0] <= distance_limit(TRIM_LEVEL)]
+def _moments(profile: Profile | None, features: np.ndarray) -> np.ndarray:
+    """The count, sums and sums of products of the complete rows that lie near the profile, if there is one yet."""
+    near = features[~np.isnan(features).any(axis=1)]
+    if profile:
+        near = near[_assess(profile, near)[0] <= distance_limit(TRIM_LEVEL)]
     padded = np.column_stack([np.ones(len(near)), np.log1p(near)])
     return padded.T @ padded
 
 
 def fit_profile(features: DataFrame) -> Profile:
     """Learn what ordinary rows look like, in a fixed number of passes over materialized features."""
-    size = len(PROFILED_FEATURES)
-    profile = Profile(np.zeros(size), np.zeros((size, size)))
+    profile = None
     for _ in range(1 + REFITS):
         sums = sum_over_rows(features, PROFILED_FEATURES, partial(_moments, profile))
         averages = sums / max(sums[0, 0], 1)
         mean = averages[0, 1:]
-        covariance = averages[1:, 1:] - np.outer(mean, mean) + NOISE**2 * np.eye(size)
-        profile = Profile(mean, np.linalg.inv(covariance))
+        profile = Profile(mean, averages[1:, 1:] - np.outer(mean, mean) + NOISE**2 * np.eye(len(mean)))
     return profile
 
 
+def usual_countries(features: DataFrame, level: float) -> int:
+    """The most countries that are not unusual, if each further one is as likely as a second one is."""
+    travellers, customers = features.agg(F.count_if(F.col(COUNTRIES) > 1), F.count(COUNTRIES)).first()
+    return math.ceil(math.log(1 - level) / math.log((travellers + 1) / (customers + 2)))
+
+
 def unusual_customers(features: DataFrame, store: SnapshotStore, level: float = FLAG_LEVEL) -> DataFrame:
-    """Score every customer against the ordinary profile, which is stored, and name the feature most at odds."""
-    rows = materialize(features.select("customer_id", *PROFILED_FEATURES).fillna(0))
-    profile = fit_profile(rows)
-    model = zip(PROFILED_FEATURES, profile.mean.tolist(), profile.precision.tolist(), strict=True)
-    store.write_rows(ORDINARY_PROFILE, model, "feature string, mean double, precision array<double>")
+    """Score every customer against the ordinary profile, which is stored, and name the feature most at odds.
 
-    return with_computed(rows, PROFILED_FEATURES, ["distance", "main", "offset"], partial(_assess, profile)).select(
+    A null feature never causes a flag. Nor does a frequency of 0, which only means that the invoice numbers are missing.
+    """
+    rows = features.select("customer_id", *PROFILED_FEATURES, COUNTRIES)
+    rows = materialize(rows.withColumn("frequency", F.nullif("frequency", F.lit(0))))
+    profile = fit_profile(rows)
+    model = zip(PROFILED_FEATURES, profile.mean.tolist(), profile.covariance.tolist(), strict=True)
+    store.write_rows(ORDINARY_PROFILE, model, "feature string, mean double, covariance array<double>")
+
+    is_far = F.col("distance") > distance_limit(level, F.col("known"))
+    roams = (F.col(COUNTRIES) > usual_countries(rows, level)).eqNullSafe(True)
+    main_feature = F.when(roams, COUNTRIES).otherwise(F.get(F.lit(list(PROFILED_FEATURES)), F.col("main").cast("int")))
+    assessed = with_computed(rows, PROFILED_FEATURES, ["distance", "known", "main", "offset"], partial(_assess, profile))
+    return assessed.select(
         "customer_id",
         "distance",
-        (F.col("distance") > distance_limit(level)).alias("is_unusual"),
-        F.get(F.lit(list(PROFILED_FEATURES)), F.col("main").cast("int")).alias("main_feature"),
-        F.when(F.col("offset") < 0, "low").otherwise("high").alias("direction"),
+        (is_far | roams).alias("is_unusual"),
+        main_feature.alias("main_feature"),
+        F.when(~roams & (F.col("offset") < 0), "low").otherwise("high").alias("direction"),
     )
