@@ -3,11 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import at, column, plan_of, tuples
+from tests.builders import at, column, line, plan_of, purchases, tuples
 from tests.comparison import assert_same
 from tillstone.operators import leaders, lookups, reports
+from tillstone.operators.joins import BROADCAST_SETTING
 from tillstone.plans import serving
+from tillstone.plans.backfill import backfill
+from tillstone.plans.build import build_views
 from tillstone.schema import FEATURES_VIEW, INPUT_TABLES
 from tillstone.sources.store import SnapshotNotFoundError
 from tillstone.workspace import literal_table
@@ -88,3 +92,30 @@ def test_customers_without_a_segment_count_only_in_the_total(features):
 
 def test_the_summary_takes_its_features_from_the_snapshot(features):
     assert tuples(reports.store_summary(features)) == [(3, 5, "unknown")]
+
+
+def test_a_deep_request_is_spread_and_shallow_metrics_are_not_sorted(cluster_like, monkeypatch):
+    sorted_metrics, rank = [], leaders.row_numbers
+
+    def watched(entries, *args, **options):
+        sorted_metrics.append(entries.first().ranked_by)
+        return rank(entries, *args, **options)
+
+    monkeypatch.setattr(leaders, "row_numbers", watched)
+    cluster_like.conf.unset(BROADCAST_SETTING)
+    customers = cluster_like.range(30_000).selectExpr("string(id) customer_id", "id frequency", "id / 2 monetary", "'' segment")
+    log = literal_table(cluster_like, [(1, 2_000_000, "monetary"), (2, 3, "frequency")], "request_id long, top_n int, metric string")
+    answers = leaders.answer_top_requests(log.coalesce(1), customers)
+    shares = column(answers.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares) == 30_003 and max(shares) < 20_000
+    assert sorted_metrics == ["monetary"]
+
+
+def test_past_lookups_are_never_answered_from_a_backdated_build(spark, store):
+    lines = purchases(spark, [line(), line(invoice="2", invoice_ts="2024-09-01 10:00")])
+    requests = literal_table(spark, [(1, at("2024-07-15"), "1")], "request_id long, requested_at timestamp_ntz, customer_id string")
+    build_views(lines, store, "2024-07-01", merged_only=True)
+    with pytest.raises(SnapshotNotFoundError, match="backfill"):
+        serving.replay_lookups(requests, store)
+    backfill(lines, store, "2024-06", "2024-06")
+    assert tuples(serving.replay_lookups(requests, store), "snapshot_date", "frequency") == [(date(2024, 6, 1), 1)]

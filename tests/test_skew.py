@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import plan_of, tuples
 from tests.comparison import assert_same
-from tillstone.operators import ranking
+from tillstone.operators import joins, ranking
 from tillstone.operators.joins import BROADCAST_SETTING, attach, count_up_to, fits_broadcast
 from tillstone.operators.point_in_time import totals_at
 from tillstone.workspace import literal_table
@@ -103,3 +103,11 @@ def test_counting_up_crosses_pages(spark):
     lengths = literal_table(spark, [(-1,), (0,), (1,), (4096,), (4097,)], "last int")
     counted = count_up_to(lengths, "last", "n").groupBy("last").agg(F.sum("n").alias("sum"))
     assert tuples(counted) == [(last, last * (last + 1) // 2) for last in (1, 4096, 4097)]
+
+
+def test_the_search_for_hot_keys_grows_with_the_partitions(skewed, monkeypatch):
+    sizes, search = [], joins.frequent_values
+    monkeypatch.setattr(joins, "frequent_values", lambda rows, key, count: sizes.append(count) or search(rows, key, 1))
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 20_000)
+    attach(skewed, skewed.sparkSession.range(500).toDF("key"), ["key"])
+    assert sizes[0] >= 40_000

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 COUNTERS_PER_RESULT = 10
 
+# The largest sketch that Spark builds.
+MAX_COUNTERS = 1_000_000
+
 # The sketches of all tasks are merged in this many groups first, so that no task receives them all.
 _MERGE_GROUPS = 256
 
@@ -14,9 +17,10 @@ _MERGE_GROUPS = 256
 def frequent_values(rows: DataFrame, value: Column, count: int) -> DataFrame:
     """Up to ``count`` rows of ``value``, its ``occurrences`` and the exact ``total`` of non-null values.
 
-    Occurrences are never underestimated, and are overestimated by less than ``total / (3 * count)``.
+    Occurrences are never underestimated, and are overestimated by less than ``total / (3 * count)``
+    for a ``count`` of up to 100,000.
     """
-    counters = F.lit(COUNTERS_PER_RESULT * count)
+    count, counters = min(count, MAX_COUNTERS), F.lit(min(COUNTERS_PER_RESULT * count, MAX_COUNTERS))
     sketches = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", value, counters).alias("sketch"), F.count(value).alias("total")
     )

@@ -36,15 +36,18 @@ def _entries(features: DataFrame, metric: str) -> DataFrame:
 def _leaderboards(features: DataFrame, lengths: Mapping[str, int], max_merged_rows: int) -> DataFrame:
     """For each metric, as many of the best customers as ``lengths`` says, with their ``position``."""
     best_first = [F.desc_nulls_last("merit"), F.asc("customer_id")]
-    longest = max(lengths.values())
-    if longest <= max_merged_rows:
-        lists = [_entries(features, metric).orderBy(*best_first).limit(max(n, 0)) for metric, n in lengths.items()]
+    short = {metric: max(n, 0) for metric, n in lengths.items() if n <= max_merged_rows}
+    boards = [
+        row_numbers(_entries(features, metric), [], best_first, few_groups=True).where(F.col("row_number") <= n)
+        for metric, n in lengths.items()
+        if metric not in short
+    ]
+    if short:
+        lists = [_entries(features, metric).orderBy(*best_first).limit(n) for metric, n in short.items()]
         position = F.row_number().over(Window.partitionBy("ranked_by").orderBy(*best_first))
-        ranked = materialize(reduce(DataFrame.unionByName, lists)).withColumn("row_number", position)
-    else:
-        entries = reduce(DataFrame.unionByName, [_entries(features, metric) for metric in lengths])
-        ranked = row_numbers(entries, ["ranked_by"], best_first, few_groups=True).where(F.col("row_number") <= longest)
-    return ranked.select(F.col("row_number").cast("int").alias("position"), *_ENTRY_COLUMNS)
+        boards.append(materialize(reduce(DataFrame.unionByName, lists)).withColumn("row_number", position))
+    shown = [F.col("row_number").cast("int").alias("position"), *_ENTRY_COLUMNS]
+    return reduce(DataFrame.unionByName, [board.select(*shown) for board in boards])
 
 
 def top_customers(features: DataFrame, n: int = DEFAULT_TOP_N, by: str = DEFAULT_METRIC) -> DataFrame:
@@ -72,7 +75,9 @@ def answer_top_requests(log: DataFrame, features: DataFrame, max_merged_rows: in
     requests = _with_defaults(log).where(F.col("ranked_by").isin(*METRICS))
     depths = dict(requests.groupBy("ranked_by").max("top_n").collect())
     board = materialize(_leaderboards(features, depths or {DEFAULT_METRIC: 0}, max_merged_rows))
-    answerable = requests.withColumn("top_n", F.least("top_n", F.lit(board.count())))
+    # A board is shorter than its deepest request only if it lists every customer, and then none is longer.
+    longest = board.agg(F.max("position")).first()[0] or 0
+    answerable = requests.withColumn("top_n", F.least("top_n", F.lit(longest)))
     wanted = count_up_to(distinct_requests(answerable, "ranked_by", "top_n"), "top_n", "position")
     answers = attach(wanted, board, ["ranked_by", "position"], "inner").select("request_id", *board.columns)
     return answers.withColumn("position", F.col("position").cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.cleaning import customer_key, has_customer, is_purchase
-from tillstone.operators.joins import attach
+from tillstone.operators.joins import attach, fits_broadcast
 from tillstone.workspace import literal_table, materialize
 
 _MAX_PUSHED_IDS = 1000
@@ -29,7 +29,9 @@ def lookup(
     requests: DataFrame, features: DataFrame, on: Sequence[str] = ("customer_id",), *, fits: bool | None = None
 ) -> DataFrame:
     """Add ``found`` and the stored values to every request. A miss has null values and is no error."""
-    answers = attach(requests, features.withColumn("found", F.lit(True)), on, fits=fits)
+    fits = fits_broadcast(features) if fits is None else fits
+    # A large snapshot takes a salted join, which reads the requests twice.
+    answers = attach(requests if fits else materialize(requests), features.withColumn("found", F.lit(True)), on, fits=fits)
     asked = [name for name in requests.columns if name not in features.columns]
     return answers.select(*asked, F.isnotnull("found").alias("found"), *features.columns)
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators import leaders, lookups
+from tillstone.plans.backfill import POINT_IN_TIME
 from tillstone.schema import DATE, FEATURE_SCHEMA, FEATURES_VIEW, HEADLINE_FEATURES, STRING, TIME, columns, types_of
 from tillstone.sources.batch_tables import KeyedTable
-from tillstone.sources.store import SnapshotStore
+from tillstone.sources.store import SnapshotNotFoundError, SnapshotStore
 
 INVALID_BATCH_REQUESTS = "invalid_batch_requests"
 REJECTED_TOP_REQUESTS = "rejected_top_requests"
@@ -30,9 +31,9 @@ def in_declared_order(view: DataFrame) -> DataFrame:
     return ordered.withColumn("customer_id", F.col("customer_id").cast("string"))
 
 
-def served_features(store: SnapshotStore) -> DataFrame:
-    """The newest snapshot of the feature view. Raises ``SnapshotNotFoundError`` if there is none."""
-    return in_declared_order(store.read_latest(FEATURES_VIEW))
+def served_features(store: SnapshotStore, snapshot_date: date | None = None) -> DataFrame:
+    """The feature snapshot of a date, or the newest. Raises ``SnapshotNotFoundError`` if there is none."""
+    return in_declared_order(store.read(FEATURES_VIEW, snapshot_date or store.latest_date(FEATURES_VIEW)))
 
 
 def answer_lookups(requests: DataFrame, store: SnapshotStore) -> DataFrame:
@@ -59,9 +60,15 @@ def _report_refusals(refused: DataFrame, store: SnapshotStore, view: str) -> Non
 
 
 def replay_lookups(requests: DataFrame, store: SnapshotStore) -> DataFrame:
-    """Answer each past request from the stored snapshot that was current when it was made."""
+    """Answer each past request from the point-in-time snapshot that was current when it was made.
+
+    Ordinary builds are passed over, as one that was given an earlier date holds later purchases.
+    """
+    dates = store.dates(FEATURES_VIEW, POINT_IN_TIME)
+    if not dates:
+        raise SnapshotNotFoundError(f"{store.root} has no point-in-time snapshot; backfill it first")
     history = store.read_history(FEATURES_VIEW).select("snapshot_date", "customer_id", *HEADLINE_FEATURES)
-    dates = [snapshot_date for snapshot_date in store.dates(FEATURES_VIEW) if snapshot_date]
+    history = history.where(F.col("snapshot_date").isin(dates))
     answers = lookups.lookup_as_of(lookups.distinct_requests(requests, "customer_id", "requested_at"), history, dates)
     return answers.select("request_id", "customer_id", "snapshot_date", "found", *HEADLINE_FEATURES)
 
