@@ -9,6 +9,7 @@ from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -25,8 +26,8 @@ STATE_SETTINGS = {
 }
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, the first time that it arrives.
+def first_copies(stream: DataFrame, *, by_digest: bool = False) -> DataFrame:
+    """Each distinct row of a stream, the first time that it arrives. Wide rows are best remembered ``by_digest``.
 
     Spark's streaming deduplication has no partial step, so all copies of a row would go to one
     task. Copies that lie close together are therefore dropped before the shuffle.
@@ -36,7 +37,12 @@ def first_copies(stream: DataFrame) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if not by_digest:
+        return thinned.dropDuplicates()
+    # Values go in as text because JSON would round times to milliseconds.
+    spelled = F.to_json(F.array(*[F.col(name).cast("string") for name in stream.columns]))
+    return thinned.withColumn("_digest", F.unhex(F.sha2(spelled, 256))).dropDuplicates(["_digest"]).drop("_digest")
 
 
 @dataclass(frozen=True)

@@ -57,7 +57,7 @@ class UniqueLines(StreamingJob):
         return self._append_table("unique_lines", PURCHASE_SCHEMA[: len(LINE_COLUMNS)])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return first_copies(clean_transactions(source).select(*LINE_COLUMNS))
+        return first_copies(clean_transactions(source).select(*LINE_COLUMNS), by_digest=True)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.table.append(rows, batch)
