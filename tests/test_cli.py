@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 
 from tests.builders import HEADER, at, line, write_export, write_table
+from tests.comparison import assert_same
 from tillstone.cli import main
 from tillstone.queries.catalog import JOBS
 from tillstone.queries.inputs import KEEP_SETTING
+from tillstone.schema import FEATURES_VIEW, RFM_VIEW, STATS_VIEW
+from tillstone.sources.store import SnapshotStore
 from tillstone.streaming.exports import ExportLoader
 from tillstone.streaming.sales import DailyRevenue
 
@@ -95,3 +98,29 @@ def test_mistakes_are_reported_in_one_line(spark, capsys, tmp_path):
 def test_the_readme_describes_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
+def test_a_build_and_a_refresh_equal_a_rebuild_in_all_views(run, spark, tmp_path, lines_file):
+    load = [line(stock_code="B", invoice_ts="2024-04-01 09:00"), line(customer_id=3.0, invoice="3")]
+    write_table(tmp_path / "load.parquet", "invoice_lines", load)
+    write_table(lines_file.with_name("load.parquet"), "invoice_lines", load)
+    kept, rebuilt = (SnapshotStore(spark, str(tmp_path / name)) for name in ("it's kept", "rebuilt"))
+    run("build", "--lines", lines_file, "--store", kept.root)
+    run("refresh", "--lines", tmp_path / "load.parquet", "--instalment", 1, "--store", kept.root)
+    run("build", "--lines", lines_file.parent, "--no-state", "--store", rebuilt.root)
+    for view in (RFM_VIEW, STATS_VIEW, FEATURES_VIEW):
+        assert_same(kept.read_latest(view), rebuilt.read_latest(view))
+
+    older = ["--date", "2024-03-05", "--store", kept.root]
+    assert len(run("history", "--view", STATS_VIEW, "--store", kept.root)) == 5
+    assert len(run("history", *older)) == run("summary", *older)[0]["customers"] == 2
+    assert [entry["added_customers"] for entry in run("catalog", "--store", kept.root)] == [2, 1] * 3
+    assert main(["history", "--date", "2020-01-01", "--store", kept.root]) == 1
+
+
+def test_a_refresh_is_refused_after_a_build_that_kept_no_state(run, capsys, tmp_path, lines_file):
+    arguments = ["--lines", str(lines_file), "--store", str(tmp_path / "store")]
+    run("refresh", "--instalment", 1, *arguments)
+    run("build", "--no-state", *arguments)
+    assert main(["refresh", "--instalment", "2", *arguments]) == 1
+    assert "no state that matches" in capsys.readouterr().err

@@ -6,10 +6,16 @@ import random
 import pytest
 
 from tests.builders import HEADER, at, column, tuples, write_export
+from tests.comparison import assert_same
+from tests.faults import stopped_at
 from tillstone.functions.csv_fields import MISSING_TOKENS
+from tillstone.operators.cleaning import clean_transactions
 from tillstone.plans.ingest import MALFORMED_RECORDS, IngestReport, MalformedRecordError, ingest_exports, read_purchases
+from tillstone.plans.recovery import replay_quarantine
+from tillstone.queries.ingest import TILL_FORMATS
 from tillstone.schema import INPUT_TABLES, LINE_COLUMNS
 from tillstone.sources.exports import ExportFormat, read_exports, restore_exports
+from tillstone.sources.store import SnapshotStore
 from tillstone.workspace import literal_table
 
 
@@ -137,3 +143,35 @@ def test_a_strict_load_fails_before_it_writes(store, tmp_path):
     with pytest.raises(MalformedRecordError, match="b.csv: unreadable Price"):
         ingest_exports(write_export(tmp_path / "b.csv", HEADER, record(), record(price="free")), store, strict=True)
     assert column(read_purchases(store), "file_name") == ["a.csv"]
+
+
+def test_files_are_named_by_their_path_below_the_folder(spark, tmp_path):
+    for name in ("north/2024-03.csv", "south/2024-03.csv", "2024-03.csv"):
+        write_export(tmp_path / name, HEADER, record())
+    assert column(read_exports(spark, str(tmp_path)), "file_name") == ["2024-03.csv", "north/2024-03.csv", "south/2024-03.csv"]
+
+
+@pytest.mark.parametrize(
+    ("name", "lines", "reason"),
+    [("north/_late.csv", [HEADER, record()], "underscore"), ("bare.csv", ["Invoice,InvoiceDate"], "incomplete header")],
+)
+def test_a_file_that_cannot_be_loaded_is_reported_and_fails_a_strict_load(store, tmp_path, name, lines, reason):
+    inbox = tmp_path / "inbox"
+    write_export(inbox / "a.csv", HEADER, record())
+    write_export(inbox / name, *lines)
+    (unusable,) = ingest_exports(str(inbox), store).unusable_files
+    assert name in unusable and reason in unusable
+    with pytest.raises(MalformedRecordError, match=reason):
+        ingest_exports(str(inbox), store, strict=True)
+
+
+def test_a_stopped_replay_of_the_quarantine_ends_like_a_load_with_all_time_patterns(spark, store, tmp_path):
+    dotted, hopeless = record(time="05.03.2024 14:07"), record(time="31.02.2024 14:07")
+    records = [record(), dotted, dotted, record("2", time="3/6/2024 9:05"), record("C3", time="3/6/2024 9:05"), hopeless]
+    path = write_export(tmp_path / "a.csv", HEADER, *records)
+    ingest_exports(path, store)
+    with stopped_at(SnapshotStore, "write", MALFORMED_RECORDS):
+        replay_quarantine(store, TILL_FORMATS)
+    assert column(replay_quarantine(store, TILL_FORMATS), "outcome") == ["dropped", "malformed", *["recovered"] * 3]
+    assert column(replay_quarantine(store, TILL_FORMATS), "raw_line") == [hopeless]
+    assert_same(read_purchases(store), clean_transactions(read_exports(spark, path, TILL_FORMATS), keep=["file_name"]))

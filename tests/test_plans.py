@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.builders import HEADER, at, column, line, purchases, raw_lines, tuples, write_export
+from tests.builders import HEADER, at, column, line, plan_of, purchases, raw_lines, tuples, write_export
 from tests.comparison import assert_same
 from tests.faults import stopped_at
 from tests.odd_tables import odd_lines
@@ -14,11 +14,13 @@ from tillstone.plans import restate
 from tillstone.plans.backfill import backfill
 from tillstone.plans.build import BuildReport, build_store, build_views
 from tillstone.plans.refresh import IncrementalRefresh
-from tillstone.plans.replay import replay_builds
+from tillstone.plans.replay import replay_builds, valid_runs
 from tillstone.plans.serving import SERVED_VALUES, ServingTable, served_features
 from tillstone.plans.validate import SchemaMismatchError, validate_store
-from tillstone.schema import FEATURES_VIEW, INPUT_TABLES, RFM_VIEW, STATS_VIEW, STRING, columns
+from tillstone.queries.inputs import clean_lines
+from tillstone.schema import FEATURES_VIEW, INPUT_TABLES, LONG, RFM_VIEW, STATS_VIEW, STRING, columns
 from tillstone.sources import files
+from tillstone.sources.bucketed import RowSet
 from tillstone.sources.store import SnapshotStore
 from tillstone.workspace import literal_table
 
@@ -157,3 +159,42 @@ def test_validation_reports_repeated_customers_and_refuses_other_schemas(spark,
     store.write(FEATURES_VIEW, features.drop("segment").withColumn("monetary", features.frequency), FEBRUARY)
     with pytest.raises(SchemaMismatchError, match="02-01: monetary is bigint, not double.*segment is missing"):
         validate_store(store)
+
+
+def test_stored_members_are_compacted_and_never_shuffled(cluster_like, tmp_path):
+    members = RowSet(cluster_like, str(tmp_path / "members"), columns(id=LONG), compact_every=2)
+    for batch in range(4):
+        new = members.add(cluster_like.range(100 * (batch + 1)), batch, range(batch))
+        assert column(new, "id") == list(range(100 * batch, 100 * (batch + 1)))
+    assert len(list(tmp_path.glob("members/buckets=3/compacted/batch=1/*.parquet"))) == 3
+
+    cluster_like.conf.set("spark.sql.shuffle.partitions", "5")
+    with members.unseen(cluster_like.range(395, 403), range(4)) as unseen:
+        assert column(unseen, "id") == [400, 401, 402]
+        plan = plan_of(unseen).splitlines()
+    scan = next(place for place, step in enumerate(plan) if "FileScan" in step)
+    indents = [len(step) - len(step.lstrip(" :+-")) for step in plan]
+    above_scan = [step for place, step in enumerate(plan[:scan]) if indents[place] < min(indents[place + 1 : scan + 1])]
+    assert "Bucketed: true" in plan[scan] and not any("Exchange" in step for step in above_scan)
+
+
+def test_huge_amounts_add_up_in_a_build_and_in_a_refresh(spark, store):
+    # A barcode keyed in as a quantity, made up for the test.
+    lines = [line(quantity=10**12, price=5000.0), line(price=4096.0)]
+    for instalment, sale in enumerate(lines):
+        IncrementalRefresh(store).apply(purchases(spark, [sale]), instalment)
+    for features in (served_features(store), customer_features(purchases(spark, lines))):
+        assert column(features, "monetary") == [5e15 + 4096]
+
+
+def test_a_schedule_may_have_any_length(spark):
+    start = "TIMESTAMP_NTZ '2024-01-01' - id * INTERVAL 1 MINUTE AS started_at"
+    schedule = spark.range(100_500).selectExpr("id AS run_id", start, "'' AS snapshot_arg")
+    assert [run.run_id for run in valid_runs(schedule)] == list(reversed(range(100_500)))
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, data_root):
+    session = spark.newSession()
+    before = session.conf.getAll
+    clean_lines(session, str(data_root / "sf0.001"))
+    assert session.conf.getAll == before

@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ from tillstone.operators.monitoring import compare_snapshots
 from tillstone.plans.backfill import backfill
 from tillstone.plans.build import build_store, build_views, report_build
 from tillstone.plans.ingest import ingest_exports
+from tillstone.plans.inventory import catalog
+from tillstone.plans.recovery import replay_quarantine
 from tillstone.plans.refresh import IncrementalRefresh
 from tillstone.plans.serving import served_features
 from tillstone.plans.validate import validate_store
@@ -67,7 +70,8 @@ def _export_format(args: Arguments) -> ExportFormat:
 
 
 def _served(spark: SparkSession, args: Arguments) -> DataFrame:
-    return served_features(SnapshotStore(spark, args.store))
+    """The feature snapshot of the command's ``--date``, if it has one, or else the newest."""
+    return served_features(SnapshotStore(spark, args.store), getattr(args, "date", None))
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -76,13 +80,20 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     _print(asdict(ingest_exports(args.csv, store, strict=args.strict, form=_export_format(args))))
 
 
+def _recover(spark: SparkSession, args: Arguments) -> None:
+    """Read the quarantined records again with other time patterns, and add the purchases among them."""
+    outcomes = replay_quarantine(SnapshotStore(spark, args.store), _export_format(args))
+    _print(dict(outcomes.groupBy("outcome").count().collect()))
+
+
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Build the three customer views from CSV exports or Parquet lines."""
-    store = SnapshotStore(spark, args.store)
+    store, refreshable = SnapshotStore(spark, args.store), not args.no_state
     if args.csv:
-        report = build_store(args.csv, store, args.snapshot, strict=args.strict, form=_export_format(args))
+        form = _export_format(args)
+        report = build_store(args.csv, store, args.snapshot, strict=args.strict, form=form, refreshable=refreshable)
     else:
-        report = report_build(store, build_views(_lines(spark, args), store, args.snapshot))
+        report = report_build(store, build_views(_lines(spark, args), store, args.snapshot, refreshable=refreshable))
     _print(asdict(report))
 
 
@@ -93,13 +104,13 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Merge one new load into the stored totals and publish a snapshot."""
+    """Merge one new load into the stored totals and publish all three views."""
     refresh = IncrementalRefresh(SnapshotStore(spark, args.store))
     _print({"snapshot_date": refresh.apply(_lines(spark, args), args.instalment)})
 
 
 def _lookup(spark: SparkSession, args: Arguments) -> None:
-    """Print the newest features of some customers, and how many were found."""
+    """Print the features of some customers, and how many were found."""
     answers = lookups.lookup_ids(_served(spark, args), args.customer_ids).collect()
     for answer in answers:
         _print(answer.asDict())
@@ -118,10 +129,21 @@ def _segments(spark: SparkSession, args: Arguments) -> None:
 
 
 def _summary(spark: SparkSession, args: Arguments) -> None:
-    """Print the customers, feature count and date of the newest snapshot."""
+    """Print the customers, feature count and date of a snapshot."""
     _print_rows(reports.store_summary(_served(spark, args)))
 
 
+def _catalog(spark: SparkSession, args: Arguments) -> None:
+    """List the dated snapshots of the three views, with their size and customer turnover."""
+    _print_rows(catalog(SnapshotStore(spark, args.store)))
+
+
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Print all snapshots of a view, or the one of a date."""
+    store = SnapshotStore(spark, args.store)
+    _print_rows(store.read(args.view, args.date) if args.date else store.read_history(args.view))
+
+
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Check every stored feature snapshot against the declared schema and ranges."""
     _print_rows(validate_store(SnapshotStore(spark, args.store)).orderBy("snapshot_date", "rule_name"))
@@ -157,7 +179,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         job = REQUEST_STREAMS[args.job](spark, args.folder, pin_features(_served(spark, args)))
         source = stream_path(spark, args.source, "lookup_requests")
     else:
-        job, source = ExportLoader(spark, args.folder, _export_format(args)), watch_folder(spark, args.source)
+        job = ExportLoader(spark, args.folder, _export_format(args), watched=args.source)
+        source = watch_folder(spark, args.source)
     job.start(source, args.interval).awaitTermination()
 
 
@@ -178,7 +201,8 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_format_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--time-pattern", help="Spark datetime pattern of InvoiceDate (default yyyy-MM-dd HH:mm:ss)")
+    patterns = "Spark datetime pattern of InvoiceDate; repeat it to try several in order (default yyyy-MM-dd HH:mm:ss)"
+    command.add_argument("--time-pattern", action="append", help=patterns)
     command.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
 
 
@@ -196,15 +220,23 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--store", required=True, help="folder of the store")
         return command
 
+    def add_reader(name: str, handler: Callable[[SparkSession, Arguments], None], default: str = "the newest"):
+        command = add(name, handler)
+        command.add_argument("--date", type=date.fromisoformat, help=f"yyyy-MM-dd of a snapshot (default: {default})")
+        return command
+
     command = add("ingest", _ingest)
     command.add_argument("--csv", required=True, help=csv_help)
     _add_load_options(command)
 
+    _add_format_options(add("recover", _recover))
+
     command = add("build", _build)
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help=csv_help)
     source.add_argument("--lines", help=lines_help)
     command.add_argument("--snapshot", help="yyyy-MM-dd or 'yyyy-MM-dd HH:mm:ss' (default: the latest purchase)")
+    command.add_argument("--no-state", action="store_true", help="build faster, but refuse later refreshes")
     _add_load_options(command)
 
     command = add("backfill", _backfill)
@@ -217,14 +249,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--lines", required=True, help="the new load: " + lines_help)
     command.add_argument("--instalment", required=True, type=int, help="a rising number, such as 20240701")
 
-    add("lookup", _lookup).add_argument("customer_ids", nargs="+", metavar="ID")
+    add_reader("lookup", _lookup).add_argument("customer_ids", nargs="+", metavar="ID")
 
-    command = add("top", _top)
+    command = add_reader("top", _top)
     command.add_argument("-n", type=int, default=leaders.DEFAULT_TOP_N, help="number of customers")
     command.add_argument("--by", choices=leaders.METRICS, default=leaders.DEFAULT_METRIC)
 
-    add("segments", _segments)
-    add("summary", _summary)
+    add_reader("segments", _segments)
+    add_reader("summary", _summary)
+    add_reader("history", _history, "all").add_argument("--view", default=FEATURES_VIEW, help="name of the view")
+    add("catalog", _catalog)
     add("validate", _validate)
     add("screen", _screen)
     add("compare", _compare).add_argument("--candidate", required=True, help="folder of the other store")

@@ -37,6 +37,7 @@ _OPENED = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'\G({_OPENED}"|(?!{_OPENED}\z)[^,]*+),'
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _NUMBER = r"\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity)) *\z"
+ISO_PATTERN = "yyyy-MM-dd HH:mm:ss"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
@@ -73,12 +74,9 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def parse_time(text: Column, pattern: str | None = None) -> Column:
-    """A zoneless timestamp, or null if the text is no real time.
-
-    ``pattern`` is a Spark datetime pattern; the default is ``yyyy-MM-dd HH:mm:ss``.
-    """
-    if pattern is None:
+def parse_time(text: Column, pattern: str = ISO_PATTERN) -> Column:
+    """A zoneless timestamp, or null if the text is no real time in the Spark datetime ``pattern``."""
+    if pattern == ISO_PATTERN:
         return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
     # Reading the text as UTC keeps times that the session's zone skips when its clocks go forward.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(f"{pattern} VV"))

@@ -6,12 +6,14 @@ the list of snapshots.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstone.functions.dates import moment_literal
 from tillstone.operators.scoring import SEGMENTS
 from tillstone.workspace import literal_table
 
@@ -81,3 +83,30 @@ def segment_projection(history: DataFrame, last_snapshot: date, months: int = PR
         for segment, expected in zip(SEGMENTS, sizes @ np.linalg.matrix_power(chances, ahead), strict=True)
     ]
     return literal_table(history.sparkSession, projected, "months_ahead int, segment string, expected_customers double")
+
+
+def segment_backtest(history: DataFrame, lines: DataFrame, snapshots: Sequence[datetime], days: int = 90) -> DataFrame:
+    """Per snapshot and segment: who bought in the next ``days`` and what they spent, also relative to all segments.
+
+    A snapshot is left out until the lines cover all of those days.
+    """
+    time, latest = F.col("invoice_ts"), lines.agg(F.max("invoice_ts")).first()[0]
+    ends = {start: start + timedelta(days) for start in snapshots}
+    windows = [F.when((time > moment_literal(start)) & (time <= moment_literal(end)), start.date()) for start, end in ends.items()]
+    following = lines.withColumn("snapshot_date", F.explode(F.array(*windows))).dropna(subset="snapshot_date")
+    spend = following.groupBy("snapshot_date", "customer_id").agg(F.sum("revenue").alias("spent"))
+    segments = (
+        history.where(F.col("snapshot_date").isin([start.date() for start, end in ends.items() if latest and end <= latest]))
+        .join(spend, ["snapshot_date", "customer_id"], "left")
+        .groupBy("snapshot_date", "segment")
+        .agg(F.count("*").alias("customers"), F.count("spent").alias("buyers"), F.sum("spent").alias("next_revenue"))
+        .fillna(0, "next_revenue")
+    )
+    overall = {name: F.sum(name).over(Window.partitionBy("snapshot_date")) for name in segments.columns[2:]}
+    buy_rate = F.col("buyers") / F.col("customers")
+    return segments.select(
+        "*",
+        buy_rate.alias("buy_rate"),
+        F.try_divide(buy_rate, overall["buyers"] / overall["customers"]).alias("lift"),
+        F.try_divide("next_revenue", overall["next_revenue"]).alias("revenue_share"),
+    )

@@ -14,12 +14,13 @@ from tillstone.operators.reports import segment_distribution
 from tillstone.operators.totals import customer_totals
 from tillstone.operators.views import features_from_totals, latest_purchase
 from tillstone.plans.ingest import ingest_exports, read_purchases
+from tillstone.plans.refresh_state import SEED, RefreshState
 from tillstone.schema import FEATURES_VIEW, RFM_VIEW, SCORED_RFM_COLUMNS, STATS_COLUMNS, STATS_VIEW
 from tillstone.sources.exports import USUAL_FORMAT, ExportFormat
 from tillstone.sources.store import SnapshotStore
 from tillstone.workspace import concurrently, materialize
 
-_PARTIAL_VIEWS = {RFM_VIEW: SCORED_RFM_COLUMNS, STATS_VIEW: STATS_COLUMNS}
+PARTIAL_VIEWS = {RFM_VIEW: SCORED_RFM_COLUMNS, STATS_VIEW: STATS_COLUMNS}
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def publish_totals(
     snapshot_date = moment.date() if moment else None
     features = features_from_totals(totals, moment)
     if not merged_only:
-        parts = {view: features.select(*names) for view, names in _PARTIAL_VIEWS.items()}
+        parts = {view: features.select(*names) for view, names in PARTIAL_VIEWS.items()}
         concurrently(store.spark, *[partial(store.write, view, rows, snapshot_date) for view, rows in parts.items()])
     # The merged view goes last: lookups read only that one, so they never see a build that is half done.
     # Sorted files let a lookup skip all but one page of each.
@@ -54,14 +55,23 @@ def publish_totals(
 
 
 def build_views(
-    lines: DataFrame, store: SnapshotStore, snapshot: Snapshot = None, *, merged_only: bool = False
+    lines: DataFrame,
+    store: SnapshotStore,
+    snapshot: Snapshot = None,
+    *,
+    merged_only: bool = False,
+    refreshable: bool = False,
 ) -> date | None:
     """Build the views from clean lines. Each write replaces its date, so a stopped build is just run again.
 
     A ``snapshot`` dates the views and sets recency but filters no lines. A bad one is rejected first.
+    A ``refreshable`` build also stores the state that later loads are merged into; after any other, a refresh is refused.
     """
-    moment = parse_snapshot(snapshot)
-    return publish_totals(materialize(customer_totals(lines)), store, moment, merged_only=merged_only)
+    moment, state = parse_snapshot(snapshot), RefreshState.start_anew(store)
+    if refreshable:
+        state.merge(lines, SEED)
+    totals = state.totals.read() if refreshable else materialize(customer_totals(lines))
+    return publish_totals(totals, store, moment, merged_only=merged_only)
 
 
 def report_build(store: SnapshotStore, snapshot_date: date | None) -> BuildReport:
@@ -81,8 +91,9 @@ def build_store(
     *,
     strict: bool = False,
     form: ExportFormat = USUAL_FORMAT,
+    refreshable: bool = False,
 ) -> BuildReport:
     """Load CSV exports and build all three views from them."""
     moment = parse_snapshot(snapshot)
     ingest_exports(csv_path, store, strict=strict, form=form)
-    return report_build(store, build_views(read_purchases(store), store, moment))
+    return report_build(store, build_views(read_purchases(store), store, moment, refreshable=refreshable))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.cleaning import KEPT, clean_transactions, cleaning_outcome, customer_key, is_purchase
-from tillstone.sources.exports import USUAL_FORMAT, ExportFormat, read_exports
+from tillstone.sources import files
+from tillstone.sources.exports import USUAL_FORMAT, ExportFormat, has_incomplete_header, read_exports, read_layouts
 from tillstone.sources.store import SNAPSHOT_DATE, SnapshotStore
-from tillstone.workspace import concurrently, materialize
+from tillstone.workspace import concurrently, materialize_table
 
 PURCHASES = "purchases"
 MALFORMED_RECORDS = "malformed_records"
@@ -33,11 +34,12 @@ class IngestReport:
     clean_lines: int
     customers: int
     revenue: float
+    unusable_files: tuple[str, ...] = ()
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
-    """The file, text and defect of each export record that could not be read, gathered to avoid tiny files."""
-    return records.where(F.isnotnull("defect")).select("file_name", "raw_line", "defect").hint("rebalance")
+    """The file, text, defect and layout of each export record that could not be read, gathered to avoid tiny files."""
+    return records.where(F.isnotnull("defect")).select("file_name", "raw_line", "defect", "layout").hint("rebalance")
 
 
 def _report(records: DataFrame) -> IngestReport:
@@ -52,14 +54,29 @@ def _report(records: DataFrame) -> IngestReport:
     return IngestReport(*counts.first())
 
 
+def _unusable_files(csv_path: str, layouts: DataFrame) -> tuple[str, ...]:
+    """The files of which no record can be loaded, each with the reason. Spark already lists all files in one process."""
+    hidden = files.skipped_by_readers(layouts.sparkSession, csv_path)
+    incomplete = sorted(row.file_name for row in layouts.where(has_incomplete_header()).select("file_name").collect())
+    return (
+        *[f"{path}: Spark skips names that start with an underscore" for path in hidden],
+        *[f"{name}: incomplete header" for name in incomplete],
+    )
+
+
 def ingest_exports(
     csv_path: str, store: SnapshotStore, *, strict: bool = False, form: ExportFormat = USUAL_FORMAT
 ) -> IngestReport:
     """Replace the store's purchase table by the clean lines of the exports, and quarantine malformed records.
 
-    In ``strict`` mode a malformed record fails the load before anything is written.
+    In ``strict`` mode a malformed record, or a file that cannot be loaded, fails the load before anything is
+    written. Otherwise such files are listed in the report.
     """
-    records = materialize(read_exports(store.spark, csv_path, form))
+    layouts = read_layouts(store.spark, csv_path)
+    unusable = _unusable_files(csv_path, layouts)
+    if strict and unusable:
+        raise MalformedRecordError(f"Cannot load {unusable[0]}")
+    records = materialize_table(read_exports(store.spark, csv_path, form, layouts))
     malformed = malformed_records(records)
     if strict and (example := malformed.first()):
         raise MalformedRecordError(f"Cannot read {example.raw_line!r} in {example.file_name}: {example.defect}")
@@ -69,7 +86,8 @@ def ingest_exports(
         lambda: store.write(MALFORMED_RECORDS, malformed),
         lambda: store.write(PURCHASES, clean_transactions(records, keep=["file_name"])),
     )
-    log.info("Loaded %s: %s", csv_path, report)
+    report = replace(report, unusable_files=unusable)
+    log.log(logging.WARNING if unusable else logging.INFO, "Loaded %s: %s", csv_path, report)
     return report
 
 

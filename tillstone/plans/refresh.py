@@ -1,4 +1,4 @@
-"""Keep the feature view current by merging each new load into stored totals."""
+"""Keep the customer views current by merging each new load into stored totals."""
 
 from __future__ import annotations
 
@@ -7,52 +7,46 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillstone.operators.joins import narrow_if_cheap
-from tillstone.operators.totals import members, merge_totals, tally, totals_schema
 from tillstone.plans.build import publish_totals
-from tillstone.schema import INT, STRING, columns
-from tillstone.sources.batch_tables import BATCH, AppendTable, KeyedTable
+from tillstone.plans.refresh_state import SEED, RefreshState
+from tillstone.schema import FEATURES_VIEW
+from tillstone.sources.batch_tables import KeyedTable
 from tillstone.sources.store import SnapshotStore
 from tillstone.workspace import materialize
 
-_MEMBER_SCHEMA = columns(customer_id=STRING, counter=INT, member=STRING)
+
+class MissingStateError(ValueError):
+    """The store serves snapshots, but has not kept the totals behind them."""
 
 
 @dataclass(frozen=True)
 class IncrementalRefresh:
-    """The state is each customer's totals, and a row for each invoice, product and country seen so far."""
+    """Continues an empty store, or one whose last build was ``refreshable``."""
 
     store: SnapshotStore
 
     @property
     def totals(self) -> KeyedTable:
-        """The totals per customer. An instalment counts as applied once it is in this table."""
-        return KeyedTable(self.store.spark, f"{self.store.root}/refresh_totals", totals_schema(), ("customer_id",))
-
-    @property
-    def _members(self) -> AppendTable:
-        return AppendTable(self.store.spark, f"{self.store.root}/refresh_members", _MEMBER_SCHEMA)
+        """The current totals per customer, with what each instalment changed."""
+        return RefreshState.current(self.store).totals
 
     def apply(self, lines: DataFrame, instalment: int) -> date | None:
-        """Merge an instalment of clean lines, rescore everyone, publish the snapshot and return its date.
+        """Merge an instalment of clean lines, rescore everyone, publish all three views and return their date.
 
-        Instalments are numbered in rising order. One that was applied before is not merged again,
-        so after a stop the same call completes the work.
+        Instalments are numbered in rising order. One that was applied since the last build is not merged
+        again, so after a stop the same call completes the work.
         """
-        applied = self.totals.changes.batches()
+        if instalment <= SEED:
+            raise ValueError(f"Instalments are numbered from 0, not from {instalment}")
+        state = RefreshState.current(self.store)
+        applied = state.totals.changes.batches()
+        if not applied and self.store.dates(FEATURES_VIEW):
+            raise MissingStateError(
+                f"{self.store.root} has snapshots but no state that matches them, so a refresh would serve this "
+                "load's customers alone. Run a refreshable build over all earlier lines first"
+            )
         if instalment not in applied:
             if applied and instalment < applied[-1]:
                 raise ValueError(f"Instalment {instalment} is new, but {applied[-1]} has been applied already")
-            self._merge(lines, instalment, applied)
-        return publish_totals(materialize(self.totals.read()), self.store, merged_only=True)
-
-    def _merge(self, lines: DataFrame, instalment: int, applied: list[int]) -> None:
-        new_members = members(lines).distinct()
-        earlier = self.totals.read()
-        if applied:
-            known, earlier = narrow_if_cheap(lines.select("customer_id"), self._members.read_batches(applied), earlier)
-            # Members compress so well that their file size would pass for small long after they are not.
-            new_members = new_members.join(known.hint("merge"), _MEMBER_SCHEMA.names, "left_anti")
-        self._members.append(new_members, instalment)
-        added = tally(lines, self._members.read_batches([instalment]).drop(BATCH))
-        self.totals.upsert(merge_totals(earlier, added) if applied else added, instalment)
+            state.merge(lines, instalment)
+        return publish_totals(materialize(state.totals.read()), self.store)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, datetime
 from itertools import batched, zip_longest
 from typing import NamedTuple
@@ -16,11 +16,12 @@ from tillstone.functions.dates import first_cut_covering, parse_snapshot
 from tillstone.operators.cleaning import clean_transactions
 from tillstone.operators.totals import STEP, totals_by_step
 from tillstone.operators.views import score_steps, with_stats
+from tillstone.plans.build import PARTIAL_VIEWS
+from tillstone.plans.refresh_state import RefreshState
 from tillstone.schema import FEATURE_COLUMNS, FEATURES_VIEW
-from tillstone.sources.store import SnapshotStore
+from tillstone.sources.store import SNAPSHOT_DATE, SnapshotStore
 
 RUNS_PER_PASS = 32
-MAX_SCHEDULE_LENGTH = 100_000
 
 log = logging.getLogger(__name__)
 
@@ -33,34 +34,38 @@ class Run(NamedTuple):
     snapshot: datetime | None
 
 
-def valid_runs(build_runs: DataFrame) -> list[Run]:
-    """The schedule, a small control table, in order of start. Runs with a bad argument are logged and skipped."""
-    schedule = build_runs.take(MAX_SCHEDULE_LENGTH + 1)
-    if len(schedule) > MAX_SCHEDULE_LENGTH:
-        raise ValueError(f"The schedule has over {MAX_SCHEDULE_LENGTH} runs; replay it in parts, oldest first")
-    runs = []
-    for row in sorted(schedule, key=lambda row: (row.started_at, row.run_id)):
+def valid_runs(build_runs: DataFrame) -> Iterator[Run]:
+    """The runs of a schedule of any length, in order of start. Those with a bad argument are logged and skipped."""
+    for row in build_runs.orderBy("started_at", "run_id").toLocalIterator():
         try:
-            runs.append(Run(row.run_id, row.started_at, parse_snapshot(row.snapshot_arg)))
+            yield Run(row.run_id, row.started_at, parse_snapshot(row.snapshot_arg))
         except ValueError as error:
             log.warning("Run %s writes nothing: %s", row.run_id, error)
-    return runs
 
 
 def replay_builds(
-    raw: DataFrame, build_runs: DataFrame, store: SnapshotStore, runs_per_pass: int = RUNS_PER_PASS
+    raw: DataFrame,
+    build_runs: DataFrame,
+    store: SnapshotStore,
+    runs_per_pass: int = RUNS_PER_PASS,
+    *,
+    merged_only: bool = True,
 ) -> None:
-    """Write the feature view of every run, with its ``run_id``; a later run replaces its date.
+    """Write the feature view, or all three views, of every run, with its ``run_id``; a later run replaces its date.
 
     Each run sees all that the one before it saw, so many runs share one aggregation of the lines.
     A run that sees no clean line, or has no snapshot time, writes nothing.
     """
     lines = clean_transactions(raw, keep=["loaded_at"])
+    views = ({} if merged_only else PARTIAL_VIEWS) | {FEATURES_VIEW: FEATURE_COLUMNS}
+    RefreshState.start_anew(store)
     for runs in batched(valid_runs(build_runs), runs_per_pass):
-        _replay_together(lines, runs, store)
+        _replay_together(lines, runs, store, views)
 
 
-def _replay_together(lines: DataFrame, runs: Sequence[Run], store: SnapshotStore) -> None:
+def _replay_together(
+    lines: DataFrame, runs: Sequence[Run], store: SnapshotStore, views: Mapping[str, Sequence[str]]
+) -> None:
     first_seen_by = first_cut_covering(F.col("loaded_at"), [run.started_at for run in runs])
     totals = totals_by_step(lines, first_seen_by, len(runs))
     latest_seen = dict(totals.groupBy(STEP).agg(F.max("last_purchase")).collect())
@@ -75,5 +80,6 @@ def _replay_together(lines: DataFrame, runs: Sequence[Run], store: SnapshotStore
     # Runs for different dates do not affect each other: write every date's first run, then the reruns.
     for wave in zip_longest(*steps_by_date.values()):
         steps = [step for step in wave if step is not None]
-        rows = features.where(F.col(STEP).isin(steps)).select(*FEATURE_COLUMNS, run_id)
-        store.write_dates(FEATURES_VIEW, rows, [snapshots[step].date() for step in steps])
+        for view, names in views.items():
+            rows = features.where(F.col(STEP).isin(steps)).select(*dict.fromkeys([*names, SNAPSHOT_DATE]), run_id)
+            store.write_dates(view, rows, [snapshots[step].date() for step in steps])

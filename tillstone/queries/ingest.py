@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstone.operators import audits, cleaning, point_in_time
 from tillstone.plans.ingest import ingest_exports, quarantine_rejected_lines, read_purchases
+from tillstone.plans.recovery import replay_quarantine
 from tillstone.queries.inputs import clean_lines, empty_store, export_folder, raw_lines
 from tillstone.schema import LINE_COLUMNS
-from tillstone.sources.exports import read_exports
+from tillstone.sources.exports import ExportFormat, read_exports
+
+# The ways in which the branches' tills write a time.
+TILL_FORMATS = ExportFormat(("yyyy-MM-dd HH:mm:ss", "dd.MM.yyyy HH:mm", "M/d/yyyy H:mm"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +29,13 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_purchases(store)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV exports, then read the quarantine again with more time formats and recover its purchases."""
+    store = empty_store(spark)
+    ingest_exports(export_folder(spark, data_dir), store)
+    return replay_quarantine(store, TILL_FORMATS)
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines that are purchases by a known customer, with revenue and date parts."""
     return cleaning.clean_transactions(raw_lines(spark, data_dir))

@@ -4,6 +4,7 @@ from tillstone.queries.inputs_sql import (
     CUSTOMER_KEY,
     FEATURES,
     IS_CANCELLED,
+    IS_PURCHASE,
     LINE_VALUES,
     LINES,
     at_latest,
@@ -13,7 +14,7 @@ from tillstone.queries.inputs_sql import (
     scored,
 )
 
-CSV_SCAN = r'''
+_TYPED_RECORDS = r'''
 WITH split AS (
     SELECT *, regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS quoted
     FROM (SELECT DISTINCT * FROM export_lines)
@@ -22,7 +23,7 @@ WITH split AS (
         FOR f IN quoted] AS texts
     FROM split
 ), named AS (
-    SELECT record.file_name,
+    SELECT record.file_name, record.raw_line,
         [list_position(header.texts, name) FOR name IN
             ['Invoice', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'Price', 'Customer ID', 'Country']
         ] AS places,
@@ -39,14 +40,33 @@ WITH split AS (
         CASE WHEN regexp_full_match(v[4], ' *[+-]?\d+ *') THEN try_cast(v[4] AS BIGINT) END AS quantity,
         CASE WHEN length(v[5]) = 19 THEN try_strptime(v[5], '%Y-%m-%d %H:%M:%S') END AS invoice_ts,
         try_cast(v[6] AS DOUBLE) AS price, try_cast(v[7] AS DOUBLE) AS customer_id, v[8] AS country,
-        broken OR (v[4] IS NULL) <> (quantity IS NULL) OR (v[5] IS NULL) <> (invoice_ts IS NULL)
-            OR (v[6] IS NULL) <> (price IS NULL) OR (v[7] IS NULL) <> (customer_id IS NULL) AS malformed
+        broken OR (v[4] IS NULL) <> (quantity IS NULL) OR (v[6] IS NULL) <> (price IS NULL)
+            OR (v[7] IS NULL) <> (customer_id IS NULL) AS beyond_repair,
+        beyond_repair OR (v[5] IS NULL) <> (invoice_ts IS NULL) AS malformed, raw_line, v[5] AS time_text
     FROM named
-)
-SELECT * FROM typed WHERE NOT malformed
+)'''
+
+CSV_SCAN = f"""{_TYPED_RECORDS}
+SELECT * EXCLUDE (beyond_repair, raw_line, time_text) FROM typed WHERE NOT malformed
 UNION ALL BY NAME
 SELECT file_name, malformed FROM typed WHERE malformed
-'''
+"""
+
+QUARANTINE_REPLAY = rf"""{_TYPED_RECORDS}, reread AS (
+    SELECT * EXCLUDE (invoice_ts), CASE
+        WHEN time_text SIMILAR TO '\d\d\.\d\d\.\d\d\d\d \d\d:\d\d' THEN try_strptime(time_text, '%d.%m.%Y %H:%M')
+        WHEN time_text SIMILAR TO '\d+/\d+/\d\d\d\d \d+:\d\d' THEN try_strptime(time_text, '%m/%d/%Y %H:%M')
+        END AS moment,
+        CASE WHEN beyond_repair OR moment IS NULL THEN 'malformed' WHEN {IS_PURCHASE} THEN 'recovered'
+            ELSE 'dropped' END AS outcome
+    FROM typed WHERE malformed
+)
+SELECT file_name, raw_line, outcome, if(contains(time_text, '/'), 'M/d/yyyy H:mm', 'dd.MM.yyyy HH:mm') AS time_format,
+    invoice, {CUSTOMER_KEY} AS customer_id, moment AS invoice_ts, quantity * price AS revenue
+FROM reread WHERE outcome = 'recovered'
+UNION ALL BY NAME
+SELECT file_name, raw_line, outcome FROM reread WHERE outcome <> 'recovered'
+"""
 
 CSV_INGEST = f"SELECT * EXCLUDE (malformed) FROM {cleaned(f'({CSV_SCAN})')}"
 

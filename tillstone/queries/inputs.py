@@ -13,7 +13,6 @@ from tillstone.functions.dates import moment_literal, month_starts
 from tillstone.operators.cleaning import clean_transactions
 from tillstone.plans.build import build_views
 from tillstone.plans.replay import replay_builds
-from tillstone.session import DEFAULT_SETTINGS, apply_defaults
 from tillstone.sources.exports import restore_exports
 from tillstone.sources.store import SnapshotStore
 from tillstone.sources.tables import read_path, stream_path
@@ -29,14 +28,12 @@ log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, with the library's tuning wherever the session has none of its own."""
-    apply_defaults(spark, DEFAULT_SETTINGS)
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     return read_path(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, but as a stream of the table's files."""
-    apply_defaults(spark, DEFAULT_SETTINGS)
     return stream_path(spark, f"{data_dir}/{name}.parquet", name)
 
 
@@ -91,8 +88,8 @@ def serving_store(spark: SparkSession, data_dir: str) -> SnapshotStore:
     return store
 
 
-def replayed_store(spark: SparkSession, data_dir: str) -> SnapshotStore:
+def replayed_store(spark: SparkSession, data_dir: str, *, merged_only: bool = True) -> SnapshotStore:
     """A new store as the scheduled builds of the table ``build_runs`` leave it."""
     store = empty_store(spark)
-    replay_builds(raw_lines(spark, data_dir), read_table(spark, data_dir, "build_runs"), store)
+    replay_builds(raw_lines(spark, data_dir), read_table(spark, data_dir, "build_runs"), store, merged_only=merged_only)
     return store

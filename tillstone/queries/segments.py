@@ -44,3 +44,8 @@ def segment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment sizes for the twelve months after December 2024, if customers keep moving as they did."""
     return movements.segment_projection(_monthly_segments(spark, data_dir), DECEMBER.date())
+
+
+def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the labels hold: how many customers of each past segment bought again within 90 days, and how much."""
+    return movements.segment_backtest(_monthly_segments(spark, data_dir), clean_lines(spark, data_dir), MONTHS)

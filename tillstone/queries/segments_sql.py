@@ -71,3 +71,20 @@ WITH RECURSIVE moves AS {_MOVES}, segments AS (
 )
 SELECT * FROM projected
 """
+
+SEGMENT_BACKTEST = f"""
+WITH lines AS {LINES}, outcomes AS (
+    SELECT snapshot_date, segment, sum(revenue) AS spent
+    FROM {MONTHLY_FEATURES} AS known LEFT JOIN lines ON lines.customer_id = known.customer_id
+        AND invoice_ts > snapshot AND invoice_ts <= snapshot + INTERVAL 90 DAY
+    WHERE snapshot + INTERVAL 90 DAY <= (SELECT max(invoice_ts) FROM lines)
+    GROUP BY snapshot_date, segment, known.customer_id
+), segments AS (
+    SELECT snapshot_date, segment, count(*) AS customers, count(spent) AS buyers,
+        coalesce(sum(spent), 0) AS next_revenue, buyers / customers AS buy_rate
+    FROM outcomes GROUP BY snapshot_date, segment
+)
+SELECT *, buy_rate / nullif(sum(buyers) OVER whole / sum(customers) OVER whole, 0) AS lift,
+    next_revenue / nullif(sum(next_revenue) OVER whole, 0) AS revenue_share
+FROM segments WINDOW whole AS (PARTITION BY snapshot_date)
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstone.operators import scoring, views
 from tillstone.operators.cleaning import clean_transactions
-from tillstone.plans import build, restate
+from tillstone.plans import build, inventory, restate
 from tillstone.plans.backfill import backfill
 from tillstone.plans.refresh import IncrementalRefresh
 from tillstone.plans.serving import ServingTable, in_declared_order, served_features
@@ -56,6 +56,11 @@ def snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return served_features(replayed_store(spark, data_dir)).drop("run_id")
 
 
+def store_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the scheduled builds and list each view's snapshots with their run, size and customer turnover."""
+    return inventory.catalog(replayed_store(spark, data_dir, merged_only=False))
+
+
 def snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stats of January and July as loaded at the time, then redo July with its late lines."""
     store = empty_store(spark)

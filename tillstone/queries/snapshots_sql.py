@@ -47,6 +47,20 @@ SNAPSHOT_LATEST = f"""
 SELECT * EXCLUDE (run_id) FROM ({SNAPSHOT_HISTORY}) QUALIFY snapshot_date = max(snapshot_date) OVER ()
 """
 
+STORE_CATALOG = f"""
+WITH snapshots AS (
+    SELECT snapshot_date, run_id, list(customer_id) AS ids FROM ({SNAPSHOT_HISTORY}) GROUP BY ALL
+), paired AS (
+    SELECT *, lag(snapshot_date) OVER by_date AS previous_date, coalesce(lag(ids) OVER by_date, []) AS previous_ids,
+        lead(snapshot_date) OVER by_date IS NULL AS is_latest
+    FROM snapshots WINDOW by_date AS (ORDER BY snapshot_date)
+)
+SELECT view_name, snapshot_date, run_id, len(ids) AS customers, feature_count, previous_date,
+    len(ids) - len(list_intersect(ids, previous_ids)) AS added_customers,
+    len(previous_ids) - len(list_intersect(ids, previous_ids)) AS dropped_customers, is_latest
+FROM paired, (VALUES ('customer_rfm', 12), ('customer_stats', 6), ('customer_features', 18)) v(view_name, feature_count)
+"""
+
 SNAPSHOT_OVERWRITE = f"""
 WITH covered AS (
     SELECT * FROM (SELECT * FROM {_LOADED_BY_JANUARY} UNION ALL SELECT *, {JULY} FROM {LINES})

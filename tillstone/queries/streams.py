@@ -21,8 +21,8 @@ def _over_lines(job: type[StreamingJob], spark: SparkSession, data_dir: str) ->
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV export of a watched folder once, and return what became of each file's records."""
-    loader = ExportLoader(spark, output_folder(spark, "stream"))
-    return loader.catch_up(watch_folder(spark, export_folder(spark, data_dir)))
+    inbox = export_folder(spark, data_dir)
+    return ExportLoader(spark, output_folder(spark, "stream"), watched=inbox).catch_up(watch_folder(spark, inbox))
 
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

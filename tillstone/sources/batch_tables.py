@@ -31,8 +31,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write one batch and mark it complete."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch))
-        files.touch(self.spark, f"{self._path(batch)}/{_COMPLETE}")
+        self._write(rows.select(*self.schema.names), self.path(batch))
+        files.touch(self.spark, f"{self.path(batch)}/{_COMPLETE}")
 
     def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -51,20 +51,24 @@ class AppendTable:
         schema = StructType([*self.schema, StructField(BATCH, LONG)])
         if not batches:
             return literal_table(self.spark, [], schema)
-        paths = [files.escape_glob(self._path(batch)) for batch in batches]
+        paths = [files.escape_glob(self.path(batch)) for batch in batches]
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def size_of(self, batches: Sequence[int]) -> int:
         """The bytes that some batches take."""
-        return sum(files.size_of(self.spark, self._path(batch)) for batch in batches)
+        return sum(files.size_of(self.spark, self.path(batch)) for batch in batches)
 
-    def _path(self, batch: int) -> str:
+    def path(self, batch: int) -> str:
+        """The folder of one batch."""
         return f"{self.folder}/{BATCH}={batch}"
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").parquet(path)
+
     def _newest_first(self, after: int | None, before: int | None) -> Iterator[int]:
         for batch in sorted(map(int, files.partition_values(self.spark, self.folder, BATCH)), reverse=True):
             in_range = (after is None or batch > after) and (before is None or batch < before)
-            if in_range and files.first_file(self.spark, self._path(batch), _COMPLETE):
+            if in_range and files.first_file(self.spark, self.path(batch), _COMPLETE):
                 yield batch
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os.path
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tillstone.functions import csv_fields
 from tillstone.operators.joins import attach, fits_broadcast
 from tillstone.schema import LINE_COLUMNS, STRING, columns
+from tillstone.sources import files
 from tillstone.workspace import materialize
 
 ENCODING = "ISO-8859-1"
@@ -44,31 +46,51 @@ _WHOLE_LINES = {"sep": "\ue000", "quote": "\ue001", "escape": "\ue001", "lineSep
 class ExportFormat:
     """The ways in which exports may depart from the usual format.
 
-    ``time_pattern`` is the Spark datetime pattern of times that are not ``yyyy-MM-dd HH:mm:ss``.
+    ``time_pattern`` is the Spark datetime pattern of times that are not ``yyyy-MM-dd HH:mm:ss``, or a
+    list of patterns, of which the first that fits a time counts.
     ``multi_line`` allows line breaks inside quotes. It costs the splitting of large files among
     tasks, and an unclosed quote then swallows the lines after it instead of being reported.
     """
 
-    time_pattern: str | None = None
+    time_pattern: str | Sequence[str] | None = None
     multi_line: bool = False
 
+    @property
+    def time_patterns(self) -> Sequence[str]:
+        """The patterns to try, in order."""
+        return [self.time_pattern] if isinstance(self.time_pattern, str) else self.time_pattern or [csv_fields.ISO_PATTERN]
+
 
 USUAL_FORMAT = ExportFormat()
 
 
-def read_exports(spark: SparkSession, paths: str | Sequence[str], form: ExportFormat = USUAL_FORMAT) -> DataFrame:
+def read_exports(
+    spark: SparkSession, paths: str | Sequence[str], form: ExportFormat = USUAL_FORMAT, layouts: DataFrame | None = None
+) -> DataFrame:
     """Read export files, or folders of them, into one row per record that is not blank.
 
-    The columns are ``file_name``, the eight typed line columns, ``defect`` and ``raw_line``. For a
-    record that cannot be read the line columns are null, ``defect`` says why and ``raw_line`` is
-    its text; for all others those two are null.
+    The columns are ``file_name``, the eight typed line columns, ``defect``, ``raw_line`` and ``layout``. For a
+    record that cannot be read the line columns are null, ``defect`` says why, and the other two are all that
+    :func:`parse_records` needs to try again; for all others those three are null. A caller that has the files'
+    :func:`read_layouts` can pass them.
     """
+    layouts = read_layouts(spark, paths) if layouts is None else layouts
     paths = [paths] if isinstance(paths, str) else list(paths)
-    layouts = materialize(_layouts(spark, paths))
     reader = spark.read.options(recursiveFileLookup=True, header=True, encoding=ENCODING)
     texts = _multi_line_records(reader, paths, layouts) if form.multi_line else _single_line_records(reader, paths)
-    records = attach(texts, layouts, ["file_path"], fits=fits_broadcast(layouts, _LAYOUT_ALLOWANCE))
-    return _typed(_named_fields(records), form.time_pattern)
+    records = parse_records(attach(texts, layouts, ["file_path"], fits=fits_broadcast(layouts, _LAYOUT_ALLOWANCE)), form)
+    evidence = {name: F.when(F.isnotnull("defect"), F.col(name)) for name in ("raw_line", "layout")}
+    return records.withColumns(evidence).drop("time_format")
+
+
+def parse_records(records: DataFrame, form: ExportFormat = USUAL_FORMAT) -> DataFrame:
+    """Add the line columns, ``defect`` and the ``time_format`` that fitted to ``file_name``, ``raw_line`` and ``layout``."""
+    return _typed(_named_fields(records), form.time_patterns)
+
+
+def has_incomplete_header() -> Column:
+    """Whether a ``layout`` lacks one of the line columns."""
+    return F.coalesce(F.array_min("layout.positions"), F.lit(-1)) < 0
 
 
 def _without_ending(line: Column) -> Column:
@@ -87,15 +109,20 @@ def _single_line_records(reader: DataFrameReader, paths: list[str]) -> DataFrame
 def _multi_line_records(reader: DataFrameReader, paths: list[str], layouts: DataFrame) -> DataFrame:
     """The text of every record, put together again from the fields that Spark's parser finds."""
     # One spare field shows whether a record has too many.
-    fields = [f"field_{index}" for index in range((layouts.agg(F.max("width")).first()[0] or 0) + 1)]
+    fields = [f"field_{index}" for index in range((layouts.agg(F.max("layout.width")).first()[0] or 0) + 1)]
     records = reader.options(multiLine=True, escape='"').schema(columns(**dict.fromkeys(fields, STRING))).csv(paths)
     verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     text = F.rtrim(F.to_csv(F.struct(*fields), verbatim), F.lit(","))
     return records.select(text.alias("raw_line"), "_metadata.file_path").where(F.col("raw_line").rlike(_NOT_BLANK))
 
 
-def _layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """For each file, its name, its number of columns and where its header puts the line columns."""
+def read_layouts(spark: SparkSession, paths: str | Sequence[str], folder: str | None = None) -> DataFrame:
+    """For each file, its name and its ``layout``: the number of columns and where the header puts the line columns.
+
+    A file is named by its path below ``folder``, which defaults to what all ``paths`` have in common.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    folder = folder or "/".join(os.path.commonprefix([files.qualified(spark, path).split("/") for path in paths])) + "/"
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
     decoded = _without_ending(F.decode(line.cast("binary"), ENCODING))
@@ -110,46 +137,46 @@ def _layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
         .agg(F.transform(csv_fields.split_fields(F.min_by("header", "place")), csv_fields.unquote).alias("names"))
     )
     positions = [F.array_position("names", name).cast("int") - 1 for name in HEADER_NAMES.values()]
-    return headers.select(
-        "file_path",
-        _export_name(F.col("file_path")).alias("file_name"),
-        F.array_size("names").alias("width"),
-        F.array(*positions).alias("positions"),
-    )
+    layout = F.struct(F.array_size("names").alias("width"), F.array(*positions).alias("positions"))
+    name = _export_name(F.col("file_path"), files.depth(spark, folder))
+    return materialize(headers.select("file_path", name.alias("file_name"), layout.alias("layout")))
 
 
-def _export_name(file_url: Column) -> Column:
-    """A file's name or, for a part that :func:`restore_exports` wrote, the name of its export."""
+def _export_name(file_url: Column, folder_depth: int) -> Column:
+    """A file's path below a folder or, for a part that :func:`restore_exports` wrote, the name of its export."""
 
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     part = r"/export=([^/]*)/part=\d+/[^/]*\z"
     restored = unescape(unescape(F.regexp_extract(file_url, part, 1)))
-    return F.when(file_url.rlike(part), restored).otherwise(unescape(F.substring_index(file_url, "/", -1)))
+    below_folder = F.regexp_replace(file_url, rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{0,{folder_depth}}}", "")
+    return F.when(file_url.rlike(part), restored).otherwise(unescape(below_folder))
 
 
 def _named_fields(records: DataFrame) -> DataFrame:
     """Split each record and pick the eight values, still as text, by the layout of its file."""
     line, fields = F.col("raw_line"), F.col("fields")
     defect = (
-        F.when(F.coalesce(F.array_min("positions"), F.lit(-1)) < 0, "incomplete header")
+        F.when(has_incomplete_header(), "incomplete header")
         .when(csv_fields.has_unclosed_quote(line, fields), "unclosed quote")
-        .when(F.array_size(fields) > F.col("width"), "too many fields")
+        .when(F.array_size(fields) > F.col("layout.width"), "too many fields")
     )
-    picked = [F.get(fields, F.col("positions")[index]).alias(name) for index, name in enumerate(HEADER_NAMES)]
+    picked = [F.get(fields, F.col("layout.positions")[index]).alias(name) for index, name in enumerate(HEADER_NAMES)]
     return (
         records.withColumn("fields", csv_fields.split_fields(line))
-        .select("file_name", *picked, defect.alias("defect"), line)
+        .select("file_name", *picked, defect.alias("defect"), line, "layout")
         .withColumns({name: csv_fields.unquote(F.col(name)) for name in HEADER_NAMES})
     )
 
 
-def _typed(records: DataFrame, time_pattern: str | None) -> DataFrame:
+def _typed(records: DataFrame, time_patterns: Sequence[str]) -> DataFrame:
     """Parse numbers and times, and blank out the records in which something is wrong."""
+    times = {pattern: csv_fields.parse_time(F.col("invoice_ts"), pattern) for pattern in time_patterns}
+    fitting = F.coalesce(*[F.when(F.isnotnull(time), pattern) for pattern, time in times.items()])
     parsed = {
         "quantity": csv_fields.parse_integer(F.col("quantity")),
-        "invoice_ts": csv_fields.parse_time(F.col("invoice_ts"), time_pattern),
+        "invoice_ts": F.coalesce(*times.values()),
         "price": csv_fields.parse_number(F.col("price")),
         "customer_id": csv_fields.parse_number(F.col("customer_id")),
     }
@@ -162,7 +189,7 @@ def _typed(records: DataFrame, time_pattern: str | None) -> DataFrame:
         records.withColumns({name: csv_fields.null_if_missing(F.col(name)) for name in LINE_COLUMNS})
         .withColumns({f"parsed_{name}": value for name, value in parsed.items()})
         .withColumn("defect", F.coalesce("defect", *unreadable))
-        .select("file_name", *values, "defect", F.when(~sound, F.col("raw_line")).alias("raw_line"))
+        .select("file_name", *values, "defect", "raw_line", "layout", F.when(sound, fitting).alias("time_format"))
     )
 
 

@@ -12,6 +12,27 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names the absolute form of a path has."""
+    return _resolve(spark, qualified(spark, path))[1].depth()
+
+
+def skipped_by_readers(spark: SparkSession, pattern: str) -> list[str]:
+    """The non-empty files and folders below ``pattern`` that Spark leaves out for their leading underscore."""
+    file_system, found = _resolve(spark, pattern)[0], []
+    while file_system.globStatus(_resolve(spark, f"{pattern}/*")[1]):
+        hidden = [status.getPath() for status in file_system.globStatus(_resolve(spark, f"{pattern}/_*")[1])]
+        found += [path.toString() for path in hidden if "=" not in path.getName()]
+        pattern += "/[^_.]*"
+    return [path for path in found if not path.endswith("/_SUCCESS") and size_of(spark, path)]
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches only ``path``. Spark's readers treat every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

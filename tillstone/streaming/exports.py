@@ -12,11 +12,11 @@ from tillstone.operators.cleaning import clean_transactions, is_purchase
 from tillstone.plans.ingest import MALFORMED_RECORDS, PURCHASES, malformed_records
 from tillstone.schema import DOUBLE, LONG, PURCHASE_SCHEMA, STRING, columns
 from tillstone.sources.batch_tables import AppendTable
-from tillstone.sources.exports import USUAL_FORMAT, ExportFormat, read_exports
+from tillstone.sources.exports import USUAL_FORMAT, ExportFormat, read_exports, read_layouts
 from tillstone.sources.files import escape_glob
 from tillstone.sources.tables import ANY_FILE_AGE
 from tillstone.streaming.job import StreamingJob
-from tillstone.workspace import concurrently, materialize
+from tillstone.workspace import concurrently, materialize_table
 
 FILES_PER_BATCH = 10_000
 
@@ -47,10 +47,12 @@ class ExportLoader(StreamingJob):
     """Appends each new file's clean lines to the purchase table once, and quarantines its malformed records.
 
     Every file has its own header, so the stream carries only paths and each batch of them goes
-    through the batch reader, which splits large files among tasks.
+    through the batch reader, which splits large files among tasks. Files are named by their path below
+    the ``watched`` folder.
     """
 
     form: ExportFormat = USUAL_FORMAT
+    watched: str | None = None
 
     @property
     def purchases(self) -> AppendTable:
@@ -73,7 +75,8 @@ class ExportLoader(StreamingJob):
         paths = [escape_glob(row.path) for row in rows.collect()]
         if not paths:
             return
-        records = materialize(read_exports(self.spark, paths, self.form))
+        layouts = read_layouts(self.spark, paths, self.watched)
+        records = materialize_table(read_exports(self.spark, paths, self.form, layouts))
         concurrently(
             self.spark,
             lambda: self.purchases.append(clean_transactions(records, keep=["file_name"]), batch),
