@@ -7,6 +7,7 @@ word costs one row per block, and the vocabulary never has to fit on one machine
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstone.llm.expressions import text_or_empty
 from tillstone.llm.frames import Batches, map_batches, offsets_of, places_within, slices, stage
-from tillstone.operators.ranking import row_numbers
+from tillstone.workspace import literal_table
 
 BLOCK_BYTES = 6 * 2**20
 
@@ -84,8 +85,15 @@ def count_words(blocks: DataFrame) -> DataFrame:
     """The vocabulary: each ``word`` that was learned from, its ``count``, and an ``id`` from 1 by falling count."""
     entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
     counted = stage(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count")))
-    ranked = row_numbers(counted, [], [F.desc("count"), "word"], few_groups=True)
-    return stage(ranked.select("word", "count", F.col("row_number").alias("id")))
+    order = [F.desc("count"), "word"]
+    places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = stage(counted.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    # One row per partition turns the places within the sorted slices into consecutive ids.
+    summaries = sorted(placed.groupBy("slice").agg(F.min("place"), F.count("*")).collect())
+    first_ids = accumulate((size for *_, size in summaries), initial=1)
+    shifts = [(number, first_id - place) for (number, place, _), first_id in zip(summaries, first_ids, strict=False)]
+    shifted = placed.join(F.broadcast(literal_table(blocks.sparkSession, shifts, "slice int, shift long")), "slice")
+    return shifted.select("word", "count", F.expr("place + shift AS id"))
 
 
 def number_words(blocks: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
