@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstone.llm.bpe import encode_texts
 from tillstone.llm.contamination import drop_contaminated
-from tillstone.llm.frames import stage
+from tillstone.llm.frames import discard, stage
 from tillstone.llm.language import fit_language_model, keep_identified
 from tillstone.llm.near_duplicates import drop_near_duplicates
 from tillstone.llm.personal_data import redact_personal_data
@@ -57,6 +57,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a folder."""
     docs = read_corpus(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for place, (_, apply) in enumerate(STAGES):
+        consumed, docs = docs, stage(apply(spark, docs, sf_dir))
+        if place:
+            discard(consumed)
     return docs

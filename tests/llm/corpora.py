@@ -54,13 +54,15 @@ ODD_ROWS = [
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """The rows as a table, with extra columns whose names clash with those of the operators."""
     extras = {name: F.lit("extra") for name in CLASHING}
-    return literal_table(spark, rows, DOCUMENTS).coalesce(2).withColumns(extras | {"tags": F.create_map(F.lit("a"), F.lit(1))})
+    extras["tags"] = F.create_map(F.lit("a"), F.lit(1))
+    return literal_table(spark, rows, DOCUMENTS).coalesce(2).withColumns(extras)
 
 
 def corpus_folder(spark: SparkSession, folder: Path, rows: Iterable[tuple], items: Iterable[tuple] = ()) -> str:
     """A folder with the tables ``documents`` and ``benchmark``."""
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    literal_table(spark, items, "item_id long, text string").coalesce(1).write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = literal_table(spark, items, "item_id long, text string")
+    benchmark.coalesce(1).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

@@ -30,7 +30,8 @@ def test_every_size_contains_a_window_of_most_of_its_length(spark):
 def test_the_search_finds_all_fingerprints_within_the_radius(spark):
     rng = random.Random(2)
     known = [rng.getrandbits(60) for _ in range(20)]
-    probes = [code ^ sum(1 << bit for bit in rng.sample(range(60), flips)) for code in known * 5 for flips in range(8, 15)]
+    masks = [sum(1 << bit for bit in rng.sample(range(60), flips)) for flips in [*range(8, 15)] * 100]
+    probes = [rng.choice(known) ^ mask for mask in masks]
     windows = literal_table(spark, zip(probes), "fingerprint long")
     found = contamination.within_radius(windows, literal_table(spark, zip(known), "item_fingerprint long"), 11)
     assert set(bag(found)) == {(probe, code) for probe in probes for code in known if (probe ^ code).bit_count() <= 11}
@@ -38,8 +39,13 @@ def test_the_search_finds_all_fingerprints_within_the_radius(spark):
 
 def test_quotations_are_found_at_every_alignment_and_clean_texts_are_not(spark):
     items = [prose(length, length) for length in (5, 14, 33, 58, 200)]
-    planted = [(number, f"{prose(7, lead)} {item} {prose(8, lead % 3)}") for number, item in enumerate(items) for lead in range(21)]
-    planted += [(2, items[2].upper().replace(" ", "!! ")), (3, with_word_changed(items[3], 30)), (4, with_word_changed(items[4], 9, 99))]
+    planted = [
+        (number, f"{prose(7, lead)} {item} {prose(8, lead % 3)}")
+        for number, item in enumerate(items)
+        for lead in range(21)
+    ]
+    planted += [(2, items[2].upper().replace(" ", "!! "))]
+    planted += [(3, with_word_changed(items[3], 30)), (4, with_word_changed(items[4], 9, 99))]
     clean = [" ".join(items[3].split()[:35]), " ".join(reversed(items[2].split())), "too short to count"]
     rows = numbered([text for _, text in planted] + clean) + ODD_ROWS
     found = contamination.find_contamination(documents(spark, rows), benchmark(spark, [*items, None, "", clean[-1]]))

@@ -15,13 +15,14 @@ from tillstone.llm.queries import license_report
 def named_in(text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     phrases = [(phrase.split(), label) for phrase, label in NAMED_LICENSES.items()]
-    places = [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    places = [(at, label) for at in range(len(words)) for name, label in phrases if words[at : at + len(name)] == name]
     starts, labels = [at for at, _ in places], sorted({label for _, label in places})
     return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
 
 
 def test_named_licenses_and_notices_are_reported(spark, tmp_path):
-    wrapped = "Redistribution and use in source and binary\nforms, with or without changes, are permitted\nprovided that"
+    wrapped = "Redistribution and use in source and binary\nforms, with or without changes,"
+    wrapped += " are permitted\nprovided that"
     texts = [
         "The MIT-License, the mit.\n\nLICENSE and the General_Public license",
         "apache licenses; ÉMIT license; mit",

@@ -16,11 +16,13 @@ from tillstone.workspace import literal_table
 
 def page(seed: int, paragraphs: int | None = None) -> tuple[str, str]:
     """A page and its main text."""
-    title, *blocks = [prose(100 * seed + at, 3 + (seed + 7 * at) % 50 * bool(at)) for at in range(paragraphs or 3 + seed % 5)]
+    lengths = [3 + (seed + 7 * at) % 50 * bool(at) for at in range(paragraphs or 3 + seed % 5)]
+    title, *blocks = [prose(100 * seed + at, length) for at, length in enumerate(lengths)]
     menu = "".join(f'<li><a href="/">{word}</a>' for word in prose(-seed, 5).split())
     comments = f'<section class="comments"><div><p>{prose(seed + 70_000, 40)}</p></div></section>' * (seed % 2)
     article = f"<article><h1>{title}</h1><p>{'<p>'.join(blocks)}</article>"
-    html = f'<nav><ul>{menu}</ul></nav><div class="ad">{prose(seed + 80_000, 9)}</div>{article}{comments}<footer>&copy; x</footer>'
+    advert = f'<div class="ad">{prose(seed + 80_000, 9)}</div>'
+    html = f"<nav><ul>{menu}</ul></nav>{advert}{article}{comments}<footer>&copy; x</footer>"
     return html, "\n\n".join([title, *blocks])
 
 
@@ -31,7 +33,8 @@ def pages(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_extractor(label_by_markup(pages(spark, [(seed, "", page(seed)[0]) for seed in range(1, 40)] + [(None,) * 3])))
+    rows = [(seed, "", page(seed)[0]) for seed in range(1, 40)] + [(None, None, None)]
+    return fit_extractor(label_by_markup(pages(spark, rows)))
 
 
 @pytest.mark.parametrize(
@@ -41,7 +44,9 @@ def model(spark):
         ("<p><b>un<i>closed<br>line<p>next", ["unclosed line", "next"]),
         ("<div>before<p>inside</p>after</div></span></div>tail &lt", ["before", "inside", "after", "tail <"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
-        ('<p>a<span hidden>b</span><button>c</button><![if x]>d<div style="display: none"><p>e</div>f<a href="', ["ad", "f"]),
+        ("<p>a<span hidden>b</span><button>c</button><![if x]>d", ["ad"]),
+        ('<div style="display: none"><p>e</div>f<a href="', ["f"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a�b"], id="endless reference"),
     ],
 )
 def test_blocks_are_read_as_a_browser_shows_them(html, blocks):

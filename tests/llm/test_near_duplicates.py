@@ -34,14 +34,16 @@ def test_sketches_never_overstate_a_difference():
         difference, band = len(np.setxor1d(own, other)), similarity.bands(len(own))[-1]
         assert len(own) == len(similarity.shingles(text.encode()))
         assert (similarity.blocks(own, band)[0] != similarity.blocks(other, band)[0]).sum() <= difference
-        assert np.unpackbits((similarity.folded(own, band) ^ similarity.folded(other, band)).view(np.uint8)).sum() <= difference
+        differing_bits = similarity.folded(own, band) ^ similarity.folded(other, band)
+        assert np.unpackbits(differing_bits.view(np.uint8)).sum() <= difference
 
 
 def test_groups_match_brute_force(spark):
     texts = ["a b", "A  b", "a b c", "É b", "é b", "x " * 40, "x " * 6, with_word_changed(ODD_ROWS[-2][1], 5, 9000)]
     # Prefixes exactly at the threshold and just below it, within and across size bands.
     for seed, size in enumerate([4, 8, 12, 28, 52, 60, 104, 500]):
-        texts += [prose(seed, size + 4), prose(seed, size * 5 // 4 + 4), prose(seed + 20, size + 4), prose(seed + 20, size * 5 // 4 + 5)]
+        texts += [prose(seed, size + 4), prose(seed, size * 5 // 4 + 4)]
+        texts += [prose(seed + 20, size + 4), prose(seed + 20, size * 5 // 4 + 5)]
     chain = prose(50, 400).split()
     rows = numbered(texts + [" ".join(chain[start : start + 100]) for start in range(200, 0, -10)]) + ODD_ROWS
     rows += [(9100, ODD_ROWS[3][1], "en", "web")]
@@ -58,6 +60,13 @@ def test_a_large_group_of_borderline_copies_loses_no_link(cluster_like, monkeypa
     assert bag(near_duplicates.find_near_duplicates(documents(cluster_like, rows), tile_side=16)) == expected
 
 
+def test_all_links_between_different_texts_can_be_listed(spark):
+    words = prose(3, 200).split()
+    rows = numbered([" ".join(words[start : start + 100]) for start in (*range(0, 50, 5), 0)] + [None])
+    links = near_duplicates.find_links(documents(spark, rows))
+    assert bag(links) == Counter((a, b) for a, b in itertools.combinations(range(10), 2) if b - a <= 2)
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, numbered([prose(1, 90), prose(2, 90), with_word_changed(prose(1, 90), 40)]) + ODD_ROWS[:9])
     kept = near_duplicates.drop_near_duplicates(docs)

@@ -51,7 +51,7 @@ def assert_scores(found, expected: list[tuple]) -> None:
 def chatter(seed: int) -> str:
     """Stock phrases in random order, a third of them starting with one pair of words."""
     rng = random.Random(seed)
-    phrases = [f"Of the t{number}" for number in range(100)] + [f"a{number} b{number} c{number}" for number in range(200)]
+    phrases = [f"Of the t{n}" for n in range(100)] + [f"a{n} b{n} c{n}" for n in range(200)]
     return " ".join(rng.choices(phrases, k=rng.randint(1, 40)))
 
 
@@ -82,11 +82,13 @@ def test_the_report_matches_brute_force_and_beats_word_counts_on_held_out_text(s
 
 @pytest.mark.parametrize("order", [2, 4])
 def test_many_shards_and_a_spread_pair_give_the_same_scores(cluster_like, order):
-    learned, rows = numbered(map(chatter, range(80))), numbered([*map(chatter, range(70, 100)), "of the unknown", "of the", None])
+    learned = numbered(map(chatter, range(80)))
+    rows = numbered([*map(chatter, range(70, 100)), "of the unknown", "of the", None])
     model = train_ngram_model(documents(cluster_like, learned), order, shard_tokens=100)
     assert model.files.count() > 20
     assert order == 2 or model.layout.value.hot[3].max() > 10
-    assert_scores(score_texts(documents(cluster_like, rows), model), brute_force([row[1] for row in learned], rows, order))
+    expected = brute_force([row[1] for row in learned], rows, order)
+    assert_scores(score_texts(documents(cluster_like, rows), model), expected)
 
 
 def test_empty_tables_give_an_empty_model_and_no_scores(spark):

@@ -39,7 +39,8 @@ def base_digest(text: str | None) -> tuple:
         if check(match[0])
     )
     counts = Counter(rank for _, rank, _ in spans)
-    return *(counts[rank] for rank in range(4)), hashlib.sha256(",".join(span[2] for span in spans).encode()).hexdigest()
+    digest = hashlib.sha256(",".join(span[2] for span in spans).encode()).hexdigest()
+    return *(counts[rank] for rank in range(4)), digest
 
 
 def test_base_spans_match_plain_patterns(spark, tmp_path):
@@ -62,7 +63,7 @@ def test_votes_add_spans_and_leave_lookalikes_alone(cluster_like):
         "ssn: 123-45-6789, iban GB82 WEST 1234 5698 7654 32": "ssn: [SSN], iban [IBAN]",
         "1.2.3.4@example.com": "[EMAIL]",
     }
-    unchanged = [f"commit {code}", "order 123456789", "New York is far. Blue Whales sing.", "born in 1984, call 911", "", None]
+    unchanged = [f"commit {code}", "order 123456789", "New York is far. Blue Whales sing.", "1984, call 911", "", None]
     docs = documents(cluster_like, numbered([*changed, *unchanged]))
     redacted = redact_personal_data(docs)
     assert redacted.columns == docs.columns

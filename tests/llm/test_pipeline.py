@@ -14,10 +14,12 @@ ITEM = prose(500, 30)
 
 def test_only_clean_distinct_documents_become_tokens(spark, tmp_path):
     clean = [prose(seed, 80) for seed in range(5)]
-    dirty = [clean[0], with_word_changed(clean[1], 40), f"{prose(6, 40)} {ITEM}", "12345 !!!", f"{prose(7, 20)} ann@example.com"]
+    dirty = [clean[0], with_word_changed(clean[1], 40), f"{prose(6, 40)} {ITEM}", "12345 !!!"]
+    dirty += [f"{prose(7, 20)} ann@example.com"]
     rows = numbered(clean + dirty) + ODD_ROWS
     tokens = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, rows, [(1, ITEM)])).collect()
-    survivors = {row[:2] for row in ODD_ROWS if (row[1] or "").strip()} | {*enumerate(clean), (9, f"{prose(7, 20)} [EMAIL]")}
+    survivors = {*enumerate(clean), (9, f"{prose(7, 20)} [EMAIL]")}
+    survivors |= {row[:2] for row in ODD_ROWS if (row[1] or "").strip()}
     tokenizer = Tokenizer.from_file(default_tokenizer())
     found = Counter((row.doc_id, *np.frombuffer(row.token_ids, "<u4").tolist()) for row in tokens)
     assert found == Counter((doc_id, *tokenizer.encode(text).ids) for doc_id, text in survivors)

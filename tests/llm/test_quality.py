@@ -25,7 +25,8 @@ def test_counts_match_a_plain_count(spark, tmp_path):
     texts = ["a a a", "a a a a", "a b c x a b c", "x\nx\n \n \nx\r\n#|<", "go on " * 20_000, prose(1, 400, "ab")]
     rows = numbered([*texts, f"{prose(2, 15)} {prose(3, 30)} {prose(2, 15)}", prose(4, 49), prose(4, 50)]) + ODD_ROWS
     report = quality_report(spark, corpus_folder(spark, tmp_path, rows))
-    assert bag(report, "doc_id", *quality.COUNTS, "base_failed") == Counter((row[0], *counts_of(row[1])) for row in rows)
+    expected = Counter((row[0], *counts_of(row[1])) for row in rows)
+    assert bag(report, "doc_id", *quality.COUNTS, "base_failed") == expected
     assert report.where("base_failed AND kept OR kept IS NULL").isEmpty()
 
 

@@ -32,7 +32,8 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 def test_the_report_matches_brute_force(spark, tmp_path):
     passage, base = prose(1, 60), prose(2, 300)
     texts = [f"{prose(seed, seed)} {passage} {prose(seed + 50, 20)}" for seed in range(10, 30)]
-    texts += [base, with_word_changed(base, 50, 70, 200), f"{prose(3, 50)}|{prose(3, 50)}", "é" * 100, "z" * 200, "y" * 201]
+    texts += [base, with_word_changed(base, 50, 70, 200), f"{prose(3, 50)}|{prose(3, 50)}"]
+    texts += ["é" * 100, "z" * 200, "y" * 201]
     texts += [f"{mark}{prose(size, 60)[:size]}{mark}" for size in (199, 200) for mark in "<>"]
     rows = numbered([*texts, ODD_ROWS[-2][1][65_400:65_700]]) + ODD_ROWS
     assert bag(repeat_report(spark, corpus_folder(spark, tmp_path, rows))) == Counter(

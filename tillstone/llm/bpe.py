@@ -73,18 +73,21 @@ def _check_supported(spec: dict) -> None:
     options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     used = [option for option in options if model.get(option)]
     used += [flag for flag in ("single_word", "lstrip", "rstrip") if any(token[flag] for token in added)]
-    over_bytes = "ByteLevel" in str(spec.get("pre_tokenizer")) and (spec["decoder"] or {}).get("type") in (None, "ByteLevel")
+    decoder = (spec["decoder"] or {}).get("type")
+    over_bytes = "ByteLevel" in str(spec.get("pre_tokenizer")) and decoder in (None, "ByteLevel")
     if model["type"] != "BPE" or used or not over_bytes:
         raise ValueError(f"Only plain BPE over bytes is supported; options in use: {used}")
 
 
 def _word_cutter(spec: dict) -> Callable[[str], list[bytes]]:
     """The tokenizer's normaliser and pre-tokenizer, as one function from a text to the bytes of its words."""
-    front = Tokenizer.from_str(json.dumps(spec | {"model": spec["model"] | {"vocab": {}, "merges": []}, "added_tokens": []}))
+    without_vocabulary = {"model": spec["model"] | {"vocab": {}, "merges": []}, "added_tokens": []}
+    front = Tokenizer.from_str(json.dumps(spec | without_vocabulary))
     normalize, byte_of = front.normalizer.normalize_str if front.normalizer else str, _byte_of_letter()
 
     def cut(text: str) -> list[bytes]:
-        return [bytes(map(byte_of.__getitem__, word)) for word, _ in front.pre_tokenizer.pre_tokenize_str(normalize(text))]
+        words = front.pre_tokenizer.pre_tokenize_str(normalize(text))
+        return [bytes(map(byte_of.__getitem__, word)) for word, _ in words]
 
     # Latin text takes a shortcut, lower-casing and the file's own pattern, if a trial shows that it gives the same.
     first_step = spec["pre_tokenizer"].get("pretokenizers", [{}])[0]

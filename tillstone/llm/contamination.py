@@ -52,7 +52,8 @@ def within_radius(windows: DataFrame, fingerprints: DataFrame, radius: int) -> D
     nearby = keys.withColumn("flip", F.explode(F.lit(simhash.block_flips(radius))))
     listed = nearby.select(F.expr("own ^ flip AS key"), "item_fingerprint").repartition("key")
     index = listed.groupBy("key").agg(F.collect_list("item_fingerprint").alias("listed"))
-    probes = windows.withColumn("key", F.explode(simhash.block_keys(F.col("fingerprint")))).join(F.broadcast(index), "key")
+    keyed = windows.withColumn("key", F.explode(simhash.block_keys(F.col("fingerprint"))))
+    probes = keyed.join(F.broadcast(index), "key")
     paired = probes.select(*windows.columns, F.explode("listed").alias("item_fingerprint"))
     return paired.where(F.bit_count(F.expr("fingerprint ^ item_fingerprint")) <= radius)
 
@@ -104,7 +105,7 @@ def _with_quotations(docs: DataFrame, benchmark: DataFrame, radius: int, min_sim
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``contaminated``, the quoted ``item_ids`` and the best ``similarity``, or 0.
+    """For each row of ``docs``: ``doc_id``, ``contaminated``, the quoted ``item_ids`` and the best ``similarity`` or 0.
 
     ``benchmark`` has an ``item_id`` and a ``text``. An item of fewer than five words matches nothing, and one
     with a null id counts but is not listed. A passage at exactly ``min_similarity`` counts. Null and empty texts

@@ -31,10 +31,13 @@ _ROLE_OF = {tag: role for role, tags in _TAGS_BY_ROLE.items() for tag in tags.sp
 _FURNITURE_ROLES = {"menu", "footer", "aside", "form"}
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("script style title template noscript svg iframe object canvas audio video select textarea button".split())
+_UNSEEN = set(
+    "script style title template noscript svg iframe object canvas audio video select textarea button".split()
+)
 
 # The open elements that a start tag ends. Any block also ends a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
 # Words in class names, ids and roles that mark page furniture, and those that mark an article.
 _FURNITURE_HINT = re.compile(
@@ -46,6 +49,9 @@ _ARTICLE_HINT = re.compile(r"\b(?:article|content|main|post|entry|story|body|tex
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD_BREAK = re.compile(r"_|(?<=[a-z])(?=[A-Z0-9])")
 
+# No character has so large a number, and Python refuses to convert a very long one.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # Deeper elements become siblings, as they do in browsers.
 _MAX_DEPTH = 512
 
@@ -111,7 +117,8 @@ class _TreeBuilder(HTMLParser):
             while (block := self._stack[self._stack[-1].block_level].tag) == "p" or block in _ENDS.get(tag, ()):
                 self._close_through(block)
         top, named = self._stack[-1], dict(attrs)
-        unseen = top.unseen or tag in _UNSEEN or "hidden" in named or bool(_HIDDEN_STYLE.search(named.get("style") or ""))
+        is_hidden = "hidden" in named or bool(_HIDDEN_STYLE.search(named.get("style") or ""))
+        unseen = top.unseen or tag in _UNSEEN or is_hidden
         node, level = top.node, len(self._stack) if tag in _ROLE_OF or tag in _UNSEEN else top.block_level
         if tag in _ROLE_OF and not unseen:
             self.end_block()
@@ -126,7 +133,8 @@ class _TreeBuilder(HTMLParser):
         if attributes:
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
             words = _WORD_BREAK.sub(" ", names).lower()
-            node.furniture_hint, node.article_hint = bool(_FURNITURE_HINT.search(words)), bool(_ARTICLE_HINT.search(words))
+            node.furniture_hint = bool(_FURNITURE_HINT.search(words))
+            node.article_hint = bool(_ARTICLE_HINT.search(words))
         self.nodes.append(node)
         return len(self.nodes) - 1
 
@@ -147,9 +155,9 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_page(html: str) -> list[Node]:
-    """The nodes in page order, each with the characters below it. Unclosed elements end where a browser would end them."""
+    """The nodes in page order, each with the characters below it. Unclosed elements end as they do in a browser."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     # What is left is either text or a tag or comment that the page breaks off in, which shows nothing.
     if not re.match("<[A-Za-z/!?]", builder.rawdata):
         builder.close()
@@ -178,7 +186,7 @@ def _contained(nodes: list[Node], own: list[bool]) -> list[bool]:
 
 
 def in_furniture(nodes: list[Node]) -> list[bool]:
-    """Whether the markup calls a node or an ancestor furniture. A wrapper of the title and most text is not believed."""
+    """Whether the markup calls a node or an ancestor furniture, unless that one holds the title and most text."""
     holds_title = _contained(nodes, [node.role == "title" for node in nodes])
     wraps_page = [held and 2 * node.chars > nodes[0].chars for node, held in zip(nodes, holds_title, strict=True)]
     return inherited(nodes, [node.is_furniture and not wraps for node, wraps in zip(nodes, wraps_page, strict=True)])
@@ -197,7 +205,7 @@ def _core(nodes: list[Node], furniture: list[bool]) -> int:
 
 
 def node_features(nodes: list[Node]) -> np.ndarray:
-    """One row per node: what its markup says, what its text looks like, and where it lies relative to title and core."""
+    """One row per node: what its markup says, what its text is like, and its place relative to title and core."""
     furniture = in_furniture(nodes)
     in_article = inherited(nodes, [node.role == "article" for node in nodes])
     in_header = inherited(nodes, [node.role == "header" for node in nodes])

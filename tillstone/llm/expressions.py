@@ -44,7 +44,11 @@ def phrase_at(words: Column, start: Column, width: int) -> Column:
 
 def shingles(words: Column, width: int) -> Column:
     """Each run of ``width`` consecutive words, joined by spaces, in order and with repeats."""
-    return bind(words, lambda own: F.transform(positions(F.size(own) - (width - 1)), lambda at: phrase_at(own, at, width)))
+
+    def runs(own: Column) -> Column:
+        return F.transform(positions(F.size(own) - (width - 1)), lambda start: phrase_at(own, start, width))
+
+    return bind(words, runs)
 
 
 def total_length(texts: Column) -> Column:

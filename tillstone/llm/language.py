@@ -25,6 +25,7 @@ LONGEST_GRAM = 4
 # Regression outputs lie near 0 or 1. At this sharpness a lead of a quarter gives odds of about 20 to 1.
 SHARPNESS = 12.0
 
+_LETTER = r"\p{L}"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PAGE_CHARS = 2**20
 _SLICE_BYTES = 2**20
@@ -93,7 +94,7 @@ class LanguageModel:
 
 
 def _with_letters() -> Column:
-    return F.when(F.col("text").rlike(r"\p{L}"), F.make_valid_utf8("text")).alias("text")
+    return F.when(F.col("text").rlike(_LETTER), F.make_valid_utf8("text")).alias("text")
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
@@ -170,8 +171,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are in one of ``languages`` with at least ``min_score``.
 
-    All the model's languages are wanted by default. Texts without a letter always go.
+    All the model's languages are wanted by default. Texts without a letter always go, and they alone
+    if the model has learned nothing.
     """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     accepted = wanted & (F.col("score") >= min_score) & (F.col("score") > 0)
     rejected = _predictions(docs, model).where(~accepted).select(*KEY, F.lit(True).alias("rejected")).distinct()

@@ -45,7 +45,8 @@ def _read_blocks(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     def describe(blocks: Column) -> Column:
         known = F.transform(blocks, lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))))
         words = F.flatten(blocks)
-        return F.struct(F.size(words).alias("n_words"), bind(words, _named_places).alias("named"), known.alias("blocks"))
+        named = bind(words, _named_places)
+        return F.struct(F.size(words).alias("n_words"), named.alias("named"), known.alias("blocks"))
 
     blocks = F.transform(F.split(lower_ascii(text_or_empty()), BLOCK_BREAK), lambda block: matches(block, WORD))
     return docs.select("doc_id", *row_key(), F.inline(F.array(bind(blocks, describe))))
@@ -57,7 +58,7 @@ def _rare_first(scanned: DataFrame, vocabulary: list[str]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
-def _join_blocks(scanned: DataFrame, word_sets: list[tuple[str, list[str]]], order: list[str], percent: int) -> DataFrame:
+def _join_blocks(scanned: DataFrame, word_sets: Sequence[tuple], order: list[str], percent: int) -> DataFrame:
     """One row per ``block`` and ``template`` that meet."""
     rank_of = {word: rank for rank, word in enumerate(order, 1)}
     prefixes = []

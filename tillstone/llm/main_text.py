@@ -30,7 +30,8 @@ _LANDMARKS = {"article", "menu", "header", "footer", "aside"}
 
 
 def _tree(nodes: list[Node]) -> Forest:
-    return Forest(np.array([node.parent for node in nodes]), np.array([node.depth for node in nodes]), node_features(nodes))
+    parents, depths = np.array([(node.parent, node.depth) for node in nodes]).T
+    return Forest(parents, depths, node_features(nodes))
 
 
 def _without_landmarks(nodes: list[Node]) -> list[Node]:
@@ -44,12 +45,14 @@ def _states(nodes: list[Node], main_text: str) -> list[int]:
     content = [len(node.text) * (node.text in blocks) for node in nodes]
     for place in range(len(nodes) - 1, 0, -1):
         content[nodes[place].parent] += content[place]
-    return [FURNITURE if not own else CONTENT if own == node.chars else MIXED for node, own in zip(nodes, content, strict=True)]
+    sizes = zip(content, (node.chars for node in nodes), strict=True)
+    return [FURNITURE if not own else CONTENT if own == whole else MIXED for own, whole in sizes]
 
 
 def sample_pages(pages: DataFrame, count: int = TRAINING_PAGES, max_bytes: int = TRAINING_PAGE_BYTES) -> DataFrame:
     """One row for each of the ``count`` distinct ``html`` values of at most ``max_bytes`` with the smallest hashes."""
-    hashed = pages.where(F.octet_length("html") <= max_bytes).select(F.struct("*").alias("page"), F.xxhash64("html").alias("hash"))
+    small = pages.where(F.octet_length("html") <= max_bytes)
+    hashed = small.select(F.struct("*").alias("page"), F.xxhash64("html").alias("hash"))
     chosen = hashed.select("hash").distinct().orderBy("hash").limit(count)
     return stage(hashed.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]).select("page.*"))
 
@@ -65,12 +68,16 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
     def label(batches: Batches) -> Batches:
         for batch in slices(batches, "html", _SLICE_BYTES):
-            yield batch.append_column("text", pa.array(map(declared, batch["html"].to_pylist()), pa.string())).drop_null()
+            texts = pa.array(map(declared, batch["html"].to_pylist()), pa.string())
+            yield batch.append_column("text", texts).drop_null()
 
-    return map_batches(pages.select(F.make_valid_utf8(text_or_empty("html")).alias("html")), label, "html string, text string")
+    html = F.make_valid_utf8(text_or_empty("html")).alias("html")
+    return map_batches(pages.select(html), label, "html string, text string")
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES, max_bytes: int = TRAINING_PAGE_BYTES) -> TreeCrf:
+def fit_extractor(
+    labelled: DataFrame, max_pages: int = TRAINING_PAGES, max_bytes: int = TRAINING_PAGE_BYTES
+) -> TreeCrf:
     """Learn from at most ``max_pages`` pages of at most ``max_bytes``, given as ``html`` with its main ``text``.
 
     Each page is also shown without its landmarks and class names, so that the model can read pages that have none.

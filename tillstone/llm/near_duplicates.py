@@ -14,6 +14,7 @@ A pair within one group is not verified, as it cannot change the groups; no othe
 from __future__ import annotations
 
 import functools
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -60,22 +61,25 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _suspects(profiles: DataFrame) -> DataFrame:
     """The ids that own a shared block. A block with one owner names it, so no shared block has to be joined back."""
     entries = profiles.select("key_id", F.explode("blocks").alias("block"))
-    lonely = entries.groupBy("block").agg(F.min("key_id").alias("key_id"), F.count("*").alias("owners")).where("owners = 1")
+    owners = entries.groupBy("block").agg(F.min("key_id").alias("key_id"), F.count("*").alias("owners"))
+    lonely = owners.where("owners = 1")
     balance = profiles.select("key_id", F.size("blocks").alias("blocks")).union(lonely.select("key_id", F.lit(-1)))
     return stage(balance.groupBy("key_id").agg(F.sum("blocks").alias("shared")).where("shared > 0").select("key_id"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per text and band. Empty blocks, which come last in the order, are listed only if the others are too few."""
+    """One row per text and band. Empty blocks come last in the order, and are listed only if the rest are too few."""
     lists = {name: pa.list_(pa.int64()) for name in ("folded", "blocks")}
     fields = pa.schema({name: pa.int64() for name in ("node", "band", "size", "needed", "filled")} | lists)
 
     def sketch(batches: Batches) -> Batches:
         for batch in slices(batches, "text", _SLICE_BYTES):
             rows = []
-            for node, hashes in zip(batch["node"].to_pylist(), map(similarity.hashes, batch["text"].to_pylist()), strict=True):
+            for node, text in zip(batch["node"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                hashes = similarity.hashes(text)
                 for band in similarity.bands(len(hashes)):
-                    (values, loads), needed = similarity.blocks(hashes, band), similarity.max_difference(len(hashes), band) + 1
+                    values, loads = similarity.blocks(hashes, band)
+                    needed = similarity.max_difference(len(hashes), band) + 1
                     filled = values[loads > 0]
                     blocks = filled if len(filled) >= needed else np.concatenate([filled, values[loads == 0]])
                     rows.append((node, band, len(hashes), needed, len(filled), similarity.folded(hashes, band), blocks))
@@ -100,7 +104,8 @@ def _pairs_with_centres(postings: DataFrame, sketches: DataFrame, similarity: Si
     """Pair the members of each bucket with the one that has the least of its own, if their sketches allow a link."""
     centrality = F.shiftleft("own", 32) + F.hash("node")
     centres = stage(postings.groupBy("block").agg(F.min_by("node", centrality).alias("other")))
-    pairs = stage(attach(postings, centres, ["block"]).where("node != other").select("band", "node", "other").distinct())
+    spokes = attach(postings, centres, ["block"]).where("node != other")
+    pairs = stage(spokes.select("band", "node", "other").distinct())
     own = sketches.select("band", "node", "size", "folded")
     others = own.toDF("band", "other", "other_size", "other_folded")
     both = attach(pairs, others, ["band", "other"]).join(own, ["band", "node"])
@@ -125,7 +130,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             yield batch.select(["node", "other"]).filter(pa.array(verdicts, pa.bool_()))
 
     own = texts.select("node", "text")
-    with_other = attach(stage(pairs.select("node", "other").distinct()), own.toDF("other", "other_text"), ["other"], fits=False)
+    distinct = stage(pairs.select("node", "other").distinct())
+    with_other = attach(distinct, own.toDF("other", "other_text"), ["other"], fits=False)
     return stage(map_batches(with_other.join(own, "node"), verify, "node long, other long"))
 
 
@@ -138,7 +144,8 @@ def _tiles(postings: DataFrame, components: DataFrame, sketches: DataFrame, side
     labelled = _labelled(postings, components)
     groups = labelled.groupBy("block", "component").count()
     summary = [F.max_by("component", "count"), F.sum("count"), F.sum("count") - F.max("count")]
-    mixed = stage(groups.groupBy("block").agg(*summary).toDF("block", "main", "members", "outsiders").where("outsiders > 0"))
+    buckets = groups.groupBy("block").agg(*summary).toDF("block", "main", "members", "outsiders")
+    mixed = stage(buckets.where("outsiders > 0"))
 
     rows, columns = (F.ceil(F.col(name) / side).cast("int") for name in ("outsiders", "members"))
     is_outsider = F.col("component") != F.col("main")
@@ -146,10 +153,13 @@ def _tiles(postings: DataFrame, components: DataFrame, sketches: DataFrame, side
     def seat(row: Column, column: Column, asks: bool) -> Column:
         return F.struct(F.xxhash64("block", row, column).alias("tile"), F.lit(asks).alias("asks"))
 
-    asking = F.transform(positions(columns * is_outsider.cast("int")), lambda at: seat(F.pmod(F.hash("node"), rows), at, True))
+    own_row, columns_asked = F.pmod(F.hash("node"), rows), F.when(is_outsider, columns).otherwise(0)
+    asking = F.transform(positions(columns_asked), lambda at: seat(own_row, at, True))
     asked = F.transform(positions(rows), lambda at: seat(at, F.pmod(F.hash("node"), columns), False))
-    members = attach(labelled, mixed, ["block"], "inner").join(sketches.select("node", "band", "size", "folded"), ["node", "band"])
-    seated = members.select("node", "component", "size", "folded", is_outsider.alias("is_outsider"), F.inline(F.concat(asking, asked)))
+    folded = sketches.select("node", "band", "size", "folded")
+    members = attach(labelled, mixed, ["block"], "inner").join(folded, ["node", "band"])
+    seats = F.inline(F.concat(asking, asked))
+    seated = members.select("node", "component", "size", "folded", is_outsider.alias("is_outsider"), seats)
     return seated.repartition("tile").sortWithinPartitions("tile")
 
 
@@ -171,11 +181,12 @@ def _pairs_across_groups(tiles: DataFrame, similarity: Similarity, partners: int
                     close = np.flatnonzero(similarity.may_link(size[row], size[asked], distance))
                     others = asked[close[np.argsort(distance[close])]]
                     # Two outsiders meet twice; the pair is kept once.
-                    others = others[(component[others] != component[row]) & (~is_outsider[others] | (node[others] < node[row]))]
+                    is_own_turn = ~is_outsider[others] | (node[others] < node[row])
+                    others = others[is_own_turn & (component[others] != component[row])]
                     for other in node[others[:partners]]:
                         found[node[row], other] = found.get((node[row], other), False) or len(others) > partners
             ends = np.array(list(found), np.int64).reshape(-1, 2)
-            yield pa.record_batch({"node": ends[:, 0], "other": ends[:, 1], "more": pa.array(found.values(), pa.bool_())})
+            yield pa.record_batch([*ends.T, pa.array(found.values(), pa.bool_())], ["node", "other", "more"])
 
     return stage(map_batches(tiles, compare, "node long, other long, more boolean"))
 
@@ -195,24 +206,34 @@ def _components(texts: DataFrame, similarity: Similarity, tile_side: int) -> Dat
     return components
 
 
-def _groups(docs: DataFrame, profiles: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
-    """For each row key in a group of several rows: the group's ``component_id`` and size, and its one keeper."""
+def _suspect_texts(docs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a link, and their distinct texts, each numbered as a ``node``. A ``digest`` joins them."""
     rows = docs.select(F.col("doc_id").cast("long"), *row_key(), _bytes())
     suspects = attach(rows, _suspects(profiles), ["key_id"], "left_semi")
     members = stage(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    texts = stage(members.select("digest", "text").distinct().withColumn("node", F.monotonically_increasing_id()))
+    distinct = members.select("digest", "text").distinct()
+    return members, stage(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _groups(docs: DataFrame, profiles: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
+    """For each row key in a group of several rows: the group's ``component_id`` and size, and its one keeper."""
+    members, texts = _suspect_texts(docs, profiles)
     nodes = stage(_labelled(texts.select("digest", "node"), _components(texts, similarity, tile_side)))
 
     distinct = members.groupBy(*KEY, "digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     placed = stage(attach(distinct, nodes, ["digest"]).drop("digest"))
     first = F.min(F.struct(F.col("doc_id").isNull(), *KEY, "doc_id")).alias("first")
-    summaries = stage(placed.groupBy("component").agg(first, F.sum("copies").alias("component_size")).where("component_size > 1"))
-    is_keeper = ((F.col("first.key_id") == F.col("key_id")) & (F.col("first.key_hash") == F.col("key_hash"))).alias("is_keeper")
+    sized = placed.groupBy("component").agg(first, F.sum("copies").alias("component_size"))
+    summaries = stage(sized.where("component_size > 1"))
+    is_keeper = F.expr("first.key_id = key_id AND first.key_hash = key_hash AS is_keeper")
     grouped = attach(placed, summaries, ["component"], "inner")
-    return stage(grouped.select(*KEY, F.col("first.doc_id").alias("component_id"), "component_size", "copies", is_keeper))
+    component_id = F.col("first.doc_id").alias("component_id")
+    return stage(grouped.select(*KEY, component_id, "component_size", "copies", is_keeper))
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, tile_side: int = TILE_SIDE) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, tile_side: int = TILE_SIDE
+) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and the rows in it, ``component_size``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included; null ids link like any other but
@@ -222,8 +243,23 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     """
     profiles = _profiles(docs, similarity)
     grouped = attach(profiles.drop("blocks"), _groups(docs, profiles, similarity, tile_side), KEY)
-    component = [F.coalesce("component_id", "doc_id"), F.coalesce("component_size", F.lit(1))]
-    return grouped.select("doc_id", "n_shingles", *component).toDF("doc_id", "n_shingles", "component_id", "component_size")
+    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+    return grouped.fillna(1, "component_size").select("doc_id", "n_shingles", component_id, "component_size")
+
+
+def find_links(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+    """Every link between two different texts, as ``doc_id`` and ``other_id``. Copies go by their smallest id.
+
+    Unlike the groups, this result grows with the square of the number of texts that are alike.
+    """
+    members, texts = _suspect_texts(docs, _profiles(docs, similarity))
+    sketches, ungrouped = _sketches(texts, similarity), texts.selectExpr("node", "node AS component")
+    pairs = _pairs_across_groups(_tiles(_postings(sketches), ungrouped, sketches, TILE_SIDE), similarity, sys.maxsize)
+    named = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    ids = stage(texts.join(named, "digest").select("node", "doc_id"))
+    links = attach(attach(_verified(pairs, texts, similarity), ids, ["node"]), ids.toDF("other", "other_id"), ["other"])
+    ends = F.sort_array(F.array("doc_id", "other_id"))
+    return links.select(ends[0].alias("doc_id"), ends[1].alias("other_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:

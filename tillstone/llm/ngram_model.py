@@ -133,10 +133,11 @@ def _route(paths: Columns, layout: Layout) -> tuple[np.ndarray, np.ndarray, list
 
 def _plan(vocabulary: DataFrame, order: int, shard_tokens: int) -> Layout:
     by_count = vocabulary.groupBy("count").agg(F.min("id").alias("first"), F.count("*").alias("words")).toArrow()
-    counts, first_ids, words = (np.append(0, column.to_numpy()).astype(np.int64) for column in by_count.sort_by("first").columns)
+    counts, first_ids, words = (np.append(0, column.to_numpy()) for column in by_count.sort_by("first").columns)
     end, tokens = vocabulary.where(F.col("word") == F.lit(END)).first(), int(counts @ words)
     shards = max(1, -(-tokens // shard_tokens))
-    return Layout(order, shards, end.id if end else NO_WORD, int(words.sum()), tokens, first_ids, counts, np.empty((4, 0), np.int64))
+    no_pairs = np.empty((4, 0), np.int64)
+    return Layout(order, shards, end.id if end else NO_WORD, int(words.sum()), tokens, first_ids, counts, no_pairs)
 
 
 def _with_hot_pairs(blocks: DataFrame, layout: Layout) -> Layout:
@@ -166,12 +167,14 @@ def _write_shards(blocks: DataFrame, shipped: Broadcast[Layout], folder: str) ->
         for paths in _learned_paths(batches, shipped.value):
             shards, sizes, distinct, numbers = _route(paths, shipped.value)
             counts = pack([np.bincount(numbers)], sizes, 4)
-            yield pa.record_batch({"shard": shards, "paths": pack(distinct, sizes, shipped.value.width), "counts": counts})
+            packed = pack(distinct, sizes, shipped.value.width)
+            yield pa.record_batch({"shard": shards, "paths": packed, "counts": counts})
 
     def build(received: pa.Table) -> pa.Table:
         layout, shard = shipped.value, received["shard"][0].as_py()
-        (paths, _), ((counts,), _) = unpack(received["paths"], layout.order, layout.width), unpack(received["counts"], 1, 4)
-        paths, numbers = distinct_rows([np.append(*parts) for parts in zip(paths, layout.hot_paths(shard), strict=True)])
+        paths, _ = unpack(received["paths"], layout.order, layout.width)
+        (counts,), _ = unpack(received["counts"], 1, 4)
+        paths, numbers = distinct_rows(list(map(np.append, paths, layout.hot_paths(shard))))
         totals = np.bincount(numbers[: len(counts)], counts, len(paths[0]))
         file = f"{folder}/shard-{shard}-{uuid.uuid4().hex}.trie"
         file_system, path = pyarrow.fs.FileSystem.from_uri(file)
@@ -199,7 +202,8 @@ def _answers(blocks: DataFrame, model: NgramModel) -> DataFrame:
         for block in _each_block(batches):
             shards, sizes, distinct, _ = _route(_paths(block, shipped.value)[0], shipped.value)
             owner = np.full(len(shards), block["block"][0].as_py())
-            yield pa.record_batch({"shard": shards, "owner": owner, "paths": pack(distinct, sizes, shipped.value.width)})
+            packed = pack(distinct, sizes, shipped.value.width)
+            yield pa.record_batch({"shard": shards, "owner": owner, "paths": packed})
 
     def answer(batches: Batches) -> Batches:
         opened, trie = None, None
@@ -212,7 +216,8 @@ def _answers(blocks: DataFrame, model: NgramModel) -> DataFrame:
                 yield asked.select(["shard", "owner"]).append_column("codes", pack(trie.look_up(paths), sizes, 1))
 
     questions = map_batches(blocks, ask, "shard long, owner long, paths binary")
-    routed = questions.repartition("shard").join(model.files.hint("shuffle_hash"), "shard").sortWithinPartitions("shard")
+    addressed = questions.repartition("shard").join(model.files.hint("shuffle_hash"), "shard")
+    routed = addressed.sortWithinPartitions("shard")
     return stage(map_batches(routed, answer, "shard long, owner long, codes binary"))
 
 

@@ -54,7 +54,9 @@ def distinct_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     return [column[order[is_first]] for column in columns], numbers
 
 
-def build(paths: Columns, counts: np.ndarray, end: int, corpus_counts: Callable[[Columns, np.ndarray], np.ndarray]) -> bytes:
+def build(
+    paths: Columns, counts: np.ndarray, end: int, corpus_counts: Callable[[Columns, np.ndarray], np.ndarray]
+) -> bytes:
     """Lay out the trie of sorted, distinct ``paths``, which have ``NO_WORD`` after the word ``end``.
 
     ``corpus_counts`` turns the counts that n-grams have among these paths into those in the whole corpus.

@@ -70,7 +70,7 @@ class Similarity:
         return (100 - self.percent) * (size + partner) // (100 + self.percent)
 
     def may_link(self, size, other_size, distance):
-        """Whether sets of these sizes can be linked if they differ in ``distance`` shingles. Takes arrays or columns."""
+        """Whether sets of these sizes that differ in ``distance`` shingles are linked. Takes arrays or columns."""
         close = (100 + self.percent) * distance <= (100 - self.percent) * (size + other_size)
         return close & (100 * size >= self.percent * other_size) & (100 * other_size >= self.percent * size)
 

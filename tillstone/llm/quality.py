@@ -56,7 +56,7 @@ def _beside_an_equal(ordered: Column, value: Callable[[Column], Column]) -> Colu
 
     def repeats(own: Column) -> Column:
         following = F.slice(own, 2, F.size(own))
-        pairs = F.zip_with(own, following, lambda left, right: F.when(value(left) == value(right), F.array(left, right)))
+        pairs = F.zip_with(own, following, lambda one, other: F.when(value(one) == value(other), F.array(one, other)))
         return F.flatten(F.array_compact(pairs))
 
     return bind(ordered, repeats)
@@ -125,7 +125,8 @@ def _quartiles(sketches: DataFrame, keys: tuple[str, ...], name: str) -> DataFra
     """Merge the sketches that agree on ``keys``, and read their size and quartiles into the struct ``name``."""
     whole = Window.partitionBy(*keys, "rule")
     merged = sketches.groupBy(*keys, "rule", "bucket").agg(
-        F.sum(F.sum("docs")).over(whole.orderBy("bucket")).alias("so_far"), F.sum(F.sum("docs")).over(whole).alias("docs")
+        F.sum(F.sum("docs")).over(whole.orderBy("bucket")).alias("so_far"),
+        F.sum(F.sum("docs")).over(whole).alias("docs"),
     )
 
     def quantile(share: float) -> Column:

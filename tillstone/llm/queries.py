@@ -28,7 +28,8 @@ _SMALLEST_SPLIT = 4 * 2**20
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. A table too small to give every core a split is dealt out by rows."""
     path = f"{data_dir}/{name}.parquet"
-    table, size, cores = spark.read.parquet(escape_glob(path)), size_of(spark, path), spark.sparkContext.defaultParallelism
+    table, size = spark.read.parquet(escape_glob(path)), size_of(spark, path)
+    cores = spark.sparkContext.defaultParallelism
     if size < 2 * _BYTES_PER_TASK or size > cores * _SMALLEST_SPLIT or len(table.inputFiles()) >= cores:
         return table
     return table.repartition(min(cores, size // _BYTES_PER_TASK))
@@ -67,7 +68,8 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes items of the benchmark, which ones, and how closely."""
     found = find_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
     listed = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items")
-    return found.select("doc_id", "contaminated", F.size("item_ids").cast("long").alias("n_items"), "similarity", listed)
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    return found.select("doc_id", "contaminated", n_items, "similarity", listed)
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:

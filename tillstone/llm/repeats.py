@@ -124,7 +124,8 @@ def _unique_by_anchor(texts: DataFrame, length: int) -> DataFrame:
 
     unsettled = texts.withColumn("edges", F.lit(None).cast("array<long>"))
     runs = map_batches(unsettled, anchors, "anchor long, key_id long, key_hash long, start long, windows long")
-    buckets = runs.groupBy("anchor").agg(F.count("*").alias("runs"), *[F.min(name).alias(name) for name in runs.columns[1:]])
+    only_run = [F.min(name).alias(name) for name in (*KEY, "start", "windows")]
+    buckets = runs.groupBy("anchor").agg(F.count("*").alias("runs"), *only_run)
     return _edges(buckets.where("runs = 1").select(*KEY, "start", F.expr("start + windows AS end")))
 
 
@@ -140,16 +141,17 @@ def _segments(unsettled: DataFrame, length: int) -> DataFrame:
             spans = zip(runs.offset.tolist(), (runs.offset + runs.windows + length - 1).tolist(), strict=True)
             texts = pa.array([runs.buffer[start:end] for start, end in spans], pa.binary()).dictionary_encode()
             _, first, copies = np.unique(texts.indices.to_numpy(), return_index=True, return_counts=True)
-            segment = {"bucket": runs.anchor[first], "lead": runs.lead[first], "bytes": texts.dictionary, "copies": copies}
+            segment = dict(bucket=runs.anchor[first], lead=runs.lead[first], bytes=texts.dictionary, copies=copies)
             yield pa.record_batch(segment | {name: values[first] for name, values in runs.owner.items()})
 
     return _collapsed(map_batches(unsettled, cut, _SEGMENTS))
 
 
 def _split(segments: DataFrame, length: int, step: int) -> DataFrame:
-    """Cut segments into parts of ``step`` windows, counted from the anchor, and bucket each by the bytes they all share."""
+    """Cut segments into parts of ``step`` windows, counted from the anchor, and bucket each by the bytes they share."""
     lead, windows = F.col("lead"), F.octet_length("bytes") - (length - 1)
-    parts = segments.withColumn("part", F.explode(F.sequence(F.floor((lead - windows + 1) / step), F.floor(lead / step))))
+    part_numbers = F.sequence(F.floor((lead - windows + 1) / step), F.floor(lead / step))
+    parts = segments.withColumn("part", F.explode(part_numbers))
     nearest, farthest = F.col("part") * step, F.col("part") * step + (step - 1)
     own_lead, own_last = F.least(lead, farthest), F.greatest(lead - windows + 1, nearest)
     shared = F.substr("bytes", (lead - nearest + 1).cast("int"), F.lit(length - step + 1))
@@ -179,7 +181,8 @@ def _in_small_buckets(segments: DataFrame, length: int, limit: int) -> DataFrame
 def _unique_windows(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Sort the suffixes of some whole buckets, and return the ranges of windows that differ from both neighbours."""
     sizes = pc.binary_length(segments["bytes"]).to_numpy().astype(np.int64)
-    data, edges, windows = np.frombuffer(b"".join(segments["bytes"].to_pylist()), np.uint8), offsets_of(sizes), sizes - length + 1
+    data = np.frombuffer(b"".join(segments["bytes"].to_pylist()), np.uint8)
+    edges, windows = offsets_of(sizes), sizes - length + 1
     place = places_within(windows)
     starts = np.repeat(edges[:-1], windows) + place
     unique = np.zeros(len(data) + 1, bool)
@@ -236,16 +239,19 @@ def _with_kept_ranges(docs: DataFrame, length: int, bucket_segments: int) -> Dat
 
     def uncovered(run: Column) -> Column:
         start = F.when(run.start == 0, run.start).otherwise(run.start + (length - 1))
-        return F.struct(start.alias("start"), F.when(run.end + (length - 1) == size, size).otherwise(run.end).alias("end"))
+        end = F.when(run.end + (length - 1) == size, size).otherwise(run.end)
+        return F.struct(start.alias("start"), end.alias("end"))
 
     ranges = F.transform(_ranges(F.coalesce("edges", F.array())), uncovered)
-    kept = F.filter(F.when(size < length, _ranges(F.array(F.lit(0), size))).otherwise(ranges), lambda run: run.start < run.end)
+    everything = _ranges(F.array(F.lit(0), size))
+    kept = F.filter(F.when(size < length, everything).otherwise(ranges), lambda run: run.start < run.end)
     return rows.join(unique.hint("shuffle_hash"), list(KEY), "left").select("doc", "text", kept.alias("kept"))
 
 
 def _kept_text() -> Column:
     def joined(text: Column) -> Column:
-        pieces = F.transform("kept", lambda run: F.substr(text, (run.start + 1).cast("int"), (run.end - run.start).cast("int")))
+        runs = F.col("kept").cast("array<struct<start: int, end: int>>")
+        pieces = F.transform(runs, lambda run: F.substr(text, run.start + 1, run.end - run.start))
         return F.concat_ws("", pieces.cast("array<string>"))
 
     return bind(F.col("text"), joined)
@@ -261,10 +267,12 @@ def find_repeats(docs: DataFrame, length: int = MIN_LENGTH, bucket_segments: int
     work of one sort.
     """
     size = F.octet_length("text").cast("long")
-    edges = F.concat(F.array(F.lit(0)), F.flatten(F.transform("kept", lambda run: F.array(run.start, run.end))), F.array(size))
+    kept_edges = F.flatten(F.transform("kept", lambda run: F.array(run.start, run.end)))
+    edges = F.concat(F.array(F.lit(0)), kept_edges, F.array(size))
     spans = F.filter(_ranges(edges), lambda span: span.start < span.end)
     found = _with_kept_ranges(docs.select("doc_id", "text"), length, bucket_segments)
-    return found.select("doc.doc_id", size.alias("n_bytes"), spans.alias("spans"), _kept_text().cast("binary").alias("remainder"))
+    remainder = _kept_text().cast("binary").alias("remainder")
+    return found.select("doc.doc_id", size.alias("n_bytes"), spans.alias("spans"), remainder)
 
 
 def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH) -> DataFrame:
@@ -273,5 +281,6 @@ def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH) -> DataFrame:
     A null text stays null, and what a span leaves of a character that it cuts through becomes U+FFFD.
     """
     text = F.when(F.col("doc.text").isNotNull(), F.make_valid_utf8(_kept_text()))
-    rewritten = _with_kept_ranges(docs, length, BUCKET_SEGMENTS).select(F.col("doc").withField("text", text).alias("doc"))
+    found = _with_kept_ranges(docs, length, BUCKET_SEGMENTS)
+    rewritten = found.select(F.col("doc").withField("text", text).alias("doc"))
     return rewritten.select("doc.*")

@@ -37,17 +37,19 @@ class PrefixHashes:
         origin = sums[left] * left_scale - sums[right] * right_scale
         common = np.full(len(left), limit)
         differ = np.flatnonzero(sums[left + limit] * left_scale - sums[right + limit] * right_scale != origin)
-        left, right, left_scale, right_scale, origin = (part[differ] for part in (left, right, left_scale, right_scale, origin))
+        left, right, origin = left[differ], right[differ], origin[differ]
+        left_scale, right_scale = left_scale[differ], right_scale[differ]
         found = np.zeros(len(differ), np.int64)
         for bit in reversed(range(limit.bit_length())):
             trial = np.minimum(found + 2**bit, limit - 1)
-            found = np.where(sums[left + trial] * left_scale - sums[right + trial] * right_scale == origin, trial, found)
+            agree = sums[left + trial] * left_scale - sums[right + trial] * right_scale == origin
+            found = np.where(agree, trial, found)
         common[differ] = found
         return common
 
 
 def _mergesort(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
-    """A bottom-up mergesort of all groups at once. Each suffix of a left run bisects the right run to find its place."""
+    """A bottom-up mergesort of all groups at once. Each suffix of a left run bisects the right run for its place."""
     place, size = places_within(sizes), np.repeat(sizes, sizes)
     for width in (2**level for level in range(int(sizes.max() - 1).bit_length())):
         is_left = (place & width) == 0

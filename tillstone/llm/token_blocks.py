@@ -37,7 +37,8 @@ def pack(columns: Sequence[np.ndarray], sizes: np.ndarray, width: int) -> pa.Arr
         for plane in column.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]:
             packed[place] = plane
             place += stride
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(packed)])
+    buffers = [None, pa.py_buffer(pa.array(edges, pa.int32()).to_numpy()), pa.py_buffer(packed)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
 def unpack(binaries: pa.Array | pa.ChunkedArray, columns: int, width: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -65,7 +66,7 @@ def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
     codes = np.insert(coded.indices.to_numpy(), np.cumsum(n_words), len(words) - 1)
     learned = codes[np.repeat(docs["learn"].to_numpy(zero_copy_only=False), n_words + 1)]
     counts = np.bincount(learned, minlength=len(words))
-    lists = {"doc_ids": docs["doc_id"], "learn": docs["learn"], "lengths": n_words + 1, "words": words, "counts": counts}
+    lists = dict(doc_ids=docs["doc_id"], learn=docs["learn"], lengths=n_words + 1, words=words, counts=counts)
     row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
     return pa.record_batch(row | {"codes": pack([codes], np.array([len(codes)]), byte_width(len(words)))})
 
@@ -76,9 +77,11 @@ def split_into_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     def blocks(batches: Batches) -> Batches:
         return map(_block, slices(batches, "text", BLOCK_BYTES))
 
-    rows = docs.select(F.col("doc_id").cast("long"), learn.eqNullSafe(True).alias("learn"), text_or_empty().alias("text"))
+    text = text_or_empty().alias("text")
+    rows = docs.select(F.col("doc_id").cast("long"), learn.eqNullSafe(True).alias("learn"), text)
     lists = "doc_ids array<long>, learn array<boolean>, lengths array<long>, words array<binary>, counts array<long>"
-    return stage(map_batches(rows, blocks, f"{lists}, codes binary").withColumn("block", F.monotonically_increasing_id()))
+    split = map_batches(rows, blocks, f"{lists}, codes binary")
+    return stage(split.withColumn("block", F.monotonically_increasing_id()))
 
 
 def count_words(blocks: DataFrame) -> DataFrame:

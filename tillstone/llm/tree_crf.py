@@ -26,7 +26,7 @@ class Forest:
     @staticmethod
     def of(trees: Sequence[Forest]) -> Forest:
         starts = offsets_of([len(tree.parents) for tree in trees])
-        parents = [np.where(tree.parents < 0, -1, tree.parents + start) for tree, start in zip(trees, starts, strict=False)]
+        parents = [tree.parents + start * (tree.parents >= 0) for tree, start in zip(trees, starts, strict=False)]
         depths, features = [tree.depths for tree in trees], [tree.features for tree in trees]
         return Forest(*map(np.concatenate, (parents, depths, features)))
 
