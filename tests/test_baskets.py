@@ -64,7 +64,7 @@ def test_many_wide_baskets_are_tallied_exactly_in_groups_of_bounded_size(spark):
     for basket in holds:
         basket[dice.choice(4000, 2000, replace=False)] = 1
     invoices, codes = holds.nonzero()
-    lines = spark.createDataFrame(pa.table({"invoice": invoices, "stock_code": codes})).withColumn("customer_id", F.lit("1"))
+    lines = spark.createDataFrame(pa.table({"customer_id": invoices, "invoice": invoices, "stock_code": codes}))
     collected = collect_baskets(lines, Support(78))
 
     counts = np.triu(holds.T @ holds, 1)
@@ -75,7 +75,8 @@ def test_many_wide_baskets_are_tallied_exactly_in_groups_of_bounded_size(spark):
     # The first products have the most partners.
     first = replace(collected, products=collected.products.where("item <= 32"))
     for limit in (50_000, CELLS_PER_GROUP):
-        cells = grouped_stripes(first, cells_per_group=limit).groupBy("group").agg(F.sum(F.size("partners")).alias("cells"))
+        groups = grouped_stripes(first, cells_per_group=limit).groupBy("group")
+        cells = groups.agg(F.sum(F.size("partners")).alias("cells"))
         assert max(column(cells, "cells")) <= 1.2 * limit
 
 

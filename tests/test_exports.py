@@ -148,7 +148,8 @@ def test_a_strict_load_fails_before_it_writes(store, tmp_path):
 def test_files_are_named_by_their_path_below_the_folder(spark, tmp_path):
     for name in ("north/2024-03.csv", "south/2024-03.csv", "2024-03.csv"):
         write_export(tmp_path / name, HEADER, record())
-    assert column(read_exports(spark, str(tmp_path)), "file_name") == ["2024-03.csv", "north/2024-03.csv", "south/2024-03.csv"]
+    names = column(read_exports(spark, str(tmp_path)), "file_name")
+    assert names == ["2024-03.csv", "north/2024-03.csv", "south/2024-03.csv"]
 
 
 @pytest.mark.parametrize(
@@ -167,7 +168,7 @@ def test_a_file_that_cannot_be_loaded_is_reported_and_fails_a_strict_load(store,
 
 def test_a_stopped_replay_of_the_quarantine_ends_like_a_load_with_all_time_patterns(spark, store, tmp_path):
     dotted, hopeless = record(time="05.03.2024 14:07"), record(time="31.02.2024 14:07")
-    records = [record(), dotted, dotted, record("2", time="3/6/2024 9:05"), record("C3", time="3/6/2024 9:05"), hopeless]
+    records = [record(), dotted, dotted, *[record(invoice, time="3/6/2024 9:05") for invoice in ("2", "C3")], hopeless]
     path = write_export(tmp_path / "a.csv", HEADER, *records)
     ingest_exports(path, store)
     with stopped_at(SnapshotStore, "write", MALFORMED_RECORDS):

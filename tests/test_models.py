@@ -147,11 +147,13 @@ def test_rare_products_and_an_eleventh_neighbour_are_recommended_among_many_unre
     neighbours = [f"N{number:02}" for number in range(11)]
     baskets = [["RARE", "TWIN"]] * 3 + [["HUB", code] for code in neighbours[:10]] * 4 + [["HUB", neighbours[10]]] * 3
     sales = [line(customer_id=100.0 + buyer, stock_code=code) for buyer, codes in enumerate(baskets) for code in codes]
-    sales += [line(stock_code="RARE"), *[line(customer_id=2.0, invoice=code, stock_code=code) for code in ("HUB", *neighbours[:10])]]
+    sales += [line(customer_id=2.0, invoice=code, stock_code=code) for code in ("HUB", *neighbours[:10])]
+    sales += [line(customer_id=1.0, stock_code="RARE")]
     number = F.explode(F.sequence(F.lit(1), F.lit(60_000)))
     unrelated = purchases(spark, [line(customer_id=3.0)]).withColumn("n", number)
     unrelated = unrelated.withColumns({"invoice": F.expr("string(n)"), "stock_code": F.expr("string(n % 19)")})
-    everyone = purchases(spark, sales).union(unrelated.withColumn("customer_id", F.expr("string(1000 + n % 100)")).drop("n"))
+    unrelated = unrelated.withColumn("customer_id", F.expr("string(1000 + n % 100)"))
+    everyone = purchases(spark, sales).union(unrelated.drop("n"))
     lists = recommender.recommend_products(everyone, store, OCTOBER)
     assert tuples(lists.where("customer_id IN ('1', '2') AND position = 1")) == [("1", 1, "TWIN"), ("2", 1, "N10")]
 

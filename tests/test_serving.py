@@ -103,8 +103,10 @@ def test_a_deep_request_is_spread_and_shallow_metrics_are_not_sorted(cluster_lik
 
     monkeypatch.setattr(leaders, "row_numbers", watched)
     cluster_like.conf.unset(BROADCAST_SETTING)
-    customers = cluster_like.range(30_000).selectExpr("string(id) customer_id", "id frequency", "id / 2 monetary", "'' segment")
-    log = literal_table(cluster_like, [(1, 2_000_000, "monetary"), (2, 3, "frequency")], "request_id long, top_n int, metric string")
+    values = ["string(id) customer_id", "id frequency", "id / 2 monetary", "'' segment"]
+    customers = cluster_like.range(30_000).selectExpr(*values)
+    requests = [(1, 2_000_000, "monetary"), (2, 3, "frequency")]
+    log = literal_table(cluster_like, requests, "request_id long, top_n int, metric string")
     answers = leaders.answer_top_requests(log.coalesce(1), customers)
     shares = column(answers.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(shares) == 30_003 and max(shares) < 20_000
@@ -113,7 +115,8 @@ def test_a_deep_request_is_spread_and_shallow_metrics_are_not_sorted(cluster_lik
 
 def test_past_lookups_are_never_answered_from_a_backdated_build(spark, store):
     lines = purchases(spark, [line(), line(invoice="2", invoice_ts="2024-09-01 10:00")])
-    requests = literal_table(spark, [(1, at("2024-07-15"), "1")], "request_id long, requested_at timestamp_ntz, customer_id string")
+    schema = "request_id long, requested_at timestamp_ntz, customer_id string"
+    requests = literal_table(spark, [(1, at("2024-07-15"), "1")], schema)
     build_views(lines, store, "2024-07-01", merged_only=True)
     with pytest.raises(SnapshotNotFoundError, match="backfill"):
         serving.replay_lookups(requests, store)

@@ -130,7 +130,7 @@ def forecast(histories: DataFrame, model: Parameters, horizon_days: int = HORIZO
 
 
 def backtest(lines: DataFrame, cut: date, days: int) -> dict[str, float | None]:
-    """Fit on the lines up to the day ``cut``, and compare the forecast with what those customers spent in the next days.
+    """Fit on the lines up to the day ``cut``, and compare the forecast with those customers' spend in the next days.
 
     ``bias`` is the relative error of the total. ``top_fifth_share`` is the part of the real spend that came from the
     fifth of customers with the highest forecast, and ``past_top_fifth_share`` the same for those who had spent most.
@@ -138,8 +138,10 @@ def backtest(lines: DataFrame, cut: date, days: int) -> dict[str, float | None]:
     """
     day = F.col("invoice_ts").cast("date")
     histories = purchase_histories(lines.where(day <= cut))
-    later = lines.where((day > cut) & (day <= cut + timedelta(days))).groupBy("customer_id").agg(F.sum("revenue").alias("spent"))
-    expected = forecast(histories, fit(histories), days).withColumn("past", F.expr("mean_order_value * (repeat_orders + 1)"))
+    held_out = lines.where((day > cut) & (day <= cut + timedelta(days)))
+    later = held_out.groupBy("customer_id").agg(F.sum("revenue").alias("spent"))
+    past = F.col("mean_order_value") * (F.col("repeat_orders") + 1)
+    expected = forecast(histories, fit(histories), days).withColumn("past", past)
     compared = materialize(expected.join(later, "customer_id", "left"))
     rankings = {"top_fifth_share": "lifetime_value", "past_top_fifth_share": "past"}
     edges = compared.agg(*[F.percentile_approx(by, 0.8).alias(by) for by in rankings.values()]).first()

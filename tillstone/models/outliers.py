@@ -97,7 +97,7 @@ def usual_countries(features: DataFrame, level: float) -> int:
 def unusual_customers(features: DataFrame, store: SnapshotStore, level: float = FLAG_LEVEL) -> DataFrame:
     """Score every customer against the ordinary profile, which is stored, and name the feature most at odds.
 
-    A null feature never causes a flag. Nor does a frequency of 0, which only means that the invoice numbers are missing.
+    A null feature never causes a flag. Nor does a frequency of 0, which only means that invoice numbers are missing.
     """
     rows = features.select("customer_id", *PROFILED_FEATURES, COUNTRIES)
     rows = materialize(rows.withColumn("frequency", F.nullif("frequency", F.lit(0))))
@@ -108,7 +108,8 @@ def unusual_customers(features: DataFrame, store: SnapshotStore, level: float =
     is_far = F.col("distance") > distance_limit(level, F.col("known"))
     roams = (F.col(COUNTRIES) > usual_countries(rows, level)).eqNullSafe(True)
     main_feature = F.when(roams, COUNTRIES).otherwise(F.get(F.lit(list(PROFILED_FEATURES)), F.col("main").cast("int")))
-    assessed = with_computed(rows, PROFILED_FEATURES, ["distance", "known", "main", "offset"], partial(_assess, profile))
+    outputs = ["distance", "known", "main", "offset"]
+    assessed = with_computed(rows, PROFILED_FEATURES, outputs, partial(_assess, profile))
     return assessed.select(
         "customer_id",
         "distance",

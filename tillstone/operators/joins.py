@@ -84,7 +84,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     spark, partitions = rows.sparkSession, shuffle_partitions(rows.sparkSession)
     # Equal keys hash alike on both sides only if they have the same type.
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    loads = {row.value: partitions * row.occurrences / row.total for row in frequent_values(rows, key, 4 * partitions).collect()}
+    frequent = frequent_values(rows, key, 4 * partitions).collect()
+    loads = {row.value: partitions * row.occurrences / row.total for row in frequent}
     hot = [(value, math.ceil(SALTS_PER_PARTITION * load)) for value, load in loads.items() if load > 0.5]
     if not hot:
         return rows.join(table.hint("merge"), list(on), how)
@@ -101,7 +102,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
 
 def count_up_to(rows: DataFrame, last: str, name: str) -> DataFrame:
-    """Repeat each row with ``name`` running from 1 to its column ``last``. A long run is shared among tasks by pages."""
+    """Repeat each row with ``name`` running from 1 to its column ``last``. Tasks share a long run by pages."""
     page_start = F.explode(F.sequence(F.lit(1).cast("long"), F.col(last), F.lit(_SEQUENCE_PAGE)))
     page = F.sequence("_page_start", F.least(F.col("_page_start") + (_SEQUENCE_PAGE - 1), F.col(last)))
     paged = rows.where(F.col(last) >= 1).withColumn("_page_start", page_start)

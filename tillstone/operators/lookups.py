@@ -31,7 +31,8 @@ def lookup(
     """Add ``found`` and the stored values to every request. A miss has null values and is no error."""
     fits = fits_broadcast(features) if fits is None else fits
     # A large snapshot takes a salted join, which reads the requests twice.
-    answers = attach(requests if fits else materialize(requests), features.withColumn("found", F.lit(True)), on, fits=fits)
+    requests = requests if fits else materialize(requests)
+    answers = attach(requests, features.withColumn("found", F.lit(True)), on, fits=fits)
     asked = [name for name in requests.columns if name not in features.columns]
     return answers.select(*asked, F.isnotnull("found").alias("found"), *features.columns)
 

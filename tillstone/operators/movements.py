@@ -92,11 +92,16 @@ def segment_backtest(history: DataFrame, lines: DataFrame, snapshots: Sequence[d
     """
     time, latest = F.col("invoice_ts"), lines.agg(F.max("invoice_ts")).first()[0]
     ends = {start: start + timedelta(days) for start in snapshots}
-    windows = [F.when((time > moment_literal(start)) & (time <= moment_literal(end)), start.date()) for start, end in ends.items()]
-    following = lines.withColumn("snapshot_date", F.explode(F.array(*windows))).dropna(subset="snapshot_date")
+    ends = {start: end for start, end in ends.items() if latest and end <= latest}
+    windows = [
+        F.when((time > moment_literal(start)) & (time <= moment_literal(end)), start.date())
+        for start, end in ends.items()
+    ]
+    dates = F.array(*windows).cast("array<date>")
+    following = lines.withColumn("snapshot_date", F.explode(dates)).dropna(subset="snapshot_date")
     spend = following.groupBy("snapshot_date", "customer_id").agg(F.sum("revenue").alias("spent"))
     segments = (
-        history.where(F.col("snapshot_date").isin([start.date() for start, end in ends.items() if latest and end <= latest]))
+        history.where(F.col("snapshot_date").isin([start.date() for start in ends]))
         .join(spend, ["snapshot_date", "customer_id"], "left")
         .groupBy("snapshot_date", "segment")
         .agg(F.count("*").alias("customers"), F.count("spent").alias("buyers"), F.sum("spent").alias("next_revenue"))

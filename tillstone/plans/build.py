@@ -65,7 +65,7 @@ def build_views(
     """Build the views from clean lines. Each write replaces its date, so a stopped build is just run again.
 
     A ``snapshot`` dates the views and sets recency but filters no lines. A bad one is rejected first.
-    A ``refreshable`` build also stores the state that later loads are merged into; after any other, a refresh is refused.
+    A ``refreshable`` build also stores the state that later loads are merged into. No other can be refreshed.
     """
     moment, state = parse_snapshot(snapshot), RefreshState.start_anew(store)
     if refreshable:

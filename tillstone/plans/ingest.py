@@ -55,7 +55,7 @@ def _report(records: DataFrame) -> IngestReport:
 
 
 def _unusable_files(csv_path: str, layouts: DataFrame) -> tuple[str, ...]:
-    """The files of which no record can be loaded, each with the reason. Spark already lists all files in one process."""
+    """The files of which no record can be loaded, each with the reason. Spark's own list of the input is longer."""
     hidden = files.skipped_by_readers(layouts.sparkSession, csv_path)
     incomplete = sorted(row.file_name for row in layouts.where(has_incomplete_header()).select("file_name").collect())
     return (

@@ -29,12 +29,14 @@ def _entries(store: SnapshotStore, view: str) -> list[tuple]:
     place = F.array_position(F.lit(dates), F.col(SNAPSHOT_DATE))
     stayed = F.lag(place).over(Window.partitionBy("customer_id").orderBy(SNAPSHOT_DATE)) == place - 1
     run_id = F.max("run_id") if "run_id" in history.columns else F.lit(None)
-    summary = history.withColumn("stayed", stayed).groupBy(SNAPSHOT_DATE).agg(run_id, F.count("*"), F.count_if("stayed"))
+    snapshots = history.withColumn("stayed", stayed).groupBy(SNAPSHOT_DATE)
+    summary = snapshots.agg(run_id, F.count("*"), F.count_if("stayed"))
     summaries, entries, before = {day: rest for day, *rest in summary.collect()}, [], 0
     for previous, day in zip([None, *dates], dates, strict=False):
         run, customers, kept = summaries.get(day, (None, 0, 0))
         features = len(feature_names(store.read(view, day).drop("run_id")))
-        entries.append((view, day, run, customers, features, previous, customers - kept, before - kept, day == dates[-1]))
+        turnover = (previous, customers - kept, before - kept)
+        entries.append((view, day, run, customers, features, *turnover, day == dates[-1]))
         before = customers
     return entries
 

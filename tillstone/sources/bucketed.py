@@ -85,7 +85,8 @@ class RowSet:
             yield arrivals.join(known.hint("shuffle_hash"), names, "left_anti")
 
     def _batches(self, kind: str) -> _BucketedBatches:
-        buckets = min(files.partition_values(self.spark, self.folder, "buckets"), default=shuffle_partitions(self.spark))
+        stored = files.partition_values(self.spark, self.folder, "buckets")
+        buckets = min(stored, default=shuffle_partitions(self.spark))
         return _BucketedBatches(self.spark, f"{self.folder}/buckets={buckets}/{kind}", self.schema, int(buckets))
 
     def _parts(self, batches: Sequence[int]) -> tuple[list[int], list[int]]:

@@ -58,7 +58,8 @@ class ExportFormat:
     @property
     def time_patterns(self) -> Sequence[str]:
         """The patterns to try, in order."""
-        return [self.time_pattern] if isinstance(self.time_pattern, str) else self.time_pattern or [csv_fields.ISO_PATTERN]
+        patterns = self.time_pattern or csv_fields.ISO_PATTERN
+        return [patterns] if isinstance(patterns, str) else patterns
 
 
 USUAL_FORMAT = ExportFormat()
@@ -78,13 +79,14 @@ def read_exports(
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read.options(recursiveFileLookup=True, header=True, encoding=ENCODING)
     texts = _multi_line_records(reader, paths, layouts) if form.multi_line else _single_line_records(reader, paths)
-    records = parse_records(attach(texts, layouts, ["file_path"], fits=fits_broadcast(layouts, _LAYOUT_ALLOWANCE)), form)
+    laid_out = attach(texts, layouts, ["file_path"], fits=fits_broadcast(layouts, _LAYOUT_ALLOWANCE))
+    records = parse_records(laid_out, form)
     evidence = {name: F.when(F.isnotnull("defect"), F.col(name)) for name in ("raw_line", "layout")}
     return records.withColumns(evidence).drop("time_format")
 
 
 def parse_records(records: DataFrame, form: ExportFormat = USUAL_FORMAT) -> DataFrame:
-    """Add the line columns, ``defect`` and the ``time_format`` that fitted to ``file_name``, ``raw_line`` and ``layout``."""
+    """Add the line columns, ``defect`` and ``time_format`` to rows of ``file_name``, ``raw_line`` and ``layout``."""
     return _typed(_named_fields(records), form.time_patterns)
 
 
