@@ -30,7 +30,7 @@ def _variable_bytes(field: StructField) -> Column | None:
     return None
 
 
-def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
+def fits_broadcast(table: DataFrame, allowance: float = 1) -> bool:
     """Measure a table and say whether it is within ``allowance`` times ``spark.tillstone.broadcastLimitBytes``."""
     limit = allowance * int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     variable = [F.sum(size) for size in map(_variable_bytes, table.schema) if size is not None]
