@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,14 @@ from tillstone.llm.expressions import positions, text_or_empty
 from tillstone.llm.frames import KEY, Batches, map_batches, row_key, runs_of, slices, stage, whole_groups, with_findings
 from tillstone.llm.parity import Similarity
 from tillstone.operators.components import connected_components
-from tillstone.operators.joins import attach
+from tillstone.operators.joins import attach, fits_broadcast
 
 DEFAULT_SIMILARITY = Similarity()
 TILE_SIDE = 256
 
+_BROADCAST_ALLOWANCE = 1 / 8
 _FIRST_PARTNERS = 16
+_LINKS_PER_TASK = 1_000_000
 _SLICE_BYTES = 2**21
 
 
@@ -38,6 +41,11 @@ def _bytes() -> Column:
     return text_or_empty().cast("binary").alias("text")
 
 
+def _attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A salted join. These tables grow with the corpus and many are in use at once, so only a tiny one is broadcast."""
+    return attach(rows, table, on, how, fits=fits_broadcast(table, _BROADCAST_ALLOWANCE))
+
+
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's number of shingles, and its fullest blocks in each of its bands."""
 
@@ -96,7 +104,7 @@ def _postings(sketches: DataFrame) -> DataFrame:
     is_empty, of_text = F.col("place") >= F.col("filled"), Window.partitionBy("node", "band")
     own = F.col("filled") - F.count_if(~is_empty).over(of_text)
     place = F.row_number().over(of_text.orderBy(is_empty, "owners", "block"))
-    ranked = attach(entries, shared, ["block"], "inner").withColumns({"own": own, "rank": own + place})
+    ranked = _attach(entries, shared, ["block"], "inner").withColumns({"own": own, "rank": own + place})
     return stage(ranked.where("rank <= needed").select("block", "node", "band", "own"))
 
 
@@ -104,11 +112,11 @@ def _pairs_with_centres(postings: DataFrame, sketches: DataFrame, similarity: Si
     """Pair the members of each bucket with the one that has the least of its own, if their sketches allow a link."""
     centrality = F.shiftleft("own", 32) + F.hash("node")
     centres = stage(postings.groupBy("block").agg(F.min_by("node", centrality).alias("other")))
-    spokes = attach(postings, centres, ["block"]).where("node != other")
+    spokes = _attach(postings, centres, ["block"]).where("node != other")
     pairs = stage(spokes.select("band", "node", "other").distinct())
     own = sketches.select("band", "node", "size", "folded")
     others = own.toDF("band", "other", "other_size", "other_folded")
-    both = attach(pairs, others, ["band", "other"]).join(own, ["band", "node"])
+    both = _attach(pairs, others, ["band", "other"]).join(own, ["band", "node"])
     differences = F.zip_with("folded", "other_folded", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     distance = F.aggregate(differences, F.lit(0), lambda a, b: a + b)
     return both.where(similarity.may_link(F.col("size"), F.col("other_size"), distance)).select("node", "other")
@@ -131,12 +139,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     own = texts.select("node", "text")
     distinct = stage(pairs.select("node", "other").distinct())
-    with_other = attach(distinct, own.toDF("other", "other_text"), ["other"], fits=False)
+    with_other = _attach(distinct, own.toDF("other", "other_text"), ["other"])
     return stage(map_batches(with_other.join(own, "node"), verify, "node long, other long"))
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return attach(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    return _attach(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
 def _tiles(postings: DataFrame, components: DataFrame, sketches: DataFrame, side: int) -> DataFrame:
@@ -157,7 +165,7 @@ def _tiles(postings: DataFrame, components: DataFrame, sketches: DataFrame, side
     asking = F.transform(positions(columns_asked), lambda at: seat(own_row, at, True))
     asked = F.transform(positions(rows), lambda at: seat(at, F.pmod(F.hash("node"), columns), False))
     folded = sketches.select("node", "band", "size", "folded")
-    members = attach(labelled, mixed, ["block"], "inner").join(folded, ["node", "band"])
+    members = _attach(labelled, mixed, ["block"], "inner").join(folded, ["node", "band"])
     seats = F.inline(F.concat(asking, asked))
     seated = members.select("node", "component", "size", "folded", is_outsider.alias("is_outsider"), seats)
     return seated.repartition("tile").sortWithinPartitions("tile")
@@ -191,10 +199,15 @@ def _pairs_across_groups(tiles: DataFrame, similarity: Similarity, partners: int
     return stage(map_batches(tiles, compare, "node long, other long, more boolean"))
 
 
+def _connect(links: DataFrame) -> DataFrame:
+    """The components of stored links. The more of them a task holds, the fewer passes remain after it."""
+    return connected_components(links.coalesce(links.count() // _LINKS_PER_TASK + 1))
+
+
 def _components(texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     sketches = _sketches(texts, similarity)
     postings = _postings(sketches)
-    components = connected_components(_verified(_pairs_with_centres(postings, sketches, similarity), texts, similarity))
+    components = _connect(_verified(_pairs_with_centres(postings, sketches, similarity), texts, similarity))
     # Two large groups that belong together would give all their pairs. So each pass tries a few partners, and is
     # repeated with more of them, on the merged groups, until no partner has been held back.
     partners, more = _FIRST_PARTNERS, True
@@ -202,14 +215,14 @@ def _components(texts: DataFrame, similarity: Similarity, tile_side: int) -> Dat
         pairs = _pairs_across_groups(_tiles(postings, components, sketches, tile_side), similarity, partners)
         more, partners = pairs.agg(F.max("more")).first()[0], 8 * partners
         if more is not None:
-            components = connected_components(components.union(_verified(pairs, texts, similarity)))
+            components = _connect(components.union(_verified(pairs, texts, similarity)))
     return components
 
 
 def _suspect_texts(docs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may have a link, and their distinct texts, each numbered as a ``node``. A ``digest`` joins them."""
     rows = docs.select(F.col("doc_id").cast("long"), *row_key(), _bytes())
-    suspects = attach(rows, _suspects(profiles), ["key_id"], "left_semi")
+    suspects = _attach(rows, _suspects(profiles), ["key_id"], "left_semi")
     members = stage(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
     distinct = members.select("digest", "text").distinct()
     return members, stage(distinct.withColumn("node", F.monotonically_increasing_id()))
@@ -221,12 +234,12 @@ def _groups(docs: DataFrame, profiles: DataFrame, similarity: Similarity, tile_s
     nodes = stage(_labelled(texts.select("digest", "node"), _components(texts, similarity, tile_side)))
 
     distinct = members.groupBy(*KEY, "digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    placed = stage(attach(distinct, nodes, ["digest"]).drop("digest"))
+    placed = stage(_attach(distinct, nodes, ["digest"]).drop("digest"))
     first = F.min(F.struct(F.col("doc_id").isNull(), *KEY, "doc_id")).alias("first")
     sized = placed.groupBy("component").agg(first, F.sum("copies").alias("component_size"))
     summaries = stage(sized.where("component_size > 1"))
     is_keeper = F.expr("first.key_id = key_id AND first.key_hash = key_hash AS is_keeper")
-    grouped = attach(placed, summaries, ["component"], "inner")
+    grouped = _attach(placed, summaries, ["component"], "inner")
     component_id = F.col("first.doc_id").alias("component_id")
     return stage(grouped.select(*KEY, component_id, "component_size", "copies", is_keeper))
 
@@ -242,7 +255,7 @@ def find_near_duplicates(
     ignored, and an empty table gives an empty result. ``tile_side`` only bounds the work of one comparison.
     """
     profiles = _profiles(docs, similarity)
-    grouped = attach(profiles.drop("blocks"), _groups(docs, profiles, similarity, tile_side), KEY)
+    grouped = _attach(profiles.drop("blocks"), _groups(docs, profiles, similarity, tile_side), KEY)
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
     return grouped.fillna(1, "component_size").select("doc_id", "n_shingles", component_id, "component_size")
 
@@ -257,7 +270,8 @@ def find_links(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) ->
     pairs = _pairs_across_groups(_tiles(_postings(sketches), ungrouped, sketches, TILE_SIDE), similarity, sys.maxsize)
     named = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     ids = stage(texts.join(named, "digest").select("node", "doc_id"))
-    links = attach(attach(_verified(pairs, texts, similarity), ids, ["node"]), ids.toDF("other", "other_id"), ["other"])
+    links = _attach(_verified(pairs, texts, similarity), ids, ["node"])
+    links = _attach(links, ids.toDF("other", "other_id"), ["other"])
     ends = F.sort_array(F.array("doc_id", "other_id"))
     return links.select(ends[0].alias("doc_id"), ends[1].alias("other_id"))
 
