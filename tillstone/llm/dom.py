@@ -215,6 +215,9 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     holds_title = _contained(nodes, [node.role == "title" for node in nodes])
     story = max((place for place in range(core + 1) if holds_core[place] and holds_title[place]), default=core)
     in_story = inherited(nodes, [place == story for place in range(len(nodes))])
+    # On a page that marks its furniture, the absence of a mark says something too.
+    holds_furniture = _contained(nodes, furniture)
+    unmarked = [holds_furniture[0] and not held for held in holds_furniture]
     measures = [
         (
             node.furniture_hint,
@@ -225,6 +228,10 @@ def node_features(nodes: list[Node]) -> np.ndarray:
             in_header[place] and not in_article[place],
             in_core[place],
             in_story[place] and story > 0,
+            unmarked[place] and in_core[place],
+            unmarked[place] and in_story[place] and story > 0,
+            unmarked[place] and in_article[place],
+            holds_furniture[place],
             holds_core[place],
             holds_title[place],
             place > core and not in_core[place],

@@ -270,7 +270,8 @@ def find_links(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) ->
     pairs = _pairs_across_groups(_tiles(_postings(sketches), ungrouped, sketches, TILE_SIDE), similarity, sys.maxsize)
     named = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     ids = stage(texts.join(named, "digest").select("node", "doc_id"))
-    links = _attach(_verified(pairs, texts, similarity), ids, ["node"])
+    one_way = pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+    links = _attach(_verified(one_way, texts, similarity), ids, ["node"])
     links = _attach(links, ids.toDF("other", "other_id"), ["other"])
     ends = F.sort_array(F.array("doc_id", "other_id"))
     return links.select(ends[0].alias("doc_id"), ends[1].alias("other_id"))

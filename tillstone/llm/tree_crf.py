@@ -67,7 +67,7 @@ class TreeCrf:
         return beliefs, edges
 
 
-def fit_tree_crf(forest: Forest, labels: np.ndarray, states: int, steps: int = 120, penalty: float = 1.0) -> TreeCrf:
+def fit_tree_crf(forest: Forest, labels: np.ndarray, states: int, steps: int = 120, penalty: float = 0.1) -> TreeCrf:
     """Maximise the likelihood of the nodes' ``labels``, less an L2 ``penalty``, by ``steps`` steps of Adam."""
     observed, is_child = np.eye(states)[labels], forest.parents >= 0
     observed_edges = observed[forest.parents[is_child]].T @ observed[is_child]
@@ -78,6 +78,6 @@ def fit_tree_crf(forest: Forest, labels: np.ndarray, states: int, steps: int = 1
         beliefs, edges = TreeCrf(parameters[:-states], parameters[-states:]).marginals(forest)
         slope = np.vstack([forest.features.T @ (observed - beliefs), observed_edges - edges]) - penalty * parameters
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
-        rate = 0.3 * (1 - (step - 1) / steps)
+        rate = 0.6 * (1 - (step - 1) / steps)
         parameters += rate * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-9)
     return TreeCrf(parameters[:-states], parameters[-states:])
