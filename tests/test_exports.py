@@ -32,7 +32,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     )
     values = ("1", "A", "TRAY", 2, at("2024-03-05 14:07"), 1.5, 7.0, "Aldermark")
     records = read_exports(spark, str(tmp_path))
-    assert tuples(records, "file_name", *LINE_COLUMNS) == [("a b+c.csv", *values), ("other.csv", *values)]
+    assert tuples(records, "file_name", *LINE_COLUMNS) == [("a b+c.csv", *values), ("branch/other.csv", *values)]
 
 
 def test_quoting_and_latin_1(spark, tmp_path):

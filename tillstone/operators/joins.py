@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from tillstone.operators.frequent import frequent_values
 from tillstone.session import shuffle_partitions
-from tillstone.workspace import literal_table, materialize
+from tillstone.workspace import materialize
 
 BROADCAST_SETTING = "spark.tillstone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -81,24 +82,26 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
     There are fewer such keys than twice the partitions, and each gets salts in proportion to its rows.
     """
-    spark, partitions = rows.sparkSession, shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     # Equal keys hash alike on both sides only if they have the same type.
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    frequent = frequent_values(rows, key, 4 * partitions).collect()
-    loads = {row.value: partitions * row.occurrences / row.total for row in frequent}
-    hot = [(value, math.ceil(SALTS_PER_PARTITION * load)) for value, load in loads.items() if load > 0.5]
-    if not hot:
+    keys_by_salts = defaultdict(list)
+    for row in frequent_values(rows, key, 4 * partitions).collect():
+        if (load := partitions * row.occurrences / row.total) > 0.5:
+            keys_by_salts[2 ** math.ceil(math.log2(SALTS_PER_PARTITION * load))].append(str(row.value))
+    if not keys_by_salts:
         return rows.join(table.hint("merge"), list(on), how)
 
-    def with_salts(side: DataFrame, salt: Column) -> DataFrame:
-        listed = F.broadcast(literal_table(spark, hot, "_hot_key long, _salts int"))
-        return side.join(listed, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
-
-    salts = F.coalesce("_salts", F.lit(1))
+    cases = " ".join(f"WHEN _key IN ({', '.join(keys)}) THEN {count}" for count, keys in keys_by_salts.items())
+    salts = F.expr(f"CASE {cases} ELSE 1 END")
     # The salt is a hash of the row, not a random number, so a retried task sends it to the same place.
     whole_row = F.hash(*[part for field in rows.schema for part in _hashable(F.col(field.name), field.dataType)])
-    copies = with_salts(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
-    return with_salts(rows, F.pmod(whole_row, salts)).join(copies, [*on, "_salt"], how).drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_key", key).withColumn("_salt", salt).drop("_key")
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return salted(rows, F.pmod(whole_row, salts)).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def count_up_to(rows: DataFrame, last: str, name: str) -> DataFrame:
