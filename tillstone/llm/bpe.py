@@ -32,6 +32,8 @@ CACHED_WORDS = 690_000
 LONGEST_CACHED_WORD = 48
 
 _ENCODE_BYTES, _DECODE_BYTES = 6 * 2**20, 2**20
+_ENCODED = "doc_id long, token_ids binary"
+_DECODED = f"{_ENCODED}, text string"
 _GONE = -1
 _BEYOND_LATIN = re.compile(r"[^\t-\r\x20-\u017F]")
 
@@ -176,33 +178,38 @@ def _shipped(rows: DataFrame, tokenizer_file: str | Path) -> Broadcast[bytes]:
     return rows.sparkSession.sparkContext.broadcast(definition)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
+def _encoded(batches: Batches, definition: bytes) -> Batches:
+    for batch in slices(batches, "text", _ENCODE_BYTES):
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": _encoder(definition).encode(batch["text"])})
+
+
+def _decoded(batches: Batches, definition: bytes) -> Batches:
+    decoder = Decoder(json.loads(definition))
+    for batch in slices(batches, "token_ids", _DECODE_BYTES):
+        texts = decoder.decode(batch["token_ids"].fill_null(b"").to_pylist())
+        yield batch.append_column("text", pa.array(texts, pa.string()))
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str | Path, *, and_decode: bool = False) -> DataFrame:
     """For each row of ``docs``: ``doc_id`` and ``token_ids``, as little-endian unsigned 32-bit integers in one binary.
 
     That is the layout that training loaders map into memory. Nothing is truncated or padded, so texts of any
     length are encoded whole, and a null or empty text has no tokens. Repeated rows and null ids are encoded
-    like any other, other columns are ignored, and an empty table gives an empty result.
+    like any other, other columns are ignored, and an empty table gives an empty result. ``and_decode`` gives
+    the result of :func:`decode_tokens` without a second Python worker per task.
     """
     definition = _shipped(docs, tokenizer_file)
 
     def encode(batches: Batches) -> Batches:
-        encoder = _encoder(definition.value)
-        for batch in slices(batches, "text", _ENCODE_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": encoder.encode(batch["text"])})
+        encoded = _encoded(batches, definition.value)
+        return _decoded(encoded, definition.value) if and_decode else encoded
 
     texts = docs.select(docs["doc_id"].cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    return map_batches(texts, encode, "doc_id long, token_ids binary")
+    return map_batches(texts, encode, _DECODED if and_decode else _ENCODED)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     """For each row of :func:`encode_texts`: its two columns and the decoded ``text``, which is empty for null ids."""
     definition = _shipped(encoded, tokenizer_file)
-
-    def decode(batches: Batches) -> Batches:
-        decoder = Decoder(json.loads(definition.value))
-        for batch in slices(batches, "token_ids", _DECODE_BYTES):
-            texts = decoder.decode(batch["token_ids"].fill_null(b"").to_pylist())
-            yield batch.append_column("text", pa.array(texts, pa.string()))
-
     tokens = encoded.select(encoded["doc_id"].cast("long"), "token_ids")
-    return map_batches(tokens, decode, "doc_id long, token_ids binary, text string")
+    return map_batches(tokens, lambda batches: _decoded(batches, definition.value), _DECODED)

@@ -100,8 +100,7 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
-    encoded = encode_texts(read_corpus(spark, data_dir), default_tokenizer())
-    return decode_tokens(encoded, default_tokenizer()).select(
+    return encode_texts(read_corpus(spark, data_dir), default_tokenizer(), and_decode=True).select(
         "doc_id",
         F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
