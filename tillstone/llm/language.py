@@ -27,6 +27,7 @@ SHARPNESS = 12.0
 
 _LETTER = r"\p{L}"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_LONG_TEXT_BYTES = 2**17
 _PAGE_CHARS = 2**20
 _SLICE_BYTES = 2**20
 _MATRIX_CELLS = 2**21
@@ -98,10 +99,14 @@ def _with_letters() -> Column:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Each language's distinct texts with the smallest hashes. Only the hashes are ranked, so few texts are moved."""
+    """Each language's distinct texts with the smallest hashes. Hashes are even, so only the lowest need ranking."""
     usable = labelled.select(F.col("lang").cast("string"), _with_letters()).dropna()
     hashed, key = usable.withColumn("hash", F.xxhash64("text")), ["lang", "hash"]
-    ranked = hashed.select(key).distinct().withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy("hash")))
+    hashes = stage(hashed.select(key).distinct())
+    expected_rank = (F.col("hash") / 2.0**64 + 0.5) * F.col("count")
+    counted = attach(hashes, stage(hashes.groupBy("lang").count()), ["lang"])
+    lowest = counted.where(expected_rank <= 2 * per_language + 50)
+    ranked = lowest.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy("hash")))
     chosen = stage(ranked.where(F.col("rank") <= per_language))
     return stage(attach(hashed, chosen, key, "inner").dropDuplicates(key))
 
@@ -112,14 +117,15 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of at most ``per_language`` distinct texts of each language.
 
     Rows without a language or without a letter teach nothing; with no other rows, the model answers ``und``.
-    The ``landmarks`` are spread evenly over the languages. Only they and the summed normal equations, whose
-    size they fix, leave the executors.
+    The ``landmarks`` are spread evenly over the languages, with very long texts chosen last. Only they and the
+    summed normal equations, whose size they fix, leave the executors.
     """
     sample = _sample(labelled, per_language)
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     if not languages:
         return LanguageModel((), np.empty(0, np.uint64), np.empty((0, 0)))
-    anchors = [spectrum(row.text) for row in sample.orderBy("rank", "lang").take(max(landmarks, len(languages)))]
+    in_turns = sample.orderBy(F.octet_length("text") > _LONG_TEXT_BYTES, "rank", "lang")
+    anchors = [spectrum(row.text) for row in in_turns.take(max(landmarks, len(languages)))]
 
     def normal_equations(batches: Batches) -> Batches:
         for batch in slices(batches, "text", 4 * _SLICE_BYTES):
