@@ -23,7 +23,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.llm.expressions import positions, text_or_empty
-from tillstone.llm.frames import KEY, Batches, map_batches, row_key, runs_of, slices, stage, whole_groups, with_findings
+from tillstone.llm.frames import (
+    KEY,
+    Batches,
+    discard,
+    map_batches,
+    row_key,
+    runs_of,
+    slices,
+    stage,
+    whole_groups,
+    with_findings,
+)
 from tillstone.llm.parity import Similarity
 from tillstone.operators.components import connected_components
 from tillstone.operators.joins import attach, fits_broadcast
@@ -216,22 +227,28 @@ def _components(texts: DataFrame, similarity: Similarity, tile_side: int) -> Dat
         more, partners = pairs.agg(F.max("more")).first()[0], 8 * partners
         if more is not None:
             components = _connect(components.union(_verified(pairs, texts, similarity)))
+    discard(sketches)
     return components
 
 
-def _suspect_texts(docs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have a link, and their distinct texts, each numbered as a ``node``. A ``digest`` joins them."""
-    rows = docs.select(F.col("doc_id").cast("long"), *row_key(), _bytes())
-    suspects = _attach(rows, _suspects(profiles), ["key_id"], "left_semi")
-    members = stage(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
+def _screen(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows with ``n_shingles``; those that may have a link; and their distinct texts, each numbered as a ``node``.
+
+    A ``digest`` joins the last two.
+    """
+    profiles = _profiles(docs, similarity)
+    sizes, suspects = stage(profiles.drop("blocks")), _suspects(profiles)
+    discard(profiles)
+    rows = _attach(docs.select(F.col("doc_id").cast("long"), *row_key(), _bytes()), suspects, ["key_id"], "left_semi")
+    members = stage(rows.withColumn("digest", F.unhex(F.sha2("text", 256))))
     distinct = members.select("digest", "text").distinct()
-    return members, stage(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return sizes, members, stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _groups(docs: DataFrame, profiles: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
+def _groups(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     """For each row key in a group of several rows: the group's ``component_id`` and size, and its one keeper."""
-    members, texts = _suspect_texts(docs, profiles)
     nodes = stage(_labelled(texts.select("digest", "node"), _components(texts, similarity, tile_side)))
+    discard(texts)
 
     distinct = members.groupBy(*KEY, "digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     placed = stage(_attach(distinct, nodes, ["digest"]).drop("digest"))
@@ -254,8 +271,8 @@ def find_near_duplicates(
     that is null or has no word is linked with nothing. Texts of any length are compared whole, other columns are
     ignored, and an empty table gives an empty result. ``tile_side`` only bounds the work of one comparison.
     """
-    profiles = _profiles(docs, similarity)
-    grouped = _attach(profiles.drop("blocks"), _groups(docs, profiles, similarity, tile_side), KEY)
+    sizes, members, texts = _screen(docs, similarity)
+    grouped = _attach(sizes, _groups(members, texts, similarity, tile_side), KEY)
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
     return grouped.fillna(1, "component_size").select("doc_id", "n_shingles", component_id, "component_size")
 
@@ -265,7 +282,7 @@ def find_links(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) ->
 
     Unlike the groups, this result grows with the square of the number of texts that are alike.
     """
-    members, texts = _suspect_texts(docs, _profiles(docs, similarity))
+    _, members, texts = _screen(docs, similarity)
     sketches, ungrouped = _sketches(texts, similarity), texts.selectExpr("node", "node AS component")
     pairs = _pairs_across_groups(_tiles(_postings(sketches), ungrouped, sketches, TILE_SIDE), similarity, sys.maxsize)
     named = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
@@ -279,7 +296,8 @@ def find_links(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) ->
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """One row, with all its columns, of each group of :func:`find_near_duplicates`: one with the smallest id."""
-    groups = _groups(docs, _profiles(docs, similarity), similarity, TILE_SIDE)
+    _, members, texts = _screen(docs, similarity)
+    groups = _groups(members, texts, similarity, TILE_SIDE)
     rows, repeated_keeper = with_findings(docs, groups), "is_keeper AND copies > 1"
     kept = rows.where("is_keeper IS NULL OR (is_keeper AND copies = 1)")
     if not groups.where(repeated_keeper).isEmpty():
