@@ -18,7 +18,7 @@ from tillstone.llm.expressions import bind
 BLOCKS, BLOCK_BITS = 4, 15
 
 # Texts are classed by their number of features, in steps of about a quarter.
-_SIZE_CLASSES = (1, 2, 3, 4, 6, 8, 10, 13, 16, 20, 25, 31, 39, 49, 63, 79)
+_SIZE_CLASSES = (1, 2, 3, 4, 6, 8, 10, 13, 16, 20, 25, 31, 39, 49, 62, 79)
 
 _ONE_PER_NIBBLE = 0x0111111111111111
 _LOW_NIBBLES = 0x0F0F0F0F0F0F0F0F
