@@ -8,6 +8,9 @@ the encoding, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from tillstone.llm.language import fit_language_model, keep_identified
 from tillstone.llm.near_duplicates import drop_near_duplicates
 from tillstone.llm.personal_data import redact_personal_data
 from tillstone.llm.queries import default_tokenizer, read_corpus
+from tillstone.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if place:
             discard(consumed)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn the documents of a folder into a table of training tokens."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    args = parser.parse_args(argv)
+    run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, corpus_folder, documents, numbered
 from tillstone.llm import elias_fano
-from tillstone.llm.ngram_model import score_texts, train_ngram_model
+from tillstone.llm.ngram_model import load_ngram_model, score_texts, train_ngram_model
 from tillstone.llm.ngram_trie import PRIOR, RESTS, SHARES, TRUST
 from tillstone.llm.queries import likelihood_report
 
@@ -81,10 +81,11 @@ def test_the_report_matches_brute_force_and_beats_word_counts_on_held_out_text(s
 
 
 @pytest.mark.parametrize("order", [2, 4])
-def test_many_shards_and_a_spread_pair_give_the_same_scores(cluster_like, order):
+def test_a_stored_model_of_many_shards_and_a_spread_pair_gives_the_same_scores(cluster_like, tmp_path, order):
     learned = numbered(map(chatter, range(80)))
     rows = numbered([*map(chatter, range(70, 100)), "of the unknown", "of the", None])
-    model = train_ngram_model(documents(cluster_like, learned), order, shard_tokens=100)
+    train_ngram_model(documents(cluster_like, learned), order, shard_tokens=100, folder=f"{tmp_path}/my model")
+    model = load_ngram_model(cluster_like, f"{tmp_path}/my model")
     assert model.files.count() > 20
     assert order == 2 or model.layout.value.hot[3].max() > 10
     expected = brute_force([row[1] for row in learned], rows, order)

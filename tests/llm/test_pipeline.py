@@ -32,4 +32,5 @@ def test_later_stages_pass_on_the_odd_rows_that_they_are_given(spark, tmp_path):
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
-    assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [])).collect() == []
+    corpus_pipeline.main([corpus_folder(spark, tmp_path, []), f"{tmp_path}/tokens"])
+    assert spark.read.parquet(f"{tmp_path}/tokens").collect() == []

@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm import ngram_trie
 from tillstone.llm.frames import Batches, discard, map_batches, offsets_of, places_within, runs_of, slices, stage
 from tillstone.llm.ngram_trie import NO_WORD, RESTS, SHARES, Columns, distinct_rows
 from tillstone.llm.token_blocks import END, byte_width, count_words, number_words, pack, split_into_blocks, unpack
-from tillstone.workspace import scratch_folder
+from tillstone.sources.files import qualified
+from tillstone.workspace import literal_table, scratch_folder
 
 ORDER = 3
 SHARD_TOKENS = 1_000_000
@@ -32,6 +34,10 @@ SHARD_TOKENS = 1_000_000
 _LEAST_HOT_SHARE = 1e-6
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOOKUP_BYTES = 2**21
+_LAYOUT_SCHEMA = (
+    "order long, shards long, end long, words long, tokens long, "
+    "first_ids array<long>, counts array<long>, hot array<array<long>>"
+)
 
 
 def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -176,8 +182,9 @@ def _write_shards(blocks: DataFrame, shipped: Broadcast[Layout], folder: str) ->
         (counts,), _ = unpack(received["counts"], 1, 4)
         paths, numbers = distinct_rows(list(map(np.append, paths, layout.hot_paths(shard))))
         totals = np.bincount(numbers[: len(counts)], counts, len(paths[0]))
-        file = f"{folder}/shard-{shard}-{uuid.uuid4().hex}.trie"
+        file = quote(f"{folder}/tries/{shard}-{uuid.uuid4().hex}", safe="/:@")
         file_system, path = pyarrow.fs.FileSystem.from_uri(file)
+        file_system.create_dir(path.rpartition("/")[0])
         with file_system.open_output_stream(path) as out:
             out.write(ngram_trie.build(paths, totals, layout.end, layout.corpus_counts))
         return pa.table({"shard": [shard], "file": [file]})
@@ -244,7 +251,7 @@ def _scores(blocks: DataFrame, model: NgramModel) -> DataFrame:
     return blocks.groupBy("block").cogroup(_answers(blocks, model).groupBy("owner")).applyInArrow(add_up, schema)
 
 
-def _train(docs: DataFrame, learn: Column, order: int, shard_tokens: int) -> tuple[NgramModel, DataFrame]:
+def _train(docs: DataFrame, learn: Column, order: int, shard_tokens: int, folder: str) -> tuple[NgramModel, DataFrame]:
     if order < 2:
         raise ValueError(f"The order must be at least 2, not {order}")
     spark, split = docs.sparkSession, split_into_blocks(docs, learn)
@@ -253,12 +260,32 @@ def _train(docs: DataFrame, learn: Column, order: int, shard_tokens: int) -> tup
     blocks = number_words(split, vocabulary, layout.width)
     discard(split)
     shipped = spark.sparkContext.broadcast(_with_hot_pairs(blocks, layout))
-    return NgramModel(vocabulary, _write_shards(blocks, shipped, scratch_folder(spark, "tries")), shipped), blocks
+    return NgramModel(vocabulary, _write_shards(blocks, shipped, qualified(spark, folder)), shipped), blocks
 
 
-def train_ngram_model(docs: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> NgramModel:
-    """Count every n-gram of all texts. Repeated rows count each time. The model lasts as long as the application."""
-    return _train(docs, F.lit(True), order, shard_tokens)[0]
+def train_ngram_model(
+    docs: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS, folder: str | None = None
+) -> NgramModel:
+    """Count every n-gram of all texts. Repeated rows count each time.
+
+    The model lasts as long as the application, unless it is given a new ``folder`` for :func:`load_ngram_model`.
+    """
+    spark = docs.sparkSession
+    model, blocks = _train(docs, F.lit(True), order, shard_tokens, folder or scratch_folder(spark, "ngrams"))
+    discard(blocks)
+    if folder:
+        layout = [np.asarray(value).tolist() for value in astuple(model.layout.value)]
+        model.vocabulary.write.parquet(f"{folder}/vocabulary")
+        model.files.write.parquet(f"{folder}/files")
+        literal_table(spark, [layout], _LAYOUT_SCHEMA).write.parquet(f"{folder}/layout")
+    return model
+
+
+def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that was trained into ``folder``, which must not have moved since."""
+    vocabulary, files, stored = (spark.read.parquet(f"{folder}/{name}") for name in ("vocabulary", "files", "layout"))
+    layout = Layout(*[np.array(value, np.int64) if isinstance(value, list) else value for value in stored.first()])
+    return NgramModel(vocabulary, files, spark.sparkContext.broadcast(layout))
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -279,5 +306,5 @@ def train_and_score(
     docs: DataFrame, learn: Column, order: int = ORDER, shard_tokens: int = SHARD_TOKENS
 ) -> tuple[NgramModel, DataFrame]:
     """Train on the rows where ``learn`` holds and score all rows, as :func:`score_texts` does, tokenizing them once."""
-    model, blocks = _train(docs, learn, order, shard_tokens)
+    model, blocks = _train(docs, learn, order, shard_tokens, scratch_folder(docs.sparkSession, "ngrams"))
     return model, _scores(blocks, model)
