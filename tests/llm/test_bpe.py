@@ -7,6 +7,7 @@ import struct
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,6 +40,17 @@ def test_the_report_matches_the_tokenizers_package(spark, tmp_path):
     assert bag(token_report(spark, corpus_folder(spark, tmp_path, ROWS))) == expected
 
 
+@pytest.mark.parametrize("room", [0, 20_000, 2**24])
+def test_ids_do_not_depend_on_what_the_encoder_remembers(monkeypatch, room):
+    monkeypatch.setattr(bpe, "CACHED_STRETCH_BYTES", room)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    encoder = bpe.Encoder(json.loads(Path(default_tokenizer()).read_bytes()))
+    for start in (0, 0, 20, 100, 10, 165):
+        texts = [row[1] or "" for row in ROWS[start : start + 40]]
+        expected = [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_byte_level_vocabulary_gives_the_text_back(spark):
     file = Path(default_tokenizer()).with_name("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(str(file))

@@ -28,10 +28,11 @@ from tokenizers import Tokenizer
 from tillstone.llm.expressions import text_or_empty
 from tillstone.llm.frames import Batches, map_batches, offsets_of, slices
 
-CACHED_WORDS = 690_000
+CACHED_WORDS = 80_000
 LONGEST_CACHED_WORD = 48
+CACHED_STRETCH_BYTES = 24 * 2**20
 
-_ENCODE_BYTES, _DECODE_BYTES = 6 * 2**20, 2**20
+_ENCODE_BYTES, _DECODE_BYTES = 2 * 2**20, 2**20
 _ENCODED = "doc_id long, token_ids binary"
 _DECODED = f"{_ENCODED}, text string"
 _GONE = -1
@@ -130,12 +131,24 @@ class Encoder:
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._split_at_added = re.compile(f"({longest_first or '(?!)'})").split
         self._drops_spaces = self._cut("a \t\n\v\f\rb") == [b"a", b"b"]
+        # Two Arrow arrays take a fifth of the memory of a dictionary, and a worker keeps them after the job.
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def _encode(self, text: str) -> bytes:
         first, *rest = self._split_at_added(text)
         packed = b"".join(map(self._ids_of, self._cut(first)))
         return b"".join([packed, *(self._added.get(part) or self._encode(part) for part in rest)]) if rest else packed
 
+    def _encode_stretches(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct stretches. The first to come are remembered, up to a fixed number of bytes."""
+        places = pc.index_in(distinct, self._known)
+        new = distinct.filter(places.is_null())
+        ids = pa.concat_arrays([self._known_ids, pa.array(map(self._encode, new.to_pylist()), pa.binary())])
+        new_places = pa.array(np.arange(len(self._known), len(ids)), places.type)
+        if self._known.nbytes + new.nbytes + ids.nbytes <= CACHED_STRETCH_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of non-null texts. The strings of special tokens become those tokens; none is added."""
         if not self._drops_spaces:
@@ -143,7 +156,7 @@ class Encoder:
         # White space leaves no trace, so each distinct stretch between it is encoded once.
         stretches = pc.ascii_split_whitespace(texts)
         distinct = stretches.values.dictionary_encode()
-        packed = pa.array(map(self._encode, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        packed = self._encode_stretches(distinct.dictionary.cast(pa.string()))
         return pc.binary_join(pa.ListArray.from_arrays(stretches.offsets, packed.take(distinct.indices)), b"")
 
 
