@@ -46,7 +46,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, its packed BPE ``token_ids`` and their number."""
-    return encode_texts(docs, default_tokenizer()).withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
+    encoded = encode_texts(docs, default_tokenizer())
+    return stage(encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4")))
 
 
 STAGES = [

@@ -21,7 +21,13 @@ KEY = ("key_id", "key_hash")
 
 Batches = Iterator[pa.RecordBatch]
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+ARROW_BATCH_BYTES = 2 * 2**20
+
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # On its way to Python a batch is held several times over, all of it outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES),
+}
 
 # Small row groups, even of very large rows, keep the staged tables splittable and their readers lean.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
@@ -49,11 +55,14 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so that no lost executor causes them to be redone.
 
-    Nothing refers to the shuffles behind the rows afterwards, so their disk space is freed at once.
+    Nothing refers to the shuffles behind the rows afterwards, so their disk space is freed at once. Python
+    gets its input in batches of about ``ARROW_BATCH_BYTES``. A table that is already staged is returned as it is.
     """
+    if rows in _FOLDERS:
+        return rows
     spark = rows.sparkSession
     folder = scratch_folder(spark, "corpus")
-    with defaults_applied(spark, _FREE_SHUFFLES):
+    with defaults_applied(spark, _STAGE_SETTINGS):
         rows.write.mode("append").options(**_WRITE_OPTIONS).parquet(folder)
     staged = spark.read.schema(rows.schema).parquet(folder)
     _FOLDERS[staged] = folder
@@ -73,9 +82,14 @@ def make_importable(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` for functions of this library."""
+    """``mapInArrow`` for functions of this library. Workers are reused, so each task gives back Arrow's free memory."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
     make_importable(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def slices(batches: Batches, column: str, size: int) -> Batches:
