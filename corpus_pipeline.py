@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus(spark, sf_dir)
     for place, (_, apply) in enumerate(STAGES):
         consumed, docs = docs, stage(apply(spark, docs, sf_dir))
-        if place:
+        if place and consumed is not docs:
             discard(consumed)
     return docs
 
