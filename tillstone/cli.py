@@ -24,6 +24,7 @@ from tillstone.plans.ingest import ingest_exports
 from tillstone.plans.inventory import catalog
 from tillstone.plans.recovery import replay_quarantine
 from tillstone.plans.refresh import IncrementalRefresh
+from tillstone.plans.retention import RETENTION_DAYS, purge_expired
 from tillstone.plans.serving import served_features
 from tillstone.plans.validate import validate_store
 from tillstone.queries.catalog import JOBS
@@ -109,6 +110,11 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     _print({"snapshot_date": refresh.apply(_lines(spark, args), args.instalment)})
 
 
+def _purge(spark: SparkSession, args: Arguments) -> None:
+    """Erase long-inactive customers from the purchases, the snapshots and the refresh state, for good."""
+    _print(asdict(purge_expired(SnapshotStore(spark, args.store), args.retention_days)))
+
+
 def _lookup(spark: SparkSession, args: Arguments) -> None:
     """Print the features of some customers, and how many were found."""
     answers = lookups.lookup_ids(_served(spark, args), args.customer_ids).collect()
@@ -249,6 +255,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--lines", required=True, help="the new load: " + lines_help)
     command.add_argument("--instalment", required=True, type=int, help="a rising number, such as 20240701")
 
+    command = add("purge", _purge)
+    command.add_argument("--retention-days", type=int, default=RETENTION_DAYS, help="longest time without a purchase")
+
     add_reader("lookup", _lookup).add_argument("customer_ids", nargs="+", metavar="ID")
 
     command = add_reader("top", _top)

@@ -25,11 +25,11 @@ def has_customer() -> Column:
     return is_finite(F.col("customer_id").cast("double"))
 
 
-def customer_key() -> Column:
-    """The integer part of a raw line's numeric id as text, so 10234.9 gives "10234"; null for guests."""
-    raw_id = F.col("customer_id").cast("double")
+def customer_key(number: Column | None = None) -> Column:
+    """The integer part of a numeric id, by default a raw line's, as text: 10234.9 gives "10234". Null for guests."""
+    raw_id = (F.col("customer_id") if number is None else number).cast("double")
     digits = F.coalesce(raw_id.try_cast("long").cast("string"), F.format_string("%.0f", raw_id))
-    return F.when(has_customer(), digits)
+    return F.when(is_finite(raw_id), digits)
 
 
 def _requirements() -> dict[str, Column]:

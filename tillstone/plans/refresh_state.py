@@ -17,6 +17,10 @@ from tillstone.sources.store import SnapshotStore
 # The batch that holds the lines of a full build. Instalments are numbered from 0.
 SEED = -1
 
+# Patterns of the folders, below the store, that hold the rows of a generation.
+TOTAL_BATCHES = "state/generation={generation}/refresh_totals/*/batch=*"
+MEMBER_BATCHES = "state/generation={generation}/refresh_members/buckets=*/*/batch=*"
+
 _MEMBER_SCHEMA = columns(customer_id=STRING, counter=INT, member=STRING)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillstone.operators import scoring, views
 from tillstone.operators.cleaning import clean_transactions
-from tillstone.plans import build, inventory, restate
+from tillstone.plans import build, inventory, restate, retention
 from tillstone.plans.backfill import backfill
+from tillstone.plans.ingest import PURCHASES, read_purchases
 from tillstone.plans.refresh import IncrementalRefresh
 from tillstone.plans.serving import ServingTable, in_declared_order, served_features
 from tillstone.queries.inputs import (
@@ -101,6 +102,15 @@ def backfill_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_declared_order(store.read_history(FEATURES_VIEW))
 
 
+def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the purchases and monthly snapshots, erase who has been inactive for over a year, and return the rest."""
+    store = empty_store(spark)
+    store.write(PURCHASES, clean_lines(spark, data_dir))
+    backfill(read_purchases(store), store, FIRST_MONTH, LAST_MONTH)
+    retention.purge_expired(store)
+    return in_declared_order(store.read_history(FEATURES_VIEW))
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lines into stored state in four instalments, by time of loading, and return the last snapshot."""
     refresh = IncrementalRefresh(empty_store(spark))

@@ -26,6 +26,12 @@ BUILD_STORE_AT = f"SELECT customer_id, {FEATURE_VALUES} FROM {FEATURES_DATED_JUL
 BACKFILL_SNAPSHOTS = f"SELECT customer_id, {FEATURE_VALUES} FROM {MONTHLY_FEATURES}"
 INCREMENTAL_REFRESH = CUSTOMER_FEATURES
 
+RETENTION_PURGE = f"""
+{BACKFILL_SNAPSHOTS} WHERE customer_id NOT IN (
+    SELECT customer_id FROM {at_latest(LINES)}
+    GROUP BY customer_id HAVING max(invoice_ts) < max(snapshot) - INTERVAL 365 DAY)
+"""
+
 SNAPSHOT_HISTORY = f"""
 WITH lines AS {LINES}, runs AS (
     SELECT run_id, started_at,

@@ -29,14 +29,19 @@ def _quoted(path: str) -> str:
     return "'{}'".format(path.replace("\\", "\\\\").replace("'", "\\'"))
 
 
+def write_buckets(rows: DataFrame, path: str, buckets: int) -> None:
+    """Write one batch of a :class:`RowSet`, as a file per bucket."""
+    writer = rows.repartition(buckets, *rows.columns).write.bucketBy(buckets, *rows.columns)
+    with _table_name(rows.sparkSession) as name:
+        writer.saveAsTable(name, "parquet", "overwrite", path=files.qualified(rows.sparkSession, path))
+
+
 @dataclass(frozen=True)
 class _BucketedBatches(AppendTable):
     buckets: int
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        writer = rows.repartition(self.buckets, *rows.columns).write.bucketBy(self.buckets, *rows.columns)
-        with _table_name(self.spark) as name:
-            writer.saveAsTable(name, "parquet", "overwrite", path=files.qualified(self.spark, path))
+        write_buckets(rows, path, self.buckets)
 
 
 @dataclass(frozen=True)

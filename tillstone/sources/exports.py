@@ -95,6 +95,12 @@ def has_incomplete_header() -> Column:
     return F.coalesce(F.array_min("layout.positions"), F.lit(-1)) < 0
 
 
+def named_customer() -> Column:
+    """The number in the customer's field of a ``raw_line`` with its ``layout``, whatever the other fields hold."""
+    position = F.col("layout.positions")[list(HEADER_NAMES).index("customer_id")]
+    return csv_fields.parse_number(csv_fields.unquote(F.get(csv_fields.split_fields(F.col("raw_line")), position)))
+
+
 def _without_ending(line: Column) -> Column:
     """Lines are split at line feeds only, so that a stray carriage return inside a field stays there."""
     return F.rtrim(line, F.lit("\r"))

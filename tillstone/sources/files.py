@@ -44,6 +44,13 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
     return {status.getPath().getName().removeprefix(f"{column}=") for status in file_system.globStatus(pattern) or ()}
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a pattern, relative to that folder."""
+    file_system, whole_pattern = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    paths = [status.getPath().toString().split("/") for status in file_system.globStatus(whole_pattern) or ()]
+    return ["/".join(names[-1 - pattern.count("/") :]) for names in paths]
+
+
 def first_file(spark: SparkSession, folder: str, name_pattern: str) -> str | None:
     """The first name in a folder that matches a pattern, or None if there is none."""
     file_system, pattern = _resolve(spark, f"{escape_glob(folder)}/{name_pattern}")

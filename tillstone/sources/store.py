@@ -23,6 +23,12 @@ class SnapshotNotFoundError(FileNotFoundError):
     """The store does not hold the view or the snapshot that was asked for."""
 
 
+def date_of_folder(name: str) -> date | None:
+    """The date that the name of a snapshot's folder stands for."""
+    value = name.removeprefix(f"{SNAPSHOT_DATE}=")
+    return None if value == _UNDATED else date.fromisoformat(value)
+
+
 def _dated(rows: DataFrame, snapshot_date: date | None) -> DataFrame:
     return rows.withColumn(SNAPSHOT_DATE, F.lit(snapshot_date).cast("date"))
 
@@ -64,7 +70,7 @@ class SnapshotStore:
                 rows.drop(SNAPSHOT_DATE).limit(0).write.mode("overwrite").parquet(folder)
 
     def mark(self, view: str, snapshot_date: date | None, marker: str) -> None:
-        """Label a snapshot. The label goes when the snapshot is replaced."""
+        """Label a snapshot, in capitals. The label goes when the snapshot is replaced."""
         files.touch(self.spark, f"{self.path(view, snapshot_date)}/_{marker}")
 
     def dates(self, view: str, marker: str | None = None) -> list[date | None]:
