@@ -55,6 +55,20 @@ def test_quotations_are_found_at_every_alignment_and_clean_texts_are_not(spark):
     )
 
 
+def test_a_long_quotation_is_found_wherever_a_sentence_was_rewritten(spark):
+    # Made up for the test: quotations of 300-word items, with a run of words replaced on purpose.
+    def rewritten(item: str, start: int, count: int) -> str:
+        return f"{prose(7, 13)} {with_word_changed(item, *range(start, start + count))} {prose(8, 5)}"
+
+    items = [prose(seed, 300) for seed in range(100, 110)]
+    planted = [(number, rewritten(item, start, 20)) for number, item in enumerate(items) for start in (0, 140, 280)]
+    too_different = rewritten(items[0], 100, 100)
+    docs, known = documents(spark, numbered([*[text for _, text in planted], too_different])), benchmark(spark, items)
+    found = contamination.find_contamination(docs, known).select("doc_id", F.explode("item_ids"))
+    assert bag(found) == Counter((doc_id, number) for doc_id, (number, _) in enumerate(planted))
+    assert bag(contamination.drop_contaminated(docs, known), "text") == Counter([(too_different,)])
+
+
 def test_a_benchmark_beyond_one_index_is_searched_in_parts(cluster_like, monkeypatch):
     monkeypatch.setattr(contamination, "INDEX_ENTRIES", 4000)
     items = [prose(seed, 14) for seed in range(4)]

@@ -33,11 +33,8 @@ def _words() -> Column:
 
 
 def _item_windows(items: DataFrame, max_width: int) -> DataFrame:
-    """Fingerprint each item at all alignments of its window; for a very long item, at those around its middle."""
-    possible = F.size("features") - F.col("width") + 1
-    alignments = F.least(possible, 2 * F.col("stride"))
-    first = F.shiftright(possible - alignments, 1)
-    shifted = items.withColumn("offset", F.explode(F.sequence(first, first + alignments - 1)))
+    """Fingerprint each item at all alignments of its window, so that any part of it can lead to a quotation."""
+    shifted = items.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("features") - F.col("width"))))
     cut = shifted.withColumn("window", F.slice("features", F.col("offset") + 1, F.col("width")))
     code = simhash.fingerprint("window", max_width).alias("item_fingerprint")
     return cut.select("item", "offset", F.size("words").alias("length"), "width", code).distinct()
