@@ -158,6 +158,40 @@ def test_rare_products_and_an_eleventh_neighbour_are_recommended_among_many_unre
     assert tuples(lists.where("customer_id IN ('1', '2') AND position = 1")) == [("1", 1, "TWIN"), ("2", 1, "N10")]
 
 
+def test_a_rare_product_leads_to_the_common_one_that_it_is_always_bought_with(spark, store):
+    baskets = [["ADDON", "COMMON"], ["COMMON", "REFILL"]] * 3 + [["COMMON", "USUAL"]] * 4 + [["COMMON"]] * 190
+    baskets += [["BEST"]] * 201
+    sales = [line(customer_id=100.0 + buyer, stock_code=code) for buyer, codes in enumerate(baskets) for code in codes]
+    sales += [line(customer_id=1.0, stock_code="ADDON"), line(customer_id=2.0, stock_code="REFILL")]
+    lists = recommender.recommend_products(purchases(spark, sales), store, OCTOBER)
+    assert tuples(lists.where("customer_id IN ('1', '2') AND position = 1")) == [("1", 1, "COMMON"), ("2", 1, "COMMON")]
+    assert tuples(store.read_latest(recommender.PRODUCT_NEIGHBOURS), "stock_code", "neighbour", "affinity") == [
+        ("ADDON", "COMMON", 7500),
+        ("COMMON", "ADDON", 150),
+        ("COMMON", "REFILL", 150),
+        ("COMMON", "USUAL", 200),
+        ("REFILL", "COMMON", 7500),
+        ("USUAL", "COMMON", 10000),
+    ]
+
+
+def test_recommendations_equal_a_plain_sum_over_all_links(spark, data_dir, lines, store):
+    known = lines[lines.invoice_ts <= OCTOBER].dropna(subset="stock_code")
+    bought = known.groupby(["customer_id", "stock_code"]).size().unstack(fill_value=0)
+    held = known.groupby(["customer_id", "invoice", "stock_code"]).size().unstack(fill_value=0)
+    held = held.reindex(columns=bought.columns, fill_value=0).clip(upper=1).to_numpy(float)
+    shared = held.T @ held
+    affinity = np.where(shared >= 3, 10000 * shared // np.maximum(shared.diagonal(), 1)[:, None], 0)
+    owned = bought.to_numpy() > 0
+    rank = np.argsort(-owned.sum(axis=0), kind="stable").argsort() + 1
+    appeal = bought.to_numpy() @ affinity + np.where(rank <= owned.sum(axis=1)[:, None] + 10, 0.5 / rank, 0)
+    best = np.argsort(np.where(owned, np.inf, -appeal), kind="stable")[:, :10]
+
+    lists = recommender.recommend_products(clean_lines(spark, data_dir), store, OCTOBER).toPandas()
+    found = lists.pivot(index="customer_id", columns="position", values="stock_code").loc[bought.index]
+    assert found.to_numpy().tolist() == bought.columns.to_numpy()[best].tolist()
+
+
 def test_clusters_equal_plain_k_means(spark, data_dir, store):
     scored = features.rfm_segments(spark, data_dir)
     found = by_customer(clusters.rfm_clusters(scored.repartition(3), store))
