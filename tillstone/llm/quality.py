@@ -1,9 +1,10 @@
-"""Quality rules whose cutoffs come from each language and source, not from fixed numbers.
+"""Quality rules whose cutoffs follow the quartiles of each language and source, with a fixed least margin.
 
 A signal's distribution is kept as a histogram with logarithmic buckets (Masson et al., "DDSketch", 2019).
 Such sketches merge by adding counts, so the cutoffs do not depend on how the rows are partitioned, and
 the sketches of separate crawls can be stored and combined. A document fails if a signal lies beyond
 Tukey's far fences: three interquartile ranges outside the quartiles of its own language and source.
+A range below the rule's ``least_spread`` counts as that much, which is usual in a uniform source.
 """
 
 from __future__ import annotations
