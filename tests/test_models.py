@@ -9,15 +9,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, column, line, purchases, tuples
+from tests.builders import at, column, line, purchases, stages_run, tuples
 from tests.comparison import assert_same
 from tests.odd_tables import odd_tables, write_tables
-from tillstone.models import clusters, lifetime, likelihood, outliers, propensity, recommender
+from tillstone.models import appeals, clusters, lifetime, likelihood, outliers, propensity, recommender
 from tillstone.operators import views
 from tillstone.plans.build import build_views
 from tillstone.queries import features, predictions
 from tillstone.queries.inputs import JULY, OCTOBER, clean_lines, read_table
-from tillstone.sources.store import SnapshotNotFoundError
+from tillstone.sources.store import SnapshotNotFoundError, SnapshotStore
+from tillstone.workspace import literal_table
 
 
 @pytest.fixture(scope="module")
@@ -192,6 +193,46 @@ def test_recommendations_equal_a_plain_sum_over_all_links(spark, data_dir, lines
     assert found.to_numpy().tolist() == bought.columns.to_numpy()[best].tolist()
 
 
+def test_candidates_are_not_shuffled_when_the_links_are_too_large_to_broadcast(cluster_like, tmp_path):
+    products, customers, owned = 300, 400, 30
+    sales = [line(invoice=invoice, stock_code=f"{code:03}") for invoice in "123" for code in range(products)]
+    sales += [
+        line(customer_id=100.0 + buyer, invoice=None, stock_code=f"{(buyer + step) % products:03}")
+        for buyer in range(customers)
+        for step in range(owned)
+    ]
+    with stages_run(cluster_like) as stages:
+        store = SnapshotStore(cluster_like, str(tmp_path))
+        lists = recommender.recommend_products(purchases(cluster_like, sales), store, OCTOBER)
+    assert lists.count() == 10 * customers
+    assert store.read_latest(recommender.PRODUCT_NEIGHBOURS).count() == products * (products - 1)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < customers * products
+
+
+@pytest.mark.parametrize("strongest", [3, 10_000])
+def test_appeals_in_many_blocks_equal_a_matrix_product(cluster_like, monkeypatch, strongest):
+    monkeypatch.setattr(appeals, "LINKS_PER_BLOCK", 2000)
+    monkeypatch.setattr(appeals, "TERMS_PER_STEP", 500)
+    rng, size = np.random.default_rng(strongest), 90
+    affinity = (rng.random((size, size)) ** 4 * strongest).astype(int)
+    bought = rng.integers(1, 4, (60, size)) * (rng.random((60, size)) < np.geomspace(0.02, 1, 60)[:, None])
+    rank = rng.permutation(size) + 1
+    links = [(one, affinity[one, other], other, rank[other]) for one, other in np.argwhere(affinity)]
+    preferences = [(str(buyer), item, bought[buyer, item]) for buyer, item in np.argwhere(bought)]
+    found = appeals.leading_appeals(
+        literal_table(cluster_like, preferences, "customer_id string, item int, purchases long"),
+        literal_table(cluster_like, links, "item int, affinity long, neighbour int, sales_rank long"),
+        10,
+    ).collect()
+
+    appeal = np.where(bought, 0, bought @ affinity)
+    bonus = np.where(rank <= (bought > 0).sum(axis=1)[:, None] + 10, 0.5 / rank, 0)
+    place = np.argsort(-(appeal + bonus), kind="stable").argsort()
+    exact = {(str(buyer), item, appeal[buyer, item]): place[buyer, item] for buyer, item in np.argwhere(appeal)}
+    assert {row for row in exact if exact[row] < 10} <= set(found) <= set(exact)
+    assert len(found) == len(set(found))
+
+
 def test_clusters_equal_plain_k_means(spark, data_dir, store):
     scored = features.rfm_segments(spark, data_dir)
     found = by_customer(clusters.rfm_clusters(scored.repartition(3), store))
