@@ -70,6 +70,14 @@ def test_votes_add_spans_and_leave_lookalikes_alone(cluster_like):
     assert [row.text for row in redacted.orderBy("doc_id").collect()] == [*changed.values(), *unchanged]
 
 
+@pytest.mark.parametrize(("usual_word", "is_redacted"), [("token", True), ("checksum", False)])
+def test_a_span_without_votes_is_judged_by_its_lookalikes_in_the_corpus(spark, usual_word, is_redacted):
+    code = "0a1b2c3d4e5f" * 3
+    texts = [f'x = "{code}"', f"see {code}", *[f'{usual_word} = "{code}"', f"commit {code}"] * 30]
+    assigned, plain = redact_personal_data(documents(spark, numbered(texts))).orderBy("doc_id").take(2)
+    assert (assigned.text, plain.text) == ('x = "[SECRET]"' if is_redacted else texts[0], texts[1])
+
+
 def test_reliabilities_are_recovered_from_agreement_alone():
     rng, truth = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.65])
     labels = rng.choice([-1, 1], (50_000, 1))

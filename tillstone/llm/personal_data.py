@@ -2,7 +2,8 @@
 
 Patterns propose spans. Regex, gazetteer and context labelers vote on each; expectation-maximisation
 estimates from their agreement over the whole corpus how reliable they are; and the resulting soft labels
-train the classifier that decides. The texts are only ever touched by built-in expressions.
+train a classifier on each span's kind, shape and context. It decides the spans on which the labelers are
+silent or tied. The texts are only ever touched by built-in expressions.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ UNSUPPORTED_ODDS = -4.0
 
 
 class SpanModel(NamedTuple):
-    """The estimated reliability of each labeler, and the classifier's weight for each feature."""
+    """The estimated reliability of each labeler, and the weight of each vote and trait in a span's log odds."""
 
     reliabilities: dict[str, float]
     weights: dict[str, float]
@@ -101,25 +102,33 @@ def candidates(docs: DataFrame) -> DataFrame:
     )
 
 
+def _traits() -> dict[str, Column]:
+    """What the classifier sees of a candidate. Given the votes too, it would only repeat the label model."""
+    traits = {name: F.col(name) for name in ("is_long", "is_mixed", "is_assigned")}
+    traits |= {f"is_{name}": F.col("kind") == name for name in KINDS}
+    return {name: trait.cast("int") for name, trait in traits.items()}
+
+
 def _features() -> dict[str, Column]:
-    features = {name: F.col(name) for name in (*LABELERS, "is_long", "is_mixed", "is_assigned")}
-    features["unsupported"] = F.greatest(*LABELERS) <= 0
-    features |= {f"is_{name}": F.col("kind") == name for name in KINDS}
-    return {name: feature.cast("int") for name, feature in features.items()}
+    """The terms of a candidate's log odds: its votes, and its traits where the votes are absent or tied."""
+    undecided = (sum(map(F.col, LABELERS)) == 0).cast("int")
+    features = {name: F.col(name) for name in LABELERS}
+    features["unsupported"] = (F.greatest(*LABELERS) <= 0).cast("int") * (1 - undecided)
+    return features | {name: trait * undecided for name, trait in _traits().items()}
 
 
 def fit_span_model(voted: DataFrame) -> SpanModel:
     """Fit the label model and the classifier on all rows of :func:`candidates`, by the counts of their patterns."""
-    features = _features()
-    patterns = voted.groupBy(*[feature.alias(name) for name, feature in features.items()]).count().collect()
-    table = np.array(sorted(patterns), float).reshape(-1, len(features) + 1)
-    values, counts = table[:, :-1], table[:, -1]
-    reliabilities = estimate_reliabilities(values[:, : len(LABELERS)], counts)
-    label_model = dict(zip(LABELERS, log_odds(reliabilities), strict=True)) | {"unsupported": UNSUPPORTED_ODDS}
-    start = np.array([label_model.get(name, 0.0) for name in features])
-    weights = fit_soft_logistic(values, values @ start, counts, start)
+    traits = _traits()
+    patterns = voted.groupBy(*LABELERS, *[trait.alias(name) for name, trait in traits.items()]).count().collect()
+    table = np.array(sorted(patterns), float).reshape(-1, len(LABELERS) + len(traits) + 1)
+    votes, values, counts = table[:, : len(LABELERS)], table[:, len(LABELERS) : -1], table[:, -1]
+    reliabilities = estimate_reliabilities(votes, counts)
+    soft_labels = votes @ log_odds(reliabilities) + UNSUPPORTED_ODDS * (votes.max(axis=1) <= 0)
+    learned = fit_soft_logistic(values, soft_labels, counts, np.zeros(len(traits)))
+    weights = [*log_odds(reliabilities).tolist(), UNSUPPORTED_ODDS, *learned.tolist()]
     return SpanModel(
-        dict(zip(LABELERS, reliabilities.tolist(), strict=True)), dict(zip(features, weights.tolist(), strict=True))
+        dict(zip(LABELERS, reliabilities.tolist(), strict=True)), dict(zip(_features(), weights, strict=True))
     )
 
 
@@ -145,7 +154,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, min_prob
     """For each row of ``docs``: ``doc_id`` and ``spans`` of ``kind``, ``start``, exclusive ``end`` and ``is_base``.
 
     Offsets count code points; spans that start together are in the order of their kinds. Base spans are the
-    well-formed emails, IP addresses, cards and international phone numbers. The classifier, which is fitted on
+    well-formed emails, IP addresses, cards and international phone numbers. The model, which is fitted on
     ``docs`` unless one is given, adds others, except inside a base span. A null or empty text has no spans.
     Texts of any length are searched whole, repeated rows and null ids are reported like any other, other
     columns are ignored, and an empty table gives an empty result.
