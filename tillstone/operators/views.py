@@ -26,7 +26,6 @@ from tillstone.functions.numbers import from_units, round_to
 from tillstone.operators.scoring import rfm_segments, rfm_segments_within
 from tillstone.operators.totals import ALL_COUNTERS, RFM_COUNTERS, STEP, customer_totals, totals_by_step
 from tillstone.schema import FEATURE_COLUMNS, RFM_COLUMNS, STATS_COLUMNS
-from tillstone.workspace import materialize
 
 
 def monetary_of(revenue_units: Column) -> Column:
@@ -96,7 +95,7 @@ def customer_rfm(lines: DataFrame, snapshot: Snapshot = None) -> DataFrame:
     nothing, so an earlier snapshot gives negative recencies; see :func:`features_as_of`.
     """
     moment = parse_snapshot(snapshot)
-    totals = materialize(customer_totals(lines, RFM_COUNTERS))
+    totals = customer_totals(lines, RFM_COUNTERS)
     return with_rfm(totals, moment_literal(moment or latest_purchase(totals))).select(*RFM_COLUMNS)
 
 
@@ -108,7 +107,7 @@ def customer_stats(lines: DataFrame) -> DataFrame:
 def unscored_features(lines: DataFrame, snapshot: Snapshot = None) -> DataFrame:
     """:func:`customer_features` without the scores, which saves the sort."""
     moment = parse_snapshot(snapshot)
-    totals = materialize(customer_totals(lines))
+    totals = customer_totals(lines)
     return with_stats(with_rfm(totals, moment_literal(moment or latest_purchase(totals))))
 
 

@@ -18,7 +18,7 @@ from tillstone.plans.refresh_state import SEED, RefreshState
 from tillstone.schema import FEATURES_VIEW, RFM_VIEW, SCORED_RFM_COLUMNS, STATS_COLUMNS, STATS_VIEW
 from tillstone.sources.exports import USUAL_FORMAT, ExportFormat
 from tillstone.sources.store import SnapshotStore
-from tillstone.workspace import concurrently, materialize
+from tillstone.workspace import concurrently
 
 PARTIAL_VIEWS = {RFM_VIEW: SCORED_RFM_COLUMNS, STATS_VIEW: STATS_COLUMNS}
 
@@ -70,7 +70,7 @@ def build_views(
     moment, state = parse_snapshot(snapshot), RefreshState.start_anew(store)
     if refreshable:
         state.merge(lines, SEED)
-    totals = state.totals.read() if refreshable else materialize(customer_totals(lines))
+    totals = state.totals.read() if refreshable else customer_totals(lines)
     return publish_totals(totals, store, moment, merged_only=merged_only)
 
 
