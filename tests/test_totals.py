@@ -2,21 +2,30 @@
 
 from contextlib import ExitStack
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import line, purchases, stages_run, tuples
+from tests.builders import line, plan_of, purchases, stages_run, tuples, write_table
 from tillstone.operators import totals
+from tillstone.queries.catalog import JOBS
+from tillstone.schema import INPUT_TABLES
 from tillstone.session import SMALL_TASKS, defaults_applied
 
 SPLIT_SIZE, PARTITION_SIZE = SMALL_TASKS
 
+JOBS_ON_TOTALS = [
+    "features_as_of",
+    "rebuild_comparison",
+]
+
 
 def task_memory(stages: list) -> float:
     return max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages)
 
 
 def test_totals_take_far_less_task_memory_than_one_aggregation_with_the_same_result(spark):
-    products = spark.range(1_000_000, numPartitions=1).select(F.col("id").cast("string").alias("stock_code"))
+    # Task memory comes in pages of up to 64 MB, so it takes millions of rows to see what each one costs.
+    products = spark.range(4_000_000, numPartitions=1).select(F.col("id").cast("string").alias("stock_code"))
     lines = products.crossJoin(F.broadcast(purchases(spark, [line()]).drop("stock_code")))
     counts = [F.count_distinct(name).alias(counter) for counter, name in totals.COUNTED_COLUMNS.items()]
     with stages_run(spark) as plain:
@@ -36,6 +45,21 @@ def test_totals_are_summed_in_small_tasks_unless_the_session_sets_a_size(spark,
     assert session.conf.getAll == before
 
 
+@pytest.mark.parametrize("name", JOBS_ON_TOTALS)
+def test_a_job_plans_its_totals_in_small_tasks_without_copies_of_the_lines(spark, tmp_path, monkeypatch, name):
+    def check_and_stop(rows):
+        assert "Expand" not in plan_of(rows)
+        assert spark.conf.get(SPLIT_SIZE) == "16m"
+        raise InterruptedError
+
+    for table in INPUT_TABLES:
+        write_table(tmp_path / f"{table}.parquet", table, [line()] if table == "invoice_lines" else [])
+    monkeypatch.setattr(totals, "materialize", check_and_stop)
+    with pytest.raises(InterruptedError):
+        JOBS[name](spark, str(tmp_path))
+    assert spark.conf.get(SPLIT_SIZE, None) is None
+
+
 def test_borrowed_settings_last_until_all_overlapping_jobs_have_ended(spark):
     session = spark.newSession()
     with ExitStack() as longer:
