@@ -16,6 +16,7 @@ SPLIT_SIZE, PARTITION_SIZE = SMALL_TASKS
 JOBS_ON_TOTALS = [
     "features_as_of",
     "rebuild_comparison",
+    "snapshot_overwrite",
 ]
 
 
