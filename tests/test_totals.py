@@ -17,6 +17,7 @@ JOBS_ON_TOTALS = [
     "features_as_of",
     "rebuild_comparison",
     "snapshot_overwrite",
+    "snapshot_undated",
 ]
 
 
