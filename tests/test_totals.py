@@ -18,6 +18,7 @@ JOBS_ON_TOTALS = [
     "rebuild_comparison",
     "snapshot_overwrite",
     "snapshot_undated",
+    "approx_lookalikes",
 ]
 
 
