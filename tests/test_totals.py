@@ -19,6 +19,7 @@ JOBS_ON_TOTALS = [
     "snapshot_overwrite",
     "snapshot_undated",
     "approx_lookalikes",
+    "batch_lookup",
 ]
 
 
