@@ -20,6 +20,7 @@ JOBS_ON_TOTALS = [
     "snapshot_undated",
     "approx_lookalikes",
     "batch_lookup",
+    "build_store_at",
 ]
 
 
