@@ -22,6 +22,7 @@ JOBS_ON_TOTALS = [
     "batch_lookup",
     "build_store_at",
     "customer_features",
+    "feature_correlations",
 ]
 
 
