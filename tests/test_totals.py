@@ -23,6 +23,7 @@ JOBS_ON_TOTALS = [
     "build_store_at",
     "customer_features",
     "feature_correlations",
+    "feature_lookup",
 ]
 
 
