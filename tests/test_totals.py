@@ -24,6 +24,7 @@ JOBS_ON_TOTALS = [
     "customer_features",
     "feature_correlations",
     "feature_lookup",
+    "feature_statistics",
 ]
 
 
