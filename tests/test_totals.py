@@ -25,6 +25,7 @@ JOBS_ON_TOTALS = [
     "feature_correlations",
     "feature_lookup",
     "feature_statistics",
+    "unusual_customers",
 ]
 
 
