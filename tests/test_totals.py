@@ -27,6 +27,7 @@ JOBS_ON_TOTALS = [
     "feature_statistics",
     "unusual_customers",
     "segment_distribution",
+    "store_summary",
 ]
 
 
