@@ -28,6 +28,7 @@ JOBS_ON_TOTALS = [
     "unusual_customers",
     "segment_distribution",
     "store_summary",
+    "stream_feature_lookup",
 ]
 
 
