@@ -29,6 +29,7 @@ JOBS_ON_TOTALS = [
     "segment_distribution",
     "store_summary",
     "stream_feature_lookup",
+    "top_by_frequency",
 ]
 
 
