@@ -30,6 +30,7 @@ JOBS_ON_TOTALS = [
     "store_summary",
     "stream_feature_lookup",
     "top_by_frequency",
+    "top_by_monetary",
 ]
 
 
