@@ -31,6 +31,7 @@ JOBS_ON_TOTALS = [
     "stream_feature_lookup",
     "top_by_frequency",
     "top_by_monetary",
+    "top_by_recency",
 ]
 
 
