@@ -33,6 +33,7 @@ JOBS_ON_TOTALS = [
     "top_by_monetary",
     "top_by_recency",
     "top_by_rfm_score",
+    "top_customers",
 ]
 
 
