@@ -2,16 +2,20 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import plan_of
 from tests.llm.corpora import ODD_ROWS, corpus_folder, documents, numbered
-from tillstone.llm import elias_fano
+from tillstone.llm import elias_fano, token_blocks
+from tillstone.llm.frames import stage
 from tillstone.llm.ngram_model import load_ngram_model, score_texts, train_ngram_model
-from tillstone.llm.ngram_trie import PRIOR, RESTS, SHARES, TRUST
+from tillstone.llm.ngram_trie import PRIOR, RESTS, SHARES, TRUST, distinct_rows
 from tillstone.llm.queries import likelihood_report
 
 
@@ -68,6 +72,15 @@ def test_elias_fano_gives_values_and_successors(count, largest):
     assert np.array_equal(found, np.isin(targets, values))
 
 
+@pytest.mark.parametrize("scale", [0, 1, 2**22, 2**60])
+@pytest.mark.parametrize("count", [0, 1, 512])
+def test_distinct_rows_of_any_width_are_sorted_and_numbered(count, scale):
+    rows = np.random.default_rng(count).integers(0, 5, (count, 4)) * scale
+    (distinct, numbers), expected = distinct_rows(list(rows.T)), np.unique(rows, axis=0)
+    assert np.array_equal(np.transpose(distinct), expected)
+    assert np.array_equal(expected[numbers], rows)
+
+
 def test_the_report_matches_brute_force_and_beats_word_counts_on_held_out_text(spark, tmp_path):
     rows = numbered(map(chatter, range(150))) + ODD_ROWS
     held_out = {row[0] for row in rows if row[0] is not None and zlib.crc32(str(row[0]).encode()) % 5 == 1}
@@ -92,6 +105,29 @@ def test_a_stored_model_of_many_shards_and_a_spread_pair_gives_the_same_scores(c
     assert_scores(score_texts(documents(cluster_like, rows), model), expected)
 
 
+def test_words_and_blocks_are_never_shuffled_at_once_and_ids_travel_packed(cluster_like, monkeypatch):
+    words = [f"w{number:04}" for number in range(3000)]
+    split = token_blocks.split_into_blocks(documents(cluster_like, numbered([" ".join(words)])), F.lit(True))
+    vocabulary, steps = stage(token_blocks.count_words(split)), []
+
+    def recorded(rows):
+        staged = stage(rows)
+        steps.append((set(re.findall(r"hashpartitioning\((\w+)", plan_of(rows))), staged.count()))
+        return staged
+
+    monkeypatch.setattr(token_blocks, "stage", recorded)
+    (tokens,), _ = token_blocks.unpack(token_blocks.number_words(split, vocabulary, 2).toArrow()["tokens"], 1, 2)
+    assert tokens.tolist() == [*range(2, 3002), 1]
+    assert steps == [({"word"}, 3), ({"block", "owner"}, 1)]
+
+
+def test_blocks_are_filled_across_arrow_batches(spark):
+    docs = spark.range(900, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit("word " * 2000).alias("text"))
+    blocks = token_blocks.split_into_blocks(docs, F.lit(True)).orderBy("block").select("doc_ids").collect()
+    assert len(blocks) == 2
+    assert blocks[0].doc_ids + blocks[1].doc_ids == list(range(900))
+
+
 def test_empty_tables_give_an_empty_model_and_no_scores(spark):
     model = train_ngram_model(documents(spark, []))
     assert score_texts(documents(spark, numbered(["a b"])), model).collect() == [(0, 3, 0, 0.0, 0.0)]

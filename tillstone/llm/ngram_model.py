@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillstone.llm import ngram_trie
 from tillstone.llm.frames import Batches, discard, map_batches, offsets_of, places_within, runs_of, slices, stage
-from tillstone.llm.ngram_trie import NO_WORD, RESTS, SHARES, Columns, distinct_rows
+from tillstone.llm.ngram_trie import NO_WORD, RESTS, SHARES, Columns, distinct_rows, number_rows
 from tillstone.llm.token_blocks import END, byte_width, count_words, number_words, pack, split_into_blocks, unpack
 from tillstone.sources.files import qualified
 from tillstone.workspace import literal_table, scratch_folder
@@ -72,9 +72,13 @@ class Layout:
     def _hot_rows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashed pairs are hot, and their columns of ``hot``."""
         listed = np.append(_pair_hash(*self.hot[:2]), -1)
-        places = np.searchsorted(listed[:-1], hashes)
-        rows = np.flatnonzero(listed[places] == hashes)
-        return rows, self.hot[:, places[rows]]
+        # The low bits rule out most pairs without a search.
+        possible = np.zeros(2**16, bool)
+        possible[listed & 0xFFFF] = True
+        rows = np.flatnonzero(possible[hashes & 0xFFFF])
+        places = np.searchsorted(listed[:-1], hashes[rows])
+        is_hot = listed[places] == hashes[rows]
+        return rows[is_hot], self.hot[:, places[is_hot]]
 
     def shard_of(self, paths: Columns) -> np.ndarray:
         hashes = _pair_hash(*paths[:2])
@@ -134,7 +138,8 @@ def _learned_paths(batches: Batches, layout: Layout) -> Iterator[list[np.ndarray
 def _route(paths: Columns, layout: Layout) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
     """The shards that paths belong to, how many distinct paths each gets, those paths, and each path's number."""
     (shards, *distinct), numbers = distinct_rows([layout.shard_of(paths), *paths])
-    return *np.unique(shards, return_counts=True), distinct, numbers
+    sizes = np.bincount(shards)
+    return np.flatnonzero(sizes), sizes[sizes > 0], distinct, numbers
 
 
 def _plan(vocabulary: DataFrame, order: int, shard_tokens: int) -> Layout:
@@ -234,7 +239,7 @@ def _scores(blocks: DataFrame, model: NgramModel) -> DataFrame:
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         layout = shipped.value
         paths, lengths = _paths(block, layout)
-        numbers = _route(paths, layout)[-1]
+        _, numbers = number_rows([layout.shard_of(paths), *paths])
         codes, _ = unpack(answers.sort_by("shard")["codes"], 2 * layout.order - 3, 1)
         counts = layout.count_of(paths[1])
         unigram = (counts + 0.5) / (layout.tokens + 0.5 * (layout.words + 1))

@@ -40,18 +40,30 @@ def rest_of(context_counts: np.ndarray) -> np.ndarray:
     return 1 - TRUST * context_counts / (context_counts + PRIOR)
 
 
-def distinct_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct rows of non-negative columns in lexicographic order, and for each row its number among them."""
-    key, bound = np.zeros(len(columns[0]), np.int64), 1
+def number_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row of non-negative columns first occurs, in lexicographic order, and each row's number."""
+    places = np.arange(len(columns[0]))
+    shift, keys, free_bits = len(places).bit_length(), [], -1
     for column in columns:
-        size = int(column.max(initial=0)) + 1
-        if bound * size >= 2**63:
-            key, bound = np.unique(key, return_inverse=True)[1], len(key)
-        key, bound = key * size + column, bound * size
-    order = np.argsort(key)
-    is_first, numbers = starts_run(key[order]), np.empty_like(order)
+        if int(column.max(initial=0)).bit_length() > 63 - shift:
+            column = np.unique(column, return_inverse=True)[1]
+        bits = int(column.max(initial=0)).bit_length()
+        if bits > free_bits:
+            keys, free_bits = [*keys, np.int64(0)], 63 - shift
+        keys[-1], free_bits = keys[-1] << bits | column, free_bits - bits
+    # With each row's place in the low bits, a plain sort is stable, and several times quicker than an argsort.
+    order = places
+    for key in reversed(keys):
+        order = order[np.sort(key[order] << shift | places) & ((1 << shift) - 1)]
+    is_first, numbers = starts_run(*[key[order] for key in keys]), np.empty_like(order)
     numbers[order] = np.cumsum(is_first) - 1
-    return [column[order[is_first]] for column in columns], numbers
+    return order[is_first], numbers
+
+
+def distinct_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of non-negative columns in lexicographic order, and for each row its number among them."""
+    firsts, numbers = number_rows(columns)
+    return [column[firsts] for column in columns], numbers
 
 
 def build(
@@ -94,15 +106,17 @@ class Trie:
 
     def look_up(self, paths: Columns) -> list[np.ndarray]:
         """Walk down each path. The result has the share codes of its first two words, their rest codes, and so on."""
-        nodes, found = self._roots.successor(paths[0])
+        is_first = starts_run(paths[0])
+        root = np.cumsum(is_first) - 1
+        nodes, found = (answer[root] for answer in self._roots.successor(paths[0][is_first]))
         rows, nodes, answers = np.flatnonzero(found), nodes[found], []
         for words, (pointers, values, *codes) in zip(paths[1:], self._levels, strict=True):
             # A level's values start with an extra 0, so that the base of a group stands just before it.
             is_first = starts_run(nodes)
-            context, start = np.cumsum(is_first) - 1, pointers[nodes[is_first]]
-            base, end = values[start][context], pointers[nodes[is_first] + 1][context]
-            place, found = values.successor(base + words[rows])
-            found &= (place <= end) & (words[rows] != NO_WORD)
+            context, parents, wanted = np.cumsum(is_first) - 1, nodes[is_first], words[rows]
+            base, end = values[pointers[parents]][context], pointers[parents + 1][context]
+            place, found = values.successor(base + wanted)
+            found = np.flatnonzero(found & (place <= end) & (wanted != NO_WORD))
             rows, nodes = rows[found], place[found] - 1
             for level_codes in codes[: 2 * len(self._levels) - 1 - len(answers)]:
                 answers.append(np.zeros(len(words), np.uint8))

@@ -7,7 +7,7 @@ word costs one row per block, and the vocabulary never has to fit on one machine
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.llm.expressions import text_or_empty
-from tillstone.llm.frames import Batches, map_batches, offsets_of, places_within, slices, stage
+from tillstone.llm.frames import Batches, discard, map_batches, offsets_of, slices, stage
 from tillstone.workspace import literal_table
 
 BLOCK_BYTES = 6 * 2**20
@@ -24,32 +24,28 @@ BLOCK_BYTES = 6 * 2**20
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
 
+_CODE_BYTES = 4
+
 
 def pack(columns: Sequence[np.ndarray], sizes: np.ndarray, width: int) -> pa.Array:
     """Cut integer columns into runs of ``sizes`` rows, as one binary each with ``width`` bytes per value.
 
     Within a binary, the bytes of equal significance lie together, so that they compress well.
     """
-    planes = len(columns) * width
-    edges, stride = offsets_of(sizes) * planes, np.repeat(sizes, sizes)
-    packed, place = np.empty(edges[-1], np.uint8), np.repeat(edges[:-1], sizes) + places_within(sizes)
-    for column in columns:
-        for plane in column.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]:
-            packed[place] = plane
-            place += stride
-    buffers = [None, pa.py_buffer(pa.array(edges, pa.int32()).to_numpy()), pa.py_buffer(packed)]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    planes = np.empty((len(columns) * width, len(columns[0])), np.uint8)
+    for number, column in enumerate(columns):
+        digits = column.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
+        planes[number * width : (number + 1) * width] = digits.T[:width]
+    return pa.array([planes[:, start:end].copy().tobytes() for start, end in pairwise(offsets_of(sizes))], pa.binary())
 
 
 def unpack(binaries: pa.Array | pa.ChunkedArray, columns: int, width: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The columns and sizes that :func:`pack` was given."""
-    planes, packed = columns * width, np.frombuffer(b"".join(binaries.to_pylist()), np.uint8)
-    sizes = pc.binary_length(binaries).to_numpy().astype(np.int64) // planes
-    stride, place = np.repeat(sizes, sizes), np.repeat(offsets_of(sizes)[:-1] * planes, sizes) + places_within(sizes)
-    values = np.zeros((columns, len(place), 8), np.uint8)
-    for plane in range(planes):
-        values[plane // width, :, plane % width] = packed[place]
-        place += stride
+    runs = [np.frombuffer(binary, np.uint8).reshape(columns * width, -1) for binary in (b"", *binaries.to_pylist())]
+    sizes = np.array([run.shape[1] for run in runs[1:]], np.int64)
+    values = np.zeros((columns, sizes.sum(), 8), np.uint8)
+    for number, plane in enumerate(np.hstack(runs)):
+        values[number // width, :, number % width] = plane
     return list(values.view("<i8")[:, :, 0]), sizes
 
 
@@ -71,11 +67,23 @@ def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(row | {"codes": pack([codes], np.array([len(codes)]), byte_width(len(words)))})
 
 
+def _full_batches(batches: Batches) -> Batches:
+    """Regroup batches of any size into ``BLOCK_BYTES``. Smaller blocks would repeat more of each other's words."""
+    held, size = [], 0
+    for batch in slices(batches, "text", BLOCK_BYTES // 8):
+        held.append(batch)
+        if (size := size + batch.nbytes) >= BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def split_into_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     """Tokenize all documents, each block with its own list of ``words`` and their ``counts`` where ``learn`` holds."""
 
     def blocks(batches: Batches) -> Batches:
-        return map(_block, slices(batches, "text", BLOCK_BYTES))
+        return map(_block, _full_batches(batches))
 
     text = text_or_empty().alias("text")
     rows = docs.select(F.col("doc_id").cast("long"), learn.eqNullSafe(True).alias("learn"), text)
@@ -91,6 +99,7 @@ def count_words(blocks: DataFrame) -> DataFrame:
     order = [F.desc("count"), "word"]
     places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     placed = stage(counted.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    discard(counted)
     # One row per partition turns the places within the sorted slices into consecutive ids.
     summaries = sorted(placed.groupBy("slice").agg(F.min("place"), F.count("*")).collect())
     first_ids = accumulate((size for *_, size in summaries), initial=1)
@@ -99,17 +108,36 @@ def count_words(blocks: DataFrame) -> DataFrame:
     return shifted.select("word", "count", F.expr("place + shift AS id"))
 
 
+def _known_words(blocks: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
+    """The packed ``codes`` that words have in the block ``owner``, and their ``ids`` in the vocabulary."""
+
+    def pack_by_block(batches: Batches) -> Batches:
+        for batch in batches:
+            owners, codes, ids = (column.to_numpy() for column in batch.columns)
+            order, (distinct, sizes) = np.argsort(owners, kind="stable"), np.unique(owners, return_counts=True)
+            packed = {"codes": pack([codes[order]], sizes, _CODE_BYTES), "ids": pack([ids[order]], sizes, width)}
+            yield pa.record_batch({"owner": distinct, **packed})
+
+    entries = blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("code", "word"))
+    known = entries.join(vocabulary.hint("shuffle_hash"), "word").select("owner", "code", "id")
+    return map_batches(known, pack_by_block, "owner long, codes binary, ids binary")
+
+
 def number_words(blocks: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
     """Replace each block's own codes by the packed ``tokens`` of a vocabulary, in which an unknown word is 0."""
 
     def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
+        (known_codes,), _ = unpack(known["codes"], 1, _CODE_BYTES)
+        (known_ids,), _ = unpack(known["ids"], 1, width)
         ids = np.zeros(block["n_words"][0].as_py(), np.int64)
-        ids[known["code"].to_numpy()] = known["id"].to_numpy()
+        ids[known_codes] = known_ids
         (codes,), sizes = unpack(block["codes"], 1, byte_width(len(ids)))
         return block.drop_columns(["codes", "n_words"]).append_column("tokens", pack([ids[codes]], sizes, width))
 
-    entries = blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("code", "word"))
-    known = entries.join(vocabulary.hint("shuffle_hash"), "word").select("owner", "code", "id")
+    # Staging frees the shuffle of the words before that of the blocks is written.
+    known = stage(_known_words(blocks, vocabulary, width))
     coded = blocks.select("block", "doc_ids", "learn", "lengths", "codes", F.size("words").alias("n_words"))
     schema = "block long, doc_ids array<long>, learn array<boolean>, lengths array<long>, tokens binary"
-    return stage(coded.groupBy("block").cogroup(known.groupBy("owner")).applyInArrow(renumber, schema))
+    numbered = stage(coded.groupBy("block").cogroup(known.groupBy("owner")).applyInArrow(renumber, schema))
+    discard(known)
+    return numbered
