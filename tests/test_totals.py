@@ -42,8 +42,8 @@ def task_memory(stages: list) -> float:
 
 
 def test_totals_take_far_less_task_memory_than_one_aggregation_with_the_same_result(spark):
-    # Task memory comes in pages of up to 64 MB, so it takes millions of rows to see what each one costs.
-    products = spark.range(4_000_000, numPartitions=1).select(F.col("id").cast("string").alias("stock_code"))
+    # With a single partition, Spark would skip the shuffle and run both halves of an aggregation in one task.
+    products = spark.range(2_000_000, numPartitions=2).select(F.col("id").cast("string").alias("stock_code"))
     lines = products.crossJoin(F.broadcast(purchases(spark, [line()]).drop("stock_code")))
     counts = [F.count_distinct(name).alias(counter) for counter, name in totals.COUNTED_COLUMNS.items()]
     with stages_run(spark) as plain:
