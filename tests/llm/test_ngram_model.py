@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import plan_of
 from tests.llm.corpora import ODD_ROWS, corpus_folder, documents, numbered
-from tillstone.llm import elias_fano, token_blocks
+from tillstone.llm import elias_fano, ngram_model, ngram_trie, token_blocks
 from tillstone.llm.frames import stage
 from tillstone.llm.ngram_model import load_ngram_model, score_texts, train_ngram_model
 from tillstone.llm.ngram_trie import PRIOR, RESTS, SHARES, TRUST, distinct_rows
@@ -105,6 +105,38 @@ def test_a_stored_model_of_many_shards_and_a_spread_pair_gives_the_same_scores(c
     assert_scores(score_texts(documents(cluster_like, rows), model), expected)
 
 
+@pytest.mark.parametrize("learned_rows", [0, 60, 80])
+def test_only_texts_that_were_not_learned_from_are_sent_for_a_lookup(cluster_like, monkeypatch, learned_rows):
+    rows, answers, asked = numbered(map(chatter, range(80))), ngram_model._answers, []
+    monkeypatch.setattr(ngram_model, "_answers", lambda *given: asked.append(answers(*given)) or asked[-1])
+    docs, learn = documents(cluster_like, rows), F.col("doc_id") < learned_rows
+    _, scores = ngram_model.train_and_score(docs, learn, shard_tokens=300)
+    expected = brute_force([row[1] for row in rows[:learned_rows]], rows, 3)
+    assert_scores(scores, expected)
+    _, sizes = token_blocks.unpack(asked[0].toArrow()["codes"], 3, 1)
+    assert sizes.sum() <= sum(n_tokens for _, n_tokens, *_ in expected[learned_rows:])
+
+
+def test_sorted_paths_get_the_codes_of_scattered_ones_without_a_binary_search(monkeypatch):
+    rng = np.random.default_rng(0)
+    paths, _ = distinct_rows(list((2 ** (22 * rng.random((3, 60_000)))).astype(np.uint32)))
+    seen = rng.random(len(paths[0])) < 0.8
+    built = ngram_trie.build([words[seen] for words in paths], rng.integers(1, 9, seen.sum()), -1, lambda _, own: own)
+    trie, scattered = ngram_trie.Trie(np.frombuffer(built, np.uint8)), rng.integers(0, len(seen), 500)
+    expected = trie.look_up([words[scattered] for words in paths])
+    monkeypatch.setattr(elias_fano.EliasFano, "_search", None)
+    codes = np.array(trie.look_up(paths))
+    assert np.array_equal(codes[:, scattered], expected)
+    assert np.array_equal(codes[2] > 0, seen)
+
+
+def test_frequent_and_rare_words_of_a_large_vocabulary_get_their_counts():
+    first_ids, counts = np.array([0, 1, 65_536, 70_000]), np.array([0, 3, 2, 1])
+    layout = ngram_model.Layout(3, 1, 1, 90_000, 225_534, first_ids, counts, np.empty((4, 0), np.int64))
+    ids = np.array([0, 1, 65_535, 65_536, 69_999, 70_000, 90_000], np.uint32)
+    assert layout.count_of(ids).tolist() == [0, 3, 3, 2, 2, 1, 1]
+
+
 def test_words_and_blocks_are_never_shuffled_at_once_and_ids_travel_packed(cluster_like, monkeypatch):
     words = [f"w{number:04}" for number in range(3000)]
     split = token_blocks.split_into_blocks(documents(cluster_like, numbered([" ".join(words)])), F.lit(True))

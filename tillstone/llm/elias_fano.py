@@ -13,22 +13,39 @@ import numpy as np
 _HEADER_BYTES = 24
 _MAX_LOW_BITS = 56
 
+# Decoding this many values in a row costs about as much as one binary search among the packed ones.
+_DECODED_PER_TARGET = 8
+
+
+def _pack_low_bits(values: np.ndarray, width: int) -> bytes:
+    """64 values fill ``width`` words exactly, so values that are 64 places apart are shifted alike."""
+    lanes = np.zeros((-(-len(values) // 64), 64), np.int64)
+    np.bitwise_and(values, np.int64((1 << width) - 1), out=lanes.reshape(-1)[: len(values)])
+    words = np.zeros((width + 1, len(lanes)), "<u8")
+    for lane, low in enumerate(lanes.view(np.uint64).T):
+        word, bit = divmod(lane * width, 64)
+        words[word] |= low << bit
+        if bit + width > 64:
+            words[word + 1] |= low >> (64 - bit)
+    return words[:width].T.copy().tobytes()[: -(-len(values) * width // 8)]
+
 
 def encode(values: np.ndarray) -> bytes:
     """About ``2 + log2(largest / count)`` bits per value."""
     count, largest = len(values), int(values[-1]) if len(values) else 0
     width = min(max(0, (largest // max(1, count)).bit_length() - 1), _MAX_LOW_BITS)
-    low = np.unpackbits(values.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
-    high = np.zeros((largest >> width) + count + 1, bool)
-    high[(values >> width) + np.arange(count)] = True
-    parts = np.array([count, width, largest], "<i8"), np.packbits(low, bitorder="little"), np.zeros(8, np.uint8)
-    return b"".join(part.tobytes() for part in (*parts, np.packbits(high, bitorder="little")))
+    high, places = np.zeros((largest >> width) + count + 1, bool), np.arange(count)
+    places += values >> width
+    high[places] = True
+    header = np.array([count, width, largest], "<i8").tobytes()
+    return b"".join([header, _pack_low_bits(values, width), bytes(8), np.packbits(high, bitorder="little").tobytes()])
 
 
 def _others_before(vector: np.ndarray) -> np.ndarray:
     """For each set bit of a bit vector, the number of unset bits before it."""
     places = np.flatnonzero(np.unpackbits(vector, bitorder="little").view(bool))
-    return (places - np.arange(len(places))).astype(np.min_scalar_type(8 * len(vector)))
+    narrow = np.min_scalar_type(8 * len(vector))
+    return places.astype(narrow) - np.arange(len(places), dtype=narrow)
 
 
 class EliasFano:
@@ -61,6 +78,17 @@ class EliasFano:
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value at or above each target, or ``count``, and whether that value equals it."""
+        if len(targets):
+            lowest, highest = (min(int(edge), self._largest) >> self._width for edge in (targets.min(), targets.max()))
+            start, end = self._bucket_starts[[lowest, highest + 1]].tolist()
+            if 0 < end - start <= _DECODED_PER_TARGET * len(targets):
+                values = self._highs[start:end].astype(np.int64) << self._width | self._low(np.arange(start, end))
+                places = np.searchsorted(values, targets)
+                return start + places, values.take(places, mode="clip") == targets
+        return self._search(targets)
+
+    def _search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`successor` for scattered targets: a binary search among the values with the same high part."""
         high, low = np.minimum(targets, self._largest) >> self._width, targets & ((1 << self._width) - 1)
         first, bucket_end = (self._bucket_starts[bucket].astype(np.int64) for bucket in (high, high + 1))
         first[targets > self._largest] = self.count

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, replace
+from functools import cached_property
 from urllib.parse import quote
 
 import numpy as np
@@ -21,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm import ngram_trie
-from tillstone.llm.frames import Batches, discard, map_batches, offsets_of, places_within, runs_of, slices, stage
-from tillstone.llm.ngram_trie import NO_WORD, RESTS, SHARES, Columns, distinct_rows, number_rows
+from tillstone.llm.frames import Batches, discard, map_batches, offsets_of, runs_of, slices, stage, starts_run
+from tillstone.llm.ngram_trie import NO_WORD, RESTS, SHARES, Columns, distinct_rows, in_chunks, number_rows
 from tillstone.llm.token_blocks import END, byte_width, count_words, number_words, pack, split_into_blocks, unpack
 from tillstone.sources.files import qualified
 from tillstone.workspace import literal_table, scratch_folder
@@ -34,6 +35,7 @@ SHARD_TOKENS = 1_000_000
 _LEAST_HOT_SHARE = 1e-6
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOOKUP_BYTES = 2**21
+_ANSWER_SCHEMA = "shard long, owner long, codes binary"
 _LAYOUT_SCHEMA = (
     "order long, shards long, end long, words long, tokens long, "
     "first_ids array<long>, counts array<long>, hot array<array<long>>"
@@ -66,26 +68,40 @@ class Layout:
     def width(self) -> int:
         return byte_width(self.words)
 
+    @cached_property
+    def _top_counts(self) -> np.ndarray:
+        """The counts of the most frequent words by id, which spare most tokens a search."""
+        return self.counts[np.searchsorted(self.first_ids, np.arange(2**16), "right") - 1]
+
     def count_of(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
+        counts, rare = self._top_counts.take(ids, mode="clip"), np.flatnonzero(ids >= len(self._top_counts))
+        counts[rare] = self.counts[np.searchsorted(self.first_ids, ids[rare], "right") - 1]
+        return counts
+
+    @cached_property
+    def _hot_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the hot pairs, and a table of their low bits, which rules out most pairs without a search."""
+        listed, possible = np.append(_pair_hash(*self.hot[:2]), -1), np.zeros(2**16, bool)
+        possible[listed & 0xFFFF] = True
+        return listed, possible
 
     def _hot_rows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashed pairs are hot, and their columns of ``hot``."""
-        listed = np.append(_pair_hash(*self.hot[:2]), -1)
-        # The low bits rule out most pairs without a search.
-        possible = np.zeros(2**16, bool)
-        possible[listed & 0xFFFF] = True
+        listed, possible = self._hot_hashes
         rows = np.flatnonzero(possible[hashes & 0xFFFF])
         places = np.searchsorted(listed[:-1], hashes[rows])
         is_hot = listed[places] == hashes[rows]
         return rows[is_hot], self.hot[:, places[is_hot]]
 
     def shard_of(self, paths: Columns) -> np.ndarray:
-        hashes = _pair_hash(*paths[:2])
-        shards, (rows, (*_, spread)) = hashes % self.shards, self._hot_rows(hashes)
-        if self.order > 2:
-            shards[rows] = (shards[rows] + paths[2][rows] % spread) % self.shards
-        return shards
+        def of_chunk(chunk: Columns) -> Columns:
+            hashes = _pair_hash(*chunk[:2])
+            shards, (rows, (*_, spread)) = hashes - hashes // self.shards * self.shards, self._hot_rows(hashes)
+            if self.order > 2:
+                shards[rows] = (shards[rows] + chunk[2][rows] % spread) % self.shards
+            return [shards.astype(np.min_scalar_type(self.shards))]
+
+        return in_chunks(of_chunk, paths)[0]
 
     def corpus_counts(self, grams: Columns, in_shard: np.ndarray) -> np.ndarray:
         """Only single words and hot pairs also occur outside the shard that holds them."""
@@ -119,27 +135,36 @@ def _paths(block: pa.RecordBatch | pa.Table, layout: Layout) -> tuple[list[np.nd
     """
     (tokens,), _ = unpack(block["tokens"], 1, layout.width)
     lengths = block["lengths"][0].values.to_numpy()
-    to_go = np.repeat(lengths, lengths) - places_within(lengths)
-    later = [np.where(to_go > step, np.roll(tokens, -step), NO_WORD) for step in range(1, layout.order - 1)]
-    return [np.roll(tokens, 1), tokens, *later], lengths
+    paths, ends = [np.roll(tokens, 1), tokens], np.cumsum(lengths) - 1
+    while len(paths) < layout.order:
+        paths.append(np.roll(paths[-1], -1))
+        paths[-1][ends] = NO_WORD
+    return paths, lengths
+
+
+def _is_learned(block: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """For each token of a block, whether the model learns from it."""
+    return np.repeat(block["learn"][0].values.to_numpy(zero_copy_only=False), block["lengths"][0].values.to_numpy())
 
 
 def _each_block(batches: Batches) -> Batches:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def _learned_paths(batches: Batches, layout: Layout) -> Iterator[list[np.ndarray]]:
+def _chosen_paths(batches: Batches, layout: Layout, *, learned: bool) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each block's number, with the paths of the documents that are learned from, or else of the others."""
     for block in _each_block(batches):
-        paths, lengths = _paths(block, layout)
-        learned = np.repeat(block["learn"][0].values.to_numpy(zero_copy_only=False), lengths)
-        yield [column[learned] for column in paths]
+        chosen = _is_learned(block) == learned
+        yield block["block"][0].as_py(), [column[chosen] for column in _paths(block, layout)[0]]
 
 
-def _route(paths: Columns, layout: Layout) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
-    """The shards that paths belong to, how many distinct paths each gets, those paths, and each path's number."""
+def _route(owner: int, paths: Columns, layout: Layout) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """A row with a block's distinct paths for each shard, how many paths each row holds, and each path's number."""
     (shards, *distinct), numbers = distinct_rows([layout.shard_of(paths), *paths])
-    sizes = np.bincount(shards)
-    return np.flatnonzero(sizes), sizes[sizes > 0], distinct, numbers
+    starts = np.flatnonzero(starts_run(shards))
+    sizes = np.diff(starts, append=len(shards))
+    rows = {"shard": shards[starts].astype(np.int64), "owner": np.full(len(starts), owner)}
+    return pa.record_batch(rows | {"paths": pack(distinct, sizes, layout.width)}), sizes, numbers
 
 
 def _plan(vocabulary: DataFrame, order: int, shard_tokens: int) -> Layout:
@@ -159,9 +184,9 @@ def _with_hot_pairs(blocks: DataFrame, layout: Layout) -> Layout:
         return layout
 
     def count_pairs(batches: Batches) -> Batches:
-        for first, second in _learned_paths(batches, replace(layout, order=2)):
-            frequent = np.maximum(first, second) < beyond_frequent
-            pairs, numbers = distinct_rows([first[frequent], second[frequent]])
+        for _, (first, second) in _chosen_paths(batches, replace(layout, order=2), learned=True):
+            frequent = np.flatnonzero(np.maximum(first, second) < beyond_frequent)
+            pairs, numbers = distinct_rows([words[frequent].astype(np.int64) for words in (first, second)])
             yield pa.record_batch([*pairs, np.bincount(numbers)], ["first", "second", "count"])
 
     pairs = map_batches(blocks, count_pairs, "first long, second long, count long")
@@ -171,32 +196,37 @@ def _with_hot_pairs(blocks: DataFrame, layout: Layout) -> Layout:
     return replace(layout, hot=hot[:, np.argsort(_pair_hash(*hot[:2]))])
 
 
-def _write_shards(blocks: DataFrame, shipped: Broadcast[Layout], folder: str) -> DataFrame:
-    """Build the tries. Each attempt of a task writes a file of its own, and the table names the one that counts."""
+def _write_shards(blocks: DataFrame, shipped: Broadcast[Layout], folder: str, and_answer: bool) -> DataFrame:
+    """Build the tries. Each attempt of a task writes a file of its own; the row without an owner names the one to use.
+
+    With ``and_answer``, a task looks up its paths in the new trie, so that they need not be sorted and sent again.
+    """
 
     def send(batches: Batches) -> Batches:
-        for paths in _learned_paths(batches, shipped.value):
-            shards, sizes, distinct, numbers = _route(paths, shipped.value)
-            counts = pack([np.bincount(numbers)], sizes, 4)
-            packed = pack(distinct, sizes, shipped.value.width)
-            yield pa.record_batch({"shard": shards, "paths": packed, "counts": counts})
+        for owner, paths in _chosen_paths(batches, shipped.value, learned=True):
+            rows, sizes, numbers = _route(owner, paths, shipped.value)
+            yield rows.append_column("counts", pack([np.bincount(numbers).astype(np.uint32)], sizes, 4))
 
     def build(received: pa.Table) -> pa.Table:
         layout, shard = shipped.value, received["shard"][0].as_py()
-        paths, _ = unpack(received["paths"], layout.order, layout.width)
+        paths, sizes = unpack(received["paths"], layout.order, layout.width)
         (counts,), _ = unpack(received["counts"], 1, 4)
-        paths, numbers = distinct_rows(list(map(np.append, paths, layout.hot_paths(shard))))
-        totals = np.bincount(numbers[: len(counts)], counts, len(paths[0]))
+        hot = [column.astype(paths[0].dtype) for column in layout.hot_paths(shard)]
+        paths, numbers = distinct_rows(list(map(np.append, paths, hot)))
+        numbers = numbers[: len(counts)]
+        totals = np.bincount(numbers, counts, len(paths[0])).astype(np.int64)
         file = quote(f"{folder}/tries/{shard}-{uuid.uuid4().hex}", safe="/:@")
         file_system, path = pyarrow.fs.FileSystem.from_uri(file)
         file_system.create_dir(path.rpartition("/")[0])
         with file_system.open_output_stream(path) as out:
             out.write(ngram_trie.build(paths, totals, layout.end, layout.corpus_counts))
-        return pa.table({"shard": [shard], "file": [file]})
+        codes = _codes(_open(file), paths, numbers, sizes) if and_answer else pa.nulls(len(sizes), pa.binary())
+        rows = {"shard": received["shard"], "owner": received["owner"]}
+        return pa.table(rows | {"codes": codes, "file": [file] * len(sizes)})
 
-    sent = map_batches(blocks, send, "shard long, paths binary, counts binary")
-    every_shard = blocks.sparkSession.range(shipped.value.shards).select("id", F.lit(b""), F.lit(b""))
-    return stage(sent.union(every_shard).groupBy("shard").applyInArrow(build, "shard long, file string"))
+    sent = map_batches(blocks, send, "shard long, owner long, paths binary, counts binary")
+    every_shard = blocks.sparkSession.range(shipped.value.shards).select("id", F.lit(None), F.lit(b""), F.lit(b""))
+    return stage(sent.union(every_shard).groupBy("shard").applyInArrow(build, f"{_ANSWER_SCHEMA}, file string"))
 
 
 def _open(file: str) -> ngram_trie.Trie:
@@ -206,16 +236,18 @@ def _open(file: str) -> ngram_trie.Trie:
         return ngram_trie.Trie(np.frombuffer(source.read_buffer(), np.uint8))
 
 
+def _codes(trie: ngram_trie.Trie, distinct: Columns, numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Look up each distinct path once, and pack the codes in the order in which the blocks sent their paths."""
+    return pack([codes[numbers] for codes in trie.look_up(distinct)], sizes, 1)
+
+
 def _answers(blocks: DataFrame, model: NgramModel) -> DataFrame:
-    """For each block and shard, the codes of the block's distinct paths."""
+    """For each block and shard, the codes of the distinct paths of the documents that were not learned from."""
     shipped = model.layout
 
     def ask(batches: Batches) -> Batches:
-        for block in _each_block(batches):
-            shards, sizes, distinct, _ = _route(_paths(block, shipped.value)[0], shipped.value)
-            owner = np.full(len(shards), block["block"][0].as_py())
-            packed = pack(distinct, sizes, shipped.value.width)
-            yield pa.record_batch({"shard": shards, "owner": owner, "paths": packed})
+        for owner, paths in _chosen_paths(batches, shipped.value, learned=False):
+            yield _route(owner, paths, shipped.value)[0]
 
     def answer(batches: Batches) -> Batches:
         opened, trie = None, None
@@ -225,38 +257,53 @@ def _answers(blocks: DataFrame, model: NgramModel) -> DataFrame:
                 if (file := asked["file"][0].as_py()) != opened:
                     opened, trie = file, _open(file)
                 paths, sizes = unpack(asked["paths"], shipped.value.order, shipped.value.width)
-                yield asked.select(["shard", "owner"]).append_column("codes", pack(trie.look_up(paths), sizes, 1))
+                codes = _codes(trie, *distinct_rows(paths), sizes)
+                yield asked.select(["shard", "owner"]).append_column("codes", codes)
 
     questions = map_batches(blocks, ask, "shard long, owner long, paths binary")
     addressed = questions.repartition("shard").join(model.files.hint("shuffle_hash"), "shard")
     routed = addressed.sortWithinPartitions("shard")
-    return stage(map_batches(routed, answer, "shard long, owner long, codes binary"))
+    return stage(map_batches(routed, answer, _ANSWER_SCHEMA))
+
+
+def _token_scores(layout: Layout, counts: np.ndarray, previous_counts: np.ndarray, *codes: np.ndarray) -> Columns:
+    """Whether each token is known, and its log10 probability by its count alone and by the n-grams that end at it."""
+    unigram = (counts + 0.5) / (layout.tokens + 0.5 * (layout.words + 1))
+    smoothed = SHARES.take(codes[0]) + ngram_trie.rest_of(previous_counts) * unigram
+    for rests, shares in zip(codes[1::2], codes[2::2], strict=True):
+        smoothed = SHARES.take(shares) + RESTS.take(rests) * smoothed
+    return np.sign(counts), np.log10(unigram), np.log10(smoothed)
 
 
-def _scores(blocks: DataFrame, model: NgramModel) -> DataFrame:
+def _scores(blocks: DataFrame, model: NgramModel, from_training: DataFrame | None = None) -> DataFrame:
+    """Score all blocks. The answers ``from_training`` cover the documents that were learned from."""
     shipped = model.layout
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         layout = shipped.value
         paths, lengths = _paths(block, layout)
-        _, numbers = number_rows([layout.shard_of(paths), *paths])
-        codes, _ = unpack(answers.sort_by("shard")["codes"], 2 * layout.order - 3, 1)
-        counts = layout.count_of(paths[1])
-        unigram = (counts + 0.5) / (layout.tokens + 0.5 * (layout.words + 1))
-        smoothed = SHARES[codes[0]][numbers] + ngram_trie.rest_of(np.roll(counts, 1)) * unigram
+        _, numbers = number_rows([_is_learned(block).view(np.uint8), layout.shard_of(paths), *paths])
+        in_order = answers.sort_by([("learned", "ascending"), ("shard", "ascending")])
+        codes = [column.astype(np.uint8)[numbers] for column in unpack(in_order["codes"], 2 * layout.order - 3, 1)[0]]
+        (counts,) = in_chunks(lambda chunk: [layout.count_of(chunk[1])], paths)
         # The n-gram that ends at a token is on the path that starts n - 1 words before it.
-        for shift, (rests, shares) in enumerate(zip(codes[1::2], codes[2::2], strict=True), 1):
-            earlier = np.roll(numbers, shift)
-            smoothed = SHARES[shares][earlier] + RESTS[rests][earlier] * smoothed
-        per_token = {"n_known": np.sign(counts), "base_score": np.log10(unigram), "score": np.log10(smoothed)}
-        sums = {name: np.add.reduceat(values, offsets_of(lengths)[:-1]) for name, values in per_token.items()}
+        aligned = [np.roll(column, (number + 1) // 2) for number, column in enumerate(codes)]
+        per_token = in_chunks(lambda chunk: _token_scores(layout, *chunk), [counts, np.roll(counts, 1), *aligned])
+        totals = (np.add.reduceat(values, offsets_of(lengths)[:-1]) for values in per_token)
+        sums = dict(zip(("n_known", "base_score", "score"), totals, strict=True))
         return pa.table({"doc_id": block["doc_ids"][0].values, "n_tokens": lengths, **sums})
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(_answers(blocks, model).groupBy("owner")).applyInArrow(add_up, schema)
+    answers = _answers(blocks, model).withColumn("learned", F.lit(False))
+    if from_training is not None:
+        answers = answers.union(from_training.withColumn("learned", F.lit(True)))
+    return blocks.groupBy("block").cogroup(answers.groupBy("owner")).applyInArrow(add_up, schema)
 
 
-def _train(docs: DataFrame, learn: Column, order: int, shard_tokens: int, folder: str) -> tuple[NgramModel, DataFrame]:
+def _train(
+    docs: DataFrame, learn: Column, order: int, shard_tokens: int, folder: str, *, and_answer: bool = False
+) -> tuple[NgramModel, DataFrame, DataFrame]:
+    """The model, the blocks of word ids, and the shards' answers, whose codes are null without ``and_answer``."""
     if order < 2:
         raise ValueError(f"The order must be at least 2, not {order}")
     spark, split = docs.sparkSession, split_into_blocks(docs, learn)
@@ -265,7 +312,9 @@ def _train(docs: DataFrame, learn: Column, order: int, shard_tokens: int, folder
     blocks = number_words(split, vocabulary, layout.width)
     discard(split)
     shipped = spark.sparkContext.broadcast(_with_hot_pairs(blocks, layout))
-    return NgramModel(vocabulary, _write_shards(blocks, shipped, qualified(spark, folder)), shipped), blocks
+    built = _write_shards(blocks, shipped, qualified(spark, folder), and_answer)
+    model = NgramModel(vocabulary, built.where(F.isnull("owner")).select("shard", "file"), shipped)
+    return model, blocks, built.where(F.isnotnull("owner")).drop("file")
 
 
 def train_ngram_model(
@@ -276,7 +325,7 @@ def train_ngram_model(
     The model lasts as long as the application, unless it is given a new ``folder`` for :func:`load_ngram_model`.
     """
     spark = docs.sparkSession
-    model, blocks = _train(docs, F.lit(True), order, shard_tokens, folder or scratch_folder(spark, "ngrams"))
+    model, blocks, _ = _train(docs, F.lit(True), order, shard_tokens, folder or scratch_folder(spark, "ngrams"))
     discard(blocks)
     if folder:
         layout = [np.asarray(value).tolist() for value in astuple(model.layout.value)]
@@ -311,5 +360,6 @@ def train_and_score(
     docs: DataFrame, learn: Column, order: int = ORDER, shard_tokens: int = SHARD_TOKENS
 ) -> tuple[NgramModel, DataFrame]:
     """Train on the rows where ``learn`` holds and score all rows, as :func:`score_texts` does, tokenizing them once."""
-    model, blocks = _train(docs, learn, order, shard_tokens, scratch_folder(docs.sparkSession, "ngrams"))
-    return model, _scores(blocks, model)
+    folder = scratch_folder(docs.sparkSession, "ngrams")
+    model, blocks, answers = _train(docs, learn, order, shard_tokens, folder, and_answer=True)
+    return model, _scores(blocks, model, answers)

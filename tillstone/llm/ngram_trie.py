@@ -32,32 +32,55 @@ _STEPS_PER_DECADE = 20
 SHARES = np.append(0.0, 10.0 ** (-np.arange(255) / _STEPS_PER_DECADE))
 RESTS = 1 - TRUST * np.arange(256) / 255
 
+# Work on this many rows at a time stays in the processor's cache.
+_CHUNK_ROWS = 2**14
+
 Columns = Sequence[np.ndarray]
 
 
+def in_chunks(work: Callable[[Columns], Columns], columns: Columns) -> list[np.ndarray]:
+    """Apply ``work``, which treats each row by itself, a few rows at a time."""
+    rows, results = len(columns[0]), []
+    for start in range(0, max(1, rows), _CHUNK_ROWS):
+        chunk = slice(start, start + _CHUNK_ROWS)
+        parts = work([column[chunk] for column in columns])
+        results = results or [np.empty(rows, part.dtype) for part in parts]
+        for result, part in zip(results, parts, strict=True):
+            result[chunk] = part
+    return results
+
+
 def rest_of(context_counts: np.ndarray) -> np.ndarray:
     """The probability that a context leaves to the next shorter one."""
     return 1 - TRUST * context_counts / (context_counts + PRIOR)
 
 
+def _sort_keys(columns: Columns, column_bits: Sequence[int], shift: int) -> list[np.ndarray]:
+    """Each row's bits side by side, above the ``shift`` lowest of each key. A column may run on into the next key."""
+    keys, free_bits = [np.int64(0)], 63 - shift
+    for column, bits in zip(columns, column_bits, strict=True):
+        while bits > free_bits:
+            bits -= free_bits
+            keys[-1:] = keys[-1] << free_bits | column >> bits, np.int64(0)
+            column, free_bits = column & ((1 << bits) - 1), 63 - shift
+        keys[-1], free_bits = keys[-1] << bits | column, free_bits - bits
+    return [key << shift for key in keys]
+
+
 def number_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct row of non-negative columns first occurs, in lexicographic order, and each row's number."""
-    places = np.arange(len(columns[0]))
-    shift, keys, free_bits = len(places).bit_length(), [], -1
-    for column in columns:
-        if int(column.max(initial=0)).bit_length() > 63 - shift:
-            column = np.unique(column, return_inverse=True)[1]
-        bits = int(column.max(initial=0)).bit_length()
-        if bits > free_bits:
-            keys, free_bits = [*keys, np.int64(0)], 63 - shift
-        keys[-1], free_bits = keys[-1] << bits | column, free_bits - bits
+    shift, column_bits = len(columns[0]).bit_length(), [int(column.max(initial=0)).bit_length() for column in columns]
+    places, order, done = np.arange(len(columns[0]), dtype=np.int32 if shift < 32 else np.int64), slice(None), []
     # With each row's place in the low bits, a plain sort is stable, and several times quicker than an argsort.
-    order = places
-    for key in reversed(keys):
-        order = order[np.sort(key[order] << shift | places) & ((1 << shift) - 1)]
-    is_first, numbers = starts_run(*[key[order] for key in keys]), np.empty_like(order)
-    numbers[order] = np.cumsum(is_first) - 1
-    return order[is_first], numbers
+    for key in reversed(in_chunks(lambda chunk: _sort_keys(chunk, column_bits, shift), columns)):
+        tagged = key[order]
+        tagged |= places
+        tagged.sort()
+        done = [*[earlier[tagged & ((1 << shift) - 1)] for earlier in done], tagged]
+        order = done[0] & ((1 << shift) - 1)
+    is_first, numbers = starts_run(*[np.right_shift(key, shift, out=key) for key in done]), np.empty_like(places)
+    numbers[order] = np.cumsum(is_first, dtype=numbers.dtype)
+    return order.compress(is_first), np.subtract(numbers, 1, dtype=np.int64)
 
 
 def distinct_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
@@ -66,6 +89,15 @@ def distinct_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     return [column[firsts] for column in columns], numbers
 
 
+def _share_codes(counts: Columns) -> Columns:
+    shares = TRUST * counts[0] / (counts[1] + PRIOR)
+    return [np.minimum(np.rint(-np.log10(shares) * _STEPS_PER_DECADE) + 1, 255).astype(np.uint8)]
+
+
+def _rest_codes(counts: Columns) -> Columns:
+    return [np.rint((1 - rest_of(counts[0])) * 255 / TRUST).astype(np.uint8)]
+
+
 def build(
     paths: Columns, counts: np.ndarray, end: int, corpus_counts: Callable[[Columns, np.ndarray], np.ndarray]
 ) -> bytes:
@@ -73,24 +105,24 @@ def build(
 
     ``corpus_counts`` turns the counts that n-grams have among these paths into those in the whole corpus.
     """
-    is_node = starts_run(paths[0])
-    nodes = np.flatnonzero(is_node)
-    context_counts = corpus_counts([paths[0][nodes]], np.add.reduceat(counts, nodes))
+    is_new = is_node = starts_run(paths[0])
+    nodes, running = np.flatnonzero(is_node), offsets_of(counts)
+    context_counts = corpus_counts([paths[0][nodes]], np.diff(running[nodes], append=running[-1]))
     parts = [elias_fano.encode(paths[0][nodes])]
     for depth in range(1, len(paths)):
-        parent_of_path, is_new = np.cumsum(is_node) - 1, starts_run(*paths[: depth + 1])
+        parents_so_far, is_new = np.cumsum(is_node), is_new | starts_run(paths[depth])
         is_node = is_new & (paths[depth] != NO_WORD)
-        grams, parents = [column[is_node] for column in paths[: depth + 1]], parent_of_path[is_node]
-        own_counts = corpus_counts(grams, np.add.reduceat(counts, np.flatnonzero(is_new))[is_node[is_new]])
+        nodes, runs = np.flatnonzero(is_node), np.flatnonzero(is_new)
+        grams, parents = [column[nodes] for column in paths[: depth + 1]], parents_so_far[nodes] - 1
+        own_counts = corpus_counts(grams, np.diff(running[runs], append=running[-1])[is_node[runs]])
 
-        steps = np.where(starts_run(parents), grams[-1], np.diff(grams[-1], prepend=0))
+        steps = grams[-1] - np.roll(grams[-1], 1) * ~starts_run(parents)
         pointers = offsets_of(np.bincount(parents, minlength=len(context_counts)))
-        shares = TRUST * own_counts / (context_counts[parents] + PRIOR)
-        share_codes = np.minimum(np.rint(-np.log10(shares) * _STEPS_PER_DECADE) + 1, 255)
-        context_counts = own_counts * (grams[-1] != end)
-        rest_codes = np.rint((1 - rest_of(context_counts)) * 255 / TRUST) if depth + 1 < len(paths) else np.empty(0)
-        parts += [elias_fano.encode(pointers), elias_fano.encode(offsets_of(steps))]
-        parts += [codes.astype(np.uint8).tobytes() for codes in (share_codes, rest_codes)]
+        (share_codes,) = in_chunks(_share_codes, [own_counts, context_counts[parents]])
+        parts += [elias_fano.encode(pointers), elias_fano.encode(offsets_of(steps)), share_codes.tobytes(), b""]
+        if depth + 1 < len(paths):
+            context_counts = own_counts * (grams[-1] != end)
+            parts[-1] = in_chunks(_rest_codes, [context_counts])[0].tobytes()
     return np.array([len(parts), *map(len, parts)], "<i8").tobytes() + b"".join(parts)
 
 
@@ -105,15 +137,21 @@ class Trie:
         self._levels = list(zip(*sequences, parts[2::4], parts[3::4], strict=True))
 
     def look_up(self, paths: Columns) -> list[np.ndarray]:
-        """Walk down each path. The result has the share codes of its first two words, their rest codes, and so on."""
+        """Walk down each path. The result has the share codes of its first two words, their rest codes, and so on.
+
+        Paths may come in any order, but sorted ones are several times quicker.
+        """
+        return in_chunks(self._walk, paths)
+
+    def _walk(self, paths: Columns) -> list[np.ndarray]:
         is_first = starts_run(paths[0])
         root = np.cumsum(is_first) - 1
-        nodes, found = (answer[root] for answer in self._roots.successor(paths[0][is_first]))
+        nodes, found = (answer[root] for answer in self._roots.successor(paths[0][is_first].astype(np.int64)))
         rows, nodes, answers = np.flatnonzero(found), nodes[found], []
         for words, (pointers, values, *codes) in zip(paths[1:], self._levels, strict=True):
             # A level's values start with an extra 0, so that the base of a group stands just before it.
             is_first = starts_run(nodes)
-            context, parents, wanted = np.cumsum(is_first) - 1, nodes[is_first], words[rows]
+            context, parents, wanted = np.cumsum(is_first) - 1, nodes.compress(is_first), words[rows]
             base, end = values[pointers[parents]][context], pointers[parents + 1][context]
             place, found = values.successor(base + wanted)
             found = np.flatnonzero(found & (place <= end) & (wanted != NO_WORD))

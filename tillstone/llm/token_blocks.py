@@ -34,19 +34,21 @@ def pack(columns: Sequence[np.ndarray], sizes: np.ndarray, width: int) -> pa.Arr
     """
     planes = np.empty((len(columns) * width, len(columns[0])), np.uint8)
     for number, column in enumerate(columns):
-        digits = column.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
-        planes[number * width : (number + 1) * width] = digits.T[:width]
+        for digit in range(width):
+            planes[number * width + digit] = column >> 8 * digit
     return pa.array([planes[:, start:end].copy().tobytes() for start, end in pairwise(offsets_of(sizes))], pa.binary())
 
 
 def unpack(binaries: pa.Array | pa.ChunkedArray, columns: int, width: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns and sizes that :func:`pack` was given."""
+    """The columns and sizes that :func:`pack` was given. Values of up to four bytes come as ``uint32``."""
     runs = [np.frombuffer(binary, np.uint8).reshape(columns * width, -1) for binary in (b"", *binaries.to_pylist())]
     sizes = np.array([run.shape[1] for run in runs[1:]], np.int64)
-    values = np.zeros((columns, sizes.sum(), 8), np.uint8)
-    for number, plane in enumerate(np.hstack(runs)):
-        values[number // width, :, number % width] = plane
-    return list(values.view("<i8")[:, :, 0]), sizes
+    planes = np.hstack(runs).reshape(columns, width, -1)
+    values = planes[:, -1].astype(np.uint32 if width <= 4 else np.int64)
+    for digit in reversed(range(width - 1)):
+        values <<= 8
+        values |= planes[:, digit]
+    return list(values), sizes
 
 
 def byte_width(largest: int) -> int:
@@ -55,11 +57,14 @@ def byte_width(largest: int) -> int:
 
 def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(docs["text"]))
-    is_word = pc.greater(pc.binary_length(pieces.flatten()), 0)
-    coded = pieces.flatten().filter(is_word).cast(pa.binary()).dictionary_encode()
-    words = pa.concat_arrays([coded.dictionary, pa.array([END])])
-    n_words = np.bincount(pc.list_parent_indices(pieces).filter(is_word).to_numpy(), minlength=len(docs))
-    codes = np.insert(coded.indices.to_numpy(), np.cumsum(n_words), len(words) - 1)
+    coded = pieces.flatten().cast(pa.binary()).dictionary_encode()
+    # White space at the edge of a text leaves an empty piece. Dropping its code is cheaper than copying all words.
+    is_word, piece_codes = pc.binary_length(coded.dictionary).to_numpy() > 0, coded.indices.to_numpy()
+    empty = len(is_word) if is_word.all() else int(is_word.argmin())
+    words = pa.concat_arrays([coded.dictionary.filter(is_word), pa.array([END])])
+    edges, kept = pieces.offsets.to_numpy(), piece_codes != empty
+    n_words = np.diff(edges - np.searchsorted(np.flatnonzero(~kept), edges))
+    codes = np.insert((piece_codes - (piece_codes > empty))[kept], np.cumsum(n_words), len(words) - 1)
     learned = codes[np.repeat(docs["learn"].to_numpy(zero_copy_only=False), n_words + 1)]
     counts = np.bincount(learned, minlength=len(words))
     lists = dict(doc_ids=docs["doc_id"], learn=docs["learn"], lengths=n_words + 1, words=words, counts=counts)
