@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import HEADER, column, line, purchases, raw_lines, tuples, write_export
+from tests.builders import HEADER, column, line, purchases, raw_lines, stages_run, tuples, write_export
 from tillstone.cli import main
 from tillstone.plans.backfill import POINT_IN_TIME, backfill
 from tillstone.plans.build import build_store, build_views
@@ -16,6 +16,7 @@ from tillstone.plans.refresh import IncrementalRefresh
 from tillstone.plans.retention import PurgeReport, StalePurchasesError, expired_customers, purge_expired
 from tillstone.schema import FEATURES_VIEW
 from tillstone.sources.store import SnapshotNotFoundError, SnapshotStore
+from tillstone.workspace import literal_table
 
 # Customer 2 is a minute beyond 365 days and customer 3 exactly at them.
 LINES = [
@@ -95,3 +96,51 @@ def test_a_store_that_lacks_purchases_is_left_alone(spark, store):
     with pytest.raises(StalePurchasesError):
         purge_expired(store)
     assert data_files(store) == before
+
+
+def features_of(spark, *customers):
+    return literal_table(spark, [(key, 900) for key in customers], "customer_id string, recency_days long")
+
+
+def test_snapshots_share_their_scans_and_no_part_is_searched_twice(spark, store):
+    months = [date(2024, month, 1) for month in range(1, 7)]
+    store.write(PURCHASES, purchases(spark, LINES))
+    for month in months:
+        store.write(FEATURES_VIEW, features_of(spark, "1", "2"), month)
+    with stages_run(spark) as stages:
+        assert purge_expired(store) == PurgeReport(1, len(months) + 1)
+    # Purchases and history are each read to judge and to filter; then every part is read back from the journal.
+    assert sum(stage.inputRecords() > 0 for stage in stages) == 2 + 2 + len(months) + 1
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_odd_snapshots_keep_their_own_columns_and_all_other_rows(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    store = SnapshotStore(spark, str(tmp_path / "store [1]"))
+    repeated, emptied, wider, spared = (date(2024, month, 1) for month in (1, 2, 3, 4))
+    snapshots = {
+        None: features_of(spark, "2", "3"),
+        repeated: features_of(spark, "1", "1", "2", "2", None),
+        emptied: features_of(spark, "2"),
+        wider: features_of(spark, "1", "2").selectExpr("7 AS run_id", "*"),
+        spared: features_of(spark, "1", None),
+    }
+    store.write(PURCHASES, purchases(spark, LINES))
+    for day, rows in snapshots.items():
+        store.write(FEATURES_VIEW, rows, day)
+    spared_files, settings = set(store.read(FEATURES_VIEW, spared).inputFiles()), spark.conf.getAll
+
+    assert purge_expired(store) == PurgeReport(1, 5)
+    for day, rows in snapshots.items():
+        kept, expected = store.read(FEATURES_VIEW, day).drop("snapshot_date"), rows.where("NOT customer_id <=> '2'")
+        assert (kept.dtypes, tuples(kept)) == (expected.dtypes, tuples(expected))
+    assert set(store.read(FEATURES_VIEW, spared).inputFiles()) == spared_files
+    assert ids_anywhere(store) == {1, 3, 4}
+    assert spark.conf.getAll == settings
+
+
+def test_old_lines_without_a_customer_cause_no_rewrite(spark, store):
+    store.write(PURCHASES, purchases(spark, LINES).replace("2", None, "customer_id"))
+    before = data_files(store)
+    assert purge_expired(store) == PurgeReport(1, 0)
+    assert data_files(store) == before

Share scans between snapshots in retention_purge

Symptom: retention_purge searched, joined and inspected every feature snapshot separately, although the pass for stale purchases had just read them all.
Evidence: On 600,000 lines the job ran 47 scans in 148 stages and read 3,837,178 rows; 13 scans only looked for expired customers, and 12 repeated one anti join.
Fix: The pass for stale purchases also names the affected snapshots, up to eight of them with equal columns share one unsorted journal write, and what is known of a part is not read again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1747 -> 1625 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 4.27 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 10846 -> 7913 s, shuffle 46.37 -> 43.87 GB, spill 0.00 -> 0.00 GB, read 29.30 -> 27.43 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1904 -> 1713 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 4.24 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillstone.functions.dates import moment_literal
 from tillstone.operators.cleaning import customer_key
@@ -24,7 +26,8 @@ from tillstone.operators.joins import attach, fits_broadcast
 from tillstone.operators.views import latest_purchase
 from tillstone.plans.ingest import PURCHASES
 from tillstone.plans.refresh_state import MEMBER_BATCHES, TOTAL_BATCHES, RefreshState
-from tillstone.schema import DOUBLE, FEATURES_VIEW
+from tillstone.schema import DATE, DOUBLE, FEATURES_VIEW
+from tillstone.session import defaults_applied
 from tillstone.sources import files
 from tillstone.sources.bucketed import write_buckets
 from tillstone.sources.exports import named_customer
@@ -37,6 +40,9 @@ _JOURNAL = "_purge"
 _PARTS = (f"*/{SNAPSHOT_DATE}=*", TOTAL_BATCHES.format(generation="*"), MEMBER_BATCHES.format(generation="*"))
 _PARTS_AT_ONCE = 8
 
+# With more writers allowed than there are snapshots in a job, no task has to sort its rows by date.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(_PARTS_AT_ONCE + 1)}
+
 log = logging.getLogger(__name__)
 
 
@@ -52,9 +58,9 @@ class PurgeReport:
     rewritten_parts: int
 
 
-def _read(store: SnapshotStore, *parts: str) -> DataFrame:
+def _read(store: SnapshotStore, *parts: str, schema: StructType | None = None) -> DataFrame:
     paths = [files.escape_glob(f"{store.root}/{part}") for part in parts]
-    return store.spark.read.parquet(*paths, recursiveFileLookup=True)
+    return store.spark.read.load(paths, "parquet", schema, recursiveFileLookup=True)
 
 
 def _parts(store: SnapshotStore, *patterns: str) -> list[str]:
@@ -94,14 +100,21 @@ def expired_customers(purchases: DataFrame, retention_days: int = RETENTION_DAYS
     return last_seen.where(idle > F.lit(timedelta(days=retention_days)))
 
 
-def _refuse_if_stale(store: SnapshotStore, expired: DataFrame, fits: bool) -> None:
+def _affected_snapshots(store: SnapshotStore, expired: DataFrame, fits: bool) -> dict[date | None, bool | None]:
+    """The feature snapshots that hold an expired customer, each with whether it shows a later purchase by one."""
     if not store.dates(FEATURES_VIEW):
-        return
+        return {}
+    history = store.read_history(FEATURES_VIEW).select("customer_id", SNAPSHOT_DATE, "recency_days")
     bought_since = F.date_sub(SNAPSHOT_DATE, F.col("recency_days").cast("int") + 1)
-    published = attach(store.read_history(FEATURES_VIEW), expired, ["customer_id"], "inner", fits=fits)
-    if example := published.where(F.col("last_purchase").cast("date") < bought_since).select(SNAPSHOT_DATE).first():
+    bought_later = F.col("last_purchase").cast("date") < bought_since
+    published = attach(history, expired, ["customer_id"], "inner", fits=fits)
+    return dict(published.groupBy(SNAPSHOT_DATE).agg(F.bool_or(bought_later)).collect())
+
+
+def _refuse_if_stale(store: SnapshotStore, affected: Mapping[date | None, bool | None]) -> None:
+    if stale := [snapshot_date for snapshot_date, bought_later in affected.items() if bought_later]:
         raise StalePurchasesError(
-            f"The snapshot of {example[0]} holds later purchases than {store.root} has kept. Load all lines first"
+            f"The snapshot of {max(stale)} holds later purchases than {store.root} has kept. Load all lines first"
         )
 
 
@@ -119,10 +132,10 @@ def _copy_labels(source: SnapshotStore, target: SnapshotStore, part: str) -> Non
         files.touch(target.spark, f"{target.root}/{part}/{label}")
 
 
-def _replace_from_journal(store: SnapshotStore, part: str) -> None:
+def _replace_from_journal(store: SnapshotStore, part: str, schema: StructType | None = None) -> None:
     """Put a part's survivors and labels in its place, then empty its journal."""
     journal = _journal_of(store)
-    survivors, (table, _, name) = _read(journal, part), part.rpartition("/")
+    survivors, (table, _, name) = _read(journal, part, schema=schema), part.rpartition("/")
     if name.startswith(SNAPSHOT_DATE):
         ordered = survivors.sortWithinPartitions("customer_id") if table == FEATURES_VIEW else survivors
         store.write(table, ordered, date_of_folder(name))
@@ -134,22 +147,49 @@ def _replace_from_journal(store: SnapshotStore, part: str) -> None:
     literal_table(store.spark, [], "customer_id string").write.mode("overwrite").parquet(f"{journal.root}/{part}")
 
 
-def _erase(store: SnapshotStore, part: str, *, owners: DataFrame, fits: bool) -> bool:
-    """Rewrite a part without the rows of some ``owners``, and say whether it had any."""
-    rows, journal = _read(store, part), _journal_of(store)
+def _seal_and_replace(store: SnapshotStore, part: str, schema: StructType) -> None:
+    """Complete the journal of a part whose survivors have just been written, and put them in its place."""
+    journal = _journal_of(store)
+    _copy_labels(store, journal, part)
+    files.touch(store.spark, f"{journal.root}/{part}/{_seal(journal, part)}")
+    _replace_from_journal(store, part, schema)
+
+
+def _survivors(rows: DataFrame, owners: DataFrame, fits: bool) -> DataFrame:
+    return attach(rows.withColumn("_owner", _owner(rows)), owners, ["_owner"], "left_anti", fits=fits).drop("_owner")
+
+
+def _erase(store: SnapshotStore, part: str, *, owners: DataFrame, fits: bool, has_owners: bool = False) -> bool:
+    """Rewrite a part without the rows of some ``owners``, and say whether it had any.
+
+    Pass ``has_owners`` if that is known already; it saves the search.
+    """
+    rows = _read(store, part)
     if (owner := _owner(rows)) is None:
         return False
-    owned = rows.withColumn("_owner", owner)
-    if attach(owned.select("_owner").distinct(), owners, ["_owner"], "left_semi", fits=fits).isEmpty():
+    named = rows.select(owner.alias("_owner")).distinct()
+    if not has_owners and attach(named, owners, ["_owner"], "left_semi", fits=fits).isEmpty():
         return False
-    survivors = attach(owned, owners, ["_owner"], "left_anti", fits=fits).drop("_owner")
-    survivors.write.mode("overwrite").parquet(f"{journal.root}/{part}")
-    _copy_labels(store, journal, part)
-    files.touch(store.spark, f"{journal.root}/{part}/{_seal(journal, part)}")
-    _replace_from_journal(store, part)
+    _survivors(rows, owners, fits).write.mode("overwrite").parquet(f"{_journal_of(store).root}/{part}")
+    _seal_and_replace(store, part, rows.schema)
     return True
 
 
+def _erase_features(store: SnapshotStore, dates: Sequence[date | None], *, owners: DataFrame, fits: bool) -> None:
+    """Rewrite some feature snapshots without the rows of ``owners``. Those with the same columns share one join."""
+    date_of = {store.path(FEATURES_VIEW, day).removeprefix(f"{store.root}/"): day for day in dates}
+    alike = defaultdict(list)
+    for part, rows in zip(date_of, _for_each(store, _read, date_of), strict=True):
+        alike[rows.schema].append(part)
+    for schema, parts in alike.items():
+        reader = store.spark.read.schema(StructType([*schema, StructField(SNAPSHOT_DATE, DATE)]))
+        paths = [files.escape_glob(f"{store.root}/{part}") for part in parts]
+        survivors = _survivors(reader.option("basePath", f"{store.root}/{FEATURES_VIEW}").parquet(*paths), owners, fits)
+        with defaults_applied(store.spark, _UNSORTED_WRITES):
+            _journal_of(store).write_dates(FEATURES_VIEW, survivors, [date_of[part] for part in parts])
+        _for_each(store, partial(_seal_and_replace, schema=schema), parts)
+
+
 def purge_expired(store: SnapshotStore, retention_days: int = RETENTION_DAYS) -> PurgeReport:
     """Erase the :func:`expired_customers` from the purchases, the quarantines, every snapshot and the refresh state.
 
@@ -166,14 +206,22 @@ def purge_expired(store: SnapshotStore, retention_days: int = RETENTION_DAYS) ->
     if not times:
         raise SnapshotNotFoundError(f"{store.root} holds neither purchases nor totals to tell who is inactive")
     expired = expired_customers(reduce(DataFrame.union, times).toDF("customer_id", "invoice_ts"), retention_days)
-    if not (customers := expired.count()):
+    customers, with_id = expired.agg(F.count("*"), F.count("customer_id")).first()
+    if not customers:
         return PurgeReport(0, 0)
 
     fits, evidence = fits_broadcast(expired), [*totals, *purchases]
-    _refuse_if_stale(store, expired, fits)
-    erase = partial(_erase, owners=expired.select(F.col("customer_id").alias("_owner")), fits=fits)
-    rewritten = _for_each(store, erase, [part for part in _parts(store, *_PARTS) if part not in evidence])
-    rewritten += _for_each(store, erase, evidence)
-    report = PurgeReport(customers, sum(rewritten))
+    affected = _affected_snapshots(store, expired, fits)
+    _refuse_if_stale(store, affected)
+    owners = expired.select(F.col("customer_id").alias("_owner"))
+    for dates in batched(affected, _PARTS_AT_ONCE):
+        _erase_features(store, dates, owners=owners, fits=fits)
+
+    erase = partial(_erase, owners=owners, fits=fits)
+    others = [part for part in _parts(store, *_PARTS) if not part.startswith(f"{FEATURES_VIEW}/")]
+    rewritten = _for_each(store, erase, [part for part in others if part not in evidence])
+    # If the expired customers were all found in one part, there is no need to look for them there again.
+    rewritten += _for_each(store, partial(erase, has_owners=with_id > 0 and len(evidence) == 1), evidence)
+    report = PurgeReport(customers, len(affected) + sum(rewritten))
     log.info("Purged %s: %s", store.root, report)
     return report
