@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.builders import HEADER, at, column, line, plan_of, purchases, raw_lines, tuples, write_export
+from tests.builders import HEADER, at, column, line, plan_of, purchases, raw_lines, stages_run, tuples, write_export
 from tests.comparison import assert_same
 from tests.faults import stopped_at
 from tests.odd_tables import odd_lines
@@ -113,6 +113,25 @@ def test_a_refresh_writes_only_the_customers_who_bought(spark, store):
     assert store.dates(FEATURES_VIEW) == [date(2024, 3, 5), APRIL]
 
 
+def test_a_refresh_reads_its_load_only_for_the_members_and_the_totals(spark, store, tmp_path):
+    size, refresh = 1000, IncrementalRefresh(store)
+    purchases(spark, [line()] * size).write.parquet(str(tmp_path / "load"))
+    refresh.apply(purchases(spark, [line()]), 0)
+    with stages_run(spark) as stages:
+        refresh.apply(spark.read.parquet(str(tmp_path / "load")), 1)
+    assert sum(stage.inputRecords() for stage in stages) // size == 2
+    assert tuples(served_features(store), "frequency", "total_items") == [(1, size + 1)]
+
+
+def test_a_refresh_adds_repeated_lines_and_lines_without_members(cluster_like, tmp_path):
+    refresh = IncrementalRefresh(SnapshotStore(cluster_like, str(tmp_path / "store")))
+    bare = line(customer_id=2.0, invoice=None, stock_code=None, country=None, invoice_ts=None)
+    refresh.apply(purchases(cluster_like, [line(), bare, line(customer_id=3.0)]), 0)
+    refresh.apply(purchases(cluster_like, [line(), line(), line(invoice=""), bare, line(customer_id=None)]), 1)
+    totals = tuples(refresh.totals.read(), "customer_id", "line_count", "frequency", "unique_products")
+    assert totals == [("1", 4, 2, 1), ("2", 2, 0, 0), ("3", 1, 1, 1)]
+
+
 def test_a_restatement_rewrites_only_snapshots_with_late_lines(spark, store):
     months = month_starts("2024-01", "2024-03")
     on_time = [line(customer_id=key, invoice_ts="2023-12-31", loaded_at="2024-01-02 00:00") for key in (1.0, 2.0)]
@@ -178,6 +197,16 @@ def test_stored_members_are_compacted_and_never_shuffled(cluster_like, tmp_path)
     assert "Bucketed: true" in plan[scan] and not any("Exchange" in step for step in above_scan)
 
 
+def test_new_members_are_found_by_one_join_that_holds_only_the_arrivals(cluster_like, tmp_path):
+    members = RowSet(cluster_like, str(tmp_path / "members"), columns(id=LONG))
+    members.add(cluster_like.range(3), 0, [])
+    with members.unseen(literal_table(cluster_like, [(2,), (3,), (None,)] * 2, "id long"), [0]) as unseen:
+        plan = plan_of(unseen)
+        assert tuples(unseen) == [(None,), (3,)]
+    (join,) = [step for step in plan.splitlines() if "Join" in step]
+    assert "ShuffledHashJoin" in join and "LeftOuter, BuildLeft" in join
+
+
 def test_huge_amounts_add_up_in_a_build_and_in_a_refresh(spark, store):
     # A barcode keyed in as a quantity, made up for the test.
     lines = [line(quantity=10**12, price=5000.0), line(price=4096.0)]

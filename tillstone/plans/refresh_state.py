@@ -13,6 +13,7 @@ from tillstone.sources import files
 from tillstone.sources.batch_tables import KeyedTable
 from tillstone.sources.bucketed import RowSet
 from tillstone.sources.store import SnapshotStore
+from tillstone.workspace import materialize
 
 # The batch that holds the lines of a full build. Instalments are numbered from 0.
 SEED = -1
@@ -65,6 +66,8 @@ class RefreshState:
         applied = self.totals.changes.batches()
         added = tally(lines, self.members.add(members(lines), batch, applied))
         if applied:
-            (earlier,) = narrow_if_cheap(lines.select("customer_id"), self.totals.read())
+            # The tally has a row for each of the load's customers, which saves reading the lines to list them.
+            added = materialize(added)
+            (earlier,) = narrow_if_cheap(added.select("customer_id"), self.totals.read())
             added = merge_totals(earlier, added)
         self.totals.upsert(added, batch)

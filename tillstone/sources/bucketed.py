@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.session import shuffle_partitions
@@ -85,9 +86,9 @@ class RowSet:
             listed = " ".join(f"PARTITION (part = {number}) LOCATION {path}" for number, path in enumerate(parts))
             self.spark.sql(f"ALTER TABLE {name} ADD {listed}")
             # Only the new rows are shuffled and held in hash tables; the stored ones stream past them.
-            arrivals = distinct.repartition(added.buckets, *names)
-            known = self.spark.table(name).join(arrivals.hint("shuffle_hash"), names, "left_semi")
-            yield arrivals.join(known.hint("shuffle_hash"), names, "left_anti")
+            # That takes an outer join, as an anti join can only hold its right side.
+            arrivals = distinct.repartition(added.buckets, *names).hint("shuffle_hash")
+            yield arrivals.join(self.spark.table(name), names, "left").where(F.isnull("part")).drop("part")
 
     def _batches(self, kind: str) -> _BucketedBatches:
         stored = files.partition_values(self.spark, self.folder, "buckets")
