@@ -5,11 +5,12 @@ import random
 
 import pytest
 
-from tests.builders import HEADER, at, column, tuples, write_export
+from tests.builders import HEADER, at, column, stages_run, tuples, write_export
 from tests.comparison import assert_same
 from tests.faults import stopped_at
 from tillstone.functions.csv_fields import MISSING_TOKENS
 from tillstone.operators.cleaning import clean_transactions
+from tillstone.plans import recovery
 from tillstone.plans.ingest import MALFORMED_RECORDS, IngestReport, MalformedRecordError, ingest_exports, read_purchases
 from tillstone.plans.recovery import replay_quarantine
 from tillstone.queries.ingest import TILL_FORMATS
@@ -176,3 +177,25 @@ def test_a_stopped_replay_of_the_quarantine_ends_like_a_load_with_all_time_patte
     assert column(replay_quarantine(store, TILL_FORMATS), "outcome") == ["dropped", "malformed", *["recovered"] * 3]
     assert column(replay_quarantine(store, TILL_FORMATS), "raw_line") == [hopeless]
     assert_same(read_purchases(store), clean_transactions(read_exports(spark, path, TILL_FORMATS), keep=["file_name"]))
+
+
+def test_a_replay_reads_the_purchase_table_once(spark, store, tmp_path):
+    size = 1000
+    records = [*[record(str(invoice)) for invoice in range(size)], record(time="05.03.2024 14:07")]
+    ingest_exports(write_export(tmp_path / "a.csv", HEADER, *records), store)
+    with stages_run(spark) as stages:
+        replay_quarantine(store, TILL_FORMATS)
+    assert sum(stage.inputRecords() for stage in stages) // size == 1
+    assert read_purchases(store).count() == size + 1
+
+
+@pytest.mark.parametrize("stop", [(recovery, "count_up_to", "lacking"), (SnapshotStore, "write", MALFORMED_RECORDS)])
+def test_a_stopped_replay_keeps_every_copy_of_a_line_with_missing_values(cluster_like, tmp_path, stop):
+    store = SnapshotStore(cluster_like, str(tmp_path / "store"))
+    stored, dotted = (record("", "NA", time=time) for time in ("2024-03-05 14:07:00", "05.03.2024 14:07"))
+    ingest_exports(write_export(tmp_path / "a.csv", HEADER, *[stored] * 2, *[dotted] * 3), store)
+    with stopped_at(*stop):
+        replay_quarantine(store, TILL_FORMATS)
+    assert column(replay_quarantine(store, TILL_FORMATS), "outcome") == ["recovered"] * 3
+    assert replay_quarantine(store, TILL_FORMATS).isEmpty()
+    assert tuples(read_purchases(store), "invoice", "description", "customer_id") == [(None, None, "7")] * 5

@@ -51,12 +51,16 @@ def replay_quarantine(store: SnapshotStore, form: ExportFormat) -> DataFrame:
         return bool(store.dates(PURCHASES, label))
 
     replay = next(f"REPLAY_{number}" for number in itertools.count() if not reached(f"REPLAY_{number}_DONE"))
-    if not reached(f"{replay}_PLANNED"):
+    if reached(f"{replay}_PLANNED"):
+        counted = _with_stored_copies(store.read(RECOVERED_LINES), store)
+        planned = materialize(counted.withColumn("lacking", F.expr("wanted - stored")))
+    else:
         _plan_recovery(store, form)
         store.mark(PURCHASES, None, f"{replay}_PLANNED")
+        # Nothing of a new plan has been appended yet, so the table need not be counted again.
+        planned = store.read(RECOVERED_LINES).withColumnRenamed("count", "lacking")
 
-    planned = _with_stored_copies(store.read(RECOVERED_LINES), store)
-    lacking = count_up_to(materialize(planned.withColumn("lacking", F.expr("wanted - stored"))), "lacking", "copy")
+    lacking = count_up_to(planned, "lacking", "copy")
     lacking.select(read_purchases(store).columns).write.mode("append").parquet(store.path(PURCHASES, None))
     records = store.read(REREAD_RECORDS)
     store.write(MALFORMED_RECORDS, malformed_records(records))
